@@ -1,0 +1,52 @@
+"""Folder listings and small text files on any file system that the cluster can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class StoragePath:
+    """A path on a Hadoop file system, resolved with the session's settings."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._file_system.exists(self._path)
+
+    def is_file(self) -> bool:
+        """Whether there is a plain file here."""
+        return self.exists() and self._file_system.getFileStatus(self._path).isFile()
+
+    def child_names(self) -> list[str]:
+        """The names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._file_system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create a new small file that readers see either whole or not at all."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._file_system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._file_system.rename(draft, self._path):
+            raise FileExistsError(f"{self._path.toString()} was written by another job")
+
+    def remove(self) -> None:
+        """Remove this folder. It is only for folders that the caller itself has just made."""
+        self._file_system.delete(self._path, True)

@@ -1,0 +1,87 @@
+"""Intermediate results that are computed once and survive the loss of executors."""
+
+from __future__ import annotations
+
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tablewright.sources.files import StoragePath
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+# A summary of up to this many narrow rows is a few megabytes and can be held in the plan itself.
+MAX_PINNED_ROWS = 20_000
+
+_choosing_folder = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, as the cluster names it in ``spark.checkpoint.dir``.
+
+    Only a session that runs on one machine may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    with _choosing_folder:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if folder:
+            return folder
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
+        return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    Later passes then scan only the columns they need instead of repeating the joins behind it.
+    """
+    return _copy_to(new_folder(df.sparkSession, "intermediate"), df)
+
+
+@contextmanager
+def temporary_copy(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize`` for the length of a block, after which the folder made for it is removed."""
+    folder = new_folder(df.sparkSession, "intermediate")
+    copy = _copy_to(folder, df)
+    try:
+        yield copy
+    finally:
+        StoragePath(df.sparkSession, folder).remove()
+
+
+def _copy_to(folder: str, df: DataFrame) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def pin(summary: DataFrame) -> DataFrame:
+    """Compute a narrow per-group summary now, so that it can be used many times.
+
+    It is held in the plan when it has at most ``MAX_PINNED_ROWS`` rows and written out otherwise.
+    """
+    first_rows = summary.limit(MAX_PINNED_ROWS + 1).collect()
+    if len(first_rows) > MAX_PINNED_ROWS:
+        return materialize(summary)
+    return constant_table(summary.sparkSession, first_rows, summary.schema)
+
+
+def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows, such as fitted values, as a table whose exact size the optimizer knows."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
