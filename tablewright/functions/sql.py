@@ -85,8 +85,12 @@ def is_in(value: str, choices: Iterable[Any]) -> str:
 
 
 def named(**expressions: str) -> list[Column]:
-    """Columns for ``select`` or ``agg``, from names and expressions."""
-    return [F.expr(f"{sql} AS {quote(name)}") for name, sql in expressions.items()]
+    """Columns for ``select`` or ``agg``, from names and expressions.
+
+    A column is never aliased to its own name. The optimizer restates every filter below a projection
+    for each combination of its aliases, which exhausts memory for a filter on dozens of columns.
+    """
+    return [F.expr(sql if sql == quote(name) else f"{sql} AS {quote(name)}") for name, sql in expressions.items()]
 
 
 def as_columns(expressions: Mapping[str, str]) -> dict[str, Column]:

@@ -92,8 +92,8 @@ class Cleaning:
     def transform(self, df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The clean table, as one filter and one projection. ``carry`` names columns to pass along."""
         stages = self.stages(df)
-        columns = (f"{value} AS {quote(name)}" for name, value in stages[-1].columns.items())
-        return df.filter(all_of(stage.condition for stage in stages)).selectExpr(*columns, *quote_all(carry))
+        kept = df.filter(all_of(stage.condition for stage in stages))
+        return kept.select(*named(**stages[-1].columns), *quote_all(carry))
 
     def stage_report(self, df: DataFrame, stage_names: Sequence[str]) -> DataFrame:
         """The table's shape, null cells and column names after each stage, all from a single scan."""

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import NumericType, StructField
 
 from tablewright.functions.missing import as_double, is_floating, value_of
-from tablewright.functions.sql import array_of, as_columns, literal, quote, quote_all, struct_of
+from tablewright.functions.sql import array_of, as_columns, literal, named, quote, quote_all, struct_of
 
 ROW_KEY_MARK = "row_key"
 
@@ -94,12 +94,13 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 def conform(df: DataFrame, schema: Iterable[StructField]) -> DataFrame:
     """Give a table whose columns depend on the data a fixed schema; absent columns are all null."""
-    present = {name: quote(name) for name in df.columns}
-    casts = (
-        f"CAST({present.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {quote(field.name)}"
-        for field in schema
-    )
-    return df.selectExpr(*casts)
+    types = {field.name: field.dataType for field in df.schema}
+
+    def in_type(field: StructField) -> str:
+        value = quote(field.name) if field.name in types else "NULL"
+        return value if types.get(field.name) == field.dataType else f"CAST({value} AS {field.dataType.simpleString()})"
+
+    return df.select(*named(**{field.name: in_type(field) for field in schema}))
 
 
 def stack_numbers(
