@@ -30,7 +30,8 @@ def f_upper_tail(statistic: str, numerator_df: str, denominator_df: str) -> str:
         "Gamma", "regularizedGammaQ", f"{d1} / 2", f"({d2} / 2 + ({d1} - 2) / 4) * log1p({d1} * {f} / {d2})"
     )
     tail = f"if({d2} > {double(LARGE_DEGREES_OF_FREEDOM)} * {d1}, {gamma}, {beta})"
-    return f"CASE WHEN {f} IS NULL THEN NULL WHEN {tail} < {double(SMALLEST_PROBABILITY)} THEN 0D ELSE {tail} END"
+    vanishes = f"{d1} * {f} = double('inf') OR {tail} < {double(SMALLEST_PROBABILITY)}"
+    return f"CASE WHEN {f} IS NULL THEN NULL WHEN {vanishes} THEN 0D ELSE {tail} END"
 
 
 def t_two_sided(statistic: str, degrees_of_freedom: str) -> str:

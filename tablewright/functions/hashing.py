@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from tablewright.functions.sql import literal
 
 HASH_DIGITS = 32
@@ -10,3 +12,11 @@ HASH_DIGITS = 32
 def seeded_hash(seed: int, key: str) -> str:
     """The hexadecimal MD5 of ``<seed>:<key>``. Ordering by it shuffles rows the same way on any engine."""
     return f"md5(concat({literal(f'{seed}:')}, string({key})))"
+
+
+def seeded_content_hash(seed: int, values: Sequence[str]) -> str:
+    """As many hexadecimal digits from several values of any type, of which any may be null."""
+    # xxhash64 skips nulls, so where they stand is hashed as well.
+    content = ", ".join(f"{value}, {value} IS NULL" for value in values)
+    halves = (f"lpad(hex(xxhash64({seed}L, {half}, {content})), {HASH_DIGITS // 2}, '0')" for half in (0, 1))
+    return f"lower(concat({', '.join(halves)}))"

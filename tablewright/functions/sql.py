@@ -59,6 +59,11 @@ def array_of(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def lookup(values: Sequence[Any], index: str, data_type: str) -> str:
+    """The Python value at the place that an expression gives, or null for null; a join without a table."""
+    return f"CAST({literal(list(values))} AS array<{data_type}>)[{index}]"
+
+
 def struct_of(**fields: str) -> str:
     """A struct with the given field names and expressions."""
     pairs = (f"{literal(name)}, {sql}" for name, sql in fields.items())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tablewright.functions.bins import bin_number, left_closed_edges
 from tablewright.functions.missing import as_double
-from tablewright.functions.sql import double, literal, named, quote_all
+from tablewright.functions.sql import double, lookup, named, quote_all
 from tablewright.operators.columns import name_stacked, stack_numbers
 from tablewright.operators.counts import BINS
 from tablewright.operators.filters import keep_present
@@ -61,7 +61,7 @@ def scatter_density(
     def own_edges(axis: str) -> str:
         charts = range(len(x_columns))
         edges = [left_closed_edges(*extremes[chart][axis], bins) if chart in extremes else None for chart in charts]
-        return f"CAST({literal(edges)} AS array<array<double>>)[column_index] AS {axis}_edges"
+        return f"{lookup(edges, 'column_index', 'array<double>')} AS {axis}_edges"
 
     grid = [own_edges("x"), own_edges("y")]
     cells = named(x_bin=bin_number("value", "x_edges", bins), y_bin=bin_number("_y", "y_edges", bins))

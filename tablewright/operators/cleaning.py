@@ -9,8 +9,9 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 
 from tablewright.functions.missing import value_of
-from tablewright.functions.sql import add_all, all_of, array_of, literal, named, quote, quote_all, struct_of
+from tablewright.functions.sql import add_all, all_of, literal, named, quote, quote_all, struct_of
 from tablewright.operators.columns import data_columns, fields_of
+from tablewright.operators.grouping import aggregate_to_rows
 from tablewright.operators.missing import (
     COLUMN_SHARE,
     ROW_SHARE,
@@ -89,11 +90,10 @@ class Cleaning:
             Stage("true", {column.name: self.imputer.filled(column) for column in wanted}),
         ]
 
-    def transform(self, df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """The clean table, as one filter and one projection. ``carry`` names columns to pass along."""
+    def transform(self, df: DataFrame) -> DataFrame:
+        """The clean table, as one filter and one projection."""
         stages = self.stages(df)
-        kept = df.filter(all_of(stage.condition for stage in stages))
-        return kept.select(*named(**stages[-1].columns), *quote_all(carry))
+        return df.filter(all_of(stage.condition for stage in stages)).select(*named(**stages[-1].columns))
 
     def stage_report(self, df: DataFrame, stage_names: Sequence[str]) -> DataFrame:
         """The table's shape, null cells and column names after each stage, all from a single scan."""
@@ -115,7 +115,7 @@ class Cleaning:
             )
             for n, (name, stage) in enumerate(zip(stage_names, stages, strict=True))
         ]
-        return per_row.selectExpr(f"{array_of(rows)} AS report").selectExpr("inline(report)")
+        return aggregate_to_rows(per_row, rows)
 
 
 def fit_cleaning(df: DataFrame, rules: CleaningRules) -> Cleaning:

@@ -126,7 +126,7 @@ def _iterate_until_close(
 def _find_members(points: DataFrame, centres_by_k: dict[int, Centres]) -> dict[int, list[Members]]:
     """One pass over the points, from which each task sends on one row per centre."""
     coordinates = coordinate_names(len(next(iter(centres_by_k.values()))[0]))
-    assigned = with_nearest_in_each(points.select("_weight", "_fingerprint", *coordinates), centres_by_k)
+    assigned = with_nearest_in_each(points, centres_by_k)
     totals = assigned.groupBy("k", "cluster").agg(
         *named(
             num_rows="sum(_weight)",

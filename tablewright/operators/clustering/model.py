@@ -8,16 +8,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tablewright.functions.sql import double, literal
-from tablewright.operators.clustering.points import (
-    Centres,
-    coordinate_names,
-    with_coordinates,
-    with_nearest,
-    with_nearest_in_each,
-)
+from tablewright.functions.sql import double, lookup, quote_all
+from tablewright.operators.clustering.points import Centres, with_coordinates, with_nearest, with_nearest_in_each
 from tablewright.operators.scaling import Scaler
 
+_PREDICTION = ("cluster", "squared_distance")
+
 
 @dataclass(frozen=True)
 class KMeansModel:
@@ -47,14 +43,18 @@ class KMeansModel:
         This is a plain projection, so it applies to streams as well.
         """
         centres = [[double(value) for value in centre] for centre in self.centres]
-        return with_nearest(self.as_points(df), centres).drop(*coordinate_names(len(self.features)))
+        return with_nearest(self.as_points(df), centres).selectExpr(*quote_all(df.columns), *_PREDICTION)
+
+    def own_centre(self, cluster: str = "cluster") -> str:
+        """The expression for the centre, as an array, of the cluster that a column names."""
+        return lookup(self.centres, cluster, "array<double>")
 
 
 def predict_each(df: DataFrame, models_by_k: Mapping[int, KMeansModel]) -> DataFrame:
     """One row for each input row and ``k``, from models that share their features and scale."""
     any_model = next(iter(models_by_k.values()))
     assigned = with_nearest_in_each(any_model.as_points(df), {k: model.centres for k, model in models_by_k.items()})
-    return assigned.drop(*coordinate_names(len(any_model.features)))
+    return assigned.selectExpr(*quote_all(df.columns), "k", *_PREDICTION)
 
 
 @dataclass(frozen=True)
@@ -95,4 +95,4 @@ class Clustering:
 
     def own_centroid(self, feature: str) -> str:
         """The expression for the centroid of a predicted row's ``cluster``."""
-        return f"CAST({literal(self.centroids(feature))} AS array<double>)[cluster]"
+        return lookup(self.centroids(feature), "cluster", "double")

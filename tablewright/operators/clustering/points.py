@@ -48,7 +48,8 @@ def distinct_points(df: DataFrame, columns: Sequence[str], seed: int = 0) -> Ite
 def with_nearest(points: DataFrame, centres: Sequence[Sequence[str]]) -> DataFrame:
     """Add the ``cluster`` whose centre is nearest, the lower on ties, and the ``squared_distance`` to it.
 
-    The centres are expressions. Both results are null for a point that lacks a coordinate.
+    The centres are expressions. Both results are null for a point that lacks a coordinate. Working
+    columns are left for the caller's next projection or aggregate to drop.
     """
     if not centres:
         return points.selectExpr("*", "double(NULL) AS squared_distance", "int(NULL) AS cluster")
@@ -58,7 +59,6 @@ def with_nearest(points: DataFrame, centres: Sequence[Sequence[str]]) -> DataFra
         points.selectExpr("*", *(f"{squared_distance(point, at)} AS {name}" for at, name in zip(centres, distances)))
         .selectExpr("*", f"{smallest(distances)} AS squared_distance")
         .selectExpr("*", f"{position_of('squared_distance', distances)} AS cluster")
-        .drop(*distances)
     )
 
 
@@ -77,4 +77,4 @@ def with_nearest_in_each(points: DataFrame, centres_by_k: dict[int, Centres]) ->
         filled = centres + centres[:1] * (len(widest) - len(centres))
         models.append(f"struct({', '.join([str(k), *(double(value) for centre in filled for value in centre)])})")
     paired = points.selectExpr("*", f"inline({array_of(models)}) AS ({', '.join(['k', *flat_names])})")
-    return with_nearest(paired, names).drop(*flat_names)
+    return with_nearest(paired, names)

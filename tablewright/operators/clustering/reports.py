@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.distance import cluster_label
 from tablewright.functions.missing import as_double
-from tablewright.functions.sql import literal, named, quote
+from tablewright.functions.sql import lookup, named, quote
 from tablewright.operators.clustering.kmeans import evaluate
 from tablewright.operators.clustering.model import Clustering, KMeansModel, predict_each
 from tablewright.operators.filters import keep_present
@@ -83,7 +83,7 @@ def cluster_scatter(df: DataFrame, key: str, model: KMeansModel, points_per_clus
     row of kind ``centroid`` with the mean of all of them. Every row has the ``cluster_size``.
     """
     clustering = evaluate(df, model)
-    sizes = f"CAST({literal([cluster.num_rows for cluster in clustering.members])} AS array<bigint>)[cluster]"
+    sizes = lookup([cluster.num_rows for cluster in clustering.members], "cluster", "bigint")
     members = model.predict(keep_present(df, model.features))
     measures = {feature: as_double(feature) for feature in model.features}
     points = sample_per_group(members, "cluster", key, points_per_cluster, seed).select(
@@ -106,9 +106,6 @@ def cross_clusterings(df: DataFrame, **models: KMeansModel) -> DataFrame:
     for name, model in models.items():
         assigned = model.predict(assigned).withColumnRenamed("cluster", f"{name}_cluster").drop("squared_distance")
     means = {f"mean_{feature}": f"avg({as_double(feature)})" for feature in features}
-    centres = {
-        f"{name}_centre": f"CAST({literal(model.centres)} AS array<array<double>>)[{name}_cluster]"
-        for name, model in models.items()
-    }
+    centres = {f"{name}_centre": model.own_centre(f"{name}_cluster") for name, model in models.items()}
     overlaps = assigned.groupBy(*(f"{name}_cluster" for name in models)).agg(*named(num_rows="count(*)", **means))
     return overlaps.select("*", *named(**centres))

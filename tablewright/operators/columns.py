@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StructField
 
 from tablewright.functions.missing import as_double, is_floating, value_of
-from tablewright.functions.sql import array_of, as_columns, literal, named, quote, quote_all, struct_of
+from tablewright.functions.sql import array_of, as_columns, lookup, named, quote, quote_all
 
 ROW_KEY_MARK = "row_key"
 
@@ -111,16 +111,11 @@ def stack_numbers(
     One aggregate by ``column_index`` then serves any number of columns in a single scan. ``carry``
     names columns to keep alongside, and ``only`` limits the scan to some of the indexes.
     """
-    cells = [
-        struct_of(column_index=str(index), value=as_double(name))
-        for index, name in enumerate(columns)
-        if only is None or index in only
-    ]
-    stacked = array_of(cells or [struct_of(column_index="0", value="double(NULL)")])
-    return df.selectExpr(*quote_all(carry), f"inline({stacked})").filter("value IS NOT NULL")
+    cells = [as_double(name) if only is None or index in only else "NULL" for index, name in enumerate(columns)]
+    stacked = f"posexplode({array_of(cells or ['double(NULL)'])}) AS (column_index, value)"
+    return df.selectExpr(*quote_all(carry), stacked).filter("value IS NOT NULL")
 
 
 def name_stacked(df: DataFrame, columns: Sequence[str], name: str = "column_name") -> DataFrame:
     """Replace the ``column_index`` of a stacked result by the column's name, placed first."""
-    names = f"CAST({literal(list(columns))} AS array<string>)"
-    return df.selectExpr(f"{names}[column_index] AS {quote(name)}", "*").drop("column_index")
+    return df.select(*named(**{name: lookup(columns, "column_index", "string")}), "*").drop("column_index")

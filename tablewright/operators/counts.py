@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.bins import bin_number, interval_label, left_closed_edges, right_closed_edges
 from tablewright.functions.missing import as_double, value_of
-from tablewright.functions.sql import array_of, literal, named
+from tablewright.functions.sql import array_of, lookup, named
 from tablewright.operators.columns import categorical_columns, fields_of, name_stacked, numeric_columns, stack_numbers
 from tablewright.operators.ordering import with_position
 from tablewright.sources.workspace import constant_table
@@ -71,14 +71,10 @@ def _bin_counts(df: DataFrame, columns: Sequence[str] | None, bins: int, right_c
     """One pass finds the extremes of all columns and a second counts them all."""
     columns = numeric_columns(df) if columns is None else columns
     edges_between = right_closed_edges if right_closed else left_closed_edges
-    extremes = array_of(f"array(min({value}), max({value}))" for value in map(as_double, columns))
-    edges = {
-        name: edges_between(low, high, bins)
-        for name, (low, high) in zip(columns, df.agg(F.expr(extremes)).first()[0])
-        if low is not None
-    }
+    extremes = stack_numbers(df, columns).groupBy("column_index").agg(*named(low="min(value)", high="max(value)"))
+    edges = {columns[index]: edges_between(low, high, bins) for index, low, high in sorted(extremes.collect())}
     filled = list(edges)
-    own_edges = f"CAST({literal(list(edges.values()))} AS array<array<double>>)[column_index]"
+    own_edges = lookup(list(edges.values()), "column_index", "array<double>")
     binned = (
         stack_numbers(df, filled)
         .selectExpr("*", f"{own_edges} AS edges")

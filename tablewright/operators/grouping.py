@@ -6,12 +6,12 @@ Rows with a missing key belong to no group.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tablewright.functions.missing import as_double
-from tablewright.functions.sql import named, quote, quote_all
+from tablewright.functions.sql import array_of, named, quote, quote_all
 from tablewright.operators.columns import nan_to_null, select_columns
 from tablewright.operators.filters import keep_present
 
@@ -53,6 +53,11 @@ def group_mean(df: DataFrame, keys: Sequence[str], means: Mapping[str, str]) ->
     return keep_present(df, keys).groupBy(*quote_all(keys)).agg(*named(num_rows="count(*)", **averages))
 
 
+def aggregate_to_rows(df: DataFrame, rows: Iterable[str]) -> DataFrame:
+    """A report from a single scan, each of whose rows is given as a struct of aggregates over the whole table."""
+    return df.agg(*named(report=array_of(rows))).selectExpr("inline(report)")
+
+
 def key_multiplicity(df: DataFrame, key: str) -> DataFrame:
     """``num_rows`` for each key, and ``is_repeated`` for the keys that would multiply rows in a join."""
     return group_count(df, [key]).selectExpr("*", "num_rows > 1 AS is_repeated")

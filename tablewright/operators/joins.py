@@ -37,7 +37,7 @@ def decode(df: DataFrame, code_tables: Iterable[DataFrame]) -> DataFrame:
     columns = df.columns
     for codes in code_tables:
         code, *descriptions = codes.columns
-        df = df.join(F.broadcast(codes) if is_small(codes) else codes, code, "left")
+        df = join_summary(df, codes, [code], "left")
         columns = columns + descriptions
     return select_columns(df, columns)
 
@@ -88,5 +88,5 @@ def require_unique(df: DataFrame, key: str) -> DataFrame:
     """
     name = quote(key)
     complaint = f"concat({literal(f'{key} comes more than once: ')}, coalesce(string({name}), 'null'))"
-    numbered = df.selectExpr("*", f"row_number() OVER (PARTITION BY {name} ORDER BY {name}) AS _occurrence")
-    return numbered.filter(f"assert_true(_occurrence = 1, {complaint}) IS NULL").drop("_occurrence")
+    counted = df.selectExpr("*", f"count(*) OVER (PARTITION BY {name}) AS _occurrences")
+    return counted.filter(f"assert_true(_occurrences = 1, {complaint}) IS NULL").drop("_occurrences")

@@ -9,9 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tablewright.functions.missing import as_double
-from tablewright.functions.sql import all_of, array_of, as_columns, double, literal, quote, struct_of
+from tablewright.functions.sql import all_of, as_columns, double, literal, quote, struct_of
 from tablewright.operators.columns import drop_by_suffix, numeric_columns
 from tablewright.operators.describe import describe
+from tablewright.operators.grouping import aggregate_to_rows
 from tablewright.operators.quantiles import Quantiles, column_quantiles
 
 # Fences stand this many interquartile ranges beyond the quartiles (Tukey, 1977).
@@ -136,7 +137,7 @@ def fence_report(df: DataFrame, all_fences: Sequence[Fences]) -> DataFrame:
         )
         for fences in all_fences
     ]
-    return df.selectExpr(f"{array_of(rows)} AS report").selectExpr("inline(report)")
+    return aggregate_to_rows(df, rows)
 
 
 def removal_report(df: DataFrame, fences_in_turn: Sequence[Fences]) -> DataFrame:
@@ -151,7 +152,7 @@ def removal_report(df: DataFrame, fences_in_turn: Sequence[Fences]) -> DataFrame
         )
         for done, fences in enumerate(fences_in_turn)
     ]
-    return df.selectExpr(f"{array_of(rows)} AS report").selectExpr("inline(report)")
+    return aggregate_to_rows(df, rows)
 
 
 def outlier_summary(df: DataFrame, columns: Sequence[str] | None = None, k: float = FENCE_MULTIPLE) -> DataFrame:

@@ -11,50 +11,59 @@ from tablewright.functions.missing import as_double, is_present
 from tablewright.functions.sql import array_of, double, is_in, literal, named, quote, quote_all, struct_of
 from tablewright.operators.columns import data_columns, fields_of, select_columns
 from tablewright.operators.filters import keep_present
+from tablewright.operators.grouping import aggregate_to_rows
 from tablewright.operators.quantiles import QUARTILES, Quantiles, grouped_values
 from tablewright.sources.workspace import constant_table
 
-# Summaries are made this many times finer than the error asked for, which leaves room for merging.
-SAFETY_FACTOR = 4
+# A KLL sketch (Karnin, Lang and Liberty, 2016) of size k has ranks off by about 1 / k as a standard
+# error. Sketches are sized so that the error asked for lies this many standard errors out.
+STANDARD_ERRORS = 8
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_COUNT_BITS = 14
 
 
-def _approx_percentiles(value: str, probabilities: Sequence[float], rank_error: float) -> str:
-    accuracy = math.ceil(SAFETY_FACTOR / rank_error)
-    return f"percentile_approx({value}, {array_of(map(double, probabilities))}, {accuracy})"
+def _summary(value: str, rank_error: float) -> dict[str, str]:
+    return {
+        "num_values": f"count({value})",
+        "min_value": f"min({value})",
+        "max_value": f"max({value})",
+        "sketch": f"kll_sketch_agg_double({value}, {math.ceil(STANDARD_ERRORS / rank_error)})",
+    }
+
+
+def _column_summaries(df: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
+    rows = (struct_of(column_name=literal(name), **_summary(as_double(name), rank_error)) for name in columns)
+    return aggregate_to_rows(df, rows)
 
 
-def _five_numbers(value: str, rank_error: float) -> dict[str, str]:
-    summary = _approx_percentiles(value, list(QUARTILES.values()), rank_error)
-    quartiles = {name: f"{summary}[{place}]" for place, name in enumerate(QUARTILES)}
-    return {"num_values": f"count({value})", "min_value": f"min({value})", **quartiles, "max_value": f"max({value})"}
+def _estimate(probability: float) -> str:
+    return f"if(num_values > 0, kll_sketch_get_quantile_double(sketch, {double(probability)}), NULL)"
+
+
+def _five_numbers(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    quartiles = named(**{name: _estimate(p) for name, p in QUARTILES.items()})
+    return summaries.select(*quote_all(keys), "num_values", "min_value", *quartiles, "max_value")
 
 
 def approx_column_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = 0.001
 ) -> dict[str, Quantiles]:
     """Like ``column_quantiles`` in one pass, with ranks off by at most ``rank_error`` of the values."""
-    summaries = [
-        f"struct(count({value}), {_approx_percentiles(value, probabilities, rank_error)})"
-        for value in map(as_double, columns)
-    ]
-    return {
-        name: Quantiles(num_values, values or [None] * len(probabilities))
-        for name, (num_values, values) in zip(columns, df.selectExpr(*summaries).first())
-    }
+    estimates = array_of(map(_estimate, probabilities))
+    found = _column_summaries(df, columns, rank_error).selectExpr("column_name", "num_values", estimates)
+    return {name: Quantiles(num_values, values) for name, num_values, values in found.collect()}
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Exact count and extremes and approximate quartiles of each column, in a single pass."""
-    rows = (struct_of(column_name=literal(name), **_five_numbers(as_double(name), rank_error)) for name in columns)
-    return df.selectExpr(f"{array_of(rows)} AS report").selectExpr("inline(report)")
+    return _five_numbers(_column_summaries(df, columns, rank_error), ["column_name"])
 
 
 def approx_group_quartiles(df: DataFrame, keys: Sequence[str], column: str, rank_error: float = 0.01) -> DataFrame:
     """Exact count and extremes and approximate quartiles of each group, in a single pass."""
-    return grouped_values(df, keys, column).groupBy(*quote_all(keys)).agg(*named(**_five_numbers("value", rank_error)))
+    groups = grouped_values(df, keys, column).groupBy(*quote_all(keys))
+    return _five_numbers(groups.agg(*named(**_summary("value", rank_error))), keys)
 
 
 def approx_level_counts(df: DataFrame) -> DataFrame:
@@ -70,7 +79,7 @@ def approx_level_counts(df: DataFrame) -> DataFrame:
                 estimated_levels=f"hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_COUNT_BITS}))",
             )
         )
-    return df.selectExpr(f"{array_of(rows)} AS report").selectExpr("inline(report)")
+    return aggregate_to_rows(df, rows)
 
 
 def frequent_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:

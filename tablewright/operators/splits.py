@@ -8,15 +8,16 @@ comparison of its hash with constants.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.hashing import HASH_DIGITS, seeded_hash
+from tablewright.functions.hashing import HASH_DIGITS, seeded_content_hash, seeded_hash
 from tablewright.functions.sql import is_in, literal, named, quote, quote_all
 from tablewright.operators.columns import nan_to_null, remove_columns, select_columns
 from tablewright.sources.workspace import materialize
@@ -27,8 +28,10 @@ VALIDATE_SHARE = 0.3
 SPLIT_SEED = 1234
 SET_NAMES = ("train", "validate", "test")
 
-# Each pass fixes this many more hexadecimal digits of a cut, from at most 16**3 counts.
+# Each pass fixes this many more hexadecimal digits of a cut, from at most 16**3 counts. Once few
+# enough hashes share those digits, one last pass counts them whole.
 DIGITS_PER_PASS = 3
+MAX_WHOLE_HASHES = 16**4
 
 # Equal rows are told apart in batches of this size, so no task expands a huge group alone.
 COPIES_PER_BATCH = 10_000
@@ -79,6 +82,12 @@ def separate_sets(split: DataFrame) -> dict[str, DataFrame]:
     return {name: one_set(split, name) for name in SET_NAMES}
 
 
+def joined_sets(sets: Mapping[str, DataFrame]) -> DataFrame:
+    """Separate sets as one table with ``split`` again."""
+    marked = (rows.selectExpr("*", f"{literal(name)} AS split") for name, rows in sets.items())
+    return reduce(DataFrame.unionByName, marked)
+
+
 def set_sizes(split: DataFrame) -> DataFrame:
     """``num_rows`` for each of the three sets, empty ones included."""
     counts = split.agg(*named(**{name: f"count_if(split = {literal(name)})" for name in SET_NAMES}))
@@ -91,8 +100,10 @@ def features_and_target(df: DataFrame, key: str, target: str) -> tuple[DataFrame
 
 
 def _split(df: DataFrame, key: str | None, shares: dict[str, float], seed: int) -> DataFrame:
-    rows, identity = (_with_identity(df), "_identity") if key is None else (df, quote(key))
-    hashed = rows.selectExpr("*", f"{seeded_hash(seed, identity)} AS _hash")
+    if key is None:
+        hashed = _hashed_by_content(df, seed)
+    else:
+        hashed = df.selectExpr("*", f"{seeded_hash(seed, quote(key))} AS _hash")
     cuts = _find_cuts(hashed, list(shares.values()))
     branches = " ".join(f"WHEN _hash < {literal(cut)} THEN {literal(name)}" for name, cut in zip(shares, cuts))
     return hashed.selectExpr(*quote_all(df.columns), f"CASE {branches} ELSE 'train' END AS split")
@@ -102,17 +113,19 @@ def _find_cuts(hashed: DataFrame, shares: Sequence[float]) -> list[str]:
     """Texts that divide the hashes into the held-out sets, each of which ends below its cut.
 
     Hashes are uniform, so every pass shrinks the rows around a cut by a factor of 4,096: two passes
-    settle a million rows and four many trillions.
+    settle a quarter of a billion rows and three a trillion.
     """
     counts = _prefix_counts(hashed, DIGITS_PER_PASS)
     if None in counts:
         raise ValueError("the key of a split must not be null")
     cuts = [_extend(_Cut("", rank), counts) for rank in accumulate(held_out_sizes(sum(counts.values()), shares))]
     while unsettled := sorted({cut.prefix for cut in cuts if cut.rows_before}):
-        digits = len(unsettled[0])
-        if digits == HASH_DIGITS:
+        known = len(unsettled[0])
+        if known == HASH_DIGITS:
             raise ValueError("the key of a split must be unique")
-        counts = _prefix_counts(hashed.filter(is_in(f"left(_hash, {digits})", unsettled)), digits + DIGITS_PER_PASS)
+        few_left = max(counts[prefix] for prefix in unsettled) <= MAX_WHOLE_HASHES
+        near_cuts = hashed.filter(is_in(f"left(_hash, {known})", unsettled))
+        counts = _prefix_counts(near_cuts, HASH_DIGITS if few_left else known + DIGITS_PER_PASS)
         cuts = [_extend(cut, counts) if cut.rows_before else cut for cut in cuts]
     return [cut.prefix for cut in cuts]
 
@@ -132,8 +145,8 @@ def _extend(cut: _Cut, counts: dict[str, int]) -> _Cut:
     return _Cut(cut.prefix + "g", 0)
 
 
-def _with_identity(df: DataFrame) -> DataFrame:
-    """Add a unique ``_identity`` to each row: its content, and its number among the rows equal to it."""
+def _hashed_by_content(df: DataFrame, seed: int) -> DataFrame:
+    """Add the ``_hash`` of each row's content and of its number among the rows equal to it."""
     names = quote_all(df.columns)
     distinct = materialize(nan_to_null(df).groupBy(*names).agg(*named(_copies="count(*)")))
     few = distinct.filter(f"_copies <= {COPIES_PER_BATCH}").selectExpr("*", "1L AS _first")
@@ -145,5 +158,4 @@ def _with_identity(df: DataFrame) -> DataFrame:
     copies = few.unionByName(many).selectExpr(
         *names, f"explode(sequence(_first, least(_first + {COPIES_PER_BATCH - 1}, _copies))) AS _copy"
     )
-    texts = ", ".join(f"string({name})" for name in names)
-    return copies.selectExpr(*names, f"concat(to_json(array({texts})), _copy) AS _identity")
+    return copies.selectExpr(*names, f"{seeded_content_hash(seed, [*names, '_copy'])} AS _hash")

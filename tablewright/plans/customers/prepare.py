@@ -14,6 +14,7 @@ from tablewright.operators.encoding import OneHotEncoder, fit_one_hot
 from tablewright.operators.scaling import Scaler, fit_min_max
 from tablewright.sources.catalog import CUSTOMERS, read_table
 from tablewright.sources.outputs import Outputs
+from tablewright.sources.workspace import materialize
 
 CUSTOMER_KEY = "customer_id"
 MEASURES = ["age", "annual_income", "spending_score"]
@@ -70,8 +71,7 @@ def unremarkable_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_validate_test_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the customers repeatably into 56% train, 24% validate and 20% test, and deliver the three sets."""
     split = splits.train_validate_test_split(keyed_customers(spark, data_dir), CUSTOMER_KEY)
-    Outputs(spark, output_dir).deliver_all(**splits.separate_sets(split))
-    return split
+    return splits.joined_sets(Outputs(spark, output_dir).deliver_all(**splits.separate_sets(split)))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -107,7 +107,9 @@ def prepare(customers: DataFrame) -> PreparedCustomers:
     dense = missing.handle_missing_values(customers)
     measures = [name for name in MEASURES if name in dense.columns]
     categories = [name for name in ["gender"] if name in dense.columns]
-    rows = splits.train_validate_test_split(outliers.remove_outliers(dense, measures), CUSTOMER_KEY)
+    rows = materialize(splits.train_validate_test_split(outliers.remove_outliers(dense, measures), CUSTOMER_KEY))
     train = splits.one_set(rows, "train")
-    fitted = run_together(rows.sparkSession, lambda: fit_one_hot(train, categories), lambda: fit_min_max(train, measures))
-    return PreparedCustomers(rows, *fitted)
+    encoder, scaler = run_together(
+        rows.sparkSession, lambda: fit_one_hot(train, categories), lambda: fit_min_max(train, measures)
+    )
+    return PreparedCustomers(rows, encoder, scaler)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.concurrency import run_together
 from tablewright.functions.distance import cluster_label
-from tablewright.functions.sql import literal, named
+from tablewright.functions.sql import named
 from tablewright.operators.clustering import reports
 from tablewright.operators.clustering.kmeans import fit_each_k, fit_kmeans
 from tablewright.operators.clustering.model import Clustering, KMeansModel
@@ -111,7 +111,7 @@ def segment_customers_holdout(
         "sum(num_rows) OVER (PARTITION BY split) AS split_rows",
         "num_rows",
         "mean_squared_distance",
-        f"CAST({literal(model.centres)} AS array<array<double>>)[cluster] AS centre",
+        f"{model.own_centre()} AS centre",
     )
 
 

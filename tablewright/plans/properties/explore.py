@@ -91,7 +91,7 @@ def cluster_error_tests(spark: SparkSession, data_dir: str, output_dir: str | No
     return tests.selectExpr(
         "cluster",
         f"{clustering.num_rows}L AS total_rows",
-        f"CAST({literal(clustering.model.centres)} AS array<array<double>>)[cluster] AS centre",
+        f"{clustering.model.own_centre()} AS centre",
         *tests.columns[1:],
     )
 

@@ -111,13 +111,12 @@ def split_features_target(spark: SparkSession, data_dir: str, output_dir: str |
     """
     outputs = Outputs(spark, output_dir)
     prepared = outputs.deliver("prepared", clean_homes(stored_acquisition(outputs, data_dir)))
-    split = splits.train_validate_test_split(prepared, PARCEL_KEY)
-    tables = {}
-    for name, rows in splits.separate_sets(split).items():
-        tables[name] = rows
-        tables[f"{name}_features"], tables[f"{name}_target"] = splits.features_and_target(rows, PARCEL_KEY, TARGET)
-    outputs.deliver_all(**tables)
-    return split.select(PARCEL_KEY, "split", TARGET)
+    sets = outputs.deliver_all(**splits.separate_sets(splits.train_validate_test_split(prepared, PARCEL_KEY)))
+    parts = {}
+    for name, rows in sets.items():
+        parts[f"{name}_features"], parts[f"{name}_target"] = splits.features_and_target(rows, PARCEL_KEY, TARGET)
+    outputs.deliver_all(**parts)
+    return splits.joined_sets(sets).select(PARCEL_KEY, "split", TARGET)
 
 
 def prepare_properties_train_only(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -128,9 +127,8 @@ def prepare_properties_train_only(spark: SparkSession, data_dir: str, output_dir
     outputs = Outputs(spark, output_dir)
     split = splits.train_validate_test_split(stored_acquisition(outputs, data_dir), PARCEL_KEY)
     cleaning = fit_cleaning(splits.one_set(split, "train"), HOME_CLEANING)
-    prepared = cleaning.transform(split, carry=["split"])
-    outputs.deliver_all(**splits.separate_sets(prepared))
-    return conform(prepared, fields_of(split, [*PREPARED_COLUMNS, "split"]))
+    sets = outputs.deliver_all(**{name: cleaning.transform(rows) for name, rows in splits.separate_sets(split).items()})
+    return conform(splits.joined_sets(sets), fields_of(split, [*PREPARED_COLUMNS, "split"]))
 
 
 def apply_saved_preparation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -153,8 +153,8 @@ def min_max_scale(spark: SparkSession, data_dir: str, output_dir: str | None = N
     columns = [FLOOR_AREA, "lotsizesquarefeet", "taxvaluedollarcnt", "taxamount"]
     split = splits.train_validate_test_split(_parcels_with(spark, data_dir, columns), PARCEL_KEY)
     scaled = scaling.fit_min_max(splits.one_set(split, "train"), columns).transform(split)
-    Outputs(spark, output_dir).deliver_all(**splits.separate_sets(scaled))
-    return scaled.select(PARCEL_KEY, "split", *columns)
+    sets = Outputs(spark, output_dir).deliver_all(**splits.separate_sets(scaled))
+    return splits.joined_sets(sets).select(PARCEL_KEY, "split", *columns)
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,13 @@ from tablewright.functions.sql import all_of, as_columns, is_in, literal, named,
 from tablewright.operators.columns import nan_to_null, rename_columns, set_row_key
 
 # Quotes are doubled, as in RFC 4180, and white space is part of the value.
-DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # How a raw line marks a missing number, and what it accepts as a number.
 MISSING_MARKERS = ("", "NA", "NaN")

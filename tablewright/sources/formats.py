@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from tablewright.functions.sql import as_columns, literal, quote
+from tablewright.sources.csv import DIALECT
 
 
 class TableFormat(Protocol):
@@ -39,11 +40,8 @@ class ExactCsv(TableFormat):
     """
 
     OPTIONS = {
-        "header": "true",
-        "escape": '"',
+        **DIALECT,
         "nullValue": "\\N",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         "mode": "FAILFAST",

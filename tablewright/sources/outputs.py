@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import dataclasses
-import logging
 from functools import partial
 from typing import Any, Protocol, Self, TypeVar
 
@@ -14,8 +13,6 @@ from tablewright.sources.formats import TableFormat
 from tablewright.sources.versioned import VersionedFolder, VersionedTable
 from tablewright.sources.workspace import new_folder
 
-logger = logging.getLogger(__name__)
-
 
 class Model(Protocol):
     """A dataclass of fitted values that can be rebuilt from its JSON form."""
@@ -31,13 +28,12 @@ AnyModel = TypeVar("AnyModel", bound=Model)
 class Outputs:
     """Named results under one folder. Delivering a name again replaces it.
 
-    Without a folder, a new one is made in the cluster's shared folder and logged.
+    Without a folder, a new one is made in the cluster's shared folder. Every write is logged.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = (folder or new_folder(spark, "outputs")).rstrip("/")
-        logger.info("outputs are in %s", self.folder)
 
     def path(self, name: str) -> str:
         """Where the named result is stored."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from tablewright.sources.files import StoragePath
 from tablewright.sources.formats import Parquet, TableFormat
 
+logger = logging.getLogger(__name__)
+
 MANIFEST = "_manifest.json"
 _VERSION_NAME = re.compile(r"v(\d+)")
 
@@ -64,6 +67,7 @@ class VersionedFolder:
         if write_files is not None:
             write_files(folder)
         StoragePath(self.spark, f"{folder}/{MANIFEST}").publish_text(json.dumps(manifest, default=str))
+        logger.info("stored %s", folder)
         return Version(number, folder, manifest)
 
     def _numbers(self) -> list[int]:

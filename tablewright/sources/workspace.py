@@ -17,8 +17,8 @@ from tablewright.sources.files import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# A summary of up to this many narrow rows is a few megabytes and can be held in the plan itself.
-MAX_PINNED_ROWS = 20_000
+# A summary of up to this many narrow rows is some ten megabytes and can be held in the plan itself.
+MAX_PINNED_ROWS = 100_000
 
 _choosing_folder = threading.Lock()
 
@@ -73,10 +73,10 @@ def pin(summary: DataFrame) -> DataFrame:
 
     It is held in the plan when it has at most ``MAX_PINNED_ROWS`` rows and written out otherwise.
     """
-    first_rows = summary.limit(MAX_PINNED_ROWS + 1).collect()
+    first_rows = summary.limit(MAX_PINNED_ROWS + 1).toArrow()
     if len(first_rows) > MAX_PINNED_ROWS:
         return materialize(summary)
-    return constant_table(summary.sparkSession, first_rows, summary.schema)
+    return summary.sparkSession.createDataFrame(first_rows, summary.schema)
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
