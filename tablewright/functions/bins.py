@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from tablewright.functions.sql import add_all, double, literal
+from tablewright.functions.sql import double, literal
 
 # A constant column is widened by half a unit each way for left-closed bins. Right-closed bins use
 # a margin of 0.1%, both to widen a constant column and to let the first bin take the minimum.
@@ -40,9 +40,16 @@ def right_closed_edges(low: float, high: float, bins: int) -> list[float]:
 
 
 def bin_number(value: str, edges: str, bins: int, right_closed: bool = False) -> str:
-    """The bin, from 0, of a value within the array expression ``edges``: the inner edges it has passed."""
+    """The bin, from 0, of a value within the array expression ``edges``, by binary search."""
     passes = ">" if right_closed else ">="
-    return add_all([f"int({value} {passes} {edges}[{index}])" for index in range(1, bins)])
+
+    def among(first: int, last: int) -> str:
+        if first == last:
+            return str(first)
+        middle = (first + last + 1) // 2
+        return f"if({value} {passes} {edges}[{middle}], {among(middle, last)}, {among(first, middle - 1)})"
+
+    return among(0, bins - 1)
 
 
 def interval_label(value: str, edges: Sequence[float]) -> str:

@@ -19,4 +19,4 @@ def seeded_content_hash(seed: int, values: Sequence[str]) -> str:
     # xxhash64 skips nulls, so where they stand is hashed as well.
     content = ", ".join(f"{value}, {value} IS NULL" for value in values)
     halves = (f"lpad(hex(xxhash64({seed}L, {half}, {content})), {HASH_DIGITS // 2}, '0')" for half in (0, 1))
-    return f"lower(concat({', '.join(halves)}))"
+    return f"concat({', '.join(halves)})"

@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 
 from tablewright.functions.missing import value_of
-from tablewright.functions.sql import add_all, all_of, literal, named, quote, quote_all, struct_of
+from tablewright.functions.sql import add_all, all_of, literal, named, struct_of
 from tablewright.operators.columns import data_columns, fields_of
 from tablewright.operators.grouping import aggregate_to_rows
 from tablewright.operators.missing import (

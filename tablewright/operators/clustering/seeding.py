@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,7 +49,8 @@ def importance_sample(
     missed. The keyword arguments are expressions: the numbers of distinct points and of rows, the
     point's squared distance from the mean, and the mean of that over all rows.
     """
-    importance = f"greatest(1 / {num_points}, _weight / {num_rows} * greatest(1D, try_divide({remoteness}, {variance})))"
+    pull = f"_weight / {num_rows} * greatest(1D, try_divide({remoteness}, {variance}))"
+    importance = f"greatest(1 / {num_points}, {pull})"
     draw = f"shiftrightunsigned(_fingerprint, 11) / {double(2.0**53)}"
     drawn = points.selectExpr("*", f"least(1D, {size} * {importance}) AS _chance").filter(f"{draw} < _chance")
     return drawn.selectExpr("*", "_weight / _chance AS _sample_weight")

@@ -159,8 +159,8 @@ def _welch(pairs: DataFrame, keys: Sequence[str], alpha: float) -> DataFrame:
         "if(u_a + u_b > 0, (mean_a - mean_b) / sqrt(u_a + u_b), NULL) AS welch_t",
         f"if(u_a + u_b > 0, {degrees}, NULL) AS welch_df",
     )
-    judged = tested.selectExpr("*", f"{t_two_sided('welch_t', 'welch_df')} AS welch_p")
-    return judged.selectExpr("*", f"welch_p < {double(alpha)} AS means_differ")
+    assessed = tested.selectExpr("*", f"{t_two_sided('welch_t', 'welch_df')} AS welch_p")
+    return assessed.selectExpr("*", f"welch_p < {double(alpha)} AS means_differ")
 
 
 def _levene_by_question(values: DataFrame, alpha: float) -> DataFrame:
@@ -185,5 +185,5 @@ def _levene_by_question(values: DataFrame, alpha: float) -> DataFrame:
     statistic = "(num_rows - num_cohorts) / (num_cohorts - 1) * between_cohorts / within_cohorts"
     tested = sums.selectExpr("question", "num_cohorts", "num_rows", f"if({defined}, {statistic}, NULL) AS levene_w")
     tail = f_upper_tail("levene_w", "num_cohorts - 1", "num_rows - num_cohorts")
-    judged = tested.selectExpr("*", f"{tail} AS levene_p")
-    return judged.selectExpr("*", f"levene_p < {double(alpha)} AS variances_differ")
+    assessed = tested.selectExpr("*", f"{tail} AS levene_p")
+    return assessed.selectExpr("*", f"levene_p < {double(alpha)} AS variances_differ")

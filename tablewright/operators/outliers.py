@@ -123,7 +123,8 @@ def flag_outliers(df: DataFrame, fences: Fences) -> DataFrame:
     """Only the rows strictly beyond a fence, with the ``side`` and the ``distance``."""
     above, below = fences.excess("upper"), fences.excess("lower")
     beyond = df.filter(f"{above} > 0 OR {below} > 0")
-    return beyond.selectExpr("*", f"if({above} > 0, 'upper', 'lower') AS side", f"greatest({above}, {below}) AS distance")
+    side = f"if({above} > 0, 'upper', 'lower')"
+    return beyond.selectExpr("*", f"{side} AS side", f"greatest({above}, {below}) AS distance")
 
 
 def fence_report(df: DataFrame, all_fences: Sequence[Fences]) -> DataFrame:

@@ -7,15 +7,17 @@ found by counting instead:
    each wanted rank; that range is the rank's *bracket*.
 2. A bracket is settled once its count and extremes reveal the value at the rank and the one after
    it. For the others, only the values inside the bracket are counted again, in far finer ranges.
+3. As soon as the counts show that every open bracket holds few values, those are simply sorted.
 
-A double has 53 significant bits, and the passes resolve 12, 21 and 21 of them. So three passes
-suffice at any size, and columns of small whole numbers need one. Only counts are shuffled, and the
-number of ranges per group is bounded by the number format, not by the data.
+A double has 53 significant bits, and the passes resolve 9, 22 and 22 of them. So three passes
+suffice at any size, and columns of small whole numbers need one. The number of ranges per group is
+bounded by the number format, not by the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -29,21 +31,14 @@ from tablewright.sources.workspace import pin
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
-FIRST_PASS_BITS = 12
-RANGES_PER_BRACKET = 2**21
+FIRST_PASS_BITS = 9
+RANGES_PER_BRACKET = 2**22
+MAX_SORTED_VALUES = 100_000
 
 _RANGE_STATISTICS = {"_size": "count(*)", "_low": "min(value)", "_high": "max(value)"}
 _WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
-# What a bracket reveals, given the wanted value's ``_offset`` in it and the ``_next`` value above it.
+_BRACKET = ("probability", "num_values", "_rank", "_beyond")
 _POSITION = "(num_values - 1) * probability"
-_FRACTION = f"({_POSITION} - floor({_POSITION}))"
-_AT_RANK = "CASE WHEN _offset = 0 OR _low = _high THEN _low WHEN _offset = _size - 1 THEN _high END"
-_AFTER_RANK = "CASE WHEN _offset = _size - 1 THEN _next WHEN _offset = _size - 2 OR _low = _high THEN _high END"
-_QUANTILE = (
-    f"if({_FRACTION} = 0 OR {_AT_RANK} = {_AFTER_RANK}, {_AT_RANK}, "
-    f"{_AT_RANK} + ({_AFTER_RANK} - {_AT_RANK}) * {_FRACTION})"
-)
 
 
 class Quantiles(NamedTuple):
@@ -86,12 +81,11 @@ def group_quantiles(df: DataFrame, keys: Sequence[str], column: str, probabiliti
     The input is read up to three times, so materialize it first if it is costly to compute.
     """
     values = grouped_values(df, keys, column)
-    all_brackets = newest = _first_brackets(values, keys, probabilities)
-    while not newest.filter("quantile_value IS NULL").isEmpty():
-        newest = _narrow(values, keys, newest)
-        all_brackets = all_brackets.unionByName(newest)
-    settled = all_brackets.filter("quantile_value IS NOT NULL")
-    return settled.selectExpr(*quote_all(keys), "probability", "num_values", "quantile_value")
+    passes = [_first_brackets(values, keys, probabilities)]
+    while not passes[-1].filter("quantile_value IS NULL").isEmpty():
+        passes.append(_narrow(values, keys, passes[-1]))
+    results = (each.selectExpr(*quote_all(keys), "probability", "num_values", "quantile_value") for each in passes)
+    return reduce(DataFrame.unionByName, results).filter("quantile_value IS NOT NULL")
 
 
 def group_quartiles(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -113,19 +107,36 @@ def _first_brackets(values: DataFrame, keys: Sequence[str], probabilities: Seque
 
 
 def _narrow(values: DataFrame, keys: Sequence[str], brackets: DataFrame) -> DataFrame:
-    """For each unsettled bracket, the finer range inside it that holds its rank."""
+    """One more pass for the unsettled brackets, which settles them or replaces them by finer ones."""
     group = quote_all(keys)
-    target = [*group, "probability"]
-    unsettled = brackets.filter("quantile_value IS NULL").selectExpr(
-        *target, "num_values", "_offset AS _rank", "_next AS _beyond", "_low AS _from", "_high AS _to"
+    unsettled = brackets.filter("quantile_value IS NULL")
+    bounds = unsettled.selectExpr(
+        *group, "probability", "num_values", "_offset AS _rank", "_next AS _beyond", "_low AS _from", "_high AS _to"
     )
-    inside = join_summary(values, unsettled, keys).filter("value >= _from AND value <= _to")
+    inside = join_summary(values, bounds, keys).filter("value >= _from AND value <= _to")
+    all_small = unsettled.filter(f"_size > {MAX_SORTED_VALUES}").isEmpty()
+    return pin(_sort_brackets(inside, group) if all_small else _divide_brackets(inside, group))
+
+
+def _sort_brackets(inside: DataFrame, group: Sequence[str]) -> DataFrame:
+    gathered = inside.groupBy(*group, *_BRACKET).agg(*named(_sorted="sort_array(collect_list(value))"))
+    quantile = _interpolate("_sorted[int(_rank)]", "coalesce(get(_sorted, int(_rank) + 1), _beyond)")
+    return gathered.selectExpr(*group, "probability", "num_values", f"{quantile} AS quantile_value")
+
+
+def _divide_brackets(inside: DataFrame, group: Sequence[str]) -> DataFrame:
     # The ends get ranges of their own, so a bracket shrinks even when one of them is infinite.
     finer = f"""CASE value WHEN _from THEN -1 WHEN _to THEN {RANGES_PER_BRACKET + 1}
                 ELSE floor((value - _from) / (_to - _from) * {RANGES_PER_BRACKET}) END"""
-    by_range = inside.groupBy(*target, "num_values", "_rank", "_beyond", *named(_range=finer))
-    ranges = by_range.agg(*named(**_RANGE_STATISTICS)).selectExpr("*", *_neighbours(target))
-    return pin(_holding_rank(ranges, group, rank="_rank", beyond="_beyond"))
+    ranges = inside.groupBy(*group, *_BRACKET, *named(_range=finer)).agg(*named(**_RANGE_STATISTICS))
+    placed = ranges.selectExpr("*", *_neighbours([*group, "probability"]))
+    return _holding_rank(placed, group, rank="_rank", beyond="_beyond")
+
+
+def _interpolate(at_rank: str, after_rank: str) -> str:
+    fraction = f"({_POSITION} - floor({_POSITION}))"
+    between = f"{at_rank} + ({after_rank} - {at_rank}) * {fraction}"
+    return f"if({fraction} = 0 OR {at_rank} = {after_rank}, {at_rank}, {between})"
 
 
 def _leading_bits(value: str) -> str:
@@ -148,7 +159,10 @@ def _neighbours(partition: Sequence[str]) -> list[str]:
 
 
 def _holding_rank(ranges: DataFrame, group: Sequence[str], rank: str, beyond: str) -> DataFrame:
-    """The ranges that hold their rank, as brackets; ``quantile_value`` is null while one is unsettled."""
+    """The ranges that hold their rank, as brackets; ``quantile_value`` is null while one is unsettled.
+
+    ``_offset`` is the rank within the bracket, and ``_next`` the least value above the bracket.
+    """
     brackets = ranges.filter(f"{rank} >= _before AND {rank} < _before + _size").selectExpr(
         *group,
         "probability",
@@ -157,4 +171,6 @@ def _holding_rank(ranges: DataFrame, group: Sequence[str], rank: str, beyond: st
         f"{rank} - _before AS _offset",
         f"coalesce(_following, {beyond}) AS _next",
     )
-    return brackets.selectExpr("*", f"{_QUANTILE} AS quantile_value")
+    at_rank = "CASE WHEN _offset = 0 OR _low = _high THEN _low WHEN _offset = _size - 1 THEN _high END"
+    after_rank = "CASE WHEN _offset = _size - 1 THEN _next WHEN _offset = _size - 2 OR _low = _high THEN _high END"
+    return brackets.selectExpr("*", f"{_interpolate(at_rank, after_rank)} AS quantile_value")

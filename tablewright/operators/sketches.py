@@ -22,28 +22,26 @@ STANDARD_ERRORS = 8
 # 2**14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_COUNT_BITS = 14
 
+_NUM_VALUES = "kll_sketch_get_n_double(sketch)"
 
-def _summary(value: str, rank_error: float) -> dict[str, str]:
-    return {
-        "num_values": f"count({value})",
-        "min_value": f"min({value})",
-        "max_value": f"max({value})",
-        "sketch": f"kll_sketch_agg_double({value}, {math.ceil(STANDARD_ERRORS / rank_error)})",
-    }
 
+def _sketch(value: str, rank_error: float) -> str:
+    return f"kll_sketch_agg_double({value}, {math.ceil(STANDARD_ERRORS / rank_error)})"
 
-def _column_summaries(df: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
-    rows = (struct_of(column_name=literal(name), **_summary(as_double(name), rank_error)) for name in columns)
+
+def _column_sketches(df: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
+    rows = (struct_of(column_name=literal(name), sketch=_sketch(as_double(name), rank_error)) for name in columns)
     return aggregate_to_rows(df, rows)
 
 
 def _estimate(probability: float) -> str:
-    return f"if(num_values > 0, kll_sketch_get_quantile_double(sketch, {double(probability)}), NULL)"
+    return f"if({_NUM_VALUES} > 0, kll_sketch_get_quantile_double(sketch, {double(probability)}), NULL)"
 
 
-def _five_numbers(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    quartiles = named(**{name: _estimate(p) for name, p in QUARTILES.items()})
-    return summaries.select(*quote_all(keys), "num_values", "min_value", *quartiles, "max_value")
+def _five_numbers(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A sketch keeps its count and its extremes exactly."""
+    numbers = {name: _estimate(p) for name, p in {"min_value": 0, **QUARTILES, "max_value": 1}.items()}
+    return sketches.select(*quote_all(keys), *named(num_values=_NUM_VALUES, **numbers))
 
 
 def approx_column_quantiles(
@@ -51,19 +49,19 @@ def approx_column_quantiles(
 ) -> dict[str, Quantiles]:
     """Like ``column_quantiles`` in one pass, with ranks off by at most ``rank_error`` of the values."""
     estimates = array_of(map(_estimate, probabilities))
-    found = _column_summaries(df, columns, rank_error).selectExpr("column_name", "num_values", estimates)
+    found = _column_sketches(df, columns, rank_error).selectExpr("column_name", _NUM_VALUES, estimates)
     return {name: Quantiles(num_values, values) for name, num_values, values in found.collect()}
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Exact count and extremes and approximate quartiles of each column, in a single pass."""
-    return _five_numbers(_column_summaries(df, columns, rank_error), ["column_name"])
+    return _five_numbers(_column_sketches(df, columns, rank_error), ["column_name"])
 
 
 def approx_group_quartiles(df: DataFrame, keys: Sequence[str], column: str, rank_error: float = 0.01) -> DataFrame:
     """Exact count and extremes and approximate quartiles of each group, in a single pass."""
     groups = grouped_values(df, keys, column).groupBy(*quote_all(keys))
-    return _five_numbers(groups.agg(*named(**_summary("value", rank_error))), keys)
+    return _five_numbers(groups.agg(*named(sketch=_sketch("value", rank_error))), keys)
 
 
 def approx_level_counts(df: DataFrame) -> DataFrame:

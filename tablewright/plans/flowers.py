@@ -84,7 +84,7 @@ def choose_k_flowers(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def cluster_centroids(spark: SparkSession, data_dir: str, centres: Centres = PROPOSED_CENTRES) -> DataFrame:
-    """Judge given centres without moving them: each one's size, inertia and centroid in original units."""
+    """Assess given centres without moving them: each one's size, inertia and centroid in original units."""
     flowers = _flowers(spark, data_dir)
     clustering = evaluate(flowers, KMeansModel(TWO_FEATURES, fit_standard(flowers, TWO_FEATURES), centres))
     return reports.cluster_summary(spark, clustering).selectExpr(

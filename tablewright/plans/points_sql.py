@@ -11,11 +11,11 @@ parsed AS (
                   try_cast(f AS DOUBLE), NULL) FOR f IN fields] AS numbers
     FROM split
 ),
-judged AS (
+assessed AS (
     SELECT *, len(fields) = 2 AND list_count(numbers) + len([f FOR f IN fields IF f IN ('', 'NA', 'NaN')]) = 2 AS sound
     FROM parsed
 )
 SELECT line_no, if(sound, numbers[1], NULL) AS x, if(sound, numbers[2], NULL) AS y,
        CASE WHEN NOT sound THEN 'malformed' WHEN list_count(numbers) = 2 THEN 'ok' ELSE 'incomplete' END AS status
-FROM judged
+FROM assessed
 """

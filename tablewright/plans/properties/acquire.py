@@ -82,9 +82,14 @@ def mark_special_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll.join(listed, PARCEL_KEY, "left").fillna({"is_special": False})
 
 
-def stored_acquisition(outputs: Outputs, data_dir: str) -> DataFrame:
+def refresh_acquisition(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Renew the cache ``acquired``, from which the preparing and exploring jobs of that output folder start."""
+    return stored_acquisition(Outputs(spark, output_dir), data_dir, refresh=True)
+
+
+def stored_acquisition(outputs: Outputs, data_dir: str, refresh: bool = False) -> DataFrame:
     """The result of ``acquire_properties``, from the cache ``acquired`` among the outputs if that is complete."""
-    return outputs.table("acquired").read_or_compute(lambda: acquire_properties(outputs.spark, data_dir))
+    return outputs.table("acquired").read_or_compute(lambda: acquire_properties(outputs.spark, data_dir), refresh)
 
 
 def read_code_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ SALE_ORDER = ["transactiondate", TARGET]
 # The land-use codes of single homes.
 SINGLE_HOME_USES = [261, 262, 263, 264, 266, 268, 273, 276]
 
-# The columns whose outliers remove a parcel, in the order in which they are judged.
+# The columns whose outliers remove a parcel, in the order in which they are assessed.
 OUTLIER_COLUMNS = ["bathroomcnt", "bedroomcnt", FLOOR_AREA]
 
 # Columns that repeat others, only identify, or are too sparse to fill without inventing data.

@@ -122,7 +122,7 @@ def _with_distances(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
 
 
 def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parcels without outlying room counts or floor area, judged one column after another."""
+    """The parcels without outlying room counts or floor area, assessed one column after another."""
     return outliers.remove_outliers(_parcels_with(spark, data_dir, OUTLIER_COLUMNS), OUTLIER_COLUMNS)
 
 

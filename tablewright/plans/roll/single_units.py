@@ -1,7 +1,7 @@
 """Telling single-unit homes from other parcels where the unit count is missing.
 
 Whole counties hardly report unit counts, so keeping only ``unitcnt = 1`` would remove most of their
-homes. Instead, a parcel without a count is judged by the parcels like it that have one.
+homes. Instead, a parcel without a count is assessed by the parcels like it that have one.
 """
 
 from __future__ import annotations
@@ -32,11 +32,11 @@ PRIOR_PARCELS = 5
 
 def infer_single_unit_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every parcel, whether it is a single-unit home, by its unit count or else by rooms, size and use."""
-    return judge_units(read_table(spark, data_dir, ROLL))
+    return classify_units(read_table(spark, data_dir, ROLL))
 
 
-def judge_units(roll: DataFrame) -> DataFrame:
-    """One row per parcel with the verdict and its grounds.
+def classify_units(roll: DataFrame) -> DataFrame:
+    """One row per parcel with the decision and its grounds.
 
     ``single_unit_chance`` is the share of single units among like parcels that report a count.
     ``basis`` is ``reported`` if the parcel has a count, ``no_dwelling`` if it has neither rooms nor
@@ -48,7 +48,8 @@ def judge_units(roll: DataFrame) -> DataFrame:
     tallies = pin(reported.agg(*named(counted="count(*)", singles="count_if(unitcnt = 1)")))
 
     parcels = parcels.selectExpr("*", "0.5D AS single_unit_chance")
-    refined = f"(coalesce(singles, 0) + {PRIOR_PARCELS} * single_unit_chance) / (coalesce(counted, 0) + {PRIOR_PARCELS})"
+    blended = f"(singles + {PRIOR_PARCELS} * single_unit_chance) / (counted + {PRIOR_PARCELS})"
+    refined = f"coalesce({blended}, single_unit_chance)"
     for traits in LIKENESS:
         alike = tallies.groupBy(*traits).agg(*named(counted="sum(counted)", singles="sum(singles)"))
         compared = join_summary(parcels, alike, traits, "left")

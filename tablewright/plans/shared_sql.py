@@ -250,8 +250,8 @@ def with_welch(pairs: str) -> str:
                u * u / (pow(var_a / n_a, 2) / (n_a - 1) + pow(var_b / n_b, 2) / (n_b - 1)) AS welch_df
         FROM (SELECT *, nullif(var_a / n_a + var_b / n_b, 0) AS u FROM {pairs})
     )"""
-    judged = with_f_tail(tested, "pow(welch_t, 2)", "1", "welch_df", "welch_p")
-    return f"(SELECT *, welch_p < 0.05 AS means_differ FROM {judged})"
+    assessed = with_f_tail(tested, "pow(welch_t, 2)", "1", "welch_df", "welch_p")
+    return f"(SELECT *, welch_p < 0.05 AS means_differ FROM {assessed})"
 
 
 def levene(values: str) -> str:
@@ -270,8 +270,8 @@ def levene(values: str) -> str:
         )
         GROUP BY question
     )"""
-    judged = with_f_tail(tested, "levene_w", "num_cohorts - 1", "num_rows - num_cohorts", "levene_p")
-    return f"(SELECT *, levene_p < 0.05 AS variances_differ FROM {judged})"
+    assessed = with_f_tail(tested, "levene_w", "num_cohorts - 1", "num_rows - num_cohorts", "levene_p")
+    return f"(SELECT *, levene_p < 0.05 AS variances_differ FROM {assessed})"
 
 
 # The cohort of a home in each of the three standing questions.

@@ -50,3 +50,7 @@ class StoragePath:
     def remove(self) -> None:
         """Remove this folder. It is only for folders that the caller itself has just made."""
         self._file_system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Like ``remove``, once the application ends."""
+        self._file_system.deleteOnExit(self._path)

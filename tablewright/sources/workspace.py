@@ -47,9 +47,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
-    Later passes then scan only the columns they need instead of repeating the joins behind it.
+    Later passes then scan only the columns they need instead of repeating the joins behind it. The
+    folder made for it is removed when the application ends.
     """
-    return _copy_to(new_folder(df.sparkSession, "intermediate"), df)
+    folder = new_folder(df.sparkSession, "intermediate")
+    copy = _copy_to(folder, df)
+    StoragePath(df.sparkSession, folder).remove_at_exit()
+    return copy
 
 
 @contextmanager

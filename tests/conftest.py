@@ -21,7 +21,10 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            # Thousands of small queries would otherwise fill the default heap with their history.
+            "spark.driver.memory": "3g",
+            # Thousands of tiny queries end before the optimising compiler or call-site capture would pay.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.ui.retainedExecutions": "10",
         },
     )

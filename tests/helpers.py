@@ -33,9 +33,9 @@ def column(df: DataFrame, name: str) -> list:
 
 def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple]) -> None:
     """The same rows in any order, with doubles equal but for the noise of summation."""
-    actual, expected = (sorted(each if isinstance(each, list) else rows(each), key=_order) for each in (actual, expected))
+    actual, expected = (each if isinstance(each, list) else rows(each) for each in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for ours, theirs in zip(actual, expected):
+    for ours, theirs in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
         for a, b in zip(ours, theirs, strict=True):
             close = isinstance(a, float) and b is not None and math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-12)
             assert a == b or close, f"{a!r} instead of {b!r} in {ours}"

@@ -1,4 +1,4 @@
-"""Jobs whose clusters are open to choice, judged against a textbook k-means."""
+"""Jobs whose clusters are open to choice, assessed against a textbook k-means."""
 
 import numpy as np
 import pandas as pd

@@ -27,6 +27,12 @@ def test_a_refresh_reads_the_sources_again(spark, small_data, empty_data, output
     assert not acquire.cached_acquire(spark, small_data, outputs.folder, refresh=True).isEmpty()
 
 
+def test_preparing_follows_a_renewed_acquisition(spark, small_data, empty_data, outputs):
+    acquire.refresh_acquisition(spark, empty_data, outputs.folder)
+    acquire.refresh_acquisition(spark, small_data, outputs.folder)
+    assert not prepare.prepare_properties(spark, NO_SOURCES, outputs.folder).isEmpty()
+
+
 def test_wrangling_resumes_from_its_cache_and_replaces_its_output(spark, small_data, outputs):
     stages = prepare.wrangle_properties(spark, small_data, outputs.folder).collect()
     assert prepare.wrangle_properties(spark, NO_SOURCES, outputs.folder).collect() == stages
@@ -74,7 +80,8 @@ def test_profiling_delivers_its_reports(spark, small_data, outputs):
 
 def test_column_info_delivers_the_columns_by_type(spark, small_data, outputs):
     profile.column_info(spark, small_data, outputs.folder)
-    assert outputs.read("categorical_columns").columns == ["parcelid", "propertycountylandusecode", "propertyzoningdesc"]
+    texts = ["propertycountylandusecode", "propertyzoningdesc"]
+    assert outputs.read("categorical_columns").columns == ["parcelid", *texts]
     assert outputs.read("numeric_columns").columns == list(read_pandas(small_data, ROLL).select_dtypes("number"))
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablewright.plans.roll.single_units import infer_single_unit_parcels, judge_units
+from tablewright.plans.roll.single_units import infer_single_unit_parcels, classify_units
 from tablewright.sources.catalog import ROLL, read_table
 from tests.helpers import column, read_pandas, rows
 
@@ -11,7 +11,7 @@ SCHEMA = """parcelid bigint, propertylandusetypeid bigint, unitcnt int, bedroomc
 HOUSE, DUPLEX, EMPTY_LOT, SHOP = 261, 252, 280, 120
 
 
-def test_every_parcel_gets_a_verdict(spark, data_dir):
+def test_every_parcel_gets_a_decision(spark, data_dir):
     result = infer_single_unit_parcels(spark, data_dir)
     assert sorted(column(result, "parcelid")) == sorted(read_pandas(data_dir, ROLL).parcelid)
     assert None not in column(result, "is_single_unit") + column(result, "is_single_unit_home")
@@ -22,14 +22,14 @@ def test_hidden_counts_are_recovered_for_single_and_multiple_units_alike(spark,
     hidden = roll.withColumnRenamed("unitcnt", "truth").selectExpr(
         "*", "if(pmod(hash(parcelid), 3) = 0, NULL, truth) AS unitcnt"
     )
-    judged = judge_units(hidden).join(hidden.select("parcelid", "truth"), "parcelid").toPandas()
-    held_out = judged[judged.unitcnt.isna() & judged.truth.notna()]
+    assessed = classify_units(hidden).join(hidden.select("parcelid", "truth"), "parcelid").toPandas()
+    held_out = assessed[assessed.unitcnt.isna() & assessed.truth.notna()]
     assert held_out.is_single_unit[held_out.truth == 1].mean() > 0.97
     assert held_out.is_single_unit[held_out.truth > 1].mean() < 0.1
 
 
 @pytest.mark.parametrize(
-    "parcel, verdict",
+    "parcel, decision",
     [
         ((HOUSE, 4, 3.0, 2.0, 1500.0), ("reported", False, False)),
         ((HOUSE, None, 3.0, 2.0, float("nan")), ("inferred", True, True)),
@@ -40,8 +40,8 @@ def test_hidden_counts_are_recovered_for_single_and_multiple_units_alike(spark,
         ((SHOP, 1, 3.0, 2.0, 1500.0), ("reported", True, False)),
     ],
 )
-def test_grounds_of_a_verdict(table, parcel, verdict):
+def test_grounds_of_a_decision(table, parcel, decision):
     houses = [(n, HOUSE, 1, 3.0, 2.0, 1500.0) for n in range(1, 31)]
     duplexes = [(n, DUPLEX, 2, 6.0, 4.0, 3000.0) for n in range(31, 61)]
-    judged = judge_units(table(SCHEMA, (0, *parcel), *houses, *duplexes)).filter("parcelid = 0")
-    assert rows(judged.select("basis", "is_single_unit", "is_single_unit_home")) == [verdict]
+    assessed = classify_units(table(SCHEMA, (0, *parcel), *houses, *duplexes)).filter("parcelid = 0")
+    assert rows(assessed.select("basis", "is_single_unit", "is_single_unit_home")) == [decision]

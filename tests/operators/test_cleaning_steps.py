@@ -10,13 +10,16 @@ from tablewright.operators.columns import set_row_key
 from tests.helpers import assert_same_rows, column, rows
 
 
-@pytest.mark.parametrize("share, total, needed", [(0.5, 5, 2), (0.5, 7, 4), (0.75, 6, 4), (0.75, 22, 16), (0.75, 31, 23)])
+@pytest.mark.parametrize(
+    "share, total, needed", [(0.5, 5, 2), (0.5, 7, 4), (0.75, 6, 4), (0.75, 22, 16), (0.75, 31, 23)]
+)
 def test_thresholds_take_halves_to_the_even_number(share, total, needed):
     assert missing.required_count(share, total) == needed
 
 
-def test_rows_are_judged_by_the_columns_that_remain(table):
-    values = table("a string, b double, c int", ("", 1.0, None), ("x", math.nan, None), ("y", 2.0, 1), (None, 3.0, None))
+def test_rows_are_measured_by_the_columns_that_remain(table):
+    schema = "a string, b double, c int"
+    values = table(schema, ("", 1.0, None), ("x", math.nan, None), ("y", 2.0, 1), (None, 3.0, None))
     assert rows(missing.handle_missing_values(values)) == [("", 1.0), ("y", 2.0)]
 
 
@@ -76,13 +79,14 @@ def test_distances_beyond_the_fences(table):
 
 def test_a_side_without_outliers_is_still_summarised(table):
     summary = outliers.outlier_summary(table("`floor area` int", 1, 2, 3, 4, 10))
-    assert_same_rows(summary, [("floor area", "upper", 1, 3.0, None, *[3.0] * 5), ("floor area", "lower", 0, *[None] * 7)])
+    assert rows(summary) == [("floor area", "upper", 1, 3.0, None, *[3.0] * 5), ("floor area", "lower", 0, *[None] * 7)]
 
 
 def test_a_saved_cleaning_treats_new_rows_by_what_it_learned(table, outputs):
     schema = "size int, tax double, rare int, note string"
     train = table(schema, *[(n, 10.0 * n, None, "x") for n in range(1, 6)])
-    rules = CleaningRules(outlier_columns=["size"], drop_columns=["note", "rare"], fill_columns={"median": ["tax", "rare"]})
+    fills = {"median": ["tax", "rare"]}
+    rules = CleaningRules(outlier_columns=["size"], drop_columns=["note", "rare"], fill_columns=fills)
     outputs.save_model("cleaning", fit_cleaning(train, rules))
     fresh = table(schema, (6, math.nan, 1, "x"), (7, 1.0, 1, "x"), (2, None, 1, None))
     assert rows(outputs.load_model("cleaning", Cleaning).transform(fresh)) == [(6, 30.0)]

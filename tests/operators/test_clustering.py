@@ -23,7 +23,8 @@ SMALL_SAMPLE = KMeansSettings(sample_size=100)
 
 def blobs(*centres_and_sizes: tuple[float, float, int]) -> pd.DataFrame:
     random = np.random.default_rng(5)
-    return pd.DataFrame(np.vstack([random.normal((x, y), 1, (size, 2)) for x, y, size in centres_and_sizes]), columns=XY)
+    clouds = [random.normal((x, y), 1, (size, 2)) for x, y, size in centres_and_sizes]
+    return pd.DataFrame(np.vstack(clouds), columns=XY)
 
 
 def test_a_worked_example(table):

@@ -32,7 +32,8 @@ def test_undefined_tests_give_no_decision(samples, a, b):
 
 
 def test_cohorts_of_two_rows_have_no_spread_around_their_medians(samples):
-    assert rows(cohorts.levene_test(samples([0.1, 0.7], [0.3, 1.9], [5.1, 5.2]), "g", "x")) == [(3, 6, None, None, None)]
+    pairs = samples([0.1, 0.7], [0.3, 1.9], [5.1, 5.2])
+    assert rows(cohorts.levene_test(pairs, "g", "x")) == [(3, 6, None, None, None)]
 
 
 def test_every_two_groups_are_compared_once(samples):

@@ -57,7 +57,8 @@ def test_the_three_reductions_differ(table):
 
 
 def test_missing_values_lose_to_any_other(table):
-    sales = table("id int, error double, day date", (1, 9.0, None), (1, math.nan, JUNE), (1, -9.0, JUNE), (2, None, None))
+    schema = "id int, error double, day date"
+    sales = table(schema, (1, 9.0, None), (1, math.nan, JUNE), (1, -9.0, JUNE), (2, None, None))
     assert_same_rows(grouping.latest_per_key(sales, "id", ["day", "error"]), [(1, -9.0, JUNE), (2, None, None)])
 
 

@@ -67,7 +67,8 @@ def test_whiskers_reach_the_fences_but_never_enter_the_box(table, values, box):
 
 def test_scatter_density_is_a_two_dimensional_histogram_on_one_grid(spark):
     random = np.random.default_rng(1)
-    points = pd.DataFrame({"x": random.integers(0, 21, 500) / 2, "y": random.normal(size=500), "odd": np.arange(500) % 2})
+    points = pd.DataFrame({"x": random.integers(0, 21, 500) / 2, "y": random.normal(size=500)})
+    points["odd"] = points.index % 2
     _, x_edges, y_edges = np.histogram2d(points.x, points.y)
     expected = [
         ("x", odd, i, j, x_edges[i], y_edges[j], int(count))

@@ -29,6 +29,14 @@ SHAPES = pd.DataFrame(
 )
 
 
+@pytest.fixture(autouse=True, scope="module", params=[quantiles.MAX_SORTED_VALUES, 0], ids=["sorting", "dividing"])
+def either_way_to_narrow(request):
+    """Run each test also as if every bracket were too large to sort."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quantiles, "MAX_SORTED_VALUES", request.param)
+        yield
+
+
 def test_quartiles_interpolate_and_skip_missing_values(table):
     values = table("x int, y double", (1, None), (2, math.nan), (3, None), (4, None), (None, None))
     found = column_quantiles(values, ["x", "y"], [0.25, 0.5, 0.75])
@@ -67,7 +75,7 @@ def test_group_quartiles(spark, monkeypatch, without_broadcasts, too_many_groups
     groups = np.where(SHAPES.a_third_equal == 0.1, 0, np.arange(len(SHAPES)) % 300)
     values = SHAPES[["nested_clumps"]].assign(g=groups)
     expected = values.groupby("g").nested_clumps.quantile([0.25, 0.5, 0.75]).unstack()
-    found = group_quartiles(spark.createDataFrame(values), ["g"], "nested_clumps").toPandas().set_index("g").sort_index()
+    found = group_quartiles(spark.createDataFrame(values), ["g"], "nested_clumps").orderBy("g").drop("g").toPandas()
     np.testing.assert_allclose(found, expected, rtol=5e-16)
 
 

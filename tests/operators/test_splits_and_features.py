@@ -13,7 +13,14 @@ from tests.helpers import assert_same_rows, column, physical_plan, rows
 
 @pytest.mark.parametrize(
     "num_rows, sizes",
-    [(0, [0, 0, 0]), (1, [0, 0, 1]), (2, [0, 1, 1]), (11, [5, 3, 3]), (200, [112, 48, 40]), (50_000, [28_000, 12_000, 10_000])],
+    [
+        (0, [0, 0, 0]),
+        (1, [0, 0, 1]),
+        (2, [0, 1, 1]),
+        (11, [5, 3, 3]),
+        (200, [112, 48, 40]),
+        (50_000, [28_000, 12_000, 10_000]),
+    ],
 )
 def test_sets_have_exact_sizes(spark, num_rows, sizes):
     assert column(splits.set_sizes(splits.train_validate_test_split(spark.range(num_rows), "id")), "num_rows") == sizes
