@@ -35,12 +35,14 @@ class OneHotEncoder:
         """Remove the encoded columns and append one ``<column>_<level>`` column per level.
 
         Spark and Parquet take names that differ only in case for the same column, so a name that
-        would clash is lengthened with underscores.
+        would clash is lengthened with underscores. An underscore also breaks up ``${``, with which
+        a value could otherwise make Spark SQL substitute a setting or an environment variable.
         """
         taken = {name.lower() for name in df.columns}
         indicators = {}
         for column in self.levels:
-            for name, condition in self._tests(column):
+            for exact_name, condition in self._tests(column):
+                name = exact_name.replace("${", "$_{")
                 while name.lower() in taken:
                     name += "_"
                 taken.add(name.lower())

@@ -7,9 +7,11 @@ from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.functions.sql import quote, quote_all
 from tablewright.operators.grouping import latest_per_key
+from tablewright.operators.joins import is_small
 from tablewright.sources.versioned import Version, VersionedTable
 
 
@@ -53,6 +55,9 @@ class KeyedTable:
             return
         rank = f"struct({', '.join(quote_all(order_by))})"
         stored = self.read().selectExpr(quote(self.key), f"{rank} AS _stored")
+        if is_small(incoming):
+            # A left join cannot broadcast its left side, so it would shuffle the whole stored table.
+            stored = stored.join(F.broadcast(incoming), self.key, "left_semi")
         winners = incoming.join(stored, self.key, "left").filter(f"_stored IS NULL OR {rank} > _stored")
         last_change = "if(_stored IS NULL, 'inserted', 'updated') AS last_change"
         self.apply(winners.selectExpr(*quote_all(incoming.columns), last_change))

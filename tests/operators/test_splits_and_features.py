@@ -67,6 +67,12 @@ def test_levels_that_differ_only_in_case_get_columns_of_their_own(table):
     assert fit_one_hot(values, ["g"], drop_first=False).transform(values).columns == ["g_A", "g_a_"]
 
 
+def test_a_level_cannot_smuggle_a_variable_into_later_expressions(table):
+    values = table("g string", "${env:HOME}")
+    encoded = fit_one_hot(values, ["g"], drop_first=False).transform(values)
+    assert fit_min_max(encoded, encoded.columns).offsets == {"g_$_{env:HOME}": 1.0}
+
+
 def test_a_single_level_gives_no_indicator(table):
     values = table("id int, g string", (1, "a"))
     encoder = fit_one_hot(values, ["g"])
