@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from tablewright.plans import flowers, points
+from tablewright.plans import database, flowers, points
 from tablewright.plans.customers import prepare as prepare_customers
 from tablewright.plans.customers import segments
 from tablewright.plans.properties import acquire, explore, prepare
 from tablewright.plans.roll import clean, extracts, profile, regions, single_units
 from tablewright.plans.sales import errors, records
 from tablewright.session import build_session
+from tablewright.sources.jdbc import Database
 from tablewright.sources.outputs import Outputs
 from tablewright.streaming import customers, sales
 
@@ -28,6 +31,8 @@ JOB_MODULES = (
     *(sales, customers),
 )
 
+IMPORTS = {"import_properties": database.import_properties, "import_customers": database.import_customers}
+
 PREVIEW_ROWS = 20
 
 
@@ -44,23 +49,21 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A subcommand for each job, with an option for each of its simple settings."""
+    """A subcommand for each job and import, with an option for each of its simple settings."""
     parser = argparse.ArgumentParser(prog="tablewright", description="Run a job and store its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in {**IMPORTS, **jobs()}.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data-dir", required=True, help="the folder of source tables")
-        command.add_argument("--output-dir", required=True, help="the folder for the result and other deliveries")
-        for setting in inspect.signature(job).parameters.values():
-            option = f"--{setting.name.replace('_', '-')}"
-            if setting.name == "interval":
-                command.add_argument(option, help="keep running and look for new files this often, as in '1 minute'")
-            elif isinstance(setting.default, bool):
-                command.add_argument(option, action=argparse.BooleanOptionalAction, default=setting.default)
-            elif isinstance(setting.default, (int, float, str)):
-                command.add_argument(option, type=type(setting.default), default=setting.default, help="%(default)s")
+        if name in IMPORTS:
+            command.add_argument(
+                "--database", required=True, type=_read_database, help="a JSON file with url, user and password"
+            )
+        else:
+            command.add_argument("--output-dir", required=True, help="the folder for the result and other deliveries")
+        _add_settings(command, job)
     return parser
 
 
@@ -68,9 +71,28 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job, store its result under the job's name and show the first rows."""
     settings = vars(build_parser().parse_args(arguments))
     name = settings.pop("job")
-    job = jobs()[name]
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
     spark = build_session(f"tablewright {name}")
+    if name in IMPORTS:
+        IMPORTS[name](spark, **settings)
+        return
+    job = jobs()[name]
     accepted = {key: value for key, value in settings.items() if key in inspect.signature(job).parameters}
     Outputs(spark, settings["output_dir"]).deliver(name, job(spark, **accepted)).show(PREVIEW_ROWS)
+
+
+def _add_settings(command: argparse.ArgumentParser, job: Callable) -> None:
+    for setting in inspect.signature(job).parameters.values():
+        option, default = f"--{setting.name.replace('_', '-')}", setting.default
+        if setting.name == "interval":
+            command.add_argument(option, help="keep running and look for new files this often, as in '1 minute'")
+        elif isinstance(default, bool):
+            command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
+        elif isinstance(default, (int, float, str)):
+            command.add_argument(option, type=type(default), default=default, help="default: %(default)s")
+
+
+def _read_database(path: str) -> Database:
+    """Credentials come from a file, because a command line is visible to other users."""
+    return Database(**json.loads(Path(path).read_text()))
