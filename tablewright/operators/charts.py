@@ -15,7 +15,7 @@ from tablewright.operators.filters import keep_present
 from tablewright.operators.joins import join_summary
 from tablewright.operators.outliers import FENCE_MULTIPLE
 from tablewright.operators.quantiles import QUARTILES, group_quartiles, grouped_values
-from tablewright.sources.workspace import pin
+from tablewright.workspace import pin
 
 QuartileMethod = Callable[[DataFrame, Sequence[str], str], DataFrame]
 

@@ -15,7 +15,7 @@ from tablewright.operators.clustering.seeding import KMeansSettings, importance_
 from tablewright.operators.filters import keep_present
 from tablewright.operators.joins import join_summary
 from tablewright.operators.scaling import standard_parameters
-from tablewright.sources.workspace import pin
+from tablewright.workspace import pin
 
 
 def kmeans_per_group(
@@ -40,9 +40,9 @@ def kmeans_per_group(
             remoteness=add_all([f"pow({x}, 2)" for x in coordinate_names(dimensions)]),
             variance=str(dimensions),
         )
-        starts = pin(starting_centres(sample, group, str(k), dimensions, settings))
+        starts = pin(starting_centres(sample, group, str(k), dimensions, settings), like=scales)
         centres = _iterate_until_close(points, starts, group, k, dimensions, settings)
-    models = pin(scales.join(centres, group))
+    models = pin(scales.join(centres, group), like=scales)
     assigned = _with_nearest_own(with_coordinates(join_summary(rows, models, [group]), standardised), k, dimensions)
     return assigned.selectExpr(*quote_all(df.columns), "cluster", "size(centres) AS num_clusters")
 
@@ -73,7 +73,7 @@ def _iterate_until_close(
         )
         is_done = f"(sqrt(max(step)) <= {double(settings.tolerance)} OR {iteration} = {settings.max_iterations})"
         next_centres = f"sort_array(if({is_done}, collect_list(centre), collect_list(mean)))"
-        advanced = pin(clusters.groupBy(quote(group)).agg(*named(centres=next_centres, is_done=is_done)))
+        advanced = pin(clusters.groupBy(quote(group)).agg(*named(centres=next_centres, is_done=is_done)), like=moving)
         settled.append(advanced.filter("is_done").drop("is_done"))
         moving = advanced.filter("NOT is_done").drop("is_done")
         if moving.isEmpty():

@@ -40,8 +40,9 @@ class KMeansModel:
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the nearest ``cluster`` and the ``squared_distance`` to it, or nulls if a feature is missing.
 
-        This is a plain projection, so it applies to streams as well.
+        An earlier prediction is replaced. This is a plain projection, so it applies to streams as well.
         """
+        df = df.drop(*_PREDICTION)
         centres = [[double(value) for value in centre] for centre in self.centres]
         return with_nearest(self.as_points(df), centres).selectExpr(*quote_all(df.columns), *_PREDICTION)
 
@@ -52,6 +53,7 @@ class KMeansModel:
 
 def predict_each(df: DataFrame, models_by_k: Mapping[int, KMeansModel]) -> DataFrame:
     """One row for each input row and ``k``, from models that share their features and scale."""
+    df = df.drop(*_PREDICTION)
     any_model = next(iter(models_by_k.values()))
     assigned = with_nearest_in_each(any_model.as_points(df), {k: model.centres for k, model in models_by_k.items()})
     return assigned.selectExpr(*quote_all(df.columns), "k", *_PREDICTION)

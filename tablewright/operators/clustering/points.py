@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from tablewright.functions.distance import position_of, smallest, squared_distance
-from tablewright.functions.sql import array_of, double, named, quote_all
+from tablewright.functions.sql import array_of, double, literal, named, quote_all
 from tablewright.operators.filters import keep_present
 
 Centres = list[list[float]]
@@ -38,7 +39,9 @@ def distinct_points(df: DataFrame, columns: Sequence[str], seed: int = 0) -> Ite
     """
     names = quote_all(columns)
     weighted = keep_present(df, columns).groupBy(*names).agg(*named(_weight="count(*)"))
-    points = weighted.selectExpr("*", f"xxhash64({seed}L, {', '.join(names)}) AS _fingerprint").persist()
+    # Spark shares one cache among equal plans; the owner keeps a concurrent fit from releasing this one.
+    marks = named(_fingerprint=f"xxhash64({seed}L, {', '.join(names)})", _owner=literal(uuid.uuid4().hex))
+    points = weighted.select("*", *marks).persist()
     try:
         yield points
     finally:

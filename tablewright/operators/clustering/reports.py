@@ -14,7 +14,7 @@ from tablewright.operators.clustering.kmeans import evaluate
 from tablewright.operators.clustering.model import Clustering, KMeansModel, predict_each
 from tablewright.operators.filters import keep_present
 from tablewright.operators.ordering import sample_per_group
-from tablewright.sources.workspace import constant_table
+from tablewright.workspace import constant_table
 
 # The numbers of clusters that an elbow curve covers, and those whose labels are compared side by side.
 ELBOW_KS = range(2, 12)

@@ -14,45 +14,53 @@ def best_centres(points: np.ndarray, weights: np.ndarray, k: int, starts: int, s
     """The sorted centres of the start that ends with the least inertia; fewer than ``k`` only with fewer points."""
     order = np.lexsort(points.T)
     axes, weights = np.ascontiguousarray(points[order].T), weights[order]
-    random = np.random.default_rng([seed, k])
-    best, least = None, np.inf
-    for _ in range(starts):
-        centres, inertia = _settle(axes, weights, _spread_out(axes, weights, k, random))
-        # A later start must win by more than floating-point noise, or reruns could disagree.
-        if best is None or inertia < least * (1 - 1e-9):
-            best, least = centres, inertia
-    return sorted(best.tolist())
+    centres = _settle(axes, weights, _spread_out(axes, weights, k, starts, np.random.default_rng([seed, k])))
+    inertias = (_squared_distances(axes, centres).min(axis=1) * weights).sum(axis=1)
+    # The first start within floating-point noise of the best is taken, so that reruns agree.
+    return sorted(centres[np.argmax(inertias <= inertias.min() * (1 + 1e-9))].tolist())
 
 
 def _squared_distances(axes: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return sum(np.square(axis - at[:, None]) for axis, at in zip(axes, centres.T))
+    """From centres indexed by start, cluster and axis to distances indexed by start, cluster and point."""
+    return sum(np.square(values - centres[:, :, axis, None]) for axis, values in enumerate(axes))
 
 
-def _spread_out(axes: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _spread_out(axes: np.ndarray, weights: np.ndarray, k: int, starts: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): of a few far points, add the one that helps most."""
 
     def draw(odds: np.ndarray, count: int) -> np.ndarray:
-        running = np.cumsum(odds)
-        return axes[:, np.searchsorted(running, (1 - random.random(count)) * running[-1])].T
+        running = odds.cumsum(axis=1)[:, None]
+        return axes.T[(running < (1 - random.random((starts, count, 1))) * running[:, :, -1:]).sum(axis=2)]
 
-    centres = draw(weights, 1)
-    nearest = _squared_distances(axes, centres)[0]
-    while len(centres) < k and nearest.any():
+    centres = draw(weights[None], 1)
+    nearest = _squared_distances(axes, centres)[:, 0]
+    while centres.shape[1] < k and nearest.any():
         candidates = draw(weights * nearest, 2 + int(np.log(k)))
-        outcomes = np.minimum(nearest, _squared_distances(axes, candidates))
-        winner = (outcomes * weights).sum(axis=1).argmin()
-        centres, nearest = np.vstack([centres, candidates[winner]]), outcomes[winner]
+        outcomes = np.minimum(nearest[:, None], _squared_distances(axes, candidates))
+        winners = np.arange(starts), (outcomes * weights).sum(axis=2).argmin(axis=1)
+        centres, nearest = np.hstack([centres, candidates[winners][:, None]]), outcomes[winners]
     return centres
 
 
-def _settle(axes: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    previous = None
+def _settle(axes: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's iterations for all starts at once, each until its centres stand still."""
+    centres, moving = centres.copy(), np.arange(len(centres))
+    middle = axes.mean(axis=1)
+    lifted = np.column_stack([axes.T - middle, np.ones(len(weights))])
     for _ in range(MAX_ITERATIONS):
-        distances = _squared_distances(axes, centres)
-        members = distances.argmin(axis=0)
-        if np.array_equal(members, previous):
+        before = centres[moving]
+        starts, k, _ = before.shape
+        slots = (_nearest(lifted, before - middle) + k * np.arange(starts)[:, None]).ravel()
+        totals = [np.bincount(slots, np.tile(each, starts), starts * k) for each in (weights, *(weights * axes))]
+        sizes, sums = np.split(np.stack(totals, axis=1).reshape(starts, k, -1), [1], axis=2)
+        centres[moving] = np.divide(sums, sizes, out=before.copy(), where=sizes > 0)
+        moving = moving[(centres[moving] != before).any(axis=(1, 2))]
+        if not len(moving):
             break
-        sizes = np.bincount(members, weights, len(centres))[:, None]
-        sums = np.column_stack([np.bincount(members, weights * axis, len(centres)) for axis in axes])
-        centres, previous = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0), members
-    return centres, float((distances.min(axis=0) * weights).sum())
+    return centres
+
+
+def _nearest(lifted: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For points given as ``(x, 1)``, each start's centre ``c`` with the least ``|c|^2 - 2 x.c``."""
+    planes = np.concatenate([-2 * centres, np.square(centres).sum(axis=2, keepdims=True)], axis=2)
+    return (lifted @ planes.transpose(0, 2, 1)).argmin(axis=2)

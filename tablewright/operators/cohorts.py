@@ -21,7 +21,7 @@ from tablewright.operators.joins import join_summary
 from tablewright.operators.moments import SAMPLE_VARIANCE, group_moments
 from tablewright.operators.ordering import with_position
 from tablewright.operators.quantiles import group_quantiles, grouped_values
-from tablewright.sources.workspace import constant_table, pin
+from tablewright.workspace import constant_table, pin
 
 ALPHA = 0.05
 COHORT_KEYS = ("question", "cohort")

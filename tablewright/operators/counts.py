@@ -13,7 +13,7 @@ from tablewright.functions.missing import as_double, value_of
 from tablewright.functions.sql import array_of, lookup, named
 from tablewright.operators.columns import categorical_columns, fields_of, name_stacked, numeric_columns, stack_numbers
 from tablewright.operators.ordering import with_position
-from tablewright.sources.workspace import constant_table
+from tablewright.workspace import constant_table
 
 BINS = 10
 

@@ -11,7 +11,7 @@ from tablewright.functions.sql import array_of, literal, named, struct_of
 from tablewright.operators.columns import numeric_columns, stack_numbers
 from tablewright.operators.moments import SAMPLE_DEVIATION, group_moments
 from tablewright.operators.quantiles import QUARTILES, column_quantiles
-from tablewright.sources.workspace import constant_table
+from tablewright.workspace import constant_table
 
 # The statistics of ``describe`` in order, with the short labels that reports give them.
 STATISTIC_LABELS = {

@@ -12,7 +12,7 @@ from tablewright.functions.hashing import seeded_hash
 from tablewright.functions.sql import named, quote, quote_all
 from tablewright.operators.columns import nan_to_null
 from tablewright.operators.joins import join_summary
-from tablewright.sources.workspace import constant_table, materialize
+from tablewright.workspace import constant_table, materialize
 
 # monotonically_increasing_id() keeps the partition number above this many bits of row number.
 _ROW_NUMBER_BITS = 33

@@ -14,7 +14,7 @@ from tablewright.operators.columns import data_columns, fields_of, is_numeric
 from tablewright.operators.counts import binned_value_counts, value_counts
 from tablewright.operators.describe import describe, statistics_as_rows
 from tablewright.operators.missing import with_missing_counts
-from tablewright.sources.workspace import constant_table
+from tablewright.workspace import constant_table
 
 _NUM_MISSING = "num_rows - non_null"
 _PERCENT_MISSING = f"try_divide(100D * ({_NUM_MISSING}), num_rows)"

@@ -27,7 +27,7 @@ from tablewright.functions.sql import array_of, double, named, quote_all
 from tablewright.operators.columns import stack_numbers
 from tablewright.operators.filters import keep_present
 from tablewright.operators.joins import join_summary
-from tablewright.sources.workspace import pin
+from tablewright.workspace import pin
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
@@ -115,7 +115,7 @@ def _narrow(values: DataFrame, keys: Sequence[str], brackets: DataFrame) -> Data
     )
     inside = join_summary(values, bounds, keys).filter("value >= _from AND value <= _to")
     all_small = unsettled.filter(f"_size > {MAX_SORTED_VALUES}").isEmpty()
-    return pin(_sort_brackets(inside, group) if all_small else _divide_brackets(inside, group))
+    return pin(_sort_brackets(inside, group) if all_small else _divide_brackets(inside, group), like=brackets)
 
 
 def _sort_brackets(inside: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from tablewright.operators.columns import data_columns, fields_of, select_column
 from tablewright.operators.filters import keep_present
 from tablewright.operators.grouping import aggregate_to_rows
 from tablewright.operators.quantiles import QUARTILES, Quantiles, grouped_values
-from tablewright.sources.workspace import constant_table
+from tablewright.workspace import constant_table
 
 # A KLL sketch (Karnin, Lang and Liberty, 2016) of size k has ranks off by about 1 / k as a standard
 # error. Sketches are sized so that the error asked for lies this many standard errors out.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.hashing import HASH_DIGITS, seeded_content_hash, seeded_hash
 from tablewright.functions.sql import is_in, literal, named, quote, quote_all
 from tablewright.operators.columns import nan_to_null, remove_columns, select_columns
-from tablewright.sources.workspace import materialize
+from tablewright.workspace import materialize
 
 # The test set takes 20% of the rows and the validation set 30% of the rest, both rounded up.
 TEST_SHARE = 0.2

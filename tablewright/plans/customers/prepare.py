@@ -14,7 +14,7 @@ from tablewright.operators.encoding import OneHotEncoder, fit_one_hot
 from tablewright.operators.scaling import Scaler, fit_min_max
 from tablewright.sources.catalog import CUSTOMERS, read_table
 from tablewright.sources.outputs import Outputs
-from tablewright.sources.workspace import materialize
+from tablewright.workspace import materialize
 
 CUSTOMER_KEY = "customer_id"
 MEASURES = ["age", "annual_income", "spending_score"]

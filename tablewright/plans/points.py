@@ -13,7 +13,7 @@ from tablewright.operators.scaling import fit_standard
 from tablewright.sources.catalog import POINT_LINES, read_table
 from tablewright.sources.csv import parse_number_lines
 from tablewright.sources.outputs import Outputs
-from tablewright.sources.workspace import materialize
+from tablewright.workspace import materialize
 
 LINE_KEY = "line_no"
 AXES = ["x", "y"]

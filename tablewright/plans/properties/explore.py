@@ -26,7 +26,7 @@ from tablewright.plans.properties.rules import (
     TARGET,
 )
 from tablewright.sources.outputs import Outputs
-from tablewright.sources.workspace import materialize
+from tablewright.workspace import materialize
 
 CLUSTER_FEATURES = [*LOCATION, FLOOR_AREA, "yearbuilt"]
 _COMPARED_COLUMNS = [PARCEL_KEY, TARGET, *(comparison.column for comparison in COMPARISONS)]

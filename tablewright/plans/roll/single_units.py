@@ -13,7 +13,7 @@ from tablewright.operators.columns import nan_to_null
 from tablewright.operators.joins import join_summary
 from tablewright.plans.properties.rules import FLOOR_AREA, PARCEL_KEY, SINGLE_HOME_USES
 from tablewright.sources.catalog import ROLL, read_table
-from tablewright.sources.workspace import pin
+from tablewright.workspace import pin
 
 # What makes parcels alike; -1 stands for unknown. Floor areas fall into bands of half a doubling.
 TRAITS = {

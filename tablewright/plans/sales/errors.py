@@ -13,7 +13,7 @@ from tablewright.operators.quantiles import column_quantiles
 from tablewright.plans.properties.rules import COMPARISONS, PARCEL_KEY, TARGET
 from tablewright.plans.sales.records import latest_per_key
 from tablewright.sources.catalog import ROLL, SALES, read_table
-from tablewright.sources.workspace import constant_table, materialize
+from tablewright.workspace import constant_table, materialize
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 

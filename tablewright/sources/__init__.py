@@ -1 +1 @@
-"""Reading and writing: source tables, CSV, databases, job outputs and the shared working folder."""
+"""Reading and writing: source tables, CSV, databases and the outputs of jobs."""

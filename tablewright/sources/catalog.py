@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.sources.files import StoragePath
+from tablewright.files import StoragePath
 
 ROLL = "properties_2017"
 SALES = "predictions_2017"
@@ -64,4 +64,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if StoragePath(spark, path).is_file():
         # A file stream accepts a folder or a pattern, so a lone file is named by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # By default Spark would skip a file that turns up with a timestamp a week behind the newest one.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[name]).parquet(path)

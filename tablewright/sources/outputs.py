@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.concurrency import run_together
 from tablewright.sources.formats import TableFormat
 from tablewright.sources.versioned import VersionedFolder, VersionedTable
-from tablewright.sources.workspace import new_folder
+from tablewright.workspace import new_folder
 
 
 class Model(Protocol):

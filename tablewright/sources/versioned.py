@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewright.sources.files import StoragePath
+from tablewright.files import StoragePath
 from tablewright.sources.formats import Parquet, TableFormat
 
 logger = logging.getLogger(__name__)

@@ -17,8 +17,8 @@ from tablewright.plans.sales.errors import errors_with
 from tablewright.sources.catalog import ROLL, SALES, read_table, stream_table
 from tablewright.sources.keyed import KeyedTable
 from tablewright.sources.outputs import Outputs
-from tablewright.sources.workspace import temporary_copy
 from tablewright.streaming import sinks
+from tablewright.workspace import temporary_copy
 
 
 def stream_acquire_properties(

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.operators.moments import merge_moments
 from tablewright.sources.outputs import Outputs
-from tablewright.sources.workspace import constant_table
+from tablewright.workspace import constant_table
 
 
 def append_rows(stream: DataFrame, outputs: Outputs, name: str, interval: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablewright.sources.files import StoragePath
+from tablewright.files import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -72,11 +72,15 @@ def _copy_to(folder: str, df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def pin(summary: DataFrame) -> DataFrame:
+def pin(summary: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Compute a narrow per-group summary now, so that it can be used many times.
 
     It is held in the plan when it has at most ``MAX_PINNED_ROWS`` rows and written out otherwise.
+    Finding out that it has more costs a second computation. That is spared when ``like`` names an
+    earlier summary of the same groups that had to be written.
     """
+    if like is not None and like.inputFiles():
+        return materialize(summary)
     first_rows = summary.limit(MAX_PINNED_ROWS + 1).toArrow()
     if len(first_rows) > MAX_PINNED_ROWS:
         return materialize(summary)

@@ -8,7 +8,7 @@ import pytest
 
 from tablewright.session import build_session
 from tablewright.sources.outputs import Outputs
-from tablewright.sources.workspace import constant_table
+from tablewright.workspace import constant_table
 from tests import awkward_tables
 
 

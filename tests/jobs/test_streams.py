@@ -1,7 +1,10 @@
 """Streams give the batch result however their input is divided, stopped and replayed."""
 
 import datetime
+import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -33,7 +36,12 @@ class Inbox:
         self._table.mkdir()
 
     def receive(self, arriving: pa.Table) -> None:
-        pq.write_table(arriving, self._table / f"{len(list(self._table.iterdir()))}.parquet")
+        """Add a file in one step, stamped a month earlier than the one before, as a late copy would be."""
+        number, draft = len(list(self._table.iterdir())), self._table / "_draft"
+        pq.write_table(arriving, draft)
+        stamp = time.time() - number * 30 * 24 * 3600
+        os.utime(draft, (stamp, stamp))
+        draft.rename(self._table / f"{number}.parquet")
 
 
 def forget_last_commit(output_folder: str) -> None:
@@ -79,3 +87,19 @@ def test_a_later_sale_removes_a_parcel_for_good(spark, awkward_data, tmp_path, o
     assert errors_after(0.1, 2017, 6) == [(0.1,)]
     assert errors_after(0.2, 2018, 1) == []
     assert errors_after(0.3, 2017, 9) == []
+
+
+def test_with_an_interval_a_stream_keeps_taking_in_files(spark, awkward_data, tmp_path, outputs):
+    inbox = Inbox(awkward_data, tmp_path / "data", SALES)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(sales.stream_monthly_error, spark, inbox.data_dir, outputs.folder, "100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            for arriving in (inbox.all_rows[:500], inbox.all_rows[500:]):
+                inbox.receive(arriving)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), sales_sql.MONTHLY_ERROR, awkward_data)

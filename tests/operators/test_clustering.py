@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tablewright import workspace
 from tablewright.operators import joins
 from tablewright.operators.clustering import reports
 from tablewright.operators.clustering.grouped import kmeans_per_group
@@ -13,7 +14,6 @@ from tablewright.operators.clustering.kmeans import fit_each_k, fit_from_centres
 from tablewright.operators.clustering.model import KMeansModel
 from tablewright.operators.clustering.seeding import KMeansSettings
 from tablewright.operators.scaling import fit_standard
-from tablewright.sources import workspace
 from tests.helpers import assert_good_centres, assert_good_labels, lloyd, rows, standardised
 
 XY = ["x", "y"]
@@ -77,6 +77,11 @@ def test_ties_go_to_the_lower_number_and_gaps_to_no_cluster(table, outputs):
     assert rows(predicted) == [(1, 0, 0, 1), (0, 0, 1, 0), (None, 0, None, None)]
 
 
+def test_a_new_prediction_replaces_an_earlier_one(table):
+    first = KMeansModel.unscaled(XY, [[0, 0]]).predict(table(POINTS, (3, 4)))
+    assert rows(KMeansModel.unscaled(XY, [[0, 0], [3, 3]]).predict(first)) == [(3, 4, 1, 1)]
+
+
 def test_an_empty_cluster_keeps_its_centre(table):
     fitted = fit_from_centres(table(POINTS, (0, 0), (2, 0)), KMeansModel.unscaled(XY, [[0, 0], [50, 50]]))
     assert (fitted.model.centres, fitted.num_iterations) == ([[1, 0], [50, 50]], 2)

@@ -1,6 +1,7 @@
 """Exact quantiles agree with NumPy however the values are spaced."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -8,10 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tablewright import workspace
 from tablewright.operators import joins, quantiles
 from tablewright.operators.quantiles import column_quantiles, group_quartiles
-from tablewright.sources import workspace
-from tablewright.sources.workspace import constant_table
+from tablewright.workspace import constant_table
 from tests.helpers import assert_same_rows
 
 PROBABILITIES = [0, 0.01, 0.25, 0.5, 0.75, 0.999, 1]
@@ -45,10 +46,9 @@ def test_quartiles_interpolate_and_skip_missing_values(table):
 
 @pytest.mark.parametrize("columns, most_passes", [(list(SHAPES), 3), (["few_whole_numbers"], 1)])
 def test_any_spacing_takes_at_most_three_passes(spark, monkeypatch, columns, most_passes):
-    passes = []
-    monkeypatch.setattr(quantiles, "pin", lambda brackets: passes.append(1) or workspace.pin(brackets))
+    monkeypatch.setattr(quantiles, "pin", Mock(wraps=workspace.pin))
     found = column_quantiles(spark.createDataFrame(SHAPES), columns, PROBABILITIES)
-    assert len(passes) <= most_passes
+    assert quantiles.pin.call_count <= most_passes
     for name in columns:
         assert found[name].values == list(np.quantile(SHAPES[name], PROBABILITIES))
 

@@ -11,7 +11,7 @@ from tablewright.plans.flowers import load_flower_export
 from tablewright.sources.csv import export_csv, parse_number_lines, scan_csv
 from tablewright.sources.formats import ExactCsv
 from tablewright.sources.outputs import Outputs
-from tablewright.sources.workspace import constant_table, new_folder
+from tablewright.workspace import constant_table, new_folder
 from tests.awkward_tables import HOSTILE_TEXT
 from tests.helpers import assert_same_rows, rows
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tablewright.sources import workspace
+from tablewright import workspace
 from tablewright.sources.formats import ExactCsv, Parquet
 from tablewright.sources.keyed import KeyedTable
 from tests.helpers import assert_same_rows, column, rows
