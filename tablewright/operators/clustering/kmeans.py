@@ -17,8 +17,8 @@ from tablewright.operators.clustering.seeding import KMeansSettings, importance_
 from tablewright.operators.filters import keep_present
 from tablewright.operators.scaling import Scaler
 
-# An iteration gives each task at least this many distances to compute; less is not worth a task.
-DISTANCES_PER_TASK = 500_000
+# Cached partitions are merged until a task has about this many points to assign, counted per model.
+ASSIGNMENTS_PER_TASK = 100_000
 
 
 def fit_kmeans(
@@ -56,7 +56,7 @@ def fit_each_k(
         num_points, (num_rows, mean, variance) = run_together(df.sparkSession, distinct.count, overall.first)
         if variance is None:
             return {k: Clustering(blank, []) for k in ks}
-        points = _in_few_tasks(blank.as_points(distinct), num_points * sum(ks))
+        points = _in_few_tasks(blank.as_points(distinct), num_points * len(ks))
         sample = importance_sample(
             points,
             settings.sample_size,
@@ -80,7 +80,7 @@ def fit_from_centres(df: DataFrame, start: KMeansModel, max_iterations: int = 30
         return Clustering(start, [])
     k, centres, previous = len(start.centres), start.centres, None
     with distinct_points(df, start.features) as distinct:
-        points = _in_few_tasks(start.as_points(distinct), distinct.count() * k)
+        points = _in_few_tasks(start.as_points(distinct), distinct.count())
         for iteration in range(1, max_iterations + 1):
             members = _find_members(points, {k: centres})[k]
             assignment = [(cluster.num_rows, cluster.checksum) for cluster in members]
@@ -146,5 +146,6 @@ def _moved(centres: Centres, members: Sequence[Members]) -> Centres:
     return [cluster.mean or centre for centre, cluster in zip(centres, members)]
 
 
-def _in_few_tasks(points: DataFrame, num_distances: int) -> DataFrame:
-    return points.coalesce(min(num_distances // DISTANCES_PER_TASK + 1, 2**31 - 1))
+def _in_few_tasks(points: DataFrame, num_assignments: int) -> DataFrame:
+    """Adaptive execution does not merge the partitions of a cache, and every iteration would pay for each."""
+    return points.coalesce(num_assignments // ASSIGNMENTS_PER_TASK + 1)

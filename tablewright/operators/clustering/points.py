@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import itertools
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -14,6 +14,8 @@ from tablewright.operators.filters import keep_present
 
 Centres = list[list[float]]
 
+_owners = itertools.count()
+
 
 def coordinate_names(dimensions: int) -> list[str]:
     """The columns that hold a point's scaled coordinates."""
@@ -40,7 +42,7 @@ def distinct_points(df: DataFrame, columns: Sequence[str], seed: int = 0) -> Ite
     names = quote_all(columns)
     weighted = keep_present(df, columns).groupBy(*names).agg(*named(_weight="count(*)"))
     # Spark shares one cache among equal plans; the owner keeps a concurrent fit from releasing this one.
-    marks = named(_fingerprint=f"xxhash64({seed}L, {', '.join(names)})", _owner=literal(uuid.uuid4().hex))
+    marks = named(_fingerprint=f"xxhash64({seed}L, {', '.join(names)})", _owner=literal(next(_owners)))
     points = weighted.select("*", *marks).persist()
     try:
         yield points

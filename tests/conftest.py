@@ -16,7 +16,7 @@ from tests import awkward_tables
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        master="local[*]",
+        master="local[*, 2]",
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),
