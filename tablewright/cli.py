@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from tablewright.operators.clustering.model import KMeansModel
 from tablewright.plans import database, flowers, points
 from tablewright.plans.customers import prepare as prepare_customers
 from tablewright.plans.customers import segments
@@ -78,6 +79,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         IMPORTS[name](spark, **settings)
         return
     job = jobs()[name]
+    if settings.get("model_from"):
+        settings["model"] = Outputs(spark, settings["model_from"]).load_model("segments", KMeansModel)
     accepted = {key: value for key, value in settings.items() if key in inspect.signature(job).parameters}
     Outputs(spark, settings["output_dir"]).deliver(name, job(spark, **accepted)).show(PREVIEW_ROWS)
 
@@ -87,6 +90,8 @@ def _add_settings(command: argparse.ArgumentParser, job: Callable) -> None:
         option, default = f"--{setting.name.replace('_', '-')}", setting.default
         if setting.name == "interval":
             command.add_argument(option, help="keep running and look for new files this often, as in '1 minute'")
+        elif isinstance(default, KMeansModel):
+            command.add_argument("--model-from", help="the output folder of fit_segments, whose model to use")
         elif isinstance(default, bool):
             command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
         elif isinstance(default, (int, float, str)):

@@ -45,7 +45,7 @@ def _spread_out(axes: np.ndarray, weights: np.ndarray, k: int, starts: int, rand
 def _settle(axes: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Lloyd's iterations for all starts at once, each until its centres stand still."""
     centres, moving = centres.copy(), np.arange(len(centres))
-    middle = axes.mean(axis=1)
+    middle = np.median(axes, axis=1)
     lifted = np.column_stack([axes.T - middle, np.ones(len(weights))])
     for _ in range(MAX_ITERATIONS):
         before = centres[moving]

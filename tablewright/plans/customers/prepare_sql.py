@@ -9,25 +9,7 @@ ALL_CUSTOMERS = "SELECT * FROM mall_customers"
 
 FIRST_CUSTOMERS = "SELECT * FROM mall_customers ORDER BY customer_id LIMIT 5"
 
-CUSTOMER_SUMMARY = f"""
-WITH gaps AS {sql.gaps("mall_customers", _COLUMNS)}
-SELECT 'info' AS section, column_name, 'non_null' AS item, (num_rows - num_rows_missing)::DOUBLE AS value FROM gaps
-UNION ALL
-SELECT 'describe', column_name, unnest(['count', 'mean', 'std', 'min', '25%', '50%', '75%', 'max']),
-       unnest([n, mean_value, std_value, min_value, q1, median_value, q3, max_value])
-FROM {sql.per_column("mall_customers", MEASURES, f"count(v) AS n, {sql.STATISTICS}")}
-UNION ALL
-SELECT 'value_counts', 'gender', gender, count(*) FROM mall_customers WHERE gender IS NOT NULL GROUP BY gender
-UNION ALL
-SELECT 'value_counts', column_name, bin::VARCHAR, num_rows
-FROM {sql.right_closed_counts(sql.cells("mall_customers", MEASURES))}
-UNION ALL
-SELECT 'nulls_by_col', column_name, unnest(['num_rows_missing', 'percent_rows_missing']),
-       unnest([num_rows_missing, percent_rows_missing])
-FROM gaps
-UNION ALL
-SELECT 'nulls_by_row', '*', {sql.null_cells(_COLUMNS)}::VARCHAR, count(*) FROM mall_customers GROUP BY 3
-"""
+CUSTOMER_SUMMARY = sql.summary("mall_customers", MEASURES, ["gender"])
 
 _DISTANCES = {
     f"{name}_{side}_outliers": sql.fence_distance("mall_customers", name, side)

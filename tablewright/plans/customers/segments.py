@@ -43,6 +43,17 @@ def segment_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     return _with_segments(customers, segments)
 
 
+def fit_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
+    """Fit a segmentation for later use, and report each segment's centre, centroid, size and inertia.
+
+    Delivers the model ``segments``, which can be given to the jobs that assign customers.
+    """
+    customers = keyed_customers(spark, data_dir)
+    segments = fit_kmeans(customers, FEATURES, k, fit_standard(customers, FEATURES))
+    Outputs(spark, output_dir).save_model("segments", segments.model)
+    return reports.cluster_summary(spark, segments)
+
+
 def elbow_curve_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inertia of the customers for 2 to 11 segments, from which to choose their number."""
     customers = keyed_customers(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators import charts, counts, describe, grouping, missing, ordering, profile, sketches
 from tablewright.operators.columns import numeric_columns, split_by_type
+from tablewright.operators.quantiles import group_quantiles
 from tablewright.plans.properties.rules import FLOOR_AREA, PARCEL_KEY
 from tablewright.sources.catalog import ROLL, read_as_stored, read_table
 from tablewright.sources.outputs import Outputs
@@ -40,6 +41,17 @@ def describe_columns(spark: SparkSession, data_dir: str, output_dir: str | None
     return description
 
 
+def summarize(spark: SparkSession, data_dir: str, table: str = ROLL) -> DataFrame:
+    """Counts, statistics, value counts and both missing-value profiles of the roll, or of any other table."""
+    return profile.summarize(read_as_stored(spark, data_dir, table))
+
+
+def tax_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact deciles of the tax amount in every county."""
+    deciles = [tenths / 10 for tenths in range(1, 10)]
+    return group_quantiles(read_table(spark, data_dir, ROLL), ["fips"], "taxamount", deciles)
+
+
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of every numeric column in one pass, with ranks off by at most 0.1%."""
     roll = read_table(spark, data_dir, ROLL)

@@ -21,6 +21,16 @@ COLUMN_STATISTICS = f"""
 {_WITH_ROLL} SELECT * FROM {sql.per_column("roll", sql.ROLL_NUMBERS, f"count(v) AS num_values, {sql.STATISTICS}")}
 """
 
+ROLL_SUMMARY = sql.summary(sql.ROLL, sql.ROLL_NUMBERS, ["propertycountylandusecode", "propertyzoningdesc"])
+
+_DECILES = [tenths / 10 for tenths in range(1, 10)]
+
+TAX_DECILES = f"""
+SELECT fips, unnest({_DECILES})::DOUBLE AS probability, count(*) AS num_values,
+       unnest(quantile_cont(taxamount, {_DECILES})) AS quantile_value
+FROM {sql.ROLL} WHERE fips IS NOT NULL AND taxamount IS NOT NULL GROUP BY fips
+"""
+
 RANKED_VALUE_COUNTS = f"""
 SELECT column_name, v AS value, count(*) AS num_rows,
        row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, v) AS frequency_rank

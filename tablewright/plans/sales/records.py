@@ -36,6 +36,11 @@ def max_date_per_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouping.max_date_per_key_value(read_table(spark, data_dir, SALES), PARCEL_KEY, TARGET, "transactiondate")
 
 
+def ever_sold_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roll's parcels that have a sale of any year, each with its greatest error and latest sale date."""
+    return nan_to_null(read_table(spark, data_dir, ROLL)).join(column_max_per_key(spark, data_dir), PARCEL_KEY)
+
+
 def key_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each parcel would have after the sales are joined to the roll.
 

@@ -1,6 +1,6 @@
 """The results of the jobs on sales records, in DuckDB's SQL."""
 
-from tablewright.plans.shared_sql import SALES
+from tablewright.plans.shared_sql import ROLL, SALES
 
 
 def last_sales_where(condition: str) -> str:
@@ -27,6 +27,8 @@ SELECT parcelid, logerror, max(transactiondate) AS transactiondate
 FROM {SALES} WHERE parcelid IS NOT NULL GROUP BY parcelid, logerror
 """
 
+EVER_SOLD_PARCELS = f"SELECT * FROM {ROLL} JOIN ({COLUMN_MAXIMA}) USING (parcelid)"
+
 ROWS_PER_PARCEL = """
 SELECT parcelid, count(*) AS num_rows, count(*) > 1 AS is_repeated
 FROM predictions_2017 JOIN properties_2017 USING (parcelid) GROUP BY parcelid

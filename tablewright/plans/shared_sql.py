@@ -196,6 +196,30 @@ def right_closed_counts(values: str) -> str:
     )"""
 
 
+def summary(table: str, numbers: list[str], texts: list[str]) -> str:
+    """The overview of a table's numeric and text columns in long form."""
+    return f"""
+        WITH source AS (SELECT * FROM {table}), gaps AS {gaps("source", numbers + texts)}
+        SELECT 'info' AS section, column_name, 'non_null' AS item, (num_rows - num_rows_missing)::DOUBLE AS value
+        FROM gaps
+        UNION ALL
+        SELECT 'describe', column_name, unnest(['count', 'mean', 'std', 'min', '25%', '50%', '75%', 'max']),
+               unnest([n, mean_value, std_value, min_value, q1, median_value, q3, max_value])
+        FROM {per_column("source", numbers, f"count(v) AS n, {STATISTICS}")}
+        UNION ALL
+        SELECT 'value_counts', column_name, v, count(*) FROM {cells("source", texts, "VARCHAR")}
+        WHERE v IS NOT NULL GROUP BY column_name, v
+        UNION ALL
+        SELECT 'value_counts', column_name, bin::VARCHAR, num_rows FROM {right_closed_counts(cells("source", numbers))}
+        UNION ALL
+        SELECT 'nulls_by_col', column_name, unnest(['num_rows_missing', 'percent_rows_missing']),
+               unnest([num_rows_missing, percent_rows_missing])
+        FROM gaps
+        UNION ALL
+        SELECT 'nulls_by_row', '*', {null_cells(numbers + texts)}::VARCHAR, count(*) FROM source GROUP BY 3
+    """
+
+
 def boxplots(values: str, keys: str) -> str:
     """The box plot of ``v`` for each group of the keys."""
     return f"""

@@ -36,6 +36,8 @@ STATEMENTS = {
     profile.shape: profile_sql.SHAPE,
     profile.column_info: profile_sql.COLUMN_INFO,
     profile.describe_columns: profile_sql.COLUMN_STATISTICS,
+    profile.summarize: profile_sql.ROLL_SUMMARY,
+    profile.tax_deciles: profile_sql.TAX_DECILES,
     profile.value_counts: profile_sql.RANKED_VALUE_COUNTS,
     profile.value_counts_binned: profile_sql.BINNED_VALUE_COUNTS,
     profile.histogram: profile_sql.HISTOGRAMS,
@@ -72,6 +74,7 @@ STATEMENTS = {
     records.latest_per_key: records_sql.LAST_SALES,
     records.column_max_per_key: records_sql.COLUMN_MAXIMA,
     records.max_date_per_key_value: records_sql.LATEST_DATE_PER_ERROR,
+    records.ever_sold_parcels: records_sql.EVER_SOLD_PARCELS,
     records.key_multiplicity: records_sql.ROWS_PER_PARCEL,
     records.approx_frequent_parcels: records_sql.FREQUENT_PARCELS,
     records.upsert_latest_sales: records_sql.MERGED_LAST_SALES,

@@ -3,6 +3,8 @@
 import pytest
 
 from tablewright import cli
+from tablewright.operators.clustering.reports import labelled
+from tests.helpers import assert_same_rows
 
 
 def test_a_job_stores_its_result_and_its_deliveries(spark, small_data, outputs, capsys):
@@ -16,6 +18,14 @@ def test_a_job_without_deliveries_stores_its_result(spark, small_data, outputs):
     assert outputs.read("head_rows").count() == 5
 
 
+def test_a_saved_model_assigns_customers_as_they_were_fitted(spark, small_data, outputs):
+    folders = ["--data-dir", small_data, "--output-dir", outputs.folder]
+    cli.main(["fit_segments", *folders, "--k", "4"])
+    cli.main(["stream_assign_segments", *folders, "--model-from", outputs.folder])
+    assigned = outputs.read("stream_assign_segments").dropna().groupBy("cluster").count()
+    assert_same_rows(assigned, labelled(outputs.read("fit_segments")).select("cluster", "num_rows"))
+
+
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
     assert "stream_monthly_error" in parser.format_help()
