@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from tablewright.functions.sql import double, quote
 from tablewright.operators.clustering import starts
 from tablewright.operators.clustering.points import coordinate_names
+from tablewright.workspace import spread
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(starts)
@@ -69,8 +70,5 @@ def starting_centres(sample: DataFrame, key: str, k: str, dimensions: int, setti
     schema = StructType(
         [StructField(key, sample.schema[key].dataType), StructField("centres", ArrayType(ArrayType(DoubleType())))]
     )
-    # The samples are few bytes but much work, so their partitions must not be merged by size.
-    spread = sample.selectExpr(quote(key), f"{k} AS _k", "_sample_weight", *coordinates).repartition(
-        2 * sample.sparkSession.sparkContext.defaultParallelism, quote(key)
-    )
-    return spread.groupBy(quote(key)).applyInArrow(choose, schema)
+    narrow = sample.selectExpr(quote(key), f"{k} AS _k", "_sample_weight", *coordinates)
+    return spread(narrow, [key]).groupBy(quote(key)).applyInArrow(choose, schema)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.sql import is_in, literal, named, quote
 from tablewright.operators.columns import fields_of, select_columns
+from tablewright.workspace import spread
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
@@ -49,24 +50,38 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return join_skewed(rows, summary, keys, how)
 
 
-def join_skewed(facts: DataFrame, entities: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_skewed(
+    facts: DataFrame,
+    entities: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    frequencies_from: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
     """Join facts, of which one key may hold any share, to a table with a fixed few rows per key.
 
-    The facts of the most frequent keys are not shuffled at all: their entities, at most
+    The facts of the most frequent keys are not shuffled by key: their entities, at most
     ``MAX_HOT_KEYS`` keys' worth, are broadcast to them. All other facts take an ordinary join, in
     which no key can hold more than about one ``MAX_HOT_KEYS``-th of the rows. The choice of keys
     only routes rows; the result is that of a plain join.
+
+    Args:
+        frequencies_from: a table in which to look for the frequent keys, if the facts are costly to compute.
+        spread_by: columns that tell the facts of one key apart. Name them when entities are much
+            wider than facts, so that the frequent keys' facts are spread out before they grow.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"the join must be inner or left, not {how!r}")
     keys = list(keys)
     typed_keys = (f"try_cast({quote(key.name)} AS {key.dataType.simpleString()})" for key in fields_of(facts, keys))
     key_hash = f"xxhash64({', '.join(typed_keys)})"
-    hot_hashes = [] if _spark_will_broadcast(entities) else _frequent_values(facts, key_hash)
+    counted = facts if frequencies_from is None else frequencies_from
+    hot_hashes = [] if _spark_will_broadcast(entities) else _frequent_values(counted, key_hash)
     if not hot_hashes:
         return facts.join(entities, keys, how)
     is_hot = is_in(key_hash, hot_hashes)
-    hot = facts.filter(is_hot).join(F.broadcast(entities.filter(is_hot)), keys, how)
+    hot_facts = spread(facts.filter(is_hot), spread_by) if spread_by else facts.filter(is_hot)
+    hot = hot_facts.join(F.broadcast(entities.filter(is_hot)), keys, how)
     return facts.filter(f"NOT {is_hot}").join(entities, keys, how).unionByName(hot)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.hashing import HASH_DIGITS, seeded_content_hash, seeded_hash
 from tablewright.functions.sql import is_in, literal, named, quote, quote_all
 from tablewright.operators.columns import nan_to_null, remove_columns, select_columns
-from tablewright.workspace import materialize
+from tablewright.workspace import materialize, spread
 
 # The test set takes 20% of the rows and the validation set 30% of the rest, both rounded up.
 TEST_SHARE = 0.2
@@ -150,12 +150,9 @@ def _hashed_by_content(df: DataFrame, seed: int) -> DataFrame:
     names = quote_all(df.columns)
     distinct = materialize(nan_to_null(df).groupBy(*names).agg(*named(_copies="count(*)")))
     few = distinct.filter(f"_copies <= {COPIES_PER_BATCH}").selectExpr("*", "1L AS _first")
-    many = (
-        distinct.filter(f"_copies > {COPIES_PER_BATCH}")
-        .selectExpr("*", f"explode(sequence(1L, _copies, {COPIES_PER_BATCH}L)) AS _first")
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, *names, "_first")
-    )
-    copies = few.unionByName(many).selectExpr(
+    many = distinct.filter(f"_copies > {COPIES_PER_BATCH}")
+    batches = many.selectExpr("*", f"explode(sequence(1L, _copies, {COPIES_PER_BATCH}L)) AS _first")
+    copies = few.unionByName(spread(batches, [*df.columns, "_first"])).selectExpr(
         *names, f"explode(sequence(_first, least(_first + {COPIES_PER_BATCH - 1}, _copies))) AS _copy"
     )
     return copies.selectExpr(*names, f"{seeded_content_hash(seed, [*names, '_copy'])} AS _hash")

@@ -44,11 +44,13 @@ def acquire_properties_column_max(spark: SparkSession, data_dir: str, year: int
 
 def acquire_properties_per_error(spark: SparkSession, data_dir: str, year: int = SALE_YEAR) -> DataFrame:
     """The analysis table with a row for each distinct error of a parcel, at that error's latest date."""
-    errors = grouping.max_date_per_key_value(read_table(spark, data_dir, SALES), PARCEL_KEY, TARGET, "transactiondate")
+    sales = read_table(spark, data_dir, SALES)
+    per_error = grouping.max_date_per_key_value(sales, PARCEL_KEY, TARGET, "transactiondate")
+    errors = keep_year(per_error, "transactiondate", year)
     roll = located_parcels(spark, data_dir)
     # One parcel can keep a large share of the rows, so its notes are attached before it multiplies.
     parcels = roll.join(read_table(spark, data_dir, SPECIAL_PARCELS), PARCEL_KEY, "left")
-    sold = join_skewed(keep_year(errors, "transactiondate", year), parcels, [PARCEL_KEY])
+    sold = join_skewed(errors, parcels, [PARCEL_KEY], frequencies_from=sales, spread_by=[TARGET])
     return _analysis_table(spark, data_dir, sold, roll.columns)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.files import StoragePath
+from tablewright.functions.sql import quote_all
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -93,3 +94,13 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: Struct
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def spread(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Hash rows that are few bytes but much work over the whole cluster.
+
+    The number of partitions is stated, since adaptive execution would merge them by their bytes.
+    """
+    spark = df.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(partitions, *quote_all(columns))
