@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from tablewright.functions.sql import add_all
+from tablewright.functions.sql import add_all, array_of
 
 
 def squared_distance(point: Sequence[str], centre: Sequence[str]) -> str:
@@ -19,8 +19,7 @@ def smallest(values: Sequence[str]) -> str:
 
 def position_of(wanted: str, values: Sequence[str]) -> str:
     """The position, from 0, of the first expression that equals ``wanted``, or null."""
-    branches = " ".join(f"WHEN {value} THEN {position}" for position, value in enumerate(values))
-    return f"CASE {wanted} {branches} END"
+    return f"int(array_position({array_of(values)}, {wanted})) - 1"
 
 
 def cluster_label(cluster: str) -> str:

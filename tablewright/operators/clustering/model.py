@@ -40,11 +40,14 @@ class KMeansModel:
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the nearest ``cluster`` and the ``squared_distance`` to it, or nulls if a feature is missing.
 
-        An earlier prediction is replaced. This is a plain projection, so it applies to streams as well.
+        An earlier prediction is replaced. This works row by row, so it applies to streams as well.
         """
-        df = df.drop(*_PREDICTION)
+        rows = df.drop(*_PREDICTION)
         centres = [[double(value) for value in centre] for centre in self.centres]
-        return with_nearest(self.as_points(df), centres).selectExpr(*quote_all(df.columns), *_PREDICTION)
+        # The generator stops a later filter or join on the cluster from being pushed down with its own
+        # copy of all the scaling and distances, in code too long for the JVM to compile.
+        prediction = f"inline(array(struct({', '.join(_PREDICTION)})))"
+        return with_nearest(self.as_points(rows), centres).selectExpr(*quote_all(rows.columns), prediction)
 
     def own_centre(self, cluster: str = "cluster") -> str:
         """The expression for the centre, as an array, of the cluster that a column names."""
@@ -53,10 +56,10 @@ class KMeansModel:
 
 def predict_each(df: DataFrame, models_by_k: Mapping[int, KMeansModel]) -> DataFrame:
     """One row for each input row and ``k``, from models that share their features and scale."""
-    df = df.drop(*_PREDICTION)
     any_model = next(iter(models_by_k.values()))
-    assigned = with_nearest_in_each(any_model.as_points(df), {k: model.centres for k, model in models_by_k.items()})
-    return assigned.selectExpr(*quote_all(df.columns), "k", *_PREDICTION)
+    rows = df.drop(*_PREDICTION)
+    assigned = with_nearest_in_each(any_model.as_points(rows), {k: model.centres for k, model in models_by_k.items()})
+    return assigned.selectExpr(*quote_all(rows.columns), "k", *_PREDICTION)
 
 
 @dataclass(frozen=True)

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.hashing import seeded_hash
-from tablewright.functions.sql import named, quote, quote_all
-from tablewright.operators.columns import nan_to_null
+from tablewright.functions.sql import double, named, quote, quote_all
+from tablewright.operators.columns import nan_to_null, select_columns
+from tablewright.operators.grouping import group_count
 from tablewright.operators.joins import join_summary
-from tablewright.workspace import constant_table, materialize
+from tablewright.workspace import constant_table, materialize, pin
 
 # monotonically_increasing_id() keeps the partition number above this many bits of row number.
 _ROW_NUMBER_BITS = 33
@@ -30,14 +31,19 @@ def sample_n(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
 
 
 def sample_per_group(df: DataFrame, group: str, key: str, n: int, seed: int) -> DataFrame:
-    """Up to ``n`` rows of each group, drawn as in ``sample_n``.
+    """Up to ``n`` rows of each group, drawn as in ``sample_n`` by a unique key.
 
-    For ``n`` up to Spark's window group limit (1,000 by default), every task keeps only its own
-    first ``n`` rows of a group before the shuffle.
+    Hashes are uniform, so a group's size tells below which hash its first rows lie, and only the
+    rows down there are ranked. The margin leaves a chance of under 1e-40 that they are too few.
     """
-    order = f"{seeded_hash(seed, quote(key))}, {quote(key)}"
-    drawn = df.selectExpr("*", f"row_number() OVER (PARTITION BY {quote(group)} ORDER BY {order}) AS _draw")
-    return drawn.filter(f"_draw <= {n}").drop("_draw")
+    share, digits = f"{2 * n + 200} / num_rows", 13
+    as_hash = f"lower(lpad(hex(ceil({share} * {double(16.0**digits)})), {digits}, '0'))"
+    limits = pin(group_count(df, [group]).selectExpr(quote(group), f"if({share} < 1, {as_hash}, NULL) AS _limit"))
+    hashed = join_summary(df, limits, [group]).selectExpr("*", f"{seeded_hash(seed, quote(key))} AS _draw")
+    ranked = hashed.filter("_limit IS NULL OR _draw < _limit").selectExpr(
+        "*", f"row_number() OVER (PARTITION BY {quote(group)} ORDER BY _draw, {quote(key)}) AS _place"
+    )
+    return select_columns(ranked.filter(f"_place <= {n}"), df.columns)
 
 
 def sort_rows(df: DataFrame, column: str, key: str, descending: bool = True) -> DataFrame:

@@ -31,7 +31,11 @@ from tablewright.workspace import pin
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
+# The first pass tells values apart by their leading bits and, up to this size, by their whole part.
 FIRST_PASS_BITS = 9
+SMALL_WHOLE_NUMBERS = 4096
+
+# A later pass divides a bracket into this many ranges, unless no bracket has too many values to sort.
 RANGES_PER_BRACKET = 2**22
 MAX_SORTED_VALUES = 100_000
 
@@ -98,8 +102,9 @@ def _first_brackets(values: DataFrame, keys: Sequence[str], probabilities: Seque
     if not probabilities or not all(0 <= p <= 1 for p in probabilities):
         raise ValueError(f"probabilities must lie between 0 and 1, not {list(probabilities)}")
     group = quote_all(keys)
-    ranges = values.groupBy(*group, *named(_range=_leading_bits("value"))).agg(*named(**_RANGE_STATISTICS))
-    placed = ranges.selectExpr(
+    whole_part = f"floor(least(greatest(value, -{SMALL_WHOLE_NUMBERS}), {SMALL_WHOLE_NUMBERS}))"
+    by_range = values.groupBy(*group, *named(_leading=_leading_bits("value"), _whole=whole_part))
+    placed = by_range.agg(*named(**_RANGE_STATISTICS)).selectExpr(
         "*", *_neighbours(group), f"sum(_size) OVER ({_in_order(group)} {_WHOLE_GROUP}) AS num_values"
     )
     wanted = placed.selectExpr("*", f"explode({array_of(map(double, sorted(set(probabilities))))}) AS probability")

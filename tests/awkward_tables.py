@@ -34,8 +34,8 @@ HOSTILE_TEXT = [
     "100%25 %0A",
     "it's `quoted`.${env:HOME}",
     "#comment",
-    "﻿marked",
-    "é é ～ \U0001f3e0",
+    "\ufeffmarked",
+    "e\u0301 \u00e9 \uff5e \U0001f3e0",
 ]
 
 # Made up for the tests: export lines that are broken on purpose, or only just valid.
@@ -62,7 +62,7 @@ HOSTILE_LINES = [
     "Infinity,1",
     "1f,2",
     "0x10,2",
-    "٣,2",
+    "\u0663,2",
     "1\t,2",
     "1,2,",
     ",",

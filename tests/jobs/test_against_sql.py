@@ -1,7 +1,10 @@
 """Every job with a fixed result against its statement in DuckDB, on usual, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
+from tablewright.concurrency import run_together
 from tablewright.plans import flowers, flowers_sql, points, points_sql
 from tablewright.plans.customers import prepare as customers
 from tablewright.plans.customers import prepare_sql as customers_sql
@@ -107,8 +110,16 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+def test_job_matches_sql(spark, small_data, awkward_data, empty_data, job):
+    def check(data_dir):
+        try:
+            assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {data_dir}")
+            raise
+
+    # Running side by side is quicker, and shows that two runs of a job do not disturb each other.
+    run_together(spark, *(partial(check, data_dir) for data_dir in (small_data, awkward_data, empty_data)))
 
 
 @pytest.mark.parametrize(

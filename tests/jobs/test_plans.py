@@ -47,3 +47,8 @@ def test_ranking_gathers_nothing_in_one_task(spark, small_data, job):
 
 def test_samples_per_cluster_are_cut_before_the_shuffle(spark, small_data):
     assert count_nodes(physical_plan(segments.cluster_scatter(spark, small_data)), "WindowGroupLimit") == 2
+
+
+def test_a_filter_on_the_cluster_does_not_repeat_the_distances(spark, small_data):
+    assigned = segments.kmeans_predict(spark, small_data)
+    assert physical_plan(assigned.filter("cluster = 3")).count("pow(") == physical_plan(assigned).count("pow(") > 0

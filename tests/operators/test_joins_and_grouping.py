@@ -80,8 +80,8 @@ def test_positions_run_on_across_partitions(spark):
 
 
 def test_samples_follow_the_hash_order(spark):
-    ids = spark.range(200).selectExpr("id", "id < 2 AS rare").repartition(5)
-    shuffled = sorted(range(200), key=lambda id_: hashlib.md5(f"9:{id_}".encode()).hexdigest())
+    ids = spark.range(5000).selectExpr("id", "id < 2 AS rare").repartition(5)
+    shuffled = sorted(range(5000), key=lambda id_: hashlib.md5(f"9:{id_}".encode()).hexdigest())
     assert column(ordering.sample_n(ids, "id", 7, seed=9), "id") == shuffled[:7]
     per_group = column(ordering.sample_per_group(ids, "rare", "id", 3, seed=9), "id")
     assert sorted(per_group) == sorted([0, 1, *[id_ for id_ in shuffled if id_ >= 2][:3]])

@@ -33,8 +33,8 @@ def test_cut_excludes_the_lowest_edge(table):
 
 
 def test_equal_counts_rank_in_code_point_order(table):
-    ranked = counts.ranked_value_counts(table("x string", "b", "b", "\U0001f3e0", "～", "", "B", None))
-    assert column(ranked.orderBy("frequency_rank"), "value") == ["b", "", "B", "～", "\U0001f3e0"]
+    ranked = counts.ranked_value_counts(table("x string", "b", "b", "\U0001f3e0", "\uff5e", "", "B", None))
+    assert column(ranked.orderBy("frequency_rank"), "value") == ["b", "", "B", "\uff5e", "\U0001f3e0"]
 
 
 def test_describe_handles_one_value_and_none(table):

@@ -26,6 +26,7 @@ SHAPES = pd.DataFrame(
         "nested_clumps": 1 + 2.0 ** -_random.choice([13, 35, 35, 35], 5001) * _random.random(5001),
         "every_magnitude": _random.choice([-1, 1], 5001) * 10.0 ** _random.uniform(-320, 307, 5001),
         "few_whole_numbers": _random.integers(0, 6, 5001).astype(float),
+        "floor_areas": _random.integers(0, 4000, 5001).astype(float),
     }
 )
 
@@ -44,7 +45,7 @@ def test_quartiles_interpolate_and_skip_missing_values(table):
     assert found == {"x": (4, [1.75, 2.5, 3.25]), "y": (0, [None, None, None])}
 
 
-@pytest.mark.parametrize("columns, most_passes", [(list(SHAPES), 3), (["few_whole_numbers"], 1)])
+@pytest.mark.parametrize("columns, most_passes", [(list(SHAPES), 3), (["few_whole_numbers", "floor_areas"], 1)])
 def test_any_spacing_takes_at_most_three_passes(spark, monkeypatch, columns, most_passes):
     monkeypatch.setattr(quantiles, "pin", Mock(wraps=workspace.pin))
     found = column_quantiles(spark.createDataFrame(SHAPES), columns, PROBABILITIES)
