@@ -40,6 +40,8 @@ def literal(value: Any) -> str:
     if isinstance(value, str):
         # Hexadecimal keeps data away from the parser's escape rules and variable substitution.
         return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(X'{value.encode().hex()}')"
+    if isinstance(value, (bytes, bytearray)):
+        return f"X'{value.hex()}'"
     if isinstance(value, datetime.datetime):
         return f"TIMESTAMP '{value.astimezone().isoformat()}'"
     if isinstance(value, datetime.date):

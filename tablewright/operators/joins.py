@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.sql import is_in, literal, named, quote
-from tablewright.operators.columns import fields_of, select_columns
-from tablewright.workspace import spread
+from tablewright.functions.sql import all_of, is_in, literal, named, quote, quote_all
+from tablewright.operators.columns import select_columns
+from tablewright.workspace import materialize, spread, task_count
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
@@ -60,10 +60,10 @@ def join_skewed(
 ) -> DataFrame:
     """Join facts, of which one key may hold any share, to a table with a fixed few rows per key.
 
-    The facts of the most frequent keys are not shuffled by key: their entities, at most
-    ``MAX_HOT_KEYS`` keys' worth, are broadcast to them. All other facts take an ordinary join, in
-    which no key can hold more than about one ``MAX_HOT_KEYS``-th of the rows. The choice of keys
-    only routes rows; the result is that of a plain join.
+    The facts of the most frequent keys are not shuffled by key. Their entities are computed once and
+    broadcast if they prove small, and joined under a salt otherwise. All other facts take an ordinary
+    join, in which no key can hold more than about one ``MAX_HOT_KEYS``-th of the rows. The choice of
+    keys only routes rows; the result is that of a plain join.
 
     Args:
         frequencies_from: a table in which to look for the frequent keys, if the facts are costly to compute.
@@ -73,16 +73,27 @@ def join_skewed(
     if how not in ("inner", "left"):
         raise ValueError(f"the join must be inner or left, not {how!r}")
     keys = list(keys)
-    typed_keys = (f"try_cast({quote(key.name)} AS {key.dataType.simpleString()})" for key in fields_of(facts, keys))
-    key_hash = f"xxhash64({', '.join(typed_keys)})"
     counted = facts if frequencies_from is None else frequencies_from
-    hot_hashes = [] if _spark_will_broadcast(entities) else _frequent_values(counted, key_hash)
-    if not hot_hashes:
+    hot_keys = [] if _spark_will_broadcast(entities) else _frequent_keys(counted, keys)
+    if not hot_keys:
         return facts.join(entities, keys, how)
-    is_hot = is_in(key_hash, hot_hashes)
-    hot_facts = spread(facts.filter(is_hot), spread_by) if spread_by else facts.filter(is_hot)
-    hot = hot_facts.join(F.broadcast(entities.filter(is_hot)), keys, how)
-    return facts.filter(f"NOT {is_hot}").join(entities, keys, how).unionByName(hot)
+    # A list of values for each column is a filter that reaches the file scans of both sides.
+    is_hot = all_of(is_in(quote(key), dict.fromkeys(values)) for key, values in zip(keys, zip(*hot_keys)))
+    hot_facts, hot_entities = facts.filter(is_hot), materialize(entities.filter(is_hot))
+    if is_small(hot_entities):
+        hot = (spread(hot_facts, spread_by) if spread_by else hot_facts).join(F.broadcast(hot_entities), keys, how)
+    else:
+        hot = _join_salted(hot_facts, hot_entities, keys, how)
+    return facts.filter(f"({is_hot}) IS NOT TRUE").join(entities, keys, how).unionByName(hot)
+
+
+def _join_salted(facts: DataFrame, entities: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Deal the facts out in turn, so that even equal rows part, and give each share a copy of the entities."""
+    salts = task_count(facts.sparkSession)
+    # The salts are written down, since a repeated task might deal them differently.
+    salted = materialize(facts.selectExpr("*", f"int(pmod(monotonically_increasing_id(), {salts})) AS _salt"))
+    copies = entities.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def _spark_will_broadcast(df: DataFrame) -> bool:
@@ -90,10 +101,12 @@ def _spark_will_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= threshold
 
 
-def _frequent_values(df: DataFrame, expression: str) -> list[int]:
-    sightings = df.sample(HOT_KEY_SAMPLE, seed=0).groupBy(*named(value=expression)).count()
-    frequent = sightings.filter(f"count >= {MIN_HOT_KEY_SIGHTINGS}").orderBy(F.desc("count"), "value")
-    return [row.value for row in frequent.limit(MAX_HOT_KEYS).collect()]
+def _frequent_keys(df: DataFrame, keys: Sequence[str]) -> list[Row]:
+    names = quote_all(keys)
+    sampled = df.select(*names).sample(HOT_KEY_SAMPLE, seed=0).filter(all_of(f"{name} IS NOT NULL" for name in names))
+    sightings = sampled.groupBy(*names).agg(*named(_sightings="count(*)"))
+    frequent = sightings.filter(f"_sightings >= {MIN_HOT_KEY_SIGHTINGS}").orderBy(F.desc("_sightings"), *names)
+    return frequent.limit(MAX_HOT_KEYS).drop("_sightings").collect()
 
 
 def require_unique(df: DataFrame, key: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -21,6 +21,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # A summary of up to this many narrow rows is some ten megabytes and can be held in the plan itself.
 MAX_PINNED_ROWS = 100_000
 
+# Writes a table and returns the written copy.
+Store = Callable[[DataFrame], DataFrame]
+
 _choosing_folder = threading.Lock()
 
 
@@ -58,14 +61,20 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_copy(df: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize`` for the length of a block, after which the folder made for it is removed."""
-    folder = new_folder(df.sparkSession, "intermediate")
-    copy = _copy_to(folder, df)
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function that works like ``materialize``, but whose copies are removed at the end of the block."""
+    folder = new_folder(spark, "intermediate")
     try:
-        yield copy
+        yield lambda df: _copy_to(f"{folder}/{uuid.uuid4().hex}", df)
     finally:
-        StoragePath(df.sparkSession, folder).remove()
+        StoragePath(spark, folder).remove()
+
+
+@contextmanager
+def temporary_copy(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize`` for the length of a block, after which the folder made for it is removed."""
+    with scratch_tables(df.sparkSession) as store:
+        yield store(df)
 
 
 def _copy_to(folder: str, df: DataFrame) -> DataFrame:
@@ -96,11 +105,14 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: Struct
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the whole cluster busy on a table of the size that the session is set up for."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Hash rows that are few bytes but much work over the whole cluster.
 
     The number of partitions is stated, since adaptive execution would merge them by their bytes.
     """
-    spark = df.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return df.repartition(partitions, *quote_all(columns))
+    return df.repartition(task_count(df.sparkSession), *quote_all(columns))
