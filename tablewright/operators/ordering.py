@@ -9,15 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.hashing import seeded_hash
-from tablewright.functions.sql import double, named, quote, quote_all
-from tablewright.operators.columns import nan_to_null, select_columns
-from tablewright.operators.grouping import group_count
+from tablewright.functions.sql import lookup, named, quote, quote_all
+from tablewright.operators.columns import nan_to_null
+from tablewright.operators.filters import keep_present
 from tablewright.operators.joins import join_summary
-from tablewright.workspace import constant_table, materialize, pin
+from tablewright.workspace import Store, materialize
 
 # monotonically_increasing_id() keeps the partition number above this many bits of row number.
 _ROW_NUMBER_BITS = 33
 
+_FILE_GROUPS = 1024
+
 
 def head(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     """The ``n`` rows with the lowest keys."""
@@ -33,17 +35,14 @@ def sample_n(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
 def sample_per_group(df: DataFrame, group: str, key: str, n: int, seed: int) -> DataFrame:
     """Up to ``n`` rows of each group, drawn as in ``sample_n`` by a unique key.
 
-    Hashes are uniform, so a group's size tells below which hash its first rows lie, and only the
-    rows down there are ranked. The margin leaves a chance of under 1e-40 that they are too few.
+    Every member is ranked. Each task passes on only its own first ``n`` of a group, so a large group
+    does not meet in one place.
     """
-    share, digits = f"{2 * n + 200} / num_rows", 13
-    as_hash = f"lower(lpad(hex(ceil({share} * {double(16.0**digits)})), {digits}, '0'))"
-    limits = pin(group_count(df, [group]).selectExpr(quote(group), f"if({share} < 1, {as_hash}, NULL) AS _limit"))
-    hashed = join_summary(df, limits, [group]).selectExpr("*", f"{seeded_hash(seed, quote(key))} AS _draw")
-    ranked = hashed.filter("_limit IS NULL OR _draw < _limit").selectExpr(
-        "*", f"row_number() OVER (PARTITION BY {quote(group)} ORDER BY _draw, {quote(key)}) AS _place"
+    draw = seeded_hash(seed, quote(key))
+    ranked = keep_present(df, [group]).selectExpr(
+        "*", f"row_number() OVER (PARTITION BY {quote(group)} ORDER BY {draw}, {quote(key)}) AS _place"
     )
-    return select_columns(ranked.filter(f"_place <= {n}"), df.columns)
+    return ranked.filter(f"_place <= {n}").drop("_place")
 
 
 def sort_rows(df: DataFrame, column: str, key: str, descending: bool = True) -> DataFrame:
@@ -52,38 +51,35 @@ def sort_rows(df: DataFrame, column: str, key: str, descending: bool = True) ->
     return with_position(nan_to_null(df), [by_value(quote(column)), quote(key)], "sort_position")
 
 
-def with_position(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+def with_position(df: DataFrame, order_by: Sequence[Column | str], name: str, store: Store = materialize) -> DataFrame:
     """Add each row's place, from 1, in an order without ties.
 
     The rows are sorted by ranges and numbered within each range. They are written out before the
     ranges are counted, because sorting again could choose other ranges.
     """
-    slotted = materialize(df.orderBy(*order_by).selectExpr("*", "monotonically_increasing_id() AS _slot"))
-    blocks = slotted.selectExpr(
-        *quote_all(df.columns),
-        f"shiftright(_slot, {_ROW_NUMBER_BITS}) AS _block",
-        f"_slot & {2**_ROW_NUMBER_BITS - 1} AS _row_in_block",
-    )
-    return _number_blocks(blocks, name, start=1)
+    slotted = store(df.orderBy(*order_by).selectExpr("*", "monotonically_increasing_id() AS _slot"))
+    own_range, place_in_range = f"int(shiftright(_slot, {_ROW_NUMBER_BITS}))", f"(_slot & {2**_ROW_NUMBER_BITS - 1})"
+    sizes = dict(slotted.groupBy(F.expr(own_range)).count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    position = f"{lookup(list(firsts), own_range, 'bigint')} + {place_in_range}"
+    return slotted.select(*quote_all(df.columns), *named(**{name: position}))
 
 
 def number_stored_rows(stored: DataFrame, name: str) -> DataFrame:
-    """Number the rows of an unfiltered Parquet table from 0, without a shuffle.
+    """Number the rows of an unfiltered Parquet table from 0, without shuffling them.
 
     A row's number follows from its file and its place there, so a repeated task gives the same one.
+    The files' offsets are a prefix sum on two levels: within each of ``_FILE_GROUPS`` groups of files,
+    and over the groups. At 16 bytes a file they are broadcast for up to a million files.
     """
-    blocks = stored.selectExpr("*", "_metadata.file_path AS _block", "_metadata.row_index AS _row_in_block")
-    return _number_blocks(blocks, name, start=0)
-
-
-def _number_blocks(rows: DataFrame, name: str, start: int) -> DataFrame:
-    """Turn places within blocks, which are partitions or files, into consecutive numbers."""
-    sizes = sorted(rows.groupBy("_block").count().collect())
-    firsts = accumulate((size for _, size in sizes), initial=start)
-    offsets = constant_table(
-        rows.sparkSession,
-        zip((block for block, _ in sizes), firsts),
-        f"_block {rows.schema['_block'].dataType.simpleString()}, _first bigint",
+    rows = stored.selectExpr("*", "xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _row")
+    is_one_file = "assert_true(count(*) = max(_row) + 1, 'the table is filtered, or two of its files share a hash')"
+    files = rows.groupBy("_file").agg(*named(_rows=f"if({is_one_file} IS NULL, count(*), NULL)"))
+    within = files.selectExpr("*", f"pmod(_file, {_FILE_GROUPS}) AS _group").selectExpr(
+        "*", "sum(_rows) OVER (PARTITION BY _group ORDER BY _file) - _rows AS _in_group"
     )
-    numbered = join_summary(rows, offsets, ["_block"]).select("*", *named(**{name: "_first + _row_in_block"}))
-    return numbered.drop("_block", "_row_in_block", "_first")
+    groups = within.groupBy("_group").agg(*named(_rows="sum(_rows)"))
+    before = groups.selectExpr("_group", "sum(_rows) OVER (ORDER BY _group) - _rows AS _before")
+    offsets = within.join(F.broadcast(before), "_group").selectExpr("_file", "_before + _in_group AS _first")
+    numbered = join_summary(rows, materialize(offsets), ["_file"])
+    return numbered.select(*quote_all(stored.columns), *named(**{name: "_first + _row"}))
