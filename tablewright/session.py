@@ -1,10 +1,12 @@
-"""Spark sessions for the command line and for tests."""
+"""Spark sessions for the command line and for tests, and settings that single queries need."""
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -12,12 +14,17 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Fits run many small queries of the same shape, whose compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streaming state holds a row for every parcel, which must not have to fit on the heap.
+}
+
+# Streaming state may hold a row for every key of a table, which must not have to fit on the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
 
+_starting_stream = threading.Lock()
+
 
 def build_session(
     name: str = "tablewright", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -30,3 +37,21 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def start_stream(
+    spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] = STATE_ON_DISK
+) -> StreamingQuery:
+    """Start a query under settings of its own. It copies them as it starts, so the session gets its own back."""
+    with _starting_stream:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            return writer.start()
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.operators.moments import merge_moments
+from tablewright.session import start_stream
 from tablewright.sources.outputs import Outputs
 from tablewright.workspace import constant_table
 
@@ -60,7 +61,7 @@ def keep_statistics(
 
 def _run(writer: DataStreamWriter, outputs: Outputs, name: str, interval: str | None) -> None:
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    query = triggered.option("checkpointLocation", outputs.path(f"{name}_progress")).start()
+    query = start_stream(outputs.spark, triggered.option("checkpointLocation", outputs.path(f"{name}_progress")))
     try:
         query.awaitTermination()
     finally:
