@@ -1,4 +1,4 @@
-"""Folder listings and small text files on any file system that the cluster can reach."""
+"""Folder listings and small files on any file system that the cluster can reach."""
 
 from __future__ import annotations
 
@@ -14,6 +14,10 @@ class StoragePath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
@@ -37,11 +41,15 @@ class StoragePath:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        """Create a new small UTF-8 file that readers see either whole or not at all."""
+        self.publish(text.encode())
+
+    def publish(self, content: bytes) -> None:
         """Create a new small file that readers see either whole or not at all."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._file_system.rename(draft, self._path):
