@@ -62,3 +62,10 @@ class StoragePath:
     def remove_at_exit(self) -> None:
         """Like ``remove``, once the application ends."""
         self._file_system.deleteOnExit(self._path)
+
+    def make_temporary_folder(self) -> None:
+        """Make a folder that did not exist, to be removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self._path.toString())
+        self._file_system.mkdirs(self._path)
+        self.remove_at_exit()

@@ -14,6 +14,11 @@ def seeded_hash(seed: int, key: str) -> str:
     return f"md5(concat({literal(f'{seed}:')}, string({key})))"
 
 
+def uniform(*values: str) -> str:
+    """A number strictly between 0 and 1 that the given expressions fix."""
+    return f"((shiftrightunsigned(xxhash64({', '.join(values)}), 12) + 0.5D) / {literal(2.0**52)})"
+
+
 def seeded_content_hash(seed: int, values: Sequence[str]) -> str:
     """As many hexadecimal digits from several values of any type, of which any may be null."""
     # xxhash64 skips nulls, so where they stand is hashed as well.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablewright.files import StoragePath
 
@@ -60,10 +61,15 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read a source table as a stream with its declared schema; each new file is new input."""
-    path = table_path(data_dir, name)
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
+    """Read a Parquet file or folder as a stream."""
     if StoragePath(spark, path).is_file():
         # A file stream accepts a folder or a pattern, so a lone file is named by a pattern.
-        path = table_path(data_dir, f"{{{name}}}")
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
     # By default Spark would skip a file that turns up with a timestamp a week behind the newest one.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.schema(SCHEMAS[name]).parquet(path)
+    return reader.schema(schema).parquet(path)
