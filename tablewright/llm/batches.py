@@ -30,16 +30,17 @@ def map_texts(
     df: DataFrame,
     function: Callable[[pa.RecordBatch], pa.RecordBatch],
     schema: str,
+    column: str = "text",
     slice_bytes: int = TEXT_BYTES_PER_SLICE,
 ) -> DataFrame:
-    """Apply a function to slices of rows that hold about ``slice_bytes`` of ``text``, which is never null.
+    """Apply a function to slices of rows that hold about ``slice_bytes`` in a text or binary column without nulls.
 
     A text is never cut; a longer one just makes a longer slice.
     """
 
     def apply(batches: Batches) -> Batches:
         for batch in batches:
-            sizes = pc.binary_length(batch["text"]).to_numpy()
+            sizes = pc.binary_length(batch[column]).to_numpy()
             for start, stop in _runs((sizes.cumsum() - sizes) // slice_bytes):
                 yield function(batch[start:stop])
 
@@ -69,15 +70,15 @@ def runs_of_equal_keys(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[
             yield tuple(column[start] for column in columns), batch[start:stop]
 
 
-def with_blocks(rows: DataFrame, key: str, spread_by: str, load: str, store: Store) -> DataFrame:
+def with_blocks(rows: DataFrame, keys: Sequence[str], spread_by: str, load: str, store: Store) -> DataFrame:
     """Add ``block`` and ``num_blocks``, which divide each key's rows into parts of bounded size.
 
     Args:
         spread_by: expressions that tell the rows of one key apart.
         load: the expression for the share of a block that one row fills.
     """
-    sizes = rows.groupBy(key).agg(*named(num_blocks=f"int(ceil(sum({load})))")).filter("num_blocks > 1")
-    sized = join_summary(rows, store(sizes), [key], "left").fillna({"num_blocks": 1})
+    sizes = rows.groupBy(*keys).agg(*named(num_blocks=f"int(ceil(sum({load})))")).filter("num_blocks > 1")
+    sized = join_summary(rows, store(sizes), keys, "left").fillna({"num_blocks": 1})
     return sized.selectExpr("*", f"int(pmod(xxhash64({spread_by}), num_blocks)) AS block")
 
 

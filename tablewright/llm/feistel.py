@@ -7,16 +7,11 @@ of ranges is permuted exactly and no cycle walking is needed. It is not a certif
 
 from __future__ import annotations
 
-from tablewright.functions.sql import literal
+from tablewright.functions.sql import let, literal
 
 ROUNDS = 10
 
 
-def let(name: str, value: str, body: str) -> str:
-    """An expression in which ``name`` stands for a value that is computed once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def permute(symbols: str, radices: str, secret: str, inverse: bool = False) -> str:
     """The image of an array of integers, each below the radix at its position.
 

@@ -3,17 +3,36 @@
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.llm import mixing, pseudonyms, quality, warc
-from tablewright.sources.catalog import read_as_stored
+from tablewright.llm import (
+    exact_dedup,
+    mixing,
+    near_dedup,
+    neighbours,
+    packing,
+    passages,
+    pseudonyms,
+    quality,
+    sharding,
+    tokens,
+    warc,
+)
+from tablewright.sources.catalog import read_as_stored, table_path
 from tablewright.workspace import new_folder
 
 SOURCE_WEIGHT_CYCLE = (5.0, 2.0, 1.0)
 QUALITY_THRESHOLD = 0.3
 IS_HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 
+STRICT_NEAR_DUPLICATES = near_dedup.NearDuplicateSettings(shingle_words=3, min_percent=85)
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT_ID = 1
+
 SECRET_SETTING = "spark.tablewright.pseudonyms.secret"
 TRIAL_SECRET = "a published secret for trial runs"
 
@@ -57,3 +76,67 @@ def score_quality(spark: SparkSession, data_dir: str, threshold: float = QUALITY
     docs = read_as_stored(spark, data_dir, "documents")
     scored = fit_quality_model(spark, docs, data_dir).score(docs)
     return scored.selectExpr("doc_id", f"{IS_HELD_OUT} AS held_out", "score", f"int(score >= {threshold}D) AS predicted")
+
+
+def find_neighbours(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:
+    """Find the ten nearest embeddings of every one whose id is divisible by ``query_every``."""
+    embeddings = read_as_stored(spark, data_dir, "embeddings")
+    return neighbours.build_index(embeddings).search(embeddings.filter(f"vec_id % {query_every} = 0"))
+
+
+def find_exact_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Say for every document which one stays of those that are equal but for white space.
+
+    With an output folder the index is kept there, and a later run takes in only the new files.
+    """
+    if output_dir:
+        corpus = table_path(data_dir, "documents")
+        decisions = exact_dedup.DuplicateIndex(spark, corpus, f"{output_dir}/duplicate_index").update()
+    else:
+        decisions = exact_dedup.exact_duplicates(read_as_stored(spark, data_dir, "documents"))
+    return decisions.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256")
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a similarity of 0.85 on three-word shingles."""
+    return near_dedup.near_duplicates(read_as_stored(spark, data_dir, "documents"), STRICT_NEAR_DUPLICATES)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the passages of 50 words or more that nearly repeat an earlier document."""
+    cleaned = passages.remove_repeated_passages(read_as_stored(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "removed_words", "spans")
+
+
+def pack_and_summarise(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = tokens.cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    return packing.pack(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), SEQUENCE_TOKENS)
+
+
+def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into as few sequences of 4096 tokens as best fit can."""
+    return pack_and_summarise(read_as_stored(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def store_in_shards(spark: SparkSession, data_dir: str, folder: str, num_shards: int, max_shards: int = 256) -> None:
+    """Store all documents in shards of equal bytes."""
+    settings = sharding.ShardSettings(max_shards=max_shards)
+    docs = read_as_stored(spark, data_dir, "documents")
+    sharding.ShardedCorpus(spark, folder).create(docs, [1] * num_shards, settings)
+
+
+def reshard_documents(spark: SparkSession, folder: str, num_shards: int) -> DataFrame:
+    """Bring stored documents to another number of shards of equal bytes, and list where each one now lies."""
+    corpus = sharding.ShardedCorpus(spark, folder)
+    corpus.reshard([1] * num_shards)
+    return corpus.read().selectExpr(
+        "doc_id",
+        f"{sharding.SIZE} AS size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )

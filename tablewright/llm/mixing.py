@@ -15,6 +15,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.hashing import uniform
 from tablewright.functions.sql import as_columns, double, lookup, named
 from tablewright.llm.columns import WORD_COUNT, free_name
 from tablewright.operators.joins import join_summary
@@ -67,9 +68,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
         raise ValueError(f"a sample is fixed in words or in documents, not in {settings.fixed!r}")
     sized = docs.withColumn("size", F.expr(WORD_COUNT))
     priority = f"greatest(nanvl(double({settings.priority}), 0), 0)"
-    uniform = f"(shiftrightunsigned(xxhash64({settings.seed}L, doc_id, text), 12) + 0.5D) / {double(2.0**52)}"
+    draw = uniform(f"{settings.seed}L", "doc_id", "text")
     with scratch_tables(docs.sparkSession) as store:
-        units = store(sized.select(*named(key=_SOURCE_KEY, size="size", priority=priority, uniform=uniform)))
+        units = store(sized.select(*named(key=_SOURCE_KEY, size="size", priority=priority, draw=draw)))
         sources = store(_with_targets(store(_source_totals(units, weights)), settings))
         cuts = _cuts(join_summary(units, sources, ["key"]), settings.fixed, store)
         plans = materialize(sources.join(cuts, "key", "left"))
@@ -79,7 +80,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
         plans.selectExpr(f"key AS {key}", f"struct(source_size, target, whole, scale, cut) AS {plan}"),
         [key],
     )
-    rank = _pareto_rank(uniform, _inclusion(priority, f"{plan}.scale"))
+    rank = _pareto_rank(draw, _inclusion(priority, f"{plan}.scale"))
     added = {
         "source_size": f"{plan}.source_size",
         "target": f"{plan}.target",
@@ -99,9 +100,9 @@ def _inclusion(priority: str, scale: str) -> str:
     return f"least({priority} * {scale}, 1D)"
 
 
-def _pareto_rank(uniform: str, inclusion: str) -> str:
+def _pareto_rank(draw: str, inclusion: str) -> str:
     """Random odds over inclusion odds: 0 for a certain document, and infinite for one without a chance."""
-    return f"coalesce(try_divide({uniform} * (1 - {inclusion}), (1 - {uniform}) * {inclusion}), double('inf'))"
+    return f"coalesce(try_divide({draw} * (1 - {inclusion}), (1 - {draw}) * {inclusion}), double('inf'))"
 
 
 def _source_totals(units: DataFrame, weights: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def _cuts(units: DataFrame, fixed: str, store: Store) -> DataFrame:
     ranked = (
         units.filter("size > 0 AND rest > 0")
         .selectExpr("*", f"{_inclusion('priority', 'scale')} AS inclusion")
-        .selectExpr("*", f"{_pareto_rank('uniform', 'inclusion')} AS rank", f"{amount} AS amount")
+        .selectExpr("*", f"{_pareto_rank('draw', 'inclusion')} AS rank", f"{amount} AS amount")
         .selectExpr("*", f"int(({evened}) * sqrt(num_docs)) AS range")
     )
     ranges = ranked.groupBy("key", "range").agg(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from tablewright.llm.feistel import let
+from tablewright.functions.sql import let
 
 
 @dataclass(frozen=True)

@@ -11,9 +11,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tablewright.functions.sql import as_columns, literal, struct_of
+from tablewright.functions.sql import as_columns, let, literal, struct_of
 from tablewright.llm.columns import free_name
-from tablewright.llm.feistel import let, permute
+from tablewright.llm.feistel import permute
 from tablewright.llm.personal_formats import FORMATS, Format
 
 _WORD_START, _WORD_END = r"(?<![A-Za-z0-9])", r"(?![A-Za-z0-9])"
