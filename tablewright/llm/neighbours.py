@@ -179,7 +179,7 @@ def _fit_cells(vectors: DataFrame, projection: Projection, settings: IndexSettin
     drawn = vectors.select(*named(draw=uniform(f"{settings.seed}L", "vec_id")), "embedding").filter(
         f"draw * {num_rows} < {settings.sample_rows}"
     )
-    sample = map_batches(drawn, project, "draw bigint, point binary").orderBy("draw").limit(settings.sample_rows)
+    sample = map_batches(drawn, project, "draw double, point binary").orderBy("draw").limit(settings.sample_rows)
     points = np.frombuffer(b"".join(row.point for row in sample.collect())).reshape(-1, settings.projections)
     num_cells = min(2 * num_rows // settings.shard_rows, len(points) // _SAMPLE_ROWS_PER_CELL)
     return KdTree(points, max(num_cells, 1).bit_length() - 1, is_sample=True)
