@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# A block is light up to this share of an average shard.
+_LIGHT_SHARE = 1 / 128
+
 
 def min_cost_flow(supplies: np.ndarray, capacities: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """The bytes to send from each old shard to each new one, by successive shortest paths.
@@ -27,14 +30,14 @@ def min_cost_flow(supplies: np.ndarray, capacities: np.ndarray, costs: np.ndarra
     return flow
 
 
-def assign_blocks(sizes: np.ndarray, homes: np.ndarray, flow: np.ndarray, light_bytes: float) -> np.ndarray:
+def assign_blocks(sizes: np.ndarray, homes: np.ndarray, flow: np.ndarray) -> np.ndarray:
     """Round a flow to whole blocks: the new shard of each block, given its size and its old shard.
 
-    Heavy blocks choose first, and stay if their shard's share allows it. Blocks of up to ``light_bytes``
-    then fill the flows in their given order, so those that leave lie together and few files are affected.
+    Heavy blocks choose first, and stay if their shard's share allows it. The light ones then fill the flows
+    in their given order, so those that leave lie together and few files are affected.
     """
     quotas, room = flow.copy(), flow.sum(axis=0)
-    targets = np.zeros(len(sizes), int)
+    targets, light_bytes = np.zeros(len(sizes), int), _LIGHT_SHARE * room.mean()
 
     def send(block: int, choices: np.ndarray) -> None:
         home = homes[block]

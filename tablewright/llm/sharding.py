@@ -79,7 +79,7 @@ class ShardedCorpus:
             for part in range(parts.get(number, 1))
         }
         file_bytes = min(settings.file_bytes, total // task_count(self._spark) + 1)
-        plan = _first_plan(sizes, capacities, file_bytes, 2 * total / settings.num_blocks)
+        plan = _first_plan(sizes, capacities, file_bytes)
 
         place, key = free_name(docs, "_place"), free_name(docs, "_block")
         divisor = f"CASE {bucket} WHEN -1 THEN 1 {' '.join(f'WHEN {n} THEN {p}' for n, p in parts.items())} ELSE 1 END"
@@ -89,8 +89,7 @@ class ShardedCorpus:
         placed = keyed.join(F.broadcast(routes), key).selectExpr(
             *quote_all(docs.columns), f"struct({place}.shard, {segment} AS segment, {key} AS block) AS {place}"
         )
-        details = {"stored_schema": placed.schema.jsonValue(), "num_blocks": settings.num_blocks}
-        self._layouts.write(self._write_files(placed), **details)
+        self._layouts.write(self._write_files(placed), stored_schema=placed.schema.jsonValue())
 
     def reshard(self, capacities: Sequence[float], costs: np.ndarray | None = None) -> DataFrame:
         """Move blocks so that the shards' bytes are in proportion to the capacities, at the least cost.
@@ -102,7 +101,7 @@ class ShardedCorpus:
             costs: the whole-numbered cost of moving a byte, with a row per old shard and a column per new
                 one. By default staying is free and any move costs 1, so the fewest bytes move.
         """
-        layout, details = self.layout(), self._details()
+        layout = self.layout()
         grouped = layout.groupBy("shard", "block").agg(*named(segment="min(segment)", bytes="sum(bytes)"))
         listed = sorted(grouped.select("shard", "segment", "block", "bytes").collect())
         homes, _, blocks, sizes = np.array(listed, np.int64).reshape(-1, 4).T
@@ -111,7 +110,7 @@ class ShardedCorpus:
         supplies = np.zeros(len(costs), np.int64)
         np.add.at(supplies, homes, sizes)
         flow = min_cost_flow(supplies, _in_bytes(capacities, sizes.sum()), np.asarray(costs))
-        targets = assign_blocks(sizes, homes, flow, 2 * sizes.sum() / details["num_blocks"])
+        targets = assign_blocks(sizes, homes, flow)
 
         moving = np.column_stack([blocks, homes, targets, sizes])[homes != targets]
         _log.info("moving %d of %d bytes in %d blocks", moving[:, -1].sum(), sizes.sum(), len(moving))
@@ -119,7 +118,8 @@ class ShardedCorpus:
         transfers = constant_table(self._spark, moving.tolist(), schema)
         affected = layout.join(F.broadcast(transfers), "block", "semi").select("file")
         rewritten = self._write_files(self._moved(self._read_files(affected), transfers))
-        self._layouts.write(layout.join(affected, "file", "anti").unionByName(rewritten), **details)
+        untouched = layout.join(affected, "file", "anti")
+        self._layouts.write(untouched.unionByName(rewritten), stored_schema=self._stored_schema().jsonValue())
         return transfers
 
     def layout(self) -> DataFrame:
@@ -142,14 +142,13 @@ class ShardedCorpus:
             f"{first} + slot AS slot",
         )
 
-    def _details(self) -> dict:
-        manifest = self._layouts.current().manifest
-        return {name: manifest[name] for name in ("stored_schema", "num_blocks")}
+    def _stored_schema(self) -> StructType:
+        return StructType.fromJson(self._layouts.current().manifest["stored_schema"])
 
     def _read_files(self, files: DataFrame) -> DataFrame:
         """Spark plans any scan from a list of its files, which here comes from the layout instead of a listing."""
         paths = [unquote(row.file) for row in files.select("file").distinct().collect()]
-        return self._spark.read.schema(StructType.fromJson(self._details()["stored_schema"])).parquet(*paths)
+        return self._spark.read.schema(self._stored_schema()).parquet(*paths)
 
     def _moved(self, stored: DataFrame, transfers: DataFrame) -> DataFrame:
         *columns, place = stored.columns
@@ -180,11 +179,11 @@ def _in_bytes(capacities: Sequence[float], total: int) -> np.ndarray:
     return np.ceil(shares / shares.sum() * total).astype(np.int64)
 
 
-def _first_plan(sizes: dict[int, int], capacities: Sequence[float], file_bytes: int, light_bytes: float) -> list[tuple]:
+def _first_plan(sizes: dict[int, int], capacities: Sequence[float], file_bytes: int) -> list[tuple]:
     """For each block: its shard, and the first and the number of the segments, or files, that it lies in."""
     weights = np.array(list(sizes.values()), np.int64)
     flow = _in_bytes(capacities, weights.sum())[None]
-    shards = assign_blocks(weights, np.zeros(len(sizes), int), flow, light_bytes).tolist()
+    shards = assign_blocks(weights, np.zeros(len(sizes), int), flow).tolist()
     plan, bytes_before = [], 0
     for shard, block in sorted(zip(shards, sizes)):
         plan.append((block, (shard, bytes_before // file_bytes, -(-sizes[block] // file_bytes))))
