@@ -12,8 +12,8 @@ from tablewright.functions.sql import quote_all
 # The lengths of the segments that the trainer picks, and of the substrings by which it scores them.
 _SEGMENT_BYTES, _SUBSTRING_BYTES = 200, 8
 
-# The trainer refuses fewer samples than this, so a shorter list is repeated.
-_FEWEST_SAMPLES = 8
+# The trainer refuses fewer samples than this, so a shorter list is repeated. Below this size nothing is learned.
+_FEWEST_SAMPLES, _FEWEST_BYTES = 8, 512
 
 
 def draw_pieces(df: DataFrame, content: str, piece_bytes: int, count: int) -> DataFrame:
@@ -31,15 +31,12 @@ def draw_pieces(df: DataFrame, content: str, piece_bytes: int, count: int) -> Da
 def train_dictionary(samples: Sequence[bytes], size: int, level: int) -> bytes:
     """A dictionary of at most ``size`` bytes; empty if the samples are too small to learn anything from."""
     samples = [bytes(sample) for sample in samples if sample]
-    if not samples:
+    if min(size, sum(map(len, samples))) < _FEWEST_BYTES:
         return b""
     repeated = samples * -(-_FEWEST_SAMPLES // len(samples))
-    try:
-        return zstandard.train_dictionary(size, repeated, k=_SEGMENT_BYTES, d=_SUBSTRING_BYTES, level=level).as_bytes()
-    except zstandard.ZstdError:
-        if sum(map(len, samples)) >= size:
-            raise
-        return b""
+    # By default the trainer holds a quarter of the samples back, and crashes if the rest are only a few bytes.
+    options = {"k": _SEGMENT_BYTES, "d": _SUBSTRING_BYTES, "split_point": 1.0, "level": level}
+    return zstandard.train_dictionary(size, repeated, **options).as_bytes()
 
 
 def compressor(dictionary: bytes, level: int, **frame_options: bool) -> zstandard.ZstdCompressor:
