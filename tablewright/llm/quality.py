@@ -1,8 +1,10 @@
 """A quality classifier that asks whether a text compresses better like good text or like bad text.
 
 One Zstandard dictionary is learned from text labelled good and one from text labelled bad. A text's
-evidence is the difference of its two compressed sizes, divided by its own size. A logistic curve, fitted
-on labelled texts that the dictionaries have not seen, turns that into a probability (Platt, 1999).
+evidence is the difference of its two compressed sizes, divided by its own size, and a logistic curve turns
+that into a probability (Platt, 1999). The curve must be fitted on texts that the dictionaries have not
+seen, so each half of the labelled texts makes a pair of dictionaries and is measured by the other's pair.
+New texts are measured by both.
 
 A difference near zero has two causes: the text is unlike both dictionaries, or it repeats itself so much
 that it needs neither. The curve tells them apart by a second term, the better of the two compression ratios.
@@ -10,26 +12,31 @@ that it needs neither. The curve tells them apart by a second term, the better o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablewright.concurrency import run_together
-from tablewright.functions.sql import lookup, named
+from tablewright.functions.sql import named
 from tablewright.llm.columns import TEXT_OR_EMPTY, id_and_text
 from tablewright.llm.dictionaries import compressor, draw_pieces, train_dictionary
 from tablewright.shipping import ship_package
 from tablewright.workspace import scratch_tables
 
 BAD, GOOD = 0, 1
+_HALVES = (0, 1)
 
 # Added to a text's size, so that a few bytes are weak evidence and no bytes are none.
 _SMOOTHING_BYTES = 64
 
+# A dictionary that could hold most of its sample would learn it by heart.
+_SAMPLE_BYTES_PER_DICTIONARY_BYTE = 3
+
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -46,19 +53,18 @@ class QualitySettings:
     """
 
     max_rows_per_label: int = 5_000
-    dictionary_pieces: int = 2_000
+    dictionary_pieces: int = 4_000
     dictionary_bytes: int = 65_536
-    piece_bytes: int = 8_192
+    piece_bytes: int = 512
     level: int = 3
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two dictionaries, and the intercept and two slopes of the calibration."""
+    """Pairs of a bad and a good dictionary, and the intercept and two slopes of the calibration."""
 
-    bad_dictionary: bytes
-    good_dictionary: bytes
+    dictionaries: Sequence[tuple[bytes, bytes]]
     piece_bytes: int
     level: int
     coefficients: tuple[float, float, float] = (0.0, 0.0, 0.0)
@@ -81,13 +87,13 @@ class QualityModel:
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """For each text in UTF-8: the normalised size difference, and the logarithm of the better ratio."""
         bare = {"write_content_size": False, "write_dict_id": False}
-        packers = [compressor(each, self.level, **bare) for each in (self.bad_dictionary, self.good_dictionary)]
-        sizes = np.full((len(texts), 3), float(_SMOOTHING_BYTES))
+        packers = [compressor(each, self.level, **bare) for pair in self.dictionaries for each in pair]
+        sizes = np.full((len(texts), len(packers) + 1), float(_SMOOTHING_BYTES))
         for row, text in enumerate(texts.to_pylist()):
             count = -(-len(text) // self.piece_bytes)
             pieces = [text[len(text) * n // count : len(text) * (n + 1) // count] for n in range(count)]
             sizes[row] += [*(sum(len(packer.compress(piece)) for piece in pieces) for packer in packers), len(text)]
-        as_bad, as_good, plain = sizes.T
+        as_bad, as_good, plain = sizes[:, 0:-1:2].mean(axis=1), sizes[:, 1:-1:2].mean(axis=1), sizes[:, -1]
         return np.column_stack([(as_bad - as_good) / plain, np.log(np.minimum(as_bad, as_good) / plain)])
 
     def _probability(self) -> Column:
@@ -101,9 +107,8 @@ class QualityModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
     """Learn from the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
-    The sample is drawn by hash for each label, and halved by a hash of the text: one half makes the
-    dictionaries and the other calibrates, so no copy of a text is on both sides. The calibration weighs
-    the labels back to their shares among all labelled rows.
+    The sample is drawn by hash for each label, and halved by a hash of the text, so that no copy of a text
+    is in both halves. The calibration weighs the labels back to their shares among all labelled rows.
 
     Labels that are null, have no document or contradict each other are left out, and a repeated row
     counts once. With only one label, all scores are near that label; with none, they are 0.5.
@@ -121,34 +126,39 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings =
         draw = F.expr(f"xxhash64({settings.seed}L, doc_id)")
         bad, good = (known.filter(f"label = {n}").orderBy(draw).limit(settings.max_rows_per_label) for n in (BAD, GOOD))
         labelled = id_and_text(docs).join(F.broadcast(bad.unionByName(good)), "doc_id").distinct()
-        sample = store(labelled.selectExpr("label", "binary(text) AS text", "xxhash64(text) % 2 = 0 AS calibrates"))
-        model = QualityModel(*_dictionaries(sample, settings), settings.piece_bytes, settings.level)
-        weights = [max(counts.get(label, 0) / settings.max_rows_per_label, 1.0) for label in (BAD, GOOD)]
-        return replace(model, coefficients=_calibrate(model, sample.filter("calibrates"), weights))
+        sample = store(labelled.selectExpr("label", "binary(text) AS text", "pmod(xxhash64(text), 2) AS half"))
+        halves = [sample.filter(f"half = {half}") for half in _HALVES]
+        pairs = run_together(spark, *(partial(_dictionaries, half, settings) for half in halves))
+        model = QualityModel(pairs, settings.piece_bytes, settings.level)
+        crossed = (partial(_measure, replace(model, dictionaries=[pairs[1 - n]]), halves[n]) for n in _HALVES)
+        measured = sorted(row for rows in run_together(spark, *crossed) for row in rows)
+    if not measured:
+        return model
+    features, found_labels = map(np.array, zip(*measured))
+    weights = np.array([max(counts.get(label, 0) / settings.max_rows_per_label, 1.0) for label in (BAD, GOOD)])
+    return replace(model, coefficients=_fit_logistic(features, found_labels, weights[found_labels]))
 
 
-def _dictionaries(sample: DataFrame, settings: QualitySettings) -> list[bytes]:
-    """Both are learned from equally many pieces, or the richer one would win on every text."""
+def _dictionaries(sample: DataFrame, settings: QualitySettings) -> tuple[bytes, bytes]:
+    """Both have one size and are learned from equally many pieces, or the richer one would win on every text."""
 
     def pieces(label: int) -> list[bytes]:
-        texts = sample.filter(f"label = {label} AND NOT calibrates AND length(text) > 0").select("text")
+        texts = sample.filter(f"label = {label} AND length(text) > 0").select("text")
         drawn = draw_pieces(texts, "text", settings.piece_bytes, settings.dictionary_pieces)
         return list(dict.fromkeys(bytes(row.text) for row in drawn.collect()))
 
-    by_label = run_together(sample.sparkSession, partial(pieces, BAD), partial(pieces, GOOD))
-    count = min(map(len, by_label))
-    return [train_dictionary(each[:count], settings.dictionary_bytes, settings.level) for each in by_label]
+    bad, good = run_together(sample.sparkSession, partial(pieces, BAD), partial(pieces, GOOD))
+    bad, good = bad[: len(good)], good[: len(bad)]
+    sample_bytes = min(sum(map(len, bad)), sum(map(len, good)))
+    size = min(settings.dictionary_bytes, sample_bytes // _SAMPLE_BYTES_PER_DICTIONARY_BYTE)
+    return train_dictionary(bad, size, settings.level), train_dictionary(good, size, settings.level)
 
 
-def _calibrate(model: QualityModel, held_back: DataFrame, weights: list[float]) -> tuple[float, float, float]:
+def _measure(model: QualityModel, sample: DataFrame) -> list[Row]:
     def evidence(texts: pa.Array) -> pa.Array:
         return pa.array(model.evidence(texts).tolist(), pa.list_(pa.float64()))
 
-    weight = F.expr(lookup(weights, "label", "double"))
-    measured = sorted(held_back.select(F.arrow_udf(evidence, "array<double>")("text"), "label", weight).collect())
-    if not measured:
-        return model.coefficients
-    return _fit_logistic(*(np.array(column, float) for column in zip(*measured)))
+    return sample.select(F.arrow_udf(evidence, "array<double>")("text"), "label").collect()
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, ...]:
