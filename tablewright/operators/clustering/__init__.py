@@ -2,6 +2,7 @@
 
 MLlib's k-means takes no starting centres, gives other clusters when the partitioning changes and
 needs its own passes for every ``k`` and restart. Here equal points are first merged into weighted
-ones, starts are compared on a small weighted sample, and Lloyd's iterations then run over all
-points as DataFrame aggregates that advance every model at once.
+ones, and starts are seeded from all of them by k-means||. Lloyd's iterations then run over all points
+as DataFrame aggregates that advance every start of every ``k`` or group at once, and the start with the
+least inertia wins.
 """

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from tablewright.functions.distance import squared_distance
 from tablewright.functions.missing import as_double
-from tablewright.functions.sql import add_all, array_of, double, named, quote, quote_all
+from tablewright.functions.sql import array_of, double, named, quote, quote_all
 from tablewright.operators.clustering.points import coordinate_names, distinct_points, with_coordinates, with_nearest
-from tablewright.operators.clustering.seeding import KMeansSettings, importance_sample, starting_centres
+from tablewright.operators.clustering.seeding import KMeansSettings, starting_centres
 from tablewright.operators.filters import keep_present
 from tablewright.operators.joins import join_summary
 from tablewright.operators.scaling import standard_parameters
@@ -23,59 +22,94 @@ def kmeans_per_group(
 ) -> DataFrame:
     """Standardise and cluster each group on its own; add ``cluster`` and the group's ``num_clusters``.
 
-    Rows without a group or a feature are left out. No group is ever gathered in one task: only its
-    bounded sample is, and its scale and centres are a row in a table that is joined to its points.
+    Rows without a group or a feature are left out. No group is ever gathered in one task: its scale
+    and its centres are rows of a table that is joined to its points.
     """
     rows = keep_present(df, [group, *features])
     dimensions = len(features)
+    parameters = array_of(standard_parameters(as_double(name)) for name in features)
+    scales = pin(rows.groupBy(quote(group)).agg(*named(_scale=parameters)))
     standardised = [f"({as_double(name)} - _scale[{i}][0]) / _scale[{i}][1]" for i, name in enumerate(features)]
     with distinct_points(rows, [group, *features], settings.seed) as distinct:
-        scales = _group_scales(rows, distinct, group, features)
         points = with_coordinates(join_summary(distinct, scales, [group]), standardised)
-        sample = importance_sample(
-            points,
-            settings.sample_size,
-            num_points="_num_points",
-            num_rows="_num_rows",
-            remoteness=add_all([f"pow({x}, 2)" for x in coordinate_names(dimensions)]),
-            variance=str(dimensions),
-        )
-        starts = pin(starting_centres(sample, group, str(k), dimensions, settings), like=scales)
-        centres = _iterate_until_close(points, starts, group, k, dimensions, settings)
-    models = pin(scales.join(centres, group), like=scales)
+        starts = pin(starting_centres(points, group, [k], dimensions, settings), like=scales)
+        models = pin(scales.join(_best_centres(points, starts, group, k, dimensions, settings), group), like=scales)
     assigned = _with_nearest_own(with_coordinates(join_summary(rows, models, [group]), standardised), k, dimensions)
     return assigned.selectExpr(*quote_all(df.columns), "cluster", "size(centres) AS num_clusters")
 
 
-def _group_scales(rows: DataFrame, distinct: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
-    parameters = array_of(standard_parameters(as_double(name)) for name in features)
-    scales = rows.groupBy(quote(group)).agg(*named(_scale=parameters, _num_rows="count(*)"))
-    return pin(scales.join(distinct.groupBy(quote(group)).agg(*named(_num_points="count(*)")), group))
-
-
 def _with_nearest_own(points: DataFrame, k: int, dimensions: int) -> DataFrame:
     """Assign each point among the ``centres`` of its own group, which may be fewer than ``k``."""
     return with_nearest(points, [[f"get(centres, {j})[{axis}]" for axis in range(dimensions)] for j in range(k)])
 
 
-def _iterate_until_close(
-    points: DataFrame, moving: DataFrame, group: str, k: int, dimensions: int, settings: KMeansSettings
+def _best_centres(
+    points: DataFrame, starts: DataFrame, group: str, k: int, dimensions: int, settings: KMeansSettings
 ) -> DataFrame:
-    """Lloyd's iterations for all groups at once. A group that has settled drops out of the join."""
-    axes = range(dimensions)
-    means = [f"sum(_weight * {x}) / sum(_weight)" for x in coordinate_names(dimensions)]
-    own_centre = [f"min(centres[cluster][{axis}])" for axis in axes]
-    settled = []
+    """Lloyd's iterations for all starts of all groups at once, and each group's ``centres`` of least inertia.
+
+    A start that has settled or fallen hopelessly behind drops out of the join with the points.
+    """
+    key = quote(group)
+    state = starts.selectExpr(
+        key, "_start", "centres", "double('inf') AS _inertia", "false AS _has_settled", "true AS _goes_on"
+    )
+    lead = f"_inertia - min(_inertia) OVER (PARTITION BY {key})"
+    goes_on = f"_inertia > 0 AND (_has_emptied OR (NOT _has_settled AND {lead} <= {settings.patience} * _gain))"
     for iteration in range(1, settings.max_iterations + 1):
-        assigned = _with_nearest_own(join_summary(points, moving, [group]), k, dimensions)
-        clusters = assigned.groupBy(quote(group), "cluster").agg(
-            *named(centre=array_of(own_centre), mean=array_of(means), step=squared_distance(own_centre, means))
+        assigned = _with_nearest_own(join_summary(points, state.filter("_goes_on"), [group]), k, dimensions)
+        stopped = state.filter("NOT _goes_on").select(key, "_start", "centres", "_inertia")
+        assessed = (
+            _measure(assigned, key, dimensions)
+            .unionByName(stopped, allowMissingColumns=True)
+            .selectExpr("*", f"coalesce({goes_on} AND {iteration} < {settings.max_iterations}, false) AS _goes_on")
         )
-        is_done = f"(sqrt(max(step)) <= {double(settings.tolerance)} OR {iteration} = {settings.max_iterations})"
-        next_centres = f"sort_array(if({is_done}, collect_list(centre), collect_list(mean)))"
-        advanced = pin(clusters.groupBy(quote(group)).agg(*named(centres=next_centres, is_done=is_done)), like=moving)
-        settled.append(advanced.filter("is_done").drop("is_done"))
-        moving = advanced.filter("NOT is_done").drop("is_done")
-        if moving.isEmpty():
+        advanced = assessed.selectExpr(
+            key,
+            "_start",
+            "if(_goes_on, _means, centres) AS centres",
+            "_inertia",
+            f"_step <= {double(settings.tolerance)} AND NOT _has_emptied AS _has_settled",
+            "_goes_on",
+            "_has_emptied",
+        )
+        state = pin(advanced, like=state)
+        if not state.filter("_goes_on AND _has_emptied").isEmpty():
+            state = pin(_reseeded(state, assigned, group, dimensions), like=state)
+        if state.filter("_goes_on").isEmpty():
             break
-    return reduce(DataFrame.unionByName, settled)
+    # Rounding the inertia lets the first of equally good starts win on every run.
+    return state.groupBy(key).agg(*named(centres="min_by(centres, (float(_inertia), _start))"))
+
+
+def _measure(assigned: DataFrame, key: str, dimensions: int) -> DataFrame:
+    """For each start: its inertia, the ``_means`` of its occupied clusters, and the longest ``_step`` to one."""
+    means = [f"sum(_weight * {x}) / sum(_weight)" for x in coordinate_names(dimensions)]
+    own_centre = [f"centres[cluster][{axis}]" for axis in range(dimensions)]
+    start = [key, "_start", "centres", "_has_settled"]
+    clusters = assigned.groupBy(*start, "cluster").agg(
+        *named(
+            _mean=array_of(means),
+            _step=f"sqrt({squared_distance(own_centre, means)})",
+            _squares="sum(_weight * squared_distance)",
+            _before="max(_inertia)",
+        )
+    )
+    return clusters.groupBy(*start).agg(
+        *named(
+            _means="sort_array(collect_list(_mean))",
+            _step="max(_step)",
+            _inertia="sum(_squares)",
+            _gain="max(_before) - sum(_squares)",
+            _has_emptied="count(*) < size(centres)",
+        )
+    )
+
+
+def _reseeded(state: DataFrame, assigned: DataFrame, group: str, dimensions: int) -> DataFrame:
+    """Start each emptied cluster anew at the point that the other centres served worst."""
+    point = f"max(struct(squared_distance, {array_of(coordinate_names(dimensions))} AS point)).point"
+    farthest = assigned.groupBy(quote(group), "_start").agg(*named(_farthest=point, _wanted="max(size(centres))"))
+    filled = "sort_array(concat(centres, array_repeat(_farthest, _wanted - size(centres))))"
+    columns = {**{name: quote(name) for name in state.columns}, "centres": f"if(_goes_on, {filled}, centres)"}
+    return state.join(farthest, [group, "_start"], "left").select(*named(**columns))

@@ -4,21 +4,36 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
 from tablewright.concurrency import run_together
-from tablewright.functions.distance import squared_distance
-from tablewright.functions.sql import add_all, array_of, double, literal, named
+from tablewright.functions.sql import add_all, array_of, named
 from tablewright.operators.clustering.model import Clustering, KMeansModel, Members
-from tablewright.operators.clustering.points import Centres, coordinate_names, distinct_points, with_nearest_in_each
-from tablewright.operators.clustering.seeding import KMeansSettings, importance_sample, starting_centres
+from tablewright.operators.clustering.points import (
+    Centres,
+    coordinate_names,
+    distinct_points,
+    in_few_tasks,
+    with_nearest_in_each,
+)
+from tablewright.operators.clustering.seeding import KMeansSettings, starting_centres
 from tablewright.operators.filters import keep_present
 from tablewright.operators.scaling import Scaler
 
-# Cached partitions are merged until a task has about this many points to assign, counted per model.
-ASSIGNMENTS_PER_TASK = 100_000
+
+@dataclass
+class _Start:
+    """One attempt at ``k`` clusters. Once it has stopped, ``members`` are exactly those of its ``centres``."""
+
+    k: int
+    centres: Centres
+    members: list[Members] = field(default_factory=list)
+    inertia: float = math.inf
+    gain: float = math.inf
+    num_iterations: int = 0
+    has_settled: bool = False
 
 
 def fit_kmeans(
@@ -49,26 +64,23 @@ def fit_each_k(
         raise ValueError(f"k must be at least 1, not {ks}")
     blank = KMeansModel(list(features), scaler or Scaler.identity(features), [])
     coordinates = coordinate_names(len(features))
-    overall = blank.as_points(keep_present(df, features)).selectExpr(
-        "count(*)", array_of(f"avg({x})" for x in coordinates), add_all([f"var_pop({x})" for x in coordinates])
-    )
+    spread = blank.as_points(keep_present(df, features)).selectExpr(add_all([f"var_pop({x})" for x in coordinates]))
     with distinct_points(df, features, settings.seed) as distinct:
-        num_points, (num_rows, mean, variance) = run_together(df.sparkSession, distinct.count, overall.first)
+        num_points, (variance,) = run_together(df.sparkSession, distinct.count, spread.first)
         if variance is None:
             return {k: Clustering(blank, []) for k in ks}
-        points = _in_few_tasks(blank.as_points(distinct), num_points * len(ks))
-        sample = importance_sample(
-            points,
-            settings.sample_size,
-            num_points=double(num_points),
-            num_rows=double(num_rows),
-            remoteness=squared_distance(coordinates, [double(value) for value in mean]),
-            variance=double(variance),
-        )
-        per_k = sample.selectExpr("*", f"explode({literal(ks)}) AS _model")
-        starts = dict(starting_centres(per_k, "_model", "_model", len(features), settings).collect())
+        points = blank.as_points(distinct)
+        # All points of one fit have the same owner, which thus makes them a single group.
+        to_seed = in_few_tasks(points, num_points * settings.oversampling * ks[-1])
+        seeded = sorted(starting_centres(to_seed, "_owner", ks, len(features), settings).collect())
+        starts = [_Start(k, centres) for _, k, _, centres in seeded]
         tolerance = settings.tolerance * math.sqrt(variance / len(features))
-        return _iterate_until_close(points, blank, starts, tolerance, settings.max_iterations)
+        _iterate(points, num_points, starts, replace(settings, tolerance=tolerance))
+    winners = {k: _best([start for start in starts if start.k == k]) for k in ks}
+    return {
+        k: Clustering(replace(blank, centres=winner.centres), winner.members, winner.num_iterations)
+        for k, winner in winners.items()
+    }
 
 
 def fit_from_centres(df: DataFrame, start: KMeansModel, max_iterations: int = 300) -> Clustering:
@@ -80,7 +92,7 @@ def fit_from_centres(df: DataFrame, start: KMeansModel, max_iterations: int = 30
         return Clustering(start, [])
     k, centres, previous = len(start.centres), start.centres, None
     with distinct_points(df, start.features) as distinct:
-        points = _in_few_tasks(start.as_points(distinct), distinct.count())
+        points = in_few_tasks(start.as_points(distinct), distinct.count() * k)
         for iteration in range(1, max_iterations + 1):
             members = _find_members(points, {k: centres})[k]
             assignment = [(cluster.num_rows, cluster.checksum) for cluster in members]
@@ -105,47 +117,69 @@ def evaluate(df: DataFrame, model: KMeansModel) -> Clustering:
     return Clustering(model, _find_members(model.as_points(rows), {k: model.centres})[k])
 
 
-def _iterate_until_close(
-    points: DataFrame, blank: KMeansModel, moving: dict[int, Centres], tolerance: float, max_iterations: int
-) -> dict[int, Clustering]:
-    """Advance all models together. Each stops at the centres that its last pass measured exactly."""
-    fitted = {}
-    for iteration in range(1, max_iterations + 1):
-        for k, members in _find_members(points, moving).items():
-            centres = moving.pop(k)
-            moved = _moved(centres, members)
-            if max(map(math.dist, centres, moved)) <= tolerance or tolerance == 0 or iteration == max_iterations:
-                fitted[k] = Clustering(replace(blank, centres=centres), members, iteration)
-            else:
-                moving[k] = sorted(moved)
-        if not moving:
-            break
-    return dict(sorted(fitted.items()))
-
-
-def _find_members(points: DataFrame, centres_by_k: dict[int, Centres]) -> dict[int, list[Members]]:
+def _iterate(points: DataFrame, num_points: int, starts: Sequence[_Start], settings: KMeansSettings) -> None:
+    """Advance all starts together, one pass per iteration, until each has settled or fallen hopelessly behind."""
+    moving = dict(enumerate(starts))
+    while moving:
+        few = in_few_tasks(points, num_points * sum(start.k for start in moving.values()))
+        for number, members in _find_members(few, {n: start.centres for n, start in moving.items()}).items():
+            start, inertia = moving[number], sum(cluster.inertia for cluster in members)
+            start.members, start.gain, start.inertia = members, start.inertia - inertia, inertia
+            start.num_iterations += 1
+        moving = {number: start for number, start in moving.items() if _goes_on(start, starts, settings)}
+        farthest = _farthest_points(few, {n: start.centres for n, start in moving.items() if _has_emptied(start)})
+        for number, start in moving.items():
+            moved = _moved(start.centres, start.members)
+            if number in farthest:
+                moved[[cluster.num_rows for cluster in start.members].index(0)] = farthest[number]
+            start.has_settled = max(map(math.dist, start.centres, moved)) <= settings.tolerance
+            start.centres = sorted(moved)
+
+
+def _has_emptied(start: _Start) -> bool:
+    return not all(cluster.num_rows for cluster in start.members)
+
+
+def _goes_on(start: _Start, starts: Sequence[_Start], settings: KMeansSettings) -> bool:
+    if start.inertia == 0 or start.num_iterations == settings.max_iterations:
+        return False
+    lead = start.inertia - min(rival.inertia for rival in starts if rival.k == start.k)
+    return _has_emptied(start) or (not start.has_settled and lead <= settings.patience * start.gain)
+
+
+def _best(starts: Sequence[_Start]) -> _Start:
+    """The first start within floating-point noise of the least inertia, so that reruns agree."""
+    least = min(start.inertia for start in starts)
+    return next(start for start in starts if start.inertia <= least * (1 + 1e-9))
+
+
+def _farthest_points(points: DataFrame, centres_by_model: dict[int, Centres]) -> dict[int, list[float]]:
+    """For each model, the point that its centres serve worst, at which an emptied cluster starts anew."""
+    if not centres_by_model:
+        return {}
+    farthest = f"max(struct(squared_distance, {array_of(_coordinates(centres_by_model))} AS point)).point"
+    return dict(with_nearest_in_each(points, centres_by_model).groupBy("_model").agg(*named(point=farthest)).collect())
+
+
+def _find_members(points: DataFrame, centres_by_model: dict[int, Centres]) -> dict[int, list[Members]]:
     """One pass over the points, from which each task sends on one row per centre."""
-    coordinates = coordinate_names(len(next(iter(centres_by_k.values()))[0]))
-    assigned = with_nearest_in_each(points, centres_by_k)
-    totals = assigned.groupBy("k", "cluster").agg(
-        *named(
-            num_rows="sum(_weight)",
-            mean=array_of(f"sum(_weight * {x}) / sum(_weight)" for x in coordinates),
-            inertia="sum(_weight * squared_distance)",
-            checksum="bit_xor(_fingerprint)",
-        )
+    totals = with_nearest_in_each(points, centres_by_model).groupBy("_model", "cluster")
+    statistics = named(
+        num_rows="sum(_weight)",
+        mean=array_of(f"sum(_weight * {x}) / sum(_weight)" for x in _coordinates(centres_by_model)),
+        inertia="sum(_weight * squared_distance)",
+        checksum="bit_xor(_fingerprint)",
     )
-    found = {(k, cluster): Members(*statistics) for k, cluster, *statistics in totals.collect()}
+    found = {(model, cluster): Members(*values) for model, cluster, *values in totals.agg(*statistics).collect()}
     return {
-        k: [found.get((k, cluster), Members()) for cluster in range(len(centres))]
-        for k, centres in centres_by_k.items()
+        model: [found.get((model, cluster), Members()) for cluster in range(len(centres))]
+        for model, centres in centres_by_model.items()
     }
 
 
-def _moved(centres: Centres, members: Sequence[Members]) -> Centres:
-    return [cluster.mean or centre for centre, cluster in zip(centres, members)]
+def _coordinates(centres_by_model: dict[int, Centres]) -> list[str]:
+    return coordinate_names(len(next(iter(centres_by_model.values()))[0]))
 
 
-def _in_few_tasks(points: DataFrame, num_assignments: int) -> DataFrame:
-    """Adaptive execution does not merge the partitions of a cache, and every iteration would pay for each."""
-    return points.coalesce(num_assignments // ASSIGNMENTS_PER_TASK + 1)
+def _moved(centres: Centres, members: Sequence[Members]) -> Centres:
+    return [cluster.mean or centre for centre, cluster in zip(centres, members)]

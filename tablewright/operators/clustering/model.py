@@ -59,7 +59,7 @@ def predict_each(df: DataFrame, models_by_k: Mapping[int, KMeansModel]) -> DataF
     any_model = next(iter(models_by_k.values()))
     rows = df.drop(*_PREDICTION)
     assigned = with_nearest_in_each(any_model.as_points(rows), {k: model.centres for k, model in models_by_k.items()})
-    return assigned.selectExpr(*quote_all(rows.columns), "k", *_PREDICTION)
+    return assigned.selectExpr(*quote_all(rows.columns), "_model AS k", *_PREDICTION)
 
 
 @dataclass(frozen=True)

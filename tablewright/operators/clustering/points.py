@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import itertools
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.functions.distance import position_of, smallest, squared_distance
-from tablewright.functions.sql import array_of, double, literal, named, quote_all
+from tablewright.functions.sql import literal, named, quote_all
 from tablewright.operators.filters import keep_present
 
 Centres = list[list[float]]
 
+# Cached partitions are merged until a task has about this many distances to compute in a pass.
+DISTANCES_PER_TASK = 300_000
+
 _owners = itertools.count()
 
 
@@ -67,19 +72,25 @@ def with_nearest(points: DataFrame, centres: Sequence[Sequence[str]]) -> DataFra
     )
 
 
-def with_nearest_in_each(points: DataFrame, centres_by_k: dict[int, Centres]) -> DataFrame:
-    """Like ``with_nearest`` for several models at once, with one row for each point and ``k``.
+def with_nearest_in_each(points: DataFrame, centres_by_model: dict[int, Centres]) -> DataFrame:
+    """Like ``with_nearest`` for several numbered models at once, with one row for each point and ``_model``.
 
-    The centres enter the plan as a constant array, which is data to the generated code. That code
-    is thus compiled once for all iterations, and does not grow with the number of models.
+    The centres enter the plan as one constant, which is data to the generated code. That code is
+    thus compiled once for all iterations, and does not grow with the number of models.
     """
-    widest = max(centres_by_k.values(), key=len)
+    widest = max(centres_by_model.values(), key=len)
     names = centre_names(len(widest), len(widest[0]) if widest else 0)
     flat_names = [name for centre in names for name in centre]
     models = []
-    for k, centres in centres_by_k.items():
+    for number, centres in centres_by_model.items():
         # Copies of the first centre fill up the smaller models; on a tie they lose to the original.
         filled = centres + centres[:1] * (len(widest) - len(centres))
-        models.append(f"struct({', '.join([str(k), *(double(value) for centre in filled for value in centre)])})")
-    paired = points.selectExpr("*", f"inline({array_of(models)}) AS ({', '.join(['k', *flat_names])})")
+        models.append({"_model": number, **dict(zip(flat_names, map(float, itertools.chain(*filled))))})
+    fields = ", ".join(["_model: int", *(f"{name}: double" for name in flat_names)])
+    paired = points.select("*", F.inline(F.from_json(F.lit(json.dumps(models)), f"array<struct<{fields}>>")))
     return with_nearest(paired, names)
+
+
+def in_few_tasks(points: DataFrame, num_distances: int) -> DataFrame:
+    """Adaptive execution does not merge the partitions of a cache, and every pass would pay for each."""
+    return points.coalesce(min(num_distances // DISTANCES_PER_TASK + 1, 2**31 - 1))

@@ -1,22 +1,22 @@
-"""Starting centres, chosen on the executors from a bounded weighted sample of the points."""
+"""Starting centres from all points, by k-means|| (Bahmani and others, 2012)."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tablewright.functions.sql import double, quote
-from tablewright.operators.clustering import starts
+from tablewright.functions.distance import squared_distance
+from tablewright.functions.hashing import uniform
+from tablewright.functions.sql import array_of, named, quote
 from tablewright.operators.clustering.points import coordinate_names
-from tablewright.workspace import spread
-
-# Executors then need no copy of this package.
-cloudpickle.register_pickle_by_value(starts)
+from tablewright.operators.clustering.starts import distinct_starts
+from tablewright.operators.joins import join_summary
+from tablewright.shipping import ship_package
+from tablewright.workspace import pin, spread
 
 
 @dataclass(frozen=True)
@@ -24,51 +24,90 @@ class KMeansSettings:
     """How hard a fit tries.
 
     Attributes:
-        seed: fixes the sample and the starts.
-        num_starts: how many k-means++ starts are compared on the sample.
-        sample_size: the sample holds all distinct points up to this many, and beyond that between
-            one and three times as many on average.
-        tolerance: iterations over all points stop once no centre lies further from the mean of its
-            members than this many standard deviations of a feature.
-        max_iterations: they stop after this many at the latest.
+        seed: fixes all draws.
+        oversampling: each round of k-means|| draws this many candidates per cluster.
+        seeding_rounds: the rounds that follow the first draw.
+        num_starts: how often the candidates are reclustered. Equal outcomes count as one start.
+        tolerance: a start has settled after a move in which no centre went further than this many standard
+            deviations of a feature.
+        patience: a start is given up when, at its present gain per iteration, it would need more than this
+            many to catch up with the best.
+        max_iterations: every start stops after this many at the latest.
     """
 
     seed: int = 123
+    oversampling: int = 16
+    seeding_rounds: int = 2
     num_starts: int = 20
-    sample_size: int = 2048
-    tolerance: float = 0.02
+    tolerance: float = 0.002
+    patience: int = 30
     max_iterations: int = 300
 
 
-def importance_sample(
-    points: DataFrame, size: int, *, num_points: str, num_rows: str, remoteness: str, variance: str
+def starting_centres(
+    points: DataFrame, group: str, ks: Sequence[int], dimensions: int, settings: KMeansSettings
 ) -> DataFrame:
-    """A weighted sample whose inertia estimates that of all points for any centres.
+    """The sorted ``centres`` of each ``_start``, for each group and ``_k``.
 
-    As in the lightweight coresets of Bachem, Lucic and Krause (2018), heavy points and points far
-    from the mean are likelier to be drawn and count for less, so small remote clusters are not
-    missed. The keyword arguments are expressions: the numbers of distinct points and of rows, the
-    point's squared distance from the mean, and the mean of that over all rows.
+    In every round, all points compete to become candidates, with odds of their weight times their squared
+    distance from the candidates so far. Every point then adds its weight to its nearest candidate, which
+    moves to the mean of those points, and only this last, small table is reclustered within a task.
     """
-    pull = f"_weight / {num_rows} * greatest(1D, try_divide({remoteness}, {variance}))"
-    importance = f"greatest(1 / {num_points}, {pull})"
-    draw = f"shiftrightunsigned(_fingerprint, 11) / {double(2.0**53)}"
-    drawn = points.selectExpr("*", f"least(1D, {size} * {importance}) AS _chance").filter(f"{draw} < _chance")
-    return drawn.selectExpr("*", "_weight / _chance AS _sample_weight")
-
-
-def starting_centres(sample: DataFrame, key: str, k: str, dimensions: int, settings: KMeansSettings) -> DataFrame:
-    """``centres`` for each value of ``key``, as many as the expression ``k`` says."""
-    coordinates = coordinate_names(dimensions)
-    best_centres, num_starts, seed = starts.best_centres, settings.num_starts, settings.seed
-
-    def choose(group: pa.Table) -> pa.Table:
-        points = np.column_stack([group[name].to_numpy() for name in coordinates])
-        centres = best_centres(points, group["_sample_weight"].to_numpy(), group["_k"][0].as_py(), num_starts, seed)
-        return pa.table({key: group[key][:1], "centres": [centres]})
-
-    schema = StructType(
-        [StructField(key, sample.schema[key].dataType), StructField("centres", ArrayType(ArrayType(DoubleType())))]
+    key, coordinates = quote(group), coordinate_names(dimensions)
+    count = settings.oversampling * max(ks)
+    candidates = pin(_draw(points, key, "_weight", count, 0, coordinates))
+    for number in range(1, settings.seeding_rounds + 1):
+        measured = _with_distances(points, candidates, group, coordinates)
+        drawn = _draw(measured, key, "_weight * double(array_min(_distances))", count, number, coordinates, candidates)
+        candidates = pin(drawn, like=candidates)
+
+    nearest = "_candidates[int(array_position(_distances, array_min(_distances))) - 1]"
+    cells = _with_distances(points, candidates, group, coordinates).select("*", *named(_candidate=nearest))
+    means = {
+        x: f"_candidate[{axis}] + sum(_weight * ({x} - _candidate[{axis}])) / sum(_weight)"
+        for axis, x in enumerate(coordinates)
+    }
+    weighted = cells.groupBy(key, "_candidate").agg(*named(**means, _weight="sum(_weight)"))
+    return _recluster(weighted.selectExpr("*", f"explode({array_of(map(str, ks))}) AS _k"), group, coordinates, settings)
+
+
+def _with_distances(points: DataFrame, candidates: DataFrame, group: str, coordinates: Sequence[str]) -> DataFrame:
+    """Single precision lets a tie stay a tie, whatever the last digits of the scale are."""
+    distance = squared_distance(coordinates, [f"_each[{axis}]" for axis in range(len(coordinates))])
+    # The generator keeps the optimizer from computing the distances again wherever they are used.
+    distances = f"explode(array(transform(_candidates, _each -> float({distance})))) AS _distances"
+    return join_summary(points, candidates, [group]).selectExpr("*", distances)
+
+
+def _draw(
+    points: DataFrame,
+    key: str,
+    odds: str,
+    count: int,
+    number: int,
+    coordinates: Sequence[str],
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``count`` points to each group's ``_candidates``: those whose exponential clocks ring first."""
+    clock = f"-ln({uniform('_fingerprint', str(number))}) / _odds"
+    racing = points.selectExpr(key, f"{array_of(coordinates)} AS _point", f"{odds} AS _odds", "_fingerprint")
+    placed = racing.filter("_odds > 0").selectExpr(
+        key, "array(_point) AS _candidates", f"row_number() OVER (PARTITION BY {key} ORDER BY {clock}) AS _place"
     )
-    narrow = sample.selectExpr(quote(key), f"{k} AS _k", "_sample_weight", *coordinates)
-    return spread(narrow, [key]).groupBy(quote(key)).applyInArrow(choose, schema)
+    drawn = placed.filter(f"_place <= {count}").drop("_place")
+    together = drawn if earlier is None else drawn.union(earlier)
+    return together.groupBy(key).agg(*named(_candidates="sort_array(flatten(collect_list(_candidates)))"))
+
+
+def _recluster(candidates: DataFrame, group: str, coordinates: Sequence[str], settings: KMeansSettings) -> DataFrame:
+    def choose(unordered: pa.Table) -> pa.Table:
+        rows = unordered.take(np.lexsort(np.array(unordered["_candidate"].to_pylist()).T))
+        points, k = np.column_stack([rows[name].to_numpy() for name in coordinates]), rows["_k"][0].as_py()
+        starts = distinct_starts(points, rows["_weight"].to_numpy(), k, settings.num_starts, settings.seed)
+        numbered = rows.select([group, "_k"]).take([0] * len(starts))
+        return numbered.append_column("_start", pa.array(range(len(starts)))).append_column("centres", pa.array(starts))
+
+    ship_package(candidates.sparkSession)
+    key_type = candidates.schema[group].dataType.simpleString()
+    schema = f"{quote(group)} {key_type}, _k int, _start bigint, centres array<array<double>>"
+    return spread(candidates, [group, "_k"]).groupBy(quote(group), "_k").applyInArrow(choose, schema)

@@ -1,7 +1,4 @@
-"""The best of several k-means++ starts on a sample of a few thousand weighted points.
-
-This runs inside tasks and depends on nothing else in the package, so it can be sent along by value.
-"""
+"""The last step of k-means||: reclustering its few weighted candidates within a task."""
 
 from __future__ import annotations
 
@@ -10,14 +7,11 @@ import numpy as np
 MAX_ITERATIONS = 300
 
 
-def best_centres(points: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> list[list[float]]:
-    """The sorted centres of the start that ends with the least inertia; fewer than ``k`` only with fewer points."""
-    order = np.lexsort(points.T)
-    axes, weights = np.ascontiguousarray(points[order].T), weights[order]
-    centres = _settle(axes, weights, _spread_out(axes, weights, k, starts, np.random.default_rng([seed, k])))
-    inertias = (_squared_distances(axes, centres).min(axis=1) * weights).sum(axis=1)
-    # The first start within floating-point noise of the best is taken, so that reruns agree.
-    return sorted(centres[np.argmax(inertias <= inertias.min() * (1 + 1e-9))].tolist())
+def distinct_starts(points: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> list[list[list[float]]]:
+    """The different sorted centres that several tries end with; fewer than ``k`` only with fewer points."""
+    axes, weights = np.ascontiguousarray(points.T), weights.astype(float)
+    outcomes = _settle(axes, weights, _spread_out(axes, weights, k, starts, np.random.default_rng([seed, k])))
+    return np.unique([sorted(centres) for centres in outcomes.tolist()], axis=0).tolist()
 
 
 def _squared_distances(axes: np.ndarray, centres: np.ndarray) -> np.ndarray:

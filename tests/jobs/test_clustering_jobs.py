@@ -23,7 +23,7 @@ from tests.helpers import (
 )
 
 
-@pytest.fixture(params=["small_data", "awkward_data"])
+@pytest.fixture(params=["small_data", "medium_data", "awkward_data"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -57,6 +57,17 @@ def test_segment_customers(spark, data_dir, outputs):
     assert (labelled.count(), outputs.read("centres").count(), outputs.read("centroids").count()) == (len(source), 3, 3)
 
 
+def test_fit_segments_reports_its_centres_centroids_and_inertia(spark, data_dir):
+    source = read_pandas(data_dir, CUSTOMERS)[segments.FEATURES]
+    scaled = standardised(source).dropna()
+    result = segments.fit_segments(spark, data_dir).toPandas().sort_values("cluster")
+    centres = result.filter(like="centre_").to_numpy()
+    members = assert_good_centres(scaled, centres, margin=0.01, drift=0.01)
+    assert list(result.num_rows) == list(np.bincount(members))
+    np.testing.assert_allclose(result.filter(like="mean_"), source.dropna().groupby(members).mean())
+    np.testing.assert_allclose(result.inertia, np.bincount(members, squared_distances(scaled, centres).min(axis=1)))
+
+
 def test_elbow_curve_customers(spark, data_dir):
     scaled = standardised(read_pandas(data_dir, CUSTOMERS)[segments.FEATURES]).dropna()
     assert_good_curve(segments.elbow_curve_customers(spark, data_dir).toPandas(), scaled)
@@ -152,7 +163,6 @@ def test_choose_k_points(spark, data_dir, usable_points, outputs):
     assert outputs.read("candidates").count() == 4 * len(usable_points)
 
 
-@pytest.mark.parametrize("data_dir", ["small_data", "awkward_data", "medium_data"], indirect=True)
 def test_kmeans_from_centres_follows_the_textbook_step_by_step(spark, data_dir):
     places = read_pandas(data_dir, ROLL).sort_values("parcelid")[["latitude", "longitude"]].dropna().to_numpy()
     centres, members, iterations = lloyd(places, places[:5])

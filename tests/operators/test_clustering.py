@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 
 from tablewright import workspace
+from tablewright.functions.sql import literal
 from tablewright.operators import joins
-from tablewright.operators.clustering import reports
+from tablewright.operators.clustering import grouped, kmeans, reports
 from tablewright.operators.clustering.grouped import kmeans_per_group
 from tablewright.operators.clustering.kmeans import fit_each_k, fit_from_centres, fit_kmeans
 from tablewright.operators.clustering.model import KMeansModel
@@ -18,7 +19,7 @@ from tests.helpers import assert_good_centres, assert_good_labels, lloyd, rows,
 
 XY = ["x", "y"]
 POINTS = "x double, y double"
-SMALL_SAMPLE = KMeansSettings(sample_size=100)
+FEW_CANDIDATES = KMeansSettings(oversampling=2)
 
 
 def blobs(*centres_and_sizes: tuple[float, float, int]) -> pd.DataFrame:
@@ -44,23 +45,23 @@ def test_fewer_distinct_points_than_k_give_one_cluster_each(table, distinct):
         assert (fitted.inertia, fitted.num_iterations) == (0, 1)
 
 
-def test_a_handful_of_remote_points_is_not_missed_by_the_sample(spark):
+def test_a_handful_of_remote_points_is_not_missed_by_the_seeding(spark):
     points = blobs((0, 0, 5000), (6, 0, 5000), (3000, 3000, 3))
-    fitted = fit_kmeans(spark.createDataFrame(points), XY, 3, settings=SMALL_SAMPLE)
+    fitted = fit_kmeans(spark.createDataFrame(points), XY, 3, settings=FEW_CANDIDATES)
     assert fitted.members[2].num_rows == 3 and abs(fitted.members[0].num_rows - 5000) < 50
 
 
-def test_iterations_over_all_points_make_up_for_a_small_sample(spark):
+def test_iterations_over_all_points_make_up_for_few_candidates(spark):
     points = blobs((0, 0, 3000), (3, 0, 2000), (0, 3, 1000))
-    fitted = fit_kmeans(spark.createDataFrame(points), XY, 3, settings=SMALL_SAMPLE)
+    fitted = fit_kmeans(spark.createDataFrame(points), XY, 3, settings=FEW_CANDIDATES)
     assert fitted.num_iterations > 1
-    assert_good_centres(points, fitted.model.centres, margin=0.01)
+    assert_good_centres(points, fitted.model.centres, margin=0.0001, drift=0.004)
 
 
 def test_partitioning_changes_nothing_and_nothing_stays_cached(spark):
     points = spark.createDataFrame(blobs((0, 0, 2000), (2, 1, 2000)))
     first, second = (
-        fit_kmeans(each, XY, 5, fit_standard(each, XY), SMALL_SAMPLE) for each in (points, points.repartition(13))
+        fit_kmeans(each, XY, 5, fit_standard(each, XY), FEW_CANDIDATES) for each in (points, points.repartition(13))
     )
     np.testing.assert_allclose(first.model.centres, second.model.centres, rtol=1e-9)
     assert not spark.sparkContext._jsc.getPersistentRDDs()
@@ -109,8 +110,38 @@ def test_groups_of_very_unequal_size(spark, monkeypatch, without_broadcasts, too
         "one point": pd.DataFrame([(1.0, 1.0), (math.nan, 1.0)], columns=XY),
     }
     points = pd.concat(part.assign(g=name) for name, part in groups.items())
-    result = kmeans_per_group(spark.createDataFrame(points), "g", XY, 3, SMALL_SAMPLE).toPandas()
+    result = kmeans_per_group(spark.createDataFrame(points), "g", XY, 3, FEW_CANDIDATES).toPandas()
     assert len(result) == len(points) - 1
     for _, part in result.groupby("g"):
         assert set(part.num_clusters) == {part.cluster.nunique()}
         assert_good_labels(standardised(part[XY]), part.cluster, 3)
+
+
+@pytest.fixture
+def seeded_with(spark, monkeypatch):
+    """Replace the seeding by given starts along the x axis."""
+
+    def use(*starts: list[float]) -> None:
+        def given(points, group, ks, *_):
+            listed = literal([[[float(x), 0.0] for x in start] for start in starts])
+            return points.select(group).distinct().selectExpr("*", f"{ks[0]}", f"posexplode({listed}) AS (_start, centres)")
+
+        monkeypatch.setattr(kmeans, "starting_centres", given)
+        monkeypatch.setattr(grouped, "starting_centres", given)
+
+    return use
+
+
+def test_an_emptied_cluster_starts_anew_at_the_farthest_point(table, seeded_with):
+    points = table(f"g int, {POINTS}", *[(1, x, 0) for x in (-1, 0, 10, 11)])
+    seeded_with([-1, 5, 11])
+    fitted = fit_kmeans(points, XY, 3)
+    assert (sorted(cluster.num_rows for cluster in fitted.members), fitted.inertia) == ([1, 1, 2], 0.5)
+    assert set(rows(kmeans_per_group(points, "g", XY, 3).select("cluster", "num_clusters"))) == {(0, 3), (1, 3), (2, 3)}
+
+
+def test_the_start_that_ends_best_wins_although_it_begins_worse(table, seeded_with):
+    points = table(f"g int, {POINTS}", *[(1, x, 0) for x in (-1.3, -1.1, -0.1, 0.1, 1.1, 1.3)])
+    seeded_with([-1.3, -1.1, 0.6], [-2.1, 0, 2.1])
+    np.testing.assert_allclose(fit_kmeans(points, XY, 3).model.centres, [[-1.2, 0], [0, 0], [1.2, 0]])
+    assert [row.cluster for row in kmeans_per_group(points, "g", XY, 3).orderBy("x").collect()] == [0, 0, 1, 1, 2, 2]
