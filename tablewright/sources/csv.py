@@ -35,6 +35,7 @@ def scan_csv(
     names: Sequence[str] | None = None,
     keyed: bool = False,
     text_columns: Sequence[str] = (),
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read CSV files that have headers but no declared schema, inferring types from all their rows.
 
@@ -44,8 +45,12 @@ def scan_csv(
         names: new names for all columns, by position.
         keyed: whether the first column is the row key.
         text_columns: columns that stay text even if every value looks like a number.
+        multi_line: whether quoted values may hold line breaks. Only then does a file have to be read by a
+            single task. By default a parallel scan looks for a line that leaves a quote open.
     """
-    options = {**DIALECT, "multiLine": "true"}
+    if multi_line is None:
+        multi_line = not spark.read.text(path).filter("""regexp_count(value, '"') % 2 = 1""").isEmpty()
+    options = {**DIALECT, "multiLine": multi_line}
     inferred = spark.read.options(**options, inferSchema="true").csv(path)
     if names is not None:
         inferred = rename_columns(inferred, names)
@@ -60,6 +65,11 @@ def scan_csv(
     return set_row_key(table, table.columns[0]) if keyed else table
 
 
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``value`` of every line of a UTF-8 file or folder, read in parallel. Only a line feed ends a line."""
+    return spark.read.text(path, lineSep="\n")
+
+
 def parse_number_lines(lines: DataFrame, text_column: str, columns: Sequence[str]) -> DataFrame:
     """Parse raw CSV lines into one double per column, going on past bad lines.
 

@@ -74,3 +74,12 @@ def test_raw_lines_are_told_apart(table):
     parsed = parse_number_lines(table("n int, line string", *enumerate(lines)), "line", ["x", "y"])
     malformed = [(number, None, None, "malformed") for number in range(4, 8)]
     assert rows(parsed) == [(2, 1.5, -20.0, "ok"), (3, None, 3.0, "incomplete"), *malformed]
+
+
+def test_a_large_file_is_read_by_several_tasks_unless_a_value_holds_a_line_break(spark, tmp_path):
+    plain = "id,note\n" + "".join(f'{number},"a ""quoted"", long note {"x" * 500}"\n' for number in range(20_000))
+    (tmp_path / "plain.csv").write_text(plain)
+    (tmp_path / "broken.csv").write_text(plain + '20000,"two\nlines"\n')
+    tasks = scan_csv(spark, str(tmp_path / "plain.csv")).selectExpr("spark_partition_id() AS task")
+    assert tasks.count() == 20_000 and tasks.distinct().count() > 1
+    assert rows(scan_csv(spark, str(tmp_path / "broken.csv")).filter("id >= 20000")) == [(20_000, "two\nlines")]
