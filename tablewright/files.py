@@ -55,6 +55,12 @@ class StoragePath:
         if self.exists() or not self._file_system.rename(draft, self._path):
             raise FileExistsError(f"{self._path.toString()} was written by another job")
 
+    def move_to(self, target: StoragePath) -> None:
+        """Give this folder, which the caller itself has just made, a path that is still free."""
+        self._file_system.mkdirs(target._path.getParent())
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise FileExistsError(f"{target.uri()} was written by another job")
+
     def remove(self) -> None:
         """Remove this folder. It is only for folders that the caller itself has just made."""
         self._file_system.delete(self._path, True)

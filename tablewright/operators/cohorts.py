@@ -18,7 +18,7 @@ from tablewright.functions.missing import as_double
 from tablewright.functions.sql import array_of, double, literal, named, quote, quote_all, struct_of
 from tablewright.operators.filters import compares, keep_present
 from tablewright.operators.joins import join_summary
-from tablewright.operators.moments import SAMPLE_VARIANCE, group_moments
+from tablewright.operators.moments import SAMPLE_VARIANCE, group_moments, moments_of
 from tablewright.operators.ordering import with_position
 from tablewright.operators.quantiles import group_quantiles, grouped_values
 from tablewright.workspace import constant_table, pin
@@ -64,10 +64,13 @@ def cohort_values(df: DataFrame, column: str, comparisons: Sequence[Comparison])
 
 
 def compare_cohorts(df: DataFrame, column: str, comparisons: Sequence[Comparison], alpha: float = ALPHA) -> DataFrame:
-    """Both tests and their decisions, with one row per comparison. All comparisons share each pass."""
-    values = cohort_values(df, column, comparisons)
-    means = welch_by_question(group_moments(values, COHORT_KEYS, "value"), comparisons, alpha)
-    variances = _levene_by_question(values, alpha)
+    """Both tests and their decisions, with one row per comparison.
+
+    All comparisons share each pass, and all passes are made before this returns.
+    """
+    cohorts = _cohort_moments(cohort_values(df, column, comparisons))
+    means = welch_by_question(cohorts.select(*COHORT_KEYS, "of_values.*"), comparisons, alpha)
+    variances = _levene_by_question(cohorts, alpha)
     return means.join(variances, "question", "left").select(
         *means.drop("means_differ").columns, "levene_w", "levene_p", "variances_differ", "means_differ"
     )
@@ -112,10 +115,13 @@ def welch_against_rest(df: DataFrame, group: str, column: str, alpha: float = AL
 
 
 def levene_test(df: DataFrame, group: str, column: str, alpha: float = ALPHA) -> DataFrame:
-    """One row with Levene's test of whether the column has the same variance in every group."""
+    """One row with Levene's test of whether the column has the same variance in every group.
+
+    All passes over the table are made before this returns.
+    """
     values = grouped_values(df, [group], column).selectExpr("'all' AS question", f"{quote(group)} AS cohort", "value")
     # The aggregate only makes sure that a table without rows still gets its one row.
-    return _levene_by_question(values, alpha).agg(
+    return _levene_by_question(_cohort_moments(values), alpha).agg(
         *named(
             num_cohorts="coalesce(max(num_cohorts), 0)",
             num_rows="coalesce(max(num_rows), 0)",
@@ -163,11 +169,17 @@ def _welch(pairs: DataFrame, keys: Sequence[str], alpha: float) -> DataFrame:
     return assessed.selectExpr("*", f"welch_p < {double(alpha)} AS means_differ")
 
 
-def _levene_by_question(values: DataFrame, alpha: float) -> DataFrame:
-    """Levene's test centred on exact cohort medians, the form of Brown and Forsythe (1974)."""
+def _cohort_moments(values: DataFrame) -> DataFrame:
+    """Each cohort's exact ``median``, and from one more pass the moments of its values and of their deviations."""
     medians = group_quantiles(values, COHORT_KEYS, "value", [0.5]).selectExpr(*COHORT_KEYS, "quantile_value AS median")
     deviations = join_summary(values, medians, COHORT_KEYS).selectExpr("*", "abs(value - median) AS deviation")
-    cohorts = pin(group_moments(deviations, [*COHORT_KEYS, "median"], "deviation"))
+    both = named(of_values=struct_of(**moments_of("value")), of_deviations=struct_of(**moments_of("deviation")))
+    return pin(deviations.groupBy(*COHORT_KEYS, "median").agg(*both), like=medians)
+
+
+def _levene_by_question(moments: DataFrame, alpha: float) -> DataFrame:
+    """Levene's test centred on exact cohort medians, the form of Brown and Forsythe (1974)."""
+    cohorts = moments.select("question", "median", "of_deviations.*")
     overall = cohorts.groupBy("question").agg(*named(overall_mean="sum(num_values * mean_value) / sum(num_values)"))
     # Two values lie equally far from their median, but for the last digit of that median.
     varies = f"max_value - min_value > {double(4 * sys.float_info.epsilon)} * (abs(median) + max_value)"

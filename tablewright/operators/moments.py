@@ -14,23 +14,26 @@ SAMPLE_VARIANCE = "if(num_values > 1, sum_squares / (num_values - 1), NULL)"
 SAMPLE_DEVIATION = f"sqrt({SAMPLE_VARIANCE})"
 
 
-def group_moments(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """The moments of a column for each group; a null key is a group like any other.
+def moments_of(column: str) -> dict[str, str]:
+    """The aggregates that make up the moments of a column, by name.
 
     ``sum_squares`` is the sum of squared distances from the mean. It is exactly zero for a constant
     group, where floating-point noise would otherwise pass for a variance.
     """
     value = as_double(column)
-    return df.groupBy(*quote_all(keys)).agg(
-        *named(
-            num_rows="count(*)",
-            num_values=f"count({value})",
-            mean_value=f"avg({value})",
-            sum_squares=f"if(min({value}) < max({value}), var_pop({value}) * count({value}), 0D)",
-            min_value=f"min({value})",
-            max_value=f"max({value})",
-        )
-    )
+    return {
+        "num_rows": "count(*)",
+        "num_values": f"count({value})",
+        "mean_value": f"avg({value})",
+        "sum_squares": f"if(min({value}) < max({value}), var_pop({value}) * count({value}), 0D)",
+        "min_value": f"min({value})",
+        "max_value": f"max({value})",
+    }
+
+
+def group_moments(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """The moments of a column for each group; a null key is a group like any other."""
+    return df.groupBy(*quote_all(keys)).agg(*named(**moments_of(column)))
 
 
 def merge_moments(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -20,10 +20,10 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tablewright.functions.missing import as_double
-from tablewright.functions.sql import array_of, double, named, quote_all
+from tablewright.functions.sql import array_of, double, named, quote, quote_all
 from tablewright.operators.columns import stack_numbers
 from tablewright.operators.filters import keep_present
 from tablewright.operators.joins import join_summary
@@ -55,25 +55,32 @@ class Quantiles(NamedTuple):
 def column_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> dict[str, Quantiles]:
     """Exact quantiles of each column, interpolated linearly at position ``(n - 1) * p``.
 
-    All columns share each pass, and later passes read only the columns that are not yet settled.
+    All columns share each pass, and later passes read only the brackets that are not yet settled.
     """
     keys = ["column_index"]
     brackets = _first_brackets(stack_numbers(df, columns), keys, probabilities)
     counts, values = {}, {}
     while True:
-        for row in brackets.collect():
+        rows = brackets.collect()
+        for row in rows:
             counts[row.column_index] = row.num_values
             values[row.column_index, row.probability] = row.quantile_value
-        unsettled = {index for (index, _), value in values.items() if value is None}
+        unsettled = [row for row in rows if row.quantile_value is None]
         if not unsettled:
             break
-        brackets = _narrow(stack_numbers(df, columns, only=unsettled), keys, brackets)
+        near = df.filter(" OR ".join(_within(columns[row.column_index], row) for row in unsettled))
+        brackets = _narrow(stack_numbers(near, columns, only={row.column_index for row in unsettled}), keys, brackets)
     return {
         name: Quantiles(counts.get(index, 0), [values.get((index, p)) for p in probabilities])
         for index, name in enumerate(columns)
     }
 
 
+def _within(column: str, bracket: Row) -> str:
+    """The bracket as a filter that reaches the file scan."""
+    return f"(double({quote(column)}) BETWEEN {double(bracket['_low'])} AND {double(bracket['_high'])})"
+
+
 def grouped_values(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The keys and the column as a double named ``value``, for the rows that have all of them."""
     return keep_present(df, [*keys, column]).selectExpr(*quote_all(keys), f"{as_double(column)} AS value")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.hashing import HASH_DIGITS, seeded_content_hash, seeded_hash
 from tablewright.functions.sql import is_in, literal, named, quote, quote_all
 from tablewright.operators.columns import nan_to_null, remove_columns, select_columns
-from tablewright.workspace import materialize, spread
+from tablewright.workspace import constant_table, materialize, spread
 
 # The test set takes 20% of the rows and the validation set 30% of the rest, both rounded up.
 TEST_SHARE = 0.2
@@ -88,10 +88,12 @@ def joined_sets(sets: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, marked)
 
 
-def set_sizes(split: DataFrame) -> DataFrame:
-    """``num_rows`` for each of the three sets, empty ones included."""
-    counts = split.agg(*named(**{name: f"count_if(split = {literal(name)})" for name in SET_NAMES}))
-    return counts.unpivot([], list(SET_NAMES), "split", "num_rows")
+def set_sizes(split: DataFrame, test_share: float = TEST_SHARE, validate_share: float = VALIDATE_SHARE) -> DataFrame:
+    """``num_rows`` for each set of a whole three-way split. Sizes are exact, so no row is hashed again."""
+    num_rows = split.count()
+    test, validate = held_out_sizes(num_rows, [test_share, validate_share])
+    sizes = zip(SET_NAMES, (num_rows - validate - test, validate, test))
+    return constant_table(split.sparkSession, sizes, "split string, num_rows bigint")
 
 
 def features_and_target(df: DataFrame, key: str, target: str) -> tuple[DataFrame, DataFrame]:

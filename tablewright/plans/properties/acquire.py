@@ -31,9 +31,10 @@ def acquire_properties(spark: SparkSession, data_dir: str, year: int = SALE_YEAR
     """Every located parcel whose last sale was in the year, with that sale and its decoded attributes.
 
     The year is tested after the last sale is chosen, so a parcel that was sold again later is absent.
+    Sales before the year can never be chosen and kept, so they are not even read.
     """
-    last_sales = grouping.latest_per_key(read_table(spark, data_dir, SALES), PARCEL_KEY, SALE_ORDER)
-    return _one_row_per_parcel(spark, data_dir, last_sales, year)
+    recent = read_table(spark, data_dir, SALES).filter(dated_from(year))
+    return _one_row_per_parcel(spark, data_dir, grouping.latest_per_key(recent, PARCEL_KEY, SALE_ORDER), year)
 
 
 def acquire_properties_column_max(spark: SparkSession, data_dir: str, year: int = SALE_YEAR) -> DataFrame:
@@ -44,7 +45,7 @@ def acquire_properties_column_max(spark: SparkSession, data_dir: str, year: int
 
 def acquire_properties_per_error(spark: SparkSession, data_dir: str, year: int = SALE_YEAR) -> DataFrame:
     """The analysis table with a row for each distinct error of a parcel, at that error's latest date."""
-    sales = read_table(spark, data_dir, SALES)
+    sales = read_table(spark, data_dir, SALES).filter(dated_from(year))
     per_error = grouping.max_date_per_key_value(sales, PARCEL_KEY, TARGET, "transactiondate")
     errors = keep_year(per_error, "transactiondate", year)
     roll = located_parcels(spark, data_dir)
@@ -67,8 +68,8 @@ def cached_acquire(
     def compute() -> DataFrame:
         return acquire_properties(spark, data_dir)
 
-    cache.read_or_compute(compute, refresh)
-    return cache.read_or_compute(compute)
+    cache.read_or_compute(compute, refresh, data_dir)
+    return cache.read_or_compute(compute, source=data_dir)
 
 
 def decode_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,13 @@ def refresh_acquisition(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def stored_acquisition(outputs: Outputs, data_dir: str, refresh: bool = False) -> DataFrame:
     """The result of ``acquire_properties``, from the cache ``acquired`` among the outputs if that is complete."""
-    return outputs.table("acquired").read_or_compute(lambda: acquire_properties(outputs.spark, data_dir), refresh)
+    cache = outputs.table("acquired")
+    return cache.read_or_compute(lambda: acquire_properties(outputs.spark, data_dir), refresh, data_dir)
+
+
+def dated_from(year: int) -> str:
+    """The condition that a sale was in the year or later."""
+    return f"transactiondate >= DATE '{year:04d}-01-01'"
 
 
 def read_code_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

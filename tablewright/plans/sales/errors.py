@@ -13,7 +13,7 @@ from tablewright.operators.quantiles import column_quantiles
 from tablewright.plans.properties.rules import COMPARISONS, PARCEL_KEY, TARGET
 from tablewright.plans.sales.records import latest_per_key
 from tablewright.sources.catalog import ROLL, SALES, read_table
-from tablewright.workspace import constant_table, materialize
+from tablewright.workspace import constant_table, pin, temporary_copy
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -27,7 +27,8 @@ def exact_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int]
 
 def levene_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the error's variance is the same in all counties."""
-    return cohorts.levene_test(materialize(_errors_by(spark, data_dir, ["fips"])), "fips", TARGET)
+    with temporary_copy(_errors_by(spark, data_dir, ["fips"])) as errors:
+        return cohorts.levene_test(errors, "fips", TARGET)
 
 
 def welch_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +38,8 @@ def welch_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the error's variance and mean differ by county, bathrooms and bedrooms, over all sales."""
-    errors = materialize(_errors_by(spark, data_dir, [comparison.column for comparison in COMPARISONS]))
-    return cohorts.compare_cohorts(errors, TARGET, COMPARISONS)
+    with temporary_copy(_errors_by(spark, data_dir, [comparison.column for comparison in COMPARISONS])) as errors:
+        return cohorts.compare_cohorts(errors, TARGET, COMPARISONS)
 
 
 def compare_cities_to_rest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +50,15 @@ def compare_cities_to_rest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plot of the error for every city."""
-    return charts.boxplot_stats(materialize(_errors_by(spark, data_dir, ["regionidcity"])), ["regionidcity"], TARGET)
+    with temporary_copy(_errors_by(spark, data_dir, ["regionidcity"])) as errors:
+        return pin(charts.boxplot_stats(errors, ["regionidcity"], TARGET))
 
 
 def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error against the bathroom count and against the bedroom count, as grid counts."""
     rooms = ["bathroomcnt", "bedroomcnt"]
-    return charts.scatter_density(materialize(_errors_by(spark, data_dir, rooms)), rooms, TARGET)
+    with temporary_copy(_errors_by(spark, data_dir, rooms)) as errors:
+        return pin(charts.scatter_density(errors, rooms, TARGET))
 
 
 def errors_with(sales: DataFrame, roll: DataFrame, attributes: Sequence[str]) -> DataFrame:

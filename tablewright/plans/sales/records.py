@@ -72,11 +72,12 @@ def upsert_latest_sales(
 ) -> DataFrame:
     """Store each parcel's last sale from a first load, then merge in all earlier, later and undated sales.
 
-    Delivers the keyed table ``last_sales``. Running the job again, also after a stop, changes
-    nothing that was already merged.
+    Delivers the keyed table ``last_sales``. Running the job again, also after a stop, skips a
+    stored first load and changes nothing that was already merged.
     """
     sales = read_table(spark, data_dir, SALES)
     table = KeyedTable(Outputs(spark, output_dir).table("last_sales"), PARCEL_KEY)
-    table.merge_latest(sales.filter(first_load), SALE_ORDER)
+    if table.storage.latest() is None:
+        table.merge_latest(sales.filter(first_load), SALE_ORDER)
     table.merge_latest(sales.filter(f"({first_load}) IS NOT TRUE"), SALE_ORDER)
     return table.read()

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import dataclasses
+import uuid
+from collections.abc import Sequence
 from functools import partial
 from typing import Any, Protocol, Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.concurrency import run_together
+from tablewright.files import StoragePath
 from tablewright.sources.formats import TableFormat
 from tablewright.sources.versioned import VersionedFolder, VersionedTable
 from tablewright.workspace import new_folder
@@ -60,6 +63,23 @@ class Outputs:
         writes = [partial(self.deliver, name, df) for name, df in tables.items()]
         return dict(zip(tables, run_together(self.spark, *writes)))
 
+    def deliver_parts(self, df: DataFrame, column: str, parts: Sequence[str], suffix: str = "") -> dict[str, DataFrame]:
+        """Store the rows that have each plain value of a column as the table ``<value><suffix>``, in one pass.
+
+        Returns the stored copies, which lack the column, by value.
+        """
+        folder, rest = self.path(f"_parts-{uuid.uuid4().hex}"), df.drop(column)
+
+        def publish(part: str) -> DataFrame:
+            written, table = StoragePath(self.spark, f"{folder}/{column}={part}"), self.table(f"{part}{suffix}")
+            return table.adopt(written, rest.schema) if written.exists() else table.write(rest.limit(0))
+
+        try:
+            df.write.partitionBy(column).parquet(folder)
+            return dict(zip(parts, run_together(self.spark, *(partial(publish, part) for part in parts))))
+        finally:
+            StoragePath(self.spark, folder).remove()
+
     def save_model(self, name: str, model: Model) -> None:
         """Store fitted values as JSON."""
         VersionedFolder(self.spark, self.path(name)).publish(dataclasses.asdict(model))

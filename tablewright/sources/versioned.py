@@ -90,15 +90,27 @@ class VersionedTable(VersionedFolder):
         manifest = {"schema": df.schema.jsonValue(), **notes}
         return self.read(self.publish(manifest, lambda folder: self.table_format.write(df, folder)))
 
+    def adopt(self, written: StoragePath, schema: StructType) -> DataFrame:
+        """Replace the table by a folder that the caller has just written in this table's format."""
+        manifest = {"schema": schema.jsonValue()}
+        return self.read(self.publish(manifest, lambda folder: written.move_to(StoragePath(self.spark, folder))))
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the one in force."""
         version = version or self.current()
         return self.table_format.read(self.spark, version.folder, StructType.fromJson(version.manifest["schema"]))
 
-    def read_or_compute(self, compute: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
+    def read_or_compute(
+        self, compute: Callable[[], DataFrame], refresh: bool = False, source: str | None = None
+    ) -> DataFrame:
         """Use the table as a cache: ``compute`` is called only if nothing complete is stored.
 
-        A hit and a miss both return the stored copy, so they cannot differ.
+        A hit and a miss both return the stored copy, so they cannot differ. A hit on a copy that was made
+        from another ``source`` is logged as a warning.
         """
         version = None if refresh else self.latest()
-        return self.write(compute()) if version is None else self.read(version)
+        if version is None:
+            return self.write(compute(), source=source)
+        if (made_from := version.manifest.get("source")) != source:
+            logger.warning("serving %s, which was made from %s and not from %s", version.folder, made_from, source)
+        return self.read(version)

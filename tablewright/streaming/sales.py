@@ -10,7 +10,7 @@ from tablewright.operators.grouping import latest_per_key
 from tablewright.operators.joins import decode, join_skewed
 from tablewright.operators.moments import SAMPLE_DEVIATION, group_moments
 from tablewright.operators.outliers import Fences, fit_fences, flag_outliers
-from tablewright.plans.properties.acquire import read_code_list
+from tablewright.plans.properties.acquire import dated_from, read_code_list
 from tablewright.plans.properties.rules import COMPARISONS, LOCATION, PARCEL_KEY, SALE_ORDER, SALE_YEAR, TARGET
 from tablewright.plans.roll.extracts import located_parcels
 from tablewright.plans.sales.errors import errors_with
@@ -47,7 +47,7 @@ def stream_acquire_properties(
             table.apply(touched.join(parcels, PARCEL_KEY), remove_where=sold_later, batch_id=batch_id)
 
     # A sale before the year can neither add a parcel nor beat a sale that did, so it needs no state.
-    recent = stream_table(spark, data_dir, SALES).filter(_dated_from(year))
+    recent = stream_table(spark, data_dir, SALES).filter(dated_from(year))
     sinks.for_each_batch(latest_per_key(recent, PARCEL_KEY, SALE_ORDER), store, outputs, "sold_parcels", interval)
     return table.read()
 
@@ -109,12 +109,8 @@ def stream_outlier_flags(
     """
     outputs = Outputs(spark, output_dir)
     if not outputs.has("fences"):
-        history = read_table(spark, data_dir, SALES).filter(f"NOT {_dated_from(year)}")
+        history = read_table(spark, data_dir, SALES).filter(f"NOT {dated_from(year)}")
         outputs.save_model("fences", fit_fences(history, [TARGET])[0])
-    arriving = stream_table(spark, data_dir, SALES).filter(_dated_from(year))
+    arriving = stream_table(spark, data_dir, SALES).filter(dated_from(year))
     flagged = flag_outliers(arriving, outputs.load_model("fences", Fences))
     return sinks.append_rows(flagged, outputs, "flagged_sales", interval)
-
-
-def _dated_from(year: int) -> str:
-    return f"transactiondate >= DATE '{year:04d}-01-01'"

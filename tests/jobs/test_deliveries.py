@@ -17,9 +17,10 @@ SETS = ("train", "validate", "test")
 NO_SOURCES = "/no/such/folder"
 
 
-def test_a_cache_hit_touches_no_source_table(spark, small_data, outputs):
+def test_a_cache_hit_touches_no_source_table(spark, small_data, outputs, caplog):
     first = acquire.cached_acquire(spark, small_data, outputs.folder)
     assert_same_rows(acquire.cached_acquire(spark, NO_SOURCES, outputs.folder), first)
+    assert f"made from {small_data} and not from {NO_SOURCES}" in caplog.text
 
 
 def test_a_refresh_reads_the_sources_again(spark, small_data, empty_data, outputs):

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tablewright.operators import quantiles
 from tablewright.plans.customers import segments
 from tablewright.plans.properties import acquire
 from tablewright.plans.roll import clean, extracts, profile
@@ -26,6 +27,8 @@ def test_acquisition_shuffles_each_large_table_once(spark, small_data, without_b
     "job, pushed",
     [
         (records.sales_of_year, "GreaterThanOrEqual(transactiondate,2017-01-01)"),
+        (acquire.acquire_properties, "GreaterThanOrEqual(transactiondate,2017-01-01)"),
+        (acquire.acquire_properties_per_error, "GreaterThanOrEqual(transactiondate,2017-01-01)"),
         (extracts.single_homes, "In(propertylandusetypeid"),
         (extracts.large_parcels, "GreaterThan(calculatedfinishedsquarefeet,1600.0)"),
         (clean.remove_outliers, "LessThan(bathroomcnt"),
@@ -52,3 +55,15 @@ def test_samples_per_cluster_are_cut_before_the_shuffle(spark, small_data):
 def test_a_filter_on_the_cluster_does_not_repeat_the_distances(spark, small_data):
     assigned = segments.kmeans_predict(spark, small_data)
     assert physical_plan(assigned.filter("cluster = 3")).count("pow(") == physical_plan(assigned).count("pow(") > 0
+
+
+def test_quantile_brackets_reach_the_scan(spark, medium_data, monkeypatch):
+    plans, pin = [], quantiles.pin
+
+    def watched(summary, **options):
+        plans.append(physical_plan(summary))
+        return pin(summary, **options)
+
+    monkeypatch.setattr(quantiles, "pin", watched)
+    clean.impute_median(spark, medium_data, ["taxamount"])
+    assert "GreaterThanOrEqual(taxamount," in plans[-1] and "LessThanOrEqual(taxamount," in plans[-1]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tablewright.operators import grouping, joins, ordering
+from tablewright.workspace import materialize
 from tests.helpers import assert_same_rows, column, physical_plan, rows
 
 JANUARY, JUNE = datetime.date(2017, 1, 1), datetime.date(2017, 6, 1)
@@ -28,6 +29,25 @@ def test_a_skewed_join_equals_a_plain_one_and_spreads_the_frequent_key(spark, fa
     assert len(set(column(tasks, "task"))) == 6
 
 
+def test_a_frequent_key_is_filtered_in_the_scan_and_salted_when_its_partners_are_large(
+    spark, facts, without_broadcasts, monkeypatch
+):
+    equal_rows, entities = materialize(facts.select("key")), spark.range(20_000).selectExpr("id AS key", "-id AS value")
+    assert "EqualTo(key,7)" in physical_plan(joins.join_skewed(equal_rows, entities, ["key"]))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    salted = joins.join_skewed(equal_rows, entities, ["key"], "left")
+    assert "Broadcast" not in physical_plan(salted) and "_salt" in physical_plan(salted)
+    assert_same_rows(salted, equal_rows.join(entities, "key", "left"))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_the_rows_of_many_files_are_numbered_without_gaps(spark, without_broadcasts, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(ordering, "_FILE_GROUPS", 5)
+    numbered = ordering.number_stored_rows(materialize(spark.range(1000, numPartitions=37)), "number")
+    assert sorted(column(numbered, "number")) == sorted(column(numbered, "id")) == list(range(1000))
+
+
 def test_a_summary_is_broadcast_only_while_it_is_small(spark, facts, without_broadcasts, monkeypatch):
     summary = spark.range(1000).selectExpr("id AS key", "-id AS total")
     broadcast = joins.join_summary(facts, summary, ["key"])
