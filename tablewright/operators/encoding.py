@@ -8,12 +8,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tablewright.functions.sql import array_of, as_columns, literal, quote, quote_all, struct_of
+from tablewright.functions.sql import quote, quote_all
 from tablewright.operators.columns import select_columns
 from tablewright.operators.filters import keep_present
-
-# More indicator columns than this make a table too wide to plan; such a column is refused.
-MAX_LEVELS = 1000
+from tablewright.operators.joins import join_summary
+from tablewright.workspace import constant_table
 
 
 @dataclass(frozen=True)
@@ -27,10 +26,6 @@ class OneHotEncoder:
         """Rebuild a saved encoder."""
         return cls(**fields)
 
-    def _tests(self, column: str) -> list[tuple[str, str]]:
-        """The name of each indicator of the column, with the condition under which it is 1."""
-        return [(f"{column}_{level}", f"{quote(column)} <=> {literal(level)}") for level in self.levels[column]]
-
     def transform(self, df: DataFrame) -> DataFrame:
         """Remove the encoded columns and append one ``<column>_<level>`` column per level.
 
@@ -39,42 +34,58 @@ class OneHotEncoder:
         a value could otherwise make Spark SQL substitute a setting or an environment variable.
         """
         taken = {name.lower() for name in df.columns}
-        indicators = {}
-        for column in self.levels:
-            for exact_name, condition in self._tests(column):
+        indicators = []
+        for number, column in enumerate(self.levels):
+            for index, exact_name in enumerate(self._names(column)):
                 name = exact_name.replace("${", "$_{")
                 while name.lower() in taken:
                     name += "_"
                 taken.add(name.lower())
-                indicators[name] = f"int({condition})"
-        return df.withColumns(as_columns(indicators)).drop(*self.levels)
+                indicators.append(f"int(_level{number} <=> {index}) AS {quote(name)}")
+        return self._with_indexes(df).selectExpr(*quote_all(df.drop(*self.levels).columns), *indicators)
 
     def long_form(self, df: DataFrame, carry: Sequence[str]) -> DataFrame:
         """The indicators with a fixed schema: the carried columns, ``column_name`` and ``indicator``."""
-        cells = array_of(
-            struct_of(column_name=literal(name), indicator=f"int({condition})")
-            for column in self.levels
-            for name, condition in self._tests(column)
+        names, is_set = [], ["false"]
+        for number, column in enumerate(self.levels):
+            is_set.append(f"_level{number} + {len(names)} <=> _place")
+            names += self._names(column)
+        cells = self._with_indexes(df).selectExpr("*", f"posexplode(array_repeat(0, {len(names)})) AS (_place, _zero)")
+        places = constant_table(df.sparkSession, enumerate(names), "_place int, _name string")
+        return join_summary(cells, places, ["_place"]).selectExpr(
+            *quote_all(carry), "_name AS column_name", f"int({' OR '.join(is_set)}) AS indicator"
         )
-        typed = f"CAST({cells} AS array<struct<column_name: string, indicator: int>>)"
-        return df.selectExpr(*quote_all(carry), f"inline({typed})")
 
-    def active_indicator(self, column: str) -> str:
-        """The name of the column's indicator that is 1 in this row; null if none is, or none exists."""
-        tests = self._tests(column) if column in self.levels else []
-        branches = " ".join(f"WHEN {condition} THEN {literal(name)}" for name, condition in tests)
-        return f"CASE {branches} END" if tests else "string(NULL)"
+    def with_active_indicator(self, df: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the name of the column's indicator that is 1 in each row; null if none is, or none exists."""
+        if column not in self.levels:
+            return df.selectExpr("*", f"string(NULL) AS {quote(name)}")
+        return self._joined(df, column, self._names(column), f"{quote(name)} string")
+
+    def _names(self, column: str) -> list[str]:
+        return [f"{column}_{level}" for level in self.levels[column]]
+
+    def _with_indexes(self, df: DataFrame) -> DataFrame:
+        """Look each value up once; all its indicators then follow from the index of its level."""
+        for number, (column, levels) in enumerate(self.levels.items()):
+            df = self._joined(df, column, range(len(levels)), f"_level{number} int")
+        return df
+
+    def _joined(self, df: DataFrame, column: str, per_level: Sequence, field: str) -> DataFrame:
+        levels, data_type = self.levels[column], df.schema[column].dataType
+        # Saving turns dates and decimals into text.
+        stored_type = "string" if levels and isinstance(levels[0], str) else data_type.simpleString()
+        table = constant_table(df.sparkSession, zip(levels, per_level), f"{quote(column)} {stored_type}, {field}")
+        return join_summary(df, table.withColumn(column, table[quote(column)].cast(data_type)), [column], "left")
+
 
+def fit_one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = True) -> OneHotEncoder:
+    """Learn the sorted levels of each column. The first is implied by the others and left out by default.
 
-def fit_one_hot(
-    df: DataFrame, columns: Sequence[str], drop_first: bool = True, max_levels: int = MAX_LEVELS
-) -> OneHotEncoder:
-    """Learn the sorted levels of each column. The first is implied by the others and left out by default."""
+    Each level names a column of the encoded table, so the encoder is as large as that table's schema.
+    """
     levels = {}
     for column in columns:
-        distinct = select_columns(keep_present(df, [column]), [column]).distinct()
-        found = sorted(level for (level,) in distinct.limit(max_levels + 1).collect())
-        if len(found) > max_levels:
-            raise ValueError(f"{column} has more than {max_levels} levels, too many for indicator columns")
+        found = sorted(level for (level,) in select_columns(keep_present(df, [column]), [column]).distinct().collect())
         levels[column] = found[1:] if drop_first else found
     return OneHotEncoder(levels)

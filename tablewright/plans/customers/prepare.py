@@ -10,7 +10,7 @@ from tablewright.concurrency import run_together
 from tablewright.functions.sql import all_of, named
 from tablewright.operators import counts, missing, ordering, outliers, profile, splits
 from tablewright.operators.columns import drop_by_suffix, set_row_key
-from tablewright.operators.encoding import OneHotEncoder, fit_one_hot
+from tablewright.operators.encoding import fit_one_hot
 from tablewright.operators.scaling import Scaler, fit_min_max
 from tablewright.sources.catalog import CUSTOMERS, read_table
 from tablewright.sources.outputs import Outputs
@@ -21,10 +21,9 @@ MEASURES = ["age", "annual_income", "spending_score"]
 
 
 class PreparedCustomers(NamedTuple):
-    """The customers that remain with their ``split``, and what was learned from the training set."""
+    """The customers that remain with their ``split``, and the scale of the training set."""
 
     rows: DataFrame
-    encoder: OneHotEncoder
     scaler: Scaler
 
 
@@ -71,7 +70,7 @@ def unremarkable_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_validate_test_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the customers repeatably into 56% train, 24% validate and 20% test, and deliver the three sets."""
     split = splits.train_validate_test_split(keyed_customers(spark, data_dir), CUSTOMER_KEY)
-    return splits.joined_sets(Outputs(spark, output_dir).deliver_all(**splits.separate_sets(split)))
+    return splits.joined_sets(Outputs(spark, output_dir).deliver_parts(split, "split", splits.SET_NAMES))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,25 +90,24 @@ def prepare_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     Delivers ``train``, ``validate`` and ``test`` with the same indicator columns, each set's scaled
     measures as ``<set>_scaled``, and ``set_sizes``.
     """
-    rows, encoder, scaler = prepare(keyed_customers(spark, data_dir))
+    rows, scaler = prepare(keyed_customers(spark, data_dir))
+    encoder = fit_one_hot(splits.one_set(rows, "train"), [name for name in ["gender"] if name in rows.columns])
     scaled = scaler.transform(rows).select(CUSTOMER_KEY, "split", *scaler.offsets)
-    Outputs(spark, output_dir).deliver_all(
-        **splits.separate_sets(encoder.transform(rows)),
-        **{f"{name}_scaled": part for name, part in splits.separate_sets(scaled).items()},
-        set_sizes=splits.set_sizes(rows),
+    outputs = Outputs(spark, output_dir)
+    run_together(
+        spark,
+        lambda: outputs.deliver_parts(encoder.transform(rows), "split", splits.SET_NAMES),
+        lambda: outputs.deliver_parts(scaled, "split", splits.SET_NAMES, suffix="_scaled"),
+        lambda: outputs.deliver("set_sizes", splits.set_sizes(rows)),
     )
     measures = {name: scaler.scaled(name) if name in rows.columns else "double(NULL)" for name in MEASURES}
-    return rows.select(CUSTOMER_KEY, "split", *named(gender_column=encoder.active_indicator("gender"), **measures))
+    marked = encoder.with_active_indicator(rows, "gender", "gender_column")
+    return marked.select(CUSTOMER_KEY, "split", "gender_column", *named(**measures))
 
 
 def prepare(customers: DataFrame) -> PreparedCustomers:
     """Clean and split keyed customers. A column that goes as sparse is skipped by the later steps."""
     dense = missing.handle_missing_values(customers)
     measures = [name for name in MEASURES if name in dense.columns]
-    categories = [name for name in ["gender"] if name in dense.columns]
     rows = materialize(splits.train_validate_test_split(outliers.remove_outliers(dense, measures), CUSTOMER_KEY))
-    train = splits.one_set(rows, "train")
-    encoder, scaler = run_together(
-        rows.sparkSession, lambda: fit_one_hot(train, categories), lambda: fit_min_max(train, measures)
-    )
-    return PreparedCustomers(rows, encoder, scaler)
+    return PreparedCustomers(rows, fit_min_max(splits.one_set(rows, "train"), measures))

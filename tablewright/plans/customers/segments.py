@@ -36,7 +36,7 @@ def segment_customers(spark: SparkSession, data_dir: str, output_dir: str | None
         lambda: fit_one_hot(customers, ["gender"]),
     )
     Outputs(spark, output_dir).deliver_all(
-        labelled=reports.labelled(segments.model.predict(encoder.transform(customers))),
+        labelled=encoder.transform(reports.labelled(segments.model.predict(customers))),
         centres=reports.centre_table(spark, segments),
         centroids=reports.centroid_table(spark, segments),
     )
@@ -107,7 +107,7 @@ def segment_customers_holdout(
     Delivers the model ``segments``, with scale and centres. All sets are assigned from that saved copy.
     """
     customers = keyed_customers(spark, data_dir)
-    rows, _, scaler = prepare(customers)
+    rows, scaler = prepare(customers)
     # A measure that went as sparse comes back as null, and then no customer can be assigned.
     rows = conform(rows, [*fields_of(customers, MEASURES), rows.schema["split"]])
     scaler = scaler if set(scaler.offsets) == set(MEASURES) else Scaler.identity(MEASURES)

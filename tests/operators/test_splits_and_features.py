@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tablewright.operators import splits
-from tablewright.operators.encoding import fit_one_hot
+from tablewright.operators.encoding import OneHotEncoder, fit_one_hot
 from tablewright.operators.scaling import fit_min_max, fit_standard
 from tests.helpers import assert_same_rows, column, physical_plan, rows
 
@@ -23,7 +23,9 @@ from tests.helpers import assert_same_rows, column, physical_plan, rows
     ],
 )
 def test_sets_have_exact_sizes(spark, num_rows, sizes):
-    assert column(splits.set_sizes(splits.train_validate_test_split(spark.range(num_rows), "id")), "num_rows") == sizes
+    split = splits.train_validate_test_split(spark.range(num_rows), "id")
+    assigned = column(split, "split")
+    assert [assigned.count(name) for name in splits.SET_NAMES] == column(splits.set_sizes(split), "num_rows") == sizes
 
 
 def test_sizes_are_free_of_floating_point_error():
@@ -79,9 +81,11 @@ def test_a_single_level_gives_no_indicator(table):
     assert encoder.transform(values).columns == ["id"] and encoder.long_form(values, ["id"]).isEmpty()
 
 
-def test_too_many_levels_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 10 levels"):
-        fit_one_hot(spark.range(11), ["id"], max_levels=10)
+def test_a_saved_encoder_of_several_columns_gives_the_long_form(table, outputs):
+    values = table("id int, g string", (1, "a"), (2, "b")).selectExpr("*", "make_date(2017, 1, id) AS day")
+    outputs.save_model("encoder", fit_one_hot(values, ["g", "day"]))
+    cells = outputs.load_model("encoder", OneHotEncoder).long_form(values, ["id"])
+    assert_same_rows(cells, [(1, "g_b", 0), (1, "day_2017-01-02", 0), (2, "g_b", 1), (2, "day_2017-01-02", 1)])
 
 
 @pytest.mark.parametrize("fitted_on, value, scaled", [([10, 20], 25, 1.5), ([7, 7], 9, 2.0), ([None], 9, None)])
