@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from tablewright.operators.clustering.model import KMeansModel
-from tablewright.plans import database, flowers, points
+from tablewright.plans import cluster_charts, database, flowers, points, tables
 from tablewright.plans.customers import prepare as prepare_customers
 from tablewright.plans.customers import segments
 from tablewright.plans.properties import acquire, explore, prepare
@@ -28,14 +28,25 @@ JOB_MODULES = (
     *(profile, clean, extracts, regions, single_units),
     *(records, errors),
     *(prepare_customers, segments),
-    *(flowers, points),
+    *(flowers, points, cluster_charts, tables),
     *(sales, customers),
 )
 
-IMPORTS = {"import_properties": database.import_properties, "import_customers": database.import_customers}
+# Jobs that start from a file instead of a data folder, and imports, which fill a data folder.
+FILE_JOBS = (tables.prepare_table, points.explore_points_file)
+IMPORTS = (database.import_properties, database.import_customers, flowers.import_flowers, points.import_points)
 
 PREVIEW_ROWS = 20
 
+_HELP = {
+    "data_dir": "the folder of source tables",
+    "database": "a JSON file with url, user and password",
+    "csv_path": "a CSV file or a folder of them",
+    "source": "the file or folder of the table",
+    "key": "the column that identifies a row",
+    "interval": "keep running and look for new files this often, as in '1 minute'",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that need no more than ``(spark, data_dir)``, by name."""
@@ -49,22 +60,23 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def commands() -> dict[str, Callable]:
+    """All jobs and imports by name."""
+    return {**{command.__name__: command for command in (*IMPORTS, *FILE_JOBS)}, **jobs()}
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """A subcommand for each job and import, with an option for each of its simple settings."""
+    """A subcommand for each job and import, with an option for each of its settings."""
     parser = argparse.ArgumentParser(prog="tablewright", description="Run a job and store its result.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in {**IMPORTS, **jobs()}.items():
+    subcommands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in commands().items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("--data-dir", required=True, help="the folder of source tables")
-        if name in IMPORTS:
-            command.add_argument(
-                "--database", required=True, type=_read_database, help="a JSON file with url, user and password"
-            )
-        else:
+        command = subcommands.add_parser(name, help=summary, description=description)
+        if job not in IMPORTS:
             command.add_argument("--output-dir", required=True, help="the folder for the result and other deliveries")
-        _add_settings(command, job)
+        for setting in list(inspect.signature(job).parameters.values())[1:]:
+            _add_setting(command, setting)
     return parser
 
 
@@ -75,27 +87,38 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
     spark = build_session(f"tablewright {name}")
-    if name in IMPORTS:
-        IMPORTS[name](spark, **settings)
-        return
-    job = jobs()[name]
+    job = commands()[name]
     if settings.get("model_from"):
         settings["model"] = Outputs(spark, settings["model_from"]).load_model("segments", KMeansModel)
-    accepted = {key: value for key, value in settings.items() if key in inspect.signature(job).parameters}
-    Outputs(spark, settings["output_dir"]).deliver(name, job(spark, **accepted)).show(PREVIEW_ROWS)
-
-
-def _add_settings(command: argparse.ArgumentParser, job: Callable) -> None:
-    for setting in inspect.signature(job).parameters.values():
-        option, default = f"--{setting.name.replace('_', '-')}", setting.default
-        if setting.name == "interval":
-            command.add_argument(option, help="keep running and look for new files this often, as in '1 minute'")
-        elif isinstance(default, KMeansModel):
-            command.add_argument("--model-from", help="the output folder of fit_segments, whose model to use")
-        elif isinstance(default, bool):
-            command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
-        elif isinstance(default, (int, float, str)):
-            command.add_argument(option, type=type(default), default=default, help="default: %(default)s")
+    result = job(spark, **{key: value for key, value in settings.items() if key in inspect.signature(job).parameters})
+    if job not in IMPORTS:
+        Outputs(spark, settings["output_dir"]).deliver(name, result).show(PREVIEW_ROWS)
+
+
+def _add_setting(command: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
+    option, default = f"--{setting.name.replace('_', '-')}", setting.default
+    if default is setting.empty:
+        read = _read_database if setting.name == "database" else str
+        command.add_argument(option, required=True, type=read, help=_HELP[setting.name])
+    elif setting.name in _HELP:
+        command.add_argument(option, help=_HELP[setting.name])
+    elif isinstance(default, KMeansModel):
+        command.add_argument("--model-from", help="the output folder of fit_segments, whose model to use")
+    elif isinstance(default, bool):
+        command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
+    elif isinstance(default, (int, float, str)):
+        command.add_argument(option, type=type(default), default=default, help="default: %(default)s")
+    elif setting.annotation == "Sequence[str]":
+        command.add_argument(option, nargs="*", default=default, metavar="COLUMN", help="default: %(default)s")
+    elif setting.annotation == "Sequence[int]":
+        command.add_argument(option, nargs="+", type=int, default=default, help="default: %(default)s")
+    elif setting.annotation.startswith("Mapping[str, str]"):
+        command.add_argument(option, nargs="*", type=_read_pair, metavar="COLUMN=VALUE")
+
+
+def _read_pair(text: str) -> tuple[str, str]:
+    name, value = text.rsplit("=", 1)
+    return name, value
 
 
 def _read_database(path: str) -> Database:

@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 
 from tablewright.functions.missing import value_of
-from tablewright.functions.sql import add_all, all_of, literal, named, struct_of
+from tablewright.functions.sql import add_all, all_of, literal, named, quote_all, struct_of
 from tablewright.operators.columns import data_columns, fields_of
 from tablewright.operators.grouping import aggregate_to_rows
 from tablewright.operators.missing import (
@@ -90,20 +90,26 @@ class Cleaning:
             Stage("true", {column.name: self.imputer.filled(column) for column in wanted}),
         ]
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """The clean table, as one filter and one projection."""
+    def transform(self, df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """The clean table, as one filter and one projection. ``carry`` names further columns to pass on."""
         stages = self.stages(df)
-        return df.filter(all_of(stage.condition for stage in stages)).select(*named(**stages[-1].columns))
+        kept = df.filter(all_of(stage.condition for stage in stages))
+        return kept.select(*named(**stages[-1].columns), *quote_all(carry))
+
+    def removed_at(self, df: DataFrame) -> str:
+        """The expression for the number of the stage that removes a row; past the last for a row that stays."""
+        stages = self.stages(df)
+        failures = " ".join(f"WHEN ({stage.condition}) IS NOT TRUE THEN {n}" for n, stage in enumerate(stages))
+        return f"CASE {failures} ELSE {len(stages)} END"
 
     def stage_report(self, df: DataFrame, stage_names: Sequence[str]) -> DataFrame:
         """The table's shape, null cells and column names after each stage, all from a single scan."""
         stages = self.stages(df)
-        failures = " ".join(f"WHEN ({stage.condition}) IS NOT TRUE THEN {n}" for n, stage in enumerate(stages))
         gaps = {
             f"gaps_{n}": add_all([f"int({value} IS NULL)" for value in stage.columns.values()])
             for n, stage in enumerate(stages)
         }
-        per_row = df.select(*named(removed_at=f"CASE {failures} ELSE {len(stages)} END", **gaps))
+        per_row = df.select(*named(removed_at=self.removed_at(df), **gaps))
         rows = [
             struct_of(
                 stage_no=str(n),
@@ -118,12 +124,13 @@ class Cleaning:
         return aggregate_to_rows(per_row, rows)
 
 
-def fit_cleaning(df: DataFrame, rules: CleaningRules) -> Cleaning:
+def fit_cleaning(df: DataFrame, rules: CleaningRules, ignore: Sequence[str] = ()) -> Cleaning:
     """Learn fences, dense columns and fill values, each from the rows that the steps before it leave.
 
-    The input is scanned several times, so it should be a stored table.
+    The input is scanned several times, so it should be a stored table. ``ignore`` names columns that the
+    row condition may use but that are not data.
     """
-    considered = df.filter(rules.keep_where)
+    considered = df.filter(rules.keep_where).drop(*ignore)
     fences = fit_fences_in_turn(considered, rules.outlier_columns, rules.fence_multiple)
     dense = handle_missing_values(considered.filter(inside_all(fences)), rules.column_share, rules.row_share)
     remaining = set(dense.columns) - set(rules.drop_columns)

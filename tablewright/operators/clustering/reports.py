@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.distance import cluster_label
 from tablewright.functions.missing import as_double
-from tablewright.functions.sql import lookup, named, quote
+from tablewright.functions.sql import array_of, double, literal, lookup, named, quote
+from tablewright.operators.charts import scatter_density
 from tablewright.operators.clustering.kmeans import evaluate
 from tablewright.operators.clustering.model import Clustering, KMeansModel, predict_each
 from tablewright.operators.filters import keep_present
@@ -95,6 +96,30 @@ def cluster_scatter(df: DataFrame, key: str, model: KMeansModel, points_per_clus
     return points.unionByName(centroids, allowMissingColumns=True)
 
 
+def cluster_grid(df: DataFrame, clustering: Clustering, x: str, y: str, bins: int) -> DataFrame:
+    """All clustered rows counted on a grid over two of the features, in place of a scatter plot.
+
+    Each non-empty cell has its lower edges in own and in fitted units, and three lists in cluster order:
+    the ``centres``, the cell's ``cluster_rows``, and the ``centroids`` as ``[x, y]`` in own units.
+    """
+    model = clustering.model
+    members = model.predict(keep_present(df, model.features))
+    cells = scatter_density(members, [x], y, by=["cluster"], bins=bins).groupBy("x_bin", "y_bin")
+    counts = array_of(f"sum(if(cluster = {number}, num_rows, 0))" for number in range(len(model.centres)))
+    totals = cells.agg(*named(_rows=counts, num_rows="sum(num_rows)", x_lower="min(x_lower)", y_lower="min(y_lower)"))
+    fitted_edges = {
+        f"{axis}_lower_fit": f"({axis}_lower - {double(model.scaler.offsets[name])}) / {double(model.scaler.spans[name])}"
+        for axis, name in (("x", x), ("y", y))
+    }
+    centroids = list(zip(clustering.centroids(x), clustering.centroids(y)))
+    lists = named(
+        centres=f"CAST({literal(model.centres)} AS array<array<double>>)",
+        cluster_rows="CAST(_rows AS array<bigint>)",
+        centroids=f"CAST({literal(centroids)} AS array<array<double>>)",
+    )
+    return totals.select("*", *named(**fitted_edges), *lists).drop("_rows")
+
+
 def cross_clusterings(df: DataFrame, **models: KMeansModel) -> DataFrame:
     """How clusterings of the same features overlap.
 

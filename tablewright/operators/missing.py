@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -142,11 +142,16 @@ def _constants(df: DataFrame, columns: Sequence[str]) -> list[Any]:
 _STRATEGIES = {"mean": _means, "median": _medians, "most_frequent": _most_frequent, "constant": _constants}
 
 
-def fit_imputer(df: DataFrame, columns_by_strategy: Mapping[str, Sequence[str]]) -> Imputer:
-    """Learn fill values. The strategies are ``mean``, ``median``, ``most_frequent`` and ``constant``."""
-    unknown = set(columns_by_strategy) - set(_STRATEGIES)
+def check_strategies(names: Iterable[str]) -> None:
+    """Fail if one of the names is not a way to fill gaps."""
+    unknown = set(names) - set(_STRATEGIES)
     if unknown:
         raise ValueError(f"unknown strategies {sorted(unknown)}; choose from {list(_STRATEGIES)}")
+
+
+def fit_imputer(df: DataFrame, columns_by_strategy: Mapping[str, Sequence[str]]) -> Imputer:
+    """Learn fill values. The strategies are ``mean``, ``median``, ``most_frequent`` and ``constant``."""
+    check_strategies(columns_by_strategy)
     chosen = {strategy: columns for strategy, columns in columns_by_strategy.items() if columns}
     fits = [partial(_STRATEGIES[strategy], df, columns) for strategy, columns in chosen.items()]
     fill_values = {}

@@ -65,6 +65,18 @@ def with_position(df: DataFrame, order_by: Sequence[Column | str], name: str, st
     return slotted.select(*quote_all(df.columns), *named(**{name: position}))
 
 
+def with_running_total(
+    df: DataFrame, order_by: Sequence[str], amount: str, name: str, store: Store = materialize
+) -> DataFrame:
+    """Add the sum of a whole-numbered column up to each row, in an order without ties. See ``with_position``."""
+    order = ", ".join(quote_all(order_by))
+    ranged = store(df.repartitionByRange(*quote_all(order_by)).selectExpr("*", "spark_partition_id() AS _range"))
+    sums = dict(ranged.groupBy("_range").sum(amount).collect())
+    before = accumulate((sums.get(number, 0) for number in range(max(sums, default=0))), initial=0)
+    total = f"{lookup(list(before), '_range', 'bigint')} + sum({quote(amount)}) OVER (PARTITION BY _range ORDER BY {order})"
+    return ranged.select(*quote_all(df.columns), *named(**{name: total}))
+
+
 def number_stored_rows(stored: DataFrame, name: str) -> DataFrame:
     """Number the rows of an unfiltered Parquet table from 0, without shuffling them.
 

@@ -14,7 +14,7 @@ from tablewright.operators.clustering.model import Clustering, KMeansModel
 from tablewright.operators.clustering.points import Centres
 from tablewright.operators.columns import conform, nan_to_null, set_row_key
 from tablewright.operators.scaling import fit_standard
-from tablewright.sources.catalog import FLOWERS, SCHEMAS, read_table
+from tablewright.sources.catalog import FLOWERS, SCHEMAS, read_table, table_path
 from tablewright.sources.csv import scan_csv
 from tablewright.sources.outputs import Outputs
 
@@ -37,6 +37,11 @@ def load_flower_export(spark: SparkSession, csv_path: str) -> DataFrame:
     return set_row_key(conform(inferred, schema), FLOWER_KEY)
 
 
+def import_flowers(spark: SparkSession, csv_path: str, data_dir: str) -> None:
+    """Copy a CSV export of flowers into a new data folder."""
+    load_flower_export(spark, csv_path).withMetadata(FLOWER_KEY, {}).write.parquet(table_path(data_dir, FLOWERS))
+
+
 def sample_n(spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE) -> DataFrame:
     """A few random flowers, the same on every run."""
     return ordering.sample_n(_flowers(spark, data_dir), FLOWER_KEY, n, SAMPLE_SEED)

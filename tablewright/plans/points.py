@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.concurrency import run_together
 from tablewright.functions.distance import cluster_label
+from tablewright.operators.charts import scatter_density
 from tablewright.operators.clustering import reports
 from tablewright.operators.clustering.kmeans import fit_each_k, fit_kmeans
 from tablewright.operators.counts import histogram
+from tablewright.operators.ordering import with_position
 from tablewright.operators.scaling import fit_standard
-from tablewright.sources.catalog import POINT_LINES, read_table
-from tablewright.sources.csv import parse_number_lines
+from tablewright.sources.catalog import POINT_LINES, read_table, table_path
+from tablewright.sources.csv import parse_number_lines, scan_lines
 from tablewright.sources.outputs import Outputs
-from tablewright.workspace import materialize
+from tablewright.workspace import materialize, scratch_tables, temporary_copy
 
 LINE_KEY = "line_no"
 AXES = ["x", "y"]
+STATUSES = ("ok", "incomplete", "malformed")
+GRID_BINS = 50
 
 
 def read_points_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +28,38 @@ def read_points_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_number_lines(read_table(spark, data_dir, POINT_LINES), "line_text", AXES)
 
 
+def explore_points_file(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, bins: int = GRID_BINS
+) -> DataFrame:
+    """Validate the lines of a CSV file or folder of x,y points, and count the usable ones on a grid.
+
+    Every cell also tells how many lines have each status. Delivers ``points``, and ``rejected_lines``
+    with their text and status.
+    """
+    lines = scan_lines(spark, csv_path).selectExpr("value", "value AS line_text")
+    with temporary_copy(parse_number_lines(lines, "value", AXES)) as parsed:
+        delivered = Outputs(spark, output_dir).deliver_all(
+            points=parsed.filter("status = 'ok'").select(*AXES),
+            rejected_lines=parsed.filter("status != 'ok'").select("line_text", "status"),
+        )
+        counts = dict(parsed.groupBy("status").count().collect())
+    cells = scatter_density(delivered["points"], ["x"], "y", bins=bins).drop("x_column")
+    return cells.selectExpr("*", *(f"{counts.get(status, 0)}L AS num_{status}" for status in STATUSES))
+
+
+def import_points(spark: SparkSession, csv_path: str, data_dir: str) -> None:
+    """Copy the lines of a CSV file or folder of x,y points into a new data folder, numbered in file order."""
+    lines = scan_lines(spark, csv_path).selectExpr(
+        "value AS line_text", "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS id"
+    )
+    with scratch_tables(spark) as store:
+        numbered = with_position(lines, ["file_path", "file_block_start", "id"], LINE_KEY, store)
+        numbered.select(LINE_KEY, "line_text").write.parquet(table_path(data_dir, POINT_LINES))
+
+
 def cluster_points_raw(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2) -> DataFrame:
     """Cluster the points on their unscaled coordinates. Delivers ``histograms`` and ``centroids``."""
-    points = _usable_points(spark, data_dir)
+    points = usable_points(read_points_csv(spark, data_dir))
     clustering, histograms = run_together(spark, lambda: fit_kmeans(points, AXES, k), lambda: histogram(points, AXES))
     Outputs(spark, output_dir).deliver_all(histograms=histograms, centroids=reports.centroid_table(spark, clustering))
     centroid = (f"{clustering.own_centroid(axis)} AS centroid_{axis}" for axis in AXES)
@@ -36,7 +69,7 @@ def cluster_points_raw(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def cluster_points_scaled(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2) -> DataFrame:
     """Cluster the standardised points, so that the wider axis does not decide. Delivers ``centres``."""
-    points = _usable_points(spark, data_dir)
+    points = usable_points(read_points_csv(spark, data_dir))
     scaler = fit_standard(points, AXES)
     clustering = fit_kmeans(points, AXES, k, scaler)
     Outputs(spark, output_dir).deliver("centres", reports.centre_table(spark, clustering))
@@ -46,7 +79,7 @@ def cluster_points_scaled(spark: SparkSession, data_dir: str, output_dir: str |
 
 def compare_scaling(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """How scaling changes the clusters: those of the raw points crossed with those of the standardised ones."""
-    points = _usable_points(spark, data_dir)
+    points = usable_points(read_points_csv(spark, data_dir))
     raw, scaled = run_together(
         spark,
         lambda: fit_kmeans(points, AXES, k),
@@ -66,12 +99,12 @@ def compare_scaling(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame
 
 def choose_k_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The elbow curve of the standardised points. Delivers ``candidates``, their clusters for 2 to 5."""
-    points = _usable_points(spark, data_dir)
+    points = usable_points(read_points_csv(spark, data_dir))
     fits = fit_each_k(points, AXES, reports.ELBOW_KS, fit_standard(points, AXES))
     Outputs(spark, output_dir).deliver("candidates", reports.sweep(points, fits).select(LINE_KEY, "k", "cluster"))
     return reports.elbow_curve(spark, fits)
 
 
-def _usable_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete points. The lines are parsed once, however many passes follow."""
-    return materialize(read_points_csv(spark, data_dir)).filter("status = 'ok'").drop("status")
+def usable_points(parsed: DataFrame) -> DataFrame:
+    """The complete points among parsed lines. The lines are parsed once, however many passes follow."""
+    return materialize(parsed).filter("status = 'ok'").drop("status")

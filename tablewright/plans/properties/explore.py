@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.concurrency import run_together
 from tablewright.functions.bins import interval_label
-from tablewright.functions.sql import array_of, double, literal, struct_of
+from tablewright.functions.sql import array_of, double, literal, named, struct_of
 from tablewright.operators import charts, cohorts, counts
 from tablewright.operators.clustering.kmeans import fit_kmeans
+from tablewright.operators.correlation import correlate
 from tablewright.operators.filters import keep_present
+from tablewright.operators.regression import fit_linear
 from tablewright.operators.scaling import fit_standard
 from tablewright.operators.splits import one_set, set_sizes, train_validate_test_split
 from tablewright.plans.properties.acquire import stored_acquisition
@@ -20,15 +22,19 @@ from tablewright.plans.properties.rules import (
     COMPARISONS,
     FLOOR_AREA,
     LOCATION,
+    MEDIAN_COLUMNS,
+    OUTLIER_COLUMNS,
     PARCEL_KEY,
     ROOM_BINS,
     SMALL_HOME_SQUARE_FEET,
     TARGET,
 )
 from tablewright.sources.outputs import Outputs
-from tablewright.workspace import materialize
+from tablewright.workspace import materialize, temporary_copy
 
 CLUSTER_FEATURES = [*LOCATION, FLOOR_AREA, "yearbuilt"]
+CORRELATED_MEASURES = [*OUTLIER_COLUMNS, *LOCATION, "yearbuilt", *MEDIAN_COLUMNS]
+REGRESSED_MEASURES = ["taxamount", FLOOR_AREA, "bathroomcnt", "bedroomcnt"]
 _COMPARED_COLUMNS = [PARCEL_KEY, TARGET, *(comparison.column for comparison in COMPARISONS)]
 
 
@@ -96,6 +102,38 @@ def cluster_error_tests(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
+def correlate_properties(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: Sequence[str] = CORRELATED_MEASURES
+) -> DataFrame:
+    """How the error and the measures relate to each other in the training set, linearly and by rank."""
+    split = _split_homes(Outputs(spark, output_dir), data_dir, [PARCEL_KEY, TARGET, *columns])
+    with temporary_copy(keep_present(one_set(split, "train"), [TARGET])) as train:
+        return correlate(train, PARCEL_KEY, [TARGET, *columns])
+
+
+def regress_error(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: Sequence[str] = REGRESSED_MEASURES
+) -> DataFrame:
+    """Whether tax, size, rooms and county each move the error while the others are held fixed.
+
+    The fit is on the training set. Every term's row also has the root mean squared error of the fit on the
+    two held-out sets, and that of predicting the training mean.
+    """
+    needed = [TARGET, "fips", *columns]
+    split = keep_present(_split_homes(Outputs(spark, output_dir), data_dir, [PARCEL_KEY, *needed]), needed)
+    fit = fit_linear(one_set(split, "train"), TARGET, columns, "fips")
+    guesses = {"rmse": "prediction", "baseline_rmse": double(fit.solution and fit.target_mean)}
+    errors = {
+        f"{name}_{kind}": f"sqrt(avg(if(split = '{name}', pow({TARGET} - {guess}, 2), NULL)))"
+        for kind, guess in guesses.items()
+        for name in ("validate", "test")
+    }
+    measured = fit.predict(split).agg(*named(**errors)).first().asDict()
+    return fit.terms().select(
+        "*", *named(train_rows=f"{fit.num_rows}L", **{name: double(value) for name, value in measured.items()})
+    )
+
+
 def _split_homes(outputs: Outputs, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """The prepared homes with their ``split``.
 

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.concurrency import run_together
+from tablewright.functions.sql import named
 from tablewright.operators import profile, splits
 from tablewright.operators.cleaning import Cleaning, fit_cleaning
 from tablewright.operators.columns import conform, fields_of, nan_to_null
@@ -22,8 +23,10 @@ from tablewright.plans.properties.rules import (
     REDUNDANT_COLUMNS,
     TARGET,
 )
+from tablewright.plans.roll.single_units import infer_single_unit_parcels
 from tablewright.sources.catalog import ROLL, read_table
 from tablewright.sources.outputs import Outputs
+from tablewright.workspace import materialize
 
 # Which columns survive cleaning depends on the data. Results show these; one that went is all null.
 PREPARED_COLUMNS = [
@@ -81,6 +84,33 @@ def prepare_properties(spark: SparkSession, data_dir: str, output_dir: str | Non
     return in_fixed_columns(prepared, acquired).selectExpr("*", f"{len(prepared.columns)} AS num_columns")
 
 
+def prepare_single_unit_properties(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the acquired parcels that have one counted or inferred dwelling, and say what became of every parcel.
+
+    ``outcome`` is ``kept``, ``not_single``, ``outlier`` or ``sparse``, and only a kept parcel has prepared
+    values. Delivers ``prepared_single_units``, and as ``against_land_use`` how many parcels this choice
+    gains and loses against choosing by land use.
+    """
+    outputs = Outputs(spark, output_dir)
+    acquired, units = run_together(
+        spark, lambda: stored_acquisition(outputs, data_dir), lambda: infer_single_unit_parcels(spark, data_dir)
+    )
+    marks = ["known_single", "single_unit", "land_use_kept"]
+    joined = acquired.join(units.select(PARCEL_KEY, "known_single", "single_unit"), PARCEL_KEY)
+    marked = materialize(joined.selectExpr("*", f"coalesce({HOME_CLEANING.keep_where}, false) AS land_use_kept"))
+    cleaning = fit_cleaning(marked, replace(HOME_CLEANING, keep_where="single_unit"), ignore=marks)
+    changes = named(gained="count_if(single_unit AND NOT land_use_kept)", lost="count_if(land_use_kept AND NOT single_unit)")
+    outputs.deliver_all(prepared_single_units=cleaning.transform(marked), against_land_use=marked.agg(*changes))
+
+    prepared = cleaning.stages(marked)[-1].columns
+    outcome = f"CASE {cleaning.removed_at(marked)} WHEN 1 THEN 'not_single' WHEN 2 THEN 'outlier' WHEN 3 THEN 'sparse'"
+    shown = {name: f"if(outcome = 'kept', {value}, NULL)" for name, value in prepared.items() if name != PARCEL_KEY}
+    judged = marked.selectExpr("*", f"{outcome} ELSE 'kept' END AS outcome")
+    schema = fields_of(judged, [PARCEL_KEY, *marks, "outcome", *PREPARED_COLUMNS[1:]])
+    accounted = conform(judged.select(PARCEL_KEY, *marks, "outcome", *named(**shown)), schema)
+    return accounted.selectExpr("*", f"if(outcome = 'kept', {len(prepared)}, NULL) AS num_columns")
+
+
 def columns_with_nulls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The columns of the prepared table that still have gaps after filling."""
     return profile.columns_with_nulls(clean_homes(stored_acquisition(Outputs(spark, output_dir), data_dir)))
@@ -97,7 +127,7 @@ def wrangle_properties(
     """
     outputs = Outputs(spark, output_dir)
     cache = outputs.table("acquired_column_max")
-    acquired = cache.read_or_compute(lambda: acquire_properties_column_max(spark, data_dir), refresh)
+    acquired = cache.read_or_compute(lambda: acquire_properties_column_max(spark, data_dir), refresh, data_dir)
     cleaning = fit_cleaning(acquired, replace(HOME_CLEANING, drop_columns=[*REDUNDANT_COLUMNS, "unitcnt"]))
     wrangled = outputs.deliver("wrangled", cleaning.transform(acquired))
     outputs.deliver("columns_with_nulls", profile.columns_with_nulls(wrangled))
@@ -107,11 +137,14 @@ def wrangle_properties(
 def split_features_target(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the prepared homes repeatably into train, validate and test.
 
-    Delivers each set whole, as ``<set>_features`` without the error, and as ``<set>_target``.
+    Delivers each set whole, as ``<set>_features`` without the error, and as ``<set>_target``. If the
+    error went as a sparse column, the target is null throughout.
     """
     outputs = Outputs(spark, output_dir)
     prepared = outputs.deliver("prepared", clean_homes(stored_acquisition(outputs, data_dir)))
-    sets = outputs.deliver_all(**splits.separate_sets(splits.train_validate_test_split(prepared, PARCEL_KEY)))
+    if TARGET not in prepared.columns:
+        prepared = prepared.selectExpr("*", f"double(NULL) AS {TARGET}")
+    sets = outputs.deliver_parts(splits.train_validate_test_split(prepared, PARCEL_KEY), "split", splits.SET_NAMES)
     parts = {}
     for name, rows in sets.items():
         parts[f"{name}_features"], parts[f"{name}_target"] = splits.features_and_target(rows, PARCEL_KEY, TARGET)
@@ -127,7 +160,7 @@ def prepare_properties_train_only(spark: SparkSession, data_dir: str, output_dir
     outputs = Outputs(spark, output_dir)
     split = splits.train_validate_test_split(stored_acquisition(outputs, data_dir), PARCEL_KEY)
     cleaning = fit_cleaning(splits.one_set(split, "train"), HOME_CLEANING)
-    sets = outputs.deliver_all(**{name: cleaning.transform(rows) for name, rows in splits.separate_sets(split).items()})
+    sets = outputs.deliver_parts(cleaning.transform(split, carry=["split"]), "split", splits.SET_NAMES)
     return conform(splits.joined_sets(sets), fields_of(split, [*PREPARED_COLUMNS, "split"]))
 
 

@@ -25,6 +25,8 @@ from tablewright.sources.outputs import Outputs
 # The source's row number, and near copies of the bathroom count and the floor area.
 DUPLICATE_COLUMNS = ("id", "calculatedbathnbr", "finishedsquarefeet12", "fullbathcnt")
 MAIN_MEASURES = [*OUTLIER_COLUMNS, "lotsizesquarefeet", "taxvaluedollarcnt", "yearbuilt"]
+MEAN_COLUMNS = [FLOOR_AREA, "lotsizesquarefeet", "taxamount", "yearbuilt"]
+CONSTANT_COLUMNS = ["unitcnt", "lotsizesquarefeet", "propertyzoningdesc", "propertycountylandusecode"]
 
 
 def _parcels_with(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
@@ -73,57 +75,54 @@ def data_prep(
     )
 
 
-def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing lot sizes, assessed values and taxes with each column's exact median."""
-    return missing.impute(_parcels_with(spark, data_dir, MEDIAN_COLUMNS), "median", MEDIAN_COLUMNS)
+def impute_median(spark: SparkSession, data_dir: str, columns: Sequence[str] = MEDIAN_COLUMNS) -> DataFrame:
+    """Fill gaps with each column's exact median; by default in lot sizes, assessed values and taxes."""
+    return missing.impute(_parcels_with(spark, data_dir, columns), "median", columns)
 
 
-def impute_most_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing cities, postal areas and building years with each column's most frequent value."""
-    return missing.impute(_parcels_with(spark, data_dir, MOST_FREQUENT_COLUMNS), "most_frequent", MOST_FREQUENT_COLUMNS)
+def impute_most_frequent(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = MOST_FREQUENT_COLUMNS
+) -> DataFrame:
+    """Fill gaps with each column's most frequent value; by default in cities, postal areas and building years."""
+    return missing.impute(_parcels_with(spark, data_dir, columns), "most_frequent", columns)
 
 
-def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing areas, taxes and building years with each column's mean."""
-    columns = [FLOOR_AREA, "lotsizesquarefeet", "taxamount", "yearbuilt"]
+def impute_mean(spark: SparkSession, data_dir: str, columns: Sequence[str] = MEAN_COLUMNS) -> DataFrame:
+    """Fill gaps with each column's mean; by default in areas, taxes and building years."""
     return missing.impute(_parcels_with(spark, data_dir, columns), "mean", columns)
 
 
-def impute_constant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing unit counts and lot sizes with 0, and missing zonings and use codes with a marker text."""
-    columns = ["unitcnt", "lotsizesquarefeet", "propertyzoningdesc", "propertycountylandusecode"]
+def impute_constant(spark: SparkSession, data_dir: str, columns: Sequence[str] = CONSTANT_COLUMNS) -> DataFrame:
+    """Fill missing numbers with 0 and missing texts with a marker; by default in units, lots, zonings and uses."""
     return missing.impute(_parcels_with(spark, data_dir, columns), "constant", columns)
 
 
-def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def iqr_bounds(spark: SparkSession, data_dir: str, k: float = outliers.FENCE_MULTIPLE) -> DataFrame:
     """The outlier fences of every numeric column, and how many values lie beyond them."""
     roll = read_table(spark, data_dir, ROLL)
-    return outliers.fence_report(roll, outliers.fit_fences(roll))
+    return outliers.fence_report(roll, outliers.fit_fences(roll, k=k))
 
 
-def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the outliers of the main measures lie beyond their fences."""
-    return outliers.outlier_summary(read_table(spark, data_dir, ROLL), MAIN_MEASURES)
+def outlier_summary(spark: SparkSession, data_dir: str, columns: Sequence[str] = MAIN_MEASURES) -> DataFrame:
+    """How far the outliers of the main measures, or of other columns, lie beyond their fences."""
+    return outliers.outlier_summary(read_table(spark, data_dir, ROLL), columns)
 
 
-def add_upper_outlier_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def add_upper_outlier_columns(spark: SparkSession, data_dir: str, columns: Sequence[str] = MAIN_MEASURES) -> DataFrame:
     """Every parcel's main measures, and how far each lies above its upper fence."""
-    return _with_distances(spark, data_dir, "upper")
+    return outliers.add_outlier_distances(nan_to_null(_parcels_with(spark, data_dir, columns)), columns, ["upper"])
 
 
-def add_lower_outlier_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def add_lower_outlier_columns(spark: SparkSession, data_dir: str, columns: Sequence[str] = MAIN_MEASURES) -> DataFrame:
     """Every parcel's main measures, and how far each lies below its lower fence."""
-    return _with_distances(spark, data_dir, "lower")
-
+    return outliers.add_outlier_distances(nan_to_null(_parcels_with(spark, data_dir, columns)), columns, ["lower"])
 
-def _with_distances(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
-    measures = nan_to_null(_parcels_with(spark, data_dir, MAIN_MEASURES))
-    return outliers.add_outlier_distances(measures, MAIN_MEASURES, [side])
 
-
-def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parcels without outlying room counts or floor area, assessed one column after another."""
-    return outliers.remove_outliers(_parcels_with(spark, data_dir, OUTLIER_COLUMNS), OUTLIER_COLUMNS)
+def remove_outliers(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = OUTLIER_COLUMNS, k: float = outliers.FENCE_MULTIPLE
+) -> DataFrame:
+    """The parcels without outliers, assessed one column after another; by default in room counts and floor area."""
+    return outliers.remove_outliers(_parcels_with(spark, data_dir, columns), columns, k)
 
 
 def approx_remove_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -153,7 +152,7 @@ def min_max_scale(spark: SparkSession, data_dir: str, output_dir: str | None = N
     columns = [FLOOR_AREA, "lotsizesquarefeet", "taxvaluedollarcnt", "taxamount"]
     split = splits.train_validate_test_split(_parcels_with(spark, data_dir, columns), PARCEL_KEY)
     scaled = scaling.fit_min_max(splits.one_set(split, "train"), columns).transform(split)
-    sets = Outputs(spark, output_dir).deliver_all(**splits.separate_sets(scaled))
+    sets = Outputs(spark, output_dir).deliver_parts(scaled, "split", splits.SET_NAMES)
     return splits.joined_sets(sets).select(PARCEL_KEY, "split", *columns)
 
 

@@ -1,7 +1,8 @@
 """Telling single-unit homes from other parcels where the unit count is missing.
 
 Whole counties hardly report unit counts, so keeping only ``unitcnt = 1`` would remove most of their
-homes. Instead, a parcel without a count is assessed by the parcels like it that have one.
+homes, and the roll reports one unit even for empty lots and blocks of flats. A count made on site
+therefore decides where there is one, and any other parcel is assessed by the visited parcels like it.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from tablewright.functions.sql import as_columns, is_in, named
 from tablewright.operators.columns import nan_to_null
 from tablewright.operators.joins import join_summary
 from tablewright.plans.properties.rules import FLOOR_AREA, PARCEL_KEY, SINGLE_HOME_USES
-from tablewright.sources.catalog import ROLL, read_table
-from tablewright.workspace import pin
+from tablewright.sources.catalog import ROLL, UNIT_COUNTS, read_table
+from tablewright.workspace import materialize, pin
 
 # What makes parcels alike; -1 stands for unknown. Floor areas fall into bands of half a doubling.
 TRAITS = {
@@ -26,48 +27,74 @@ TRAITS = {
 # Ever more telling groups of like parcels: those of one size, of one land use, and of both.
 LIKENESS = [["bedroom_band", "bathroom_band", "area_band"], ["use_band"], list(TRAITS)]
 
+# Visited parcels are alike by their land use, then also by the count on the roll, and then also by their size.
+VISITED_LIKENESS = [["use_band"], ["use_band", "unit_band"], ["use_band", "unit_band", "area_band"], ["unit_band", *TRAITS]]
+
 # Within a group, the estimate so far counts as this many parcels, so small groups change it little.
 PRIOR_PARCELS = 5
 
+_GROUNDS = [
+    PARCEL_KEY,
+    "propertylandusetypeid",
+    "unitcnt",
+    "single_unit_chance",
+    "basis",
+    "is_single_unit",
+    "is_single_unit_home",
+]
+
 
 def infer_single_unit_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every parcel, whether it is a single-unit home, by its unit count or else by rooms, size and use."""
-    return classify_units(read_table(spark, data_dir, ROLL))
+    """For every parcel, whether it has exactly one dwelling, by a count on site or else by rooms, size and use.
+
+    ``single_unit`` is the decision. ``known_single`` is what a count on site says, or null without one, and
+    ``counted_chance`` is the share of single units among the visited parcels like this one. The other
+    columns say what the roll alone suggests, from which that share starts; see ``classify_units``.
+    """
+    visits = read_table(spark, data_dir, UNIT_COUNTS).filter("counted_units >= 0")
+    known = visits.selectExpr(PARCEL_KEY, "counted_units = 1 AS known_single")
+    parcels = _assess_by_roll(read_table(spark, data_dir, ROLL)).join(known, PARCEL_KEY, "left")
+    parcels = materialize(parcels.selectExpr("*", "least(coalesce(unitcnt, -1), 5) AS unit_band"))
+    first_guess = "if(is_single_unit_home, 0.9D, 0.1D)"
+    compared = _with_share(parcels, "known_single", VISITED_LIKENESS, first_guess, "counted_chance")
+    return compared.selectExpr(
+        *_GROUNDS, "known_single", "counted_chance", "coalesce(known_single, counted_chance >= 0.5) AS single_unit"
+    )
 
 
 def classify_units(roll: DataFrame) -> DataFrame:
-    """One row per parcel with the decision and its grounds.
+    """One row per parcel with what the roll alone suggests, and the grounds.
 
     ``single_unit_chance`` is the share of single units among like parcels that report a count.
     ``basis`` is ``reported`` if the parcel has a count, ``no_dwelling`` if it has neither rooms nor
     floor area nor the land use of a home, and ``inferred`` otherwise. ``is_single_unit`` follows
     from these. ``is_single_unit_home`` also rules out other uses, such as shops and empty lots.
     """
-    parcels = nan_to_null(roll).withColumns(as_columns(TRAITS))
-    reported = parcels.filter("unitcnt IS NOT NULL").groupBy(*TRAITS)
-    tallies = pin(reported.agg(*named(counted="count(*)", singles="count_if(unitcnt = 1)")))
+    return _assess_by_roll(roll).select(*_GROUNDS)
 
-    parcels = parcels.selectExpr("*", "0.5D AS single_unit_chance")
-    blended = f"(singles + {PRIOR_PARCELS} * single_unit_chance) / (counted + {PRIOR_PARCELS})"
-    refined = f"coalesce({blended}, single_unit_chance)"
-    for traits in LIKENESS:
-        alike = tallies.groupBy(*traits).agg(*named(counted="sum(counted)", singles="sum(singles)"))
-        compared = join_summary(parcels, alike, traits, "left")
-        parcels = compared.withColumns(as_columns({"single_unit_chance": refined})).drop("counted", "singles")
 
+def _assess_by_roll(roll: DataFrame) -> DataFrame:
+    parcels = nan_to_null(roll).withColumns(as_columns(TRAITS))
+    parcels = _with_share(parcels, "unitcnt = 1", LIKENESS, "0.5D", "single_unit_chance")
     home_use = is_in("use_band", SINGLE_HOME_USES)
     built_on = f"coalesce(greatest(bedroomcnt, bathroomcnt, {FLOOR_AREA}) > 0, false)"
     basis = f"CASE WHEN unitcnt IS NOT NULL THEN 'reported' WHEN {home_use} OR {built_on} THEN 'inferred'"
     return (
         parcels.selectExpr("*", f"{basis} ELSE 'no_dwelling' END AS basis")
         .selectExpr("*", "coalesce(unitcnt = 1, basis = 'inferred' AND single_unit_chance >= 0.5) AS is_single_unit")
-        .selectExpr(
-            PARCEL_KEY,
-            "propertylandusetypeid",
-            "unitcnt",
-            "single_unit_chance",
-            "basis",
-            "is_single_unit",
-            f"is_single_unit AND ({home_use} OR (use_band = -1 AND {built_on})) AS is_single_unit_home",
-        )
+        .selectExpr("*", f"is_single_unit AND ({home_use} OR (use_band = -1 AND {built_on})) AS is_single_unit_home")
+        .select(*_GROUNDS, *TRAITS)
     )
+
+
+def _with_share(parcels: DataFrame, verdict: str, likeness: list[list[str]], first_guess: str, name: str) -> DataFrame:
+    """Add the share of like parcels whose verdict is true, refining the first guess group by group."""
+    judged = parcels.filter(f"({verdict}) IS NOT NULL").groupBy(*likeness[-1])
+    tallies = pin(judged.agg(*named(counted="count(*)", singles=f"count_if({verdict})")))
+    parcels = parcels.selectExpr("*", f"{first_guess} AS {name}")
+    refined = f"coalesce((singles + {PRIOR_PARCELS} * {name}) / (counted + {PRIOR_PARCELS}), {name})"
+    for traits in likeness:
+        alike = tallies.groupBy(*traits).agg(*named(counted="sum(counted)", singles="sum(singles)"))
+        compared = join_summary(parcels, alike, traits, "left")
+        parcels = compared.withColumns(as_columns({name: refined})).drop("counted", "singles")
+    return parcels

@@ -14,6 +14,7 @@ BUILDING_CODES = "building_codes"
 CUSTOMERS = "mall_customers"
 FLOWERS = "flowers"
 POINT_LINES = "point_lines"
+UNIT_COUNTS = "unit_counts"
 
 SCHEMAS = {
     ROLL: """
@@ -41,6 +42,7 @@ SCHEMAS = {
         species string
     """,
     POINT_LINES: "line_no bigint, line_text string",
+    UNIT_COUNTS: "parcelid bigint, counted_units int",
 }
 
 

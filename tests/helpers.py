@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import duckdb
 import numpy as np
@@ -44,7 +45,7 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows as DuckDB gets from the statement over the same tables."""
     with duckdb.connect() as database:
-        for name in catalog.SCHEMAS:
+        for name in {file.removesuffix(".parquet") for file in os.listdir(data_dir)} & set(re.findall(r"\w+", sql)):
             path = catalog.table_path(data_dir, name)
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
             database.execute(f"CREATE TABLE {name} AS SELECT * FROM '{files}'")
@@ -121,3 +122,25 @@ def assert_good_centres(points, centres, margin: float = 0.05, drift: float = 0.
         assert math.dist(centre, points[members == cluster].mean(axis=0)) <= drift
     assert distances.min(axis=1).sum() <= (1 + margin) * best_inertia(points, len(centres)) + 1e-9
     return members
+
+
+def least_squares(train: pd.DataFrame, target: str, measures: list[str], category: str):
+    """Textbook regression: each term with its coefficient, standard error and ratio, and a function that predicts."""
+    levels = sorted(set(train[category]))[1:]
+
+    def design(table: pd.DataFrame) -> np.ndarray:
+        return np.column_stack([np.ones(len(table)), table[measures], *(table[category] == each for each in levels)])
+
+    inverse = np.linalg.pinv(design(train))
+    coefficients = inverse @ train[target]
+    variance = ((train[target] - design(train) @ coefficients) ** 2).sum() / (len(train) - len(coefficients))
+    errors = np.sqrt(variance * (inverse**2).sum(axis=1))
+    names = ["intercept", *measures, *(f"{category}_{int(each)}" for each in levels)]
+    terms = list(zip(names, coefficients.tolist(), errors.tolist(), (coefficients / errors).tolist()))
+    return terms, lambda table: design(table) @ coefficients
+
+
+def grid_bins(values: pd.Series, bins: int = 50) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's left-closed bin of equal width, and the lower edges of the bins."""
+    edges = values.min() + np.arange(bins) * ((values.max() - values.min()) / bins)
+    return np.searchsorted(edges, values, side="right") - 1, edges

@@ -1,10 +1,15 @@
 """Recognising single-unit homes without a unit count."""
 
+import os
+import re
+
 import pytest
 
-from tablewright.plans.roll.single_units import infer_single_unit_parcels, classify_units
-from tablewright.sources.catalog import ROLL, read_table
-from tests.helpers import column, read_pandas, rows
+from tablewright.plans.properties import acquire, prepare, prepare_sql
+from tablewright.plans.properties.rules import SINGLE_HOME_USES
+from tablewright.plans.roll.single_units import classify_units, infer_single_unit_parcels
+from tablewright.sources.catalog import ROLL, UNIT_COUNTS, read_table, table_path
+from tests.helpers import assert_matches_sql, assert_same_rows, column, read_pandas, rows
 
 SCHEMA = """parcelid bigint, propertylandusetypeid bigint, unitcnt int, bedroomcnt double, bathroomcnt double,
             calculatedfinishedsquarefeet double"""
@@ -15,6 +20,7 @@ def test_every_parcel_gets_a_decision(spark, data_dir):
     result = infer_single_unit_parcels(spark, data_dir)
     assert sorted(column(result, "parcelid")) == sorted(read_pandas(data_dir, ROLL).parcelid)
     assert None not in column(result, "is_single_unit") + column(result, "is_single_unit_home")
+    assert None not in column(result, "single_unit")
 
 
 def test_hidden_counts_are_recovered_for_single_and_multiple_units_alike(spark, medium_data):
@@ -45,3 +51,32 @@ def test_grounds_of_a_decision(table, parcel, decision):
     duplexes = [(n, DUPLEX, 2, 6.0, 4.0, 3000.0) for n in range(31, 61)]
     assessed = classify_units(table(SCHEMA, (0, *parcel), *houses, *duplexes)).filter("parcelid = 0")
     assert rows(assessed.select("basis", "is_single_unit", "is_single_unit_home")) == [decision]
+
+
+def test_hidden_site_counts_are_recovered_better_than_by_land_use(spark, medium_data, tmp_path):
+    counts = read_pandas(medium_data, UNIT_COUNTS)
+    counts[::2].astype({"counted_units": "Int32"}).to_parquet(table_path(str(tmp_path), UNIT_COUNTS))
+    os.symlink(table_path(medium_data, ROLL), table_path(str(tmp_path), ROLL))
+    visited = infer_single_unit_parcels(spark, str(tmp_path)).toPandas().merge(counts[counts.counted_units >= 0])
+    is_right, is_hidden = visited.single_unit == (visited.counted_units == 1), visited.known_single.isna()
+    by_land_use = visited.propertylandusetypeid.isin(SINGLE_HOME_USES) == (visited.counted_units == 1)
+    assert is_right[~is_hidden].all() and is_right[is_hidden].mean() > max(0.9, by_land_use[is_hidden].mean())
+
+
+def test_single_units_are_prepared_like_single_homes_and_all_parcels_are_accounted_for(spark, data_dir, outputs):
+    result = prepare.prepare_single_unit_properties(spark, data_dir, outputs.folder)
+    marks = ["parcelid", "known_single", "single_unit"]
+    inferred = infer_single_unit_parcels(spark, data_dir).join(acquire.acquire_properties(spark, data_dir), "parcelid")
+    assert_same_rows(result.select(*marks), inferred.select(*marks))
+
+    singles = ", ".join(map(str, column(result.filter("single_unit"), "parcelid"))) or "NULL"
+    sql, replaced = re.subn(r"propertylandusetypeid IN \([^)]*\)", f"parcelid IN ({singles})", prepare_sql.PREPARED_HOMES)
+    kept = result.filter("outcome = 'kept'").select(*prepare.PREPARED_COLUMNS, "num_columns")
+    assert replaced and outputs.read("prepared_single_units").count() == kept.count()
+    assert_matches_sql(kept, sql, data_dir)
+
+    parcels = result.collect()
+    assert all((row.outcome == "not_single") != row.single_unit for row in parcels)
+    assert all(set(row[5:]) == {None} for row in parcels if row.outcome != "kept")
+    changes = [row.single_unit - row.land_use_kept for row in parcels]
+    assert rows(outputs.read("against_land_use")) == [(changes.count(1), changes.count(-1))]
