@@ -6,8 +6,9 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -48,10 +49,10 @@ _HELP = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Iterable[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that need no more than ``(spark, data_dir)``, by name."""
     found = {}
-    for module in JOB_MODULES:
+    for module in modules:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
                 parameters = inspect.signature(function).parameters.values()
@@ -65,43 +66,43 @@ def commands() -> dict[str, Callable]:
     return {**{command.__name__: command for command in (*IMPORTS, *FILE_JOBS)}, **jobs()}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A subcommand for each job and import, with an option for each of its settings."""
     parser = argparse.ArgumentParser(prog="tablewright", description="Run a job and store its result.")
     subcommands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in commands().items():
+    for name, job in (offered or commands()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = subcommands.add_parser(name, help=summary, description=description)
-        if job not in IMPORTS:
+        if inspect.signature(job).return_annotation == "DataFrame":
             command.add_argument("--output-dir", required=True, help="the folder for the result and other deliveries")
         for setting in list(inspect.signature(job).parameters.values())[1:]:
             _add_setting(command, setting)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
     """Run the job, store its result under the job's name and show the first rows."""
-    settings = vars(build_parser().parse_args(arguments))
+    settings = vars(build_parser(offered).parse_args(arguments))
     name = settings.pop("job")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
     spark = build_session(f"tablewright {name}")
-    job = commands()[name]
+    job = (offered or commands())[name]
     if settings.get("model_from"):
         settings["model"] = Outputs(spark, settings["model_from"]).load_model("segments", KMeansModel)
     result = job(spark, **{key: value for key, value in settings.items() if key in inspect.signature(job).parameters})
-    if job not in IMPORTS:
+    if result is not None:
         Outputs(spark, settings["output_dir"]).deliver(name, result).show(PREVIEW_ROWS)
 
 
 def _add_setting(command: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
     option, default = f"--{setting.name.replace('_', '-')}", setting.default
     if default is setting.empty:
-        read = _read_database if setting.name == "database" else str
-        command.add_argument(option, required=True, type=read, help=_HELP[setting.name])
-    elif setting.name in _HELP:
-        command.add_argument(option, help=_HELP[setting.name])
+        read = {"Database": _read_database, "int": int}.get(setting.annotation, str)
+        command.add_argument(option, required=True, type=read, help=_HELP.get(setting.name))
+    elif setting.annotation == "str | None" and setting.name != "output_dir":
+        command.add_argument(option, help=_HELP.get(setting.name))
     elif isinstance(default, KMeansModel):
         command.add_argument("--model-from", help="the output folder of fit_segments, whose model to use")
     elif isinstance(default, bool):

@@ -5,11 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.functions.distance import squared_distance
 from tablewright.functions.missing import as_double
 from tablewright.functions.sql import array_of, double, named, quote, quote_all
-from tablewright.operators.clustering.points import coordinate_names, distinct_points, with_coordinates, with_nearest
+from tablewright.operators.clustering.points import (
+    coordinate_names,
+    distinct_points,
+    in_few_tasks,
+    with_coordinates,
+    with_nearest,
+)
 from tablewright.operators.clustering.seeding import KMeansSettings, starting_centres
 from tablewright.operators.filters import keep_present
 from tablewright.operators.joins import join_summary
@@ -31,7 +38,8 @@ def kmeans_per_group(
     scales = pin(rows.groupBy(quote(group)).agg(*named(_scale=parameters)))
     standardised = [f"({as_double(name)} - _scale[{i}][0]) / _scale[{i}][1]" for i, name in enumerate(features)]
     with distinct_points(rows, [group, *features], settings.seed) as distinct:
-        points = with_coordinates(join_summary(distinct, scales, [group]), standardised)
+        few = in_few_tasks(distinct, distinct.count() * k * settings.num_starts)
+        points = with_coordinates(join_summary(few, scales, [group]), standardised)
         starts = pin(starting_centres(points, group, [k], dimensions, settings), like=scales)
         models = pin(scales.join(_best_centres(points, starts, group, k, dimensions, settings), group), like=scales)
     assigned = _with_nearest_own(with_coordinates(join_summary(rows, models, [group]), standardised), k, dimensions)
@@ -74,34 +82,38 @@ def _best_centres(
             "_has_emptied",
         )
         state = pin(advanced, like=state)
-        if not state.filter("_goes_on AND _has_emptied").isEmpty():
-            state = pin(_reseeded(state, assigned, group, dimensions), like=state)
-        if state.filter("_goes_on").isEmpty():
+        going = state.filter("_goes_on").orderBy(F.desc("_has_emptied")).first()
+        if going is None:
             break
+        if going["_has_emptied"]:
+            state = pin(_reseeded(state, assigned, group, dimensions), like=state)
     # Rounding the inertia lets the first of equally good starts win on every run.
     return state.groupBy(key).agg(*named(centres="min_by(centres, (float(_inertia), _start))"))
 
 
 def _measure(assigned: DataFrame, key: str, dimensions: int) -> DataFrame:
-    """For each start: its inertia, the ``_means`` of its occupied clusters, and the longest ``_step`` to one."""
+    """For each start: its inertia, its occupied ``centres``, their ``_means``, and the longest ``_step`` to one."""
     means = [f"sum(_weight * {x}) / sum(_weight)" for x in coordinate_names(dimensions)]
-    own_centre = [f"centres[cluster][{axis}]" for axis in range(dimensions)]
-    start = [key, "_start", "centres", "_has_settled"]
+    own_centre = [f"min(centres[cluster][{axis}])" for axis in range(dimensions)]
+    start = [key, "_start", "_has_settled"]
     clusters = assigned.groupBy(*start, "cluster").agg(
         *named(
+            _centre=array_of(own_centre),
             _mean=array_of(means),
             _step=f"sqrt({squared_distance(own_centre, means)})",
             _squares="sum(_weight * squared_distance)",
             _before="max(_inertia)",
+            _wanted="max(size(centres))",
         )
     )
     return clusters.groupBy(*start).agg(
         *named(
+            centres="sort_array(collect_list(_centre))",
             _means="sort_array(collect_list(_mean))",
             _step="max(_step)",
             _inertia="sum(_squares)",
             _gain="max(_before) - sum(_squares)",
-            _has_emptied="count(*) < size(centres)",
+            _has_emptied="count(*) < max(_wanted)",
         )
     )
 

@@ -107,8 +107,9 @@ def cluster_grid(df: DataFrame, clustering: Clustering, x: str, y: str, bins: in
     cells = scatter_density(members, [x], y, by=["cluster"], bins=bins).groupBy("x_bin", "y_bin")
     counts = array_of(f"sum(if(cluster = {number}, num_rows, 0))" for number in range(len(model.centres)))
     totals = cells.agg(*named(_rows=counts, num_rows="sum(num_rows)", x_lower="min(x_lower)", y_lower="min(y_lower)"))
+    offsets, spans = model.scaler.offsets, model.scaler.spans
     fitted_edges = {
-        f"{axis}_lower_fit": f"({axis}_lower - {double(model.scaler.offsets[name])}) / {double(model.scaler.spans[name])}"
+        f"{axis}_lower_fit": f"({axis}_lower - {double(offsets[name])}) / {double(spans[name])}"
         for axis, name in (("x", x), ("y", y))
     }
     centroids = list(zip(clustering.centroids(x), clustering.centroids(y)))

@@ -68,7 +68,8 @@ def starting_centres(
         for axis, x in enumerate(coordinates)
     }
     weighted = cells.groupBy(key, "_candidate").agg(*named(**means, _weight="sum(_weight)"))
-    return _recluster(weighted.selectExpr("*", f"explode({array_of(map(str, ks))}) AS _k"), group, coordinates, settings)
+    per_k = weighted.selectExpr("*", f"explode({array_of(map(str, ks))}) AS _k")
+    return _recluster(per_k, group, coordinates, settings)
 
 
 def _with_distances(points: DataFrame, candidates: DataFrame, group: str, coordinates: Sequence[str]) -> DataFrame:

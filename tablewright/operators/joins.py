@@ -74,7 +74,7 @@ def join_skewed(
         raise ValueError(f"the join must be inner or left, not {how!r}")
     keys = list(keys)
     counted = facts if frequencies_from is None else frequencies_from
-    hot_keys = [] if _spark_will_broadcast(entities) else _frequent_keys(counted, keys)
+    hot_keys = [] if _spark_will_broadcast(entities) else hot_keys_of(counted, keys)
     if not hot_keys:
         return facts.join(entities, keys, how)
     # A list of values for each column is a filter that reaches the file scans of both sides.
@@ -101,12 +101,13 @@ def _spark_will_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= threshold
 
 
-def _frequent_keys(df: DataFrame, keys: Sequence[str]) -> list[Row]:
+def hot_keys_of(df: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """The most frequent keys in a sample; enough of them that no other can hold more than one task's share."""
     names = quote_all(keys)
     sampled = df.select(*names).sample(HOT_KEY_SAMPLE, seed=0).filter(all_of(f"{name} IS NOT NULL" for name in names))
     sightings = sampled.groupBy(*names).agg(*named(_sightings="count(*)"))
     frequent = sightings.filter(f"_sightings >= {MIN_HOT_KEY_SIGHTINGS}").orderBy(F.desc("_sightings"), *names)
-    return frequent.limit(MAX_HOT_KEYS).drop("_sightings").collect()
+    return frequent.limit(max(MAX_HOT_KEYS, task_count(df.sparkSession))).drop("_sightings").collect()
 
 
 def require_unique(df: DataFrame, key: str) -> DataFrame:

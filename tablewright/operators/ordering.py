@@ -73,7 +73,8 @@ def with_running_total(
     ranged = store(df.repartitionByRange(*quote_all(order_by)).selectExpr("*", "spark_partition_id() AS _range"))
     sums = dict(ranged.groupBy("_range").sum(amount).collect())
     before = accumulate((sums.get(number, 0) for number in range(max(sums, default=0))), initial=0)
-    total = f"{lookup(list(before), '_range', 'bigint')} + sum({quote(amount)}) OVER (PARTITION BY _range ORDER BY {order})"
+    within = f"sum({quote(amount)}) OVER (PARTITION BY _range ORDER BY {order})"
+    total = f"{lookup(list(before), '_range', 'bigint')} + {within}"
     return ranged.select(*quote_all(df.columns), *named(**{name: total}))
 
 

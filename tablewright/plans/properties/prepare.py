@@ -99,7 +99,7 @@ def prepare_single_unit_properties(spark: SparkSession, data_dir: str, output_di
     joined = acquired.join(units.select(PARCEL_KEY, "known_single", "single_unit"), PARCEL_KEY)
     marked = materialize(joined.selectExpr("*", f"coalesce({HOME_CLEANING.keep_where}, false) AS land_use_kept"))
     cleaning = fit_cleaning(marked, replace(HOME_CLEANING, keep_where="single_unit"), ignore=marks)
-    changes = named(gained="count_if(single_unit AND NOT land_use_kept)", lost="count_if(land_use_kept AND NOT single_unit)")
+    changes = named(gained="count_if(single_unit > land_use_kept)", lost="count_if(single_unit < land_use_kept)")
     outputs.deliver_all(prepared_single_units=cleaning.transform(marked), against_land_use=marked.agg(*changes))
 
     prepared = cleaning.stages(marked)[-1].columns

@@ -28,7 +28,12 @@ TRAITS = {
 LIKENESS = [["bedroom_band", "bathroom_band", "area_band"], ["use_band"], list(TRAITS)]
 
 # Visited parcels are alike by their land use, then also by the count on the roll, and then also by their size.
-VISITED_LIKENESS = [["use_band"], ["use_band", "unit_band"], ["use_band", "unit_band", "area_band"], ["unit_band", *TRAITS]]
+VISITED_LIKENESS = [
+    ["use_band"],
+    ["use_band", "unit_band"],
+    ["use_band", "unit_band", "area_band"],
+    ["unit_band", *TRAITS],
+]
 
 # Within a group, the estimate so far counts as this many parcels, so small groups change it little.
 PRIOR_PARCELS = 5

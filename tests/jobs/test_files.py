@@ -29,7 +29,8 @@ def cells_by_pandas(data_dir, name, key, drop=(), column_share=0.5, row_share=0.
 
 
 def test_the_routine_cleaning_matches_pandas(spark, data_dir, outputs):
-    expected = [cell for name, rules in tables.ROUTINE_RULES.items() for cell in cells_by_pandas(data_dir, name, **rules)]
+    routines = tables.ROUTINE_RULES.items()
+    expected = [cell for name, rules in routines for cell in cells_by_pandas(data_dir, name, **rules)]
     assert_same_rows(tables.prepare_flowers_and_customers(spark, data_dir, outputs.folder), expected)
     assert outputs.read(FLOWERS).columns == ["row_id", "sepal_width", "petal_length", "petal_width", "species"]
     assert outputs.read(CUSTOMERS).filter("gender IS NULL OR spending_score IS NULL").isEmpty()

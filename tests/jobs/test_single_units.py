@@ -70,7 +70,8 @@ def test_single_units_are_prepared_like_single_homes_and_all_parcels_are_account
     assert_same_rows(result.select(*marks), inferred.select(*marks))
 
     singles = ", ".join(map(str, column(result.filter("single_unit"), "parcelid"))) or "NULL"
-    sql, replaced = re.subn(r"propertylandusetypeid IN \([^)]*\)", f"parcelid IN ({singles})", prepare_sql.PREPARED_HOMES)
+    by_land_use = r"propertylandusetypeid IN \([^)]*\)"
+    sql, replaced = re.subn(by_land_use, f"parcelid IN ({singles})", prepare_sql.PREPARED_HOMES)
     kept = result.filter("outcome = 'kept'").select(*prepare.PREPARED_COLUMNS, "num_columns")
     assert replaced and outputs.read("prepared_single_units").count() == kept.count()
     assert_matches_sql(kept, sql, data_dir)

@@ -38,7 +38,8 @@ def test_a_sparse_target_is_null_in_every_delivery(spark, small_data, tmp_path,
     assert_matches_sql(result, prepare_sql.SPLIT_TARGETS, data_dir)
     for kind in ("", "_features", "_target"):
         assert sum(outputs.read(name + kind).count() for name in ("train", "validate", "test")) == result.count() > 0
-    assert_matches_sql(explore.explore_properties(spark, data_dir, outputs.folder), explore_sql.TRAIN_COMPARISONS, data_dir)
+    findings = explore.explore_properties(spark, data_dir, outputs.folder)
+    assert_matches_sql(findings, explore_sql.TRAIN_COMPARISONS, data_dir)
     assert {row.train_rows for row in explore.regress_error(spark, data_dir, outputs.folder).collect()} == {0}
 
 

@@ -37,7 +37,8 @@ def test_the_p_value_of_a_correlation_of_four_rows(table):
 
 def test_a_regression_with_many_levels(spark):
     random = np.random.default_rng(3)
-    values = pd.DataFrame({"g": random.integers(300, size=900), "a": random.normal(1e4, 50, 900), "b": random.random(900)})
+    values = pd.DataFrame({"g": random.integers(300, size=900), "a": random.normal(1e4, 50, 900)})
+    values["b"] = random.random(900)
     values["y"] = 0.01 * values.a - values.b + np.sin(values.g) + random.normal(size=900)
     fit = fit_linear(spark.createDataFrame(values), "y", ["a", "b"], "g")
     expected, predict = least_squares(values, "y", ["a", "b"], "g")

@@ -124,7 +124,8 @@ def seeded_with(spark, monkeypatch):
     def use(*starts: list[float]) -> None:
         def given(points, group, ks, *_):
             listed = literal([[[float(x), 0.0] for x in start] for start in starts])
-            return points.select(group).distinct().selectExpr("*", f"{ks[0]}", f"posexplode({listed}) AS (_start, centres)")
+            groups = points.select(group).distinct()
+            return groups.selectExpr("*", f"{ks[0]}", f"posexplode({listed}) AS (_start, centres)")
 
         monkeypatch.setattr(kmeans, "starting_centres", given)
         monkeypatch.setattr(grouped, "starting_centres", given)
