@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.functions.sql import double
 from tablewright.llm import (
     exact_dedup,
     mixing,
@@ -75,7 +76,8 @@ def score_quality(spark: SparkSession, data_dir: str, threshold: float = QUALITY
     """Score every document's quality, and mark the fifth whose labels were held out of the fit."""
     docs = read_as_stored(spark, data_dir, "documents")
     scored = fit_quality_model(spark, docs, data_dir).score(docs)
-    return scored.selectExpr("doc_id", f"{IS_HELD_OUT} AS held_out", "score", f"int(score >= {threshold}D) AS predicted")
+    predicted = f"int(score >= {double(threshold)}) AS predicted"
+    return scored.selectExpr("doc_id", f"{IS_HELD_OUT} AS held_out", "score", predicted)
 
 
 def find_neighbours(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:
@@ -110,16 +112,26 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_and_summarise(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokens.cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return packing.pack(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), SEQUENCE_TOKENS)
+    summaries = _pieces(docs, tokenizer_dir).selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32")
+    return packing.pack(summaries, SEQUENCE_TOKENS)
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into as few sequences of 4096 tokens as best fit can."""
+    """Place all documents in as few sequences of 4096 tokens as best fit can."""
     return pack_and_summarise(read_as_stored(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def build_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences themselves, with their token ids and document boundaries."""
+    pieces = _pieces(read_as_stored(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.assemble(packing.pack(pieces, SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return tokens.cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+
+
 def store_in_shards(spark: SparkSession, data_dir: str, folder: str, num_shards: int, max_shards: int = 256) -> None:
     """Store all documents in shards of equal bytes."""
     settings = sharding.ShardSettings(max_shards=max_shards)

@@ -46,7 +46,7 @@ class Projection:
 
     def reach(self, radius: float, projected: np.ndarray) -> float:
         """The squared projected distance past which the stopping test holds, with room for rounding."""
-        return self.stretch * radius**2 + 1e-20 * (projected @ projected)
+        return self.stretch * (radius**2 + 1e-22 * (projected @ projected))
 
 
 class Shard:

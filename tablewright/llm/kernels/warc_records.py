@@ -38,8 +38,9 @@ def base32_sha1(payload: bytes) -> str:
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """One whole record. Fields whose value is None are left out."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
-    return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), _BLANK_LINE, block, _BLANK_LINE])
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    header = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"])
+    return b"".join([header.encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 
 def dictionary_frame(dictionary: bytes) -> bytes:

@@ -8,7 +8,8 @@ cell. The distance found there says, through the chi-square test, which other ce
 from __future__ import annotations
 
 import itertools
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -107,6 +108,13 @@ class VectorIndex:
             ranked = found.selectExpr("query_id", f"{rank} AS rank", "vec_id", "score")
             return materialize(ranked.filter(f"rank <= {self.k}"))
 
+    def recall(self, queries: DataFrame) -> float | None:
+        """The share of the true neighbours that ``search`` finds, against a search that verifies every vector."""
+        endless = replace(self.router, projection=replace(self.router.projection, stretch=math.inf))
+        found = self.search(queries).selectExpr("query_id", "vec_id", "1 AS is_found")
+        compared = replace(self, router=endless).search(queries).join(found, ["query_id", "vec_id"], "left")
+        return compared.selectExpr("avg(coalesce(is_found, 0))").first()[0]
+
     def _visit(self, queries: DataFrame, at_home: bool) -> DataFrame:
         bounded = queries.selectExpr(
             "vec_id", "embedding", "coalesce(radius, double('inf')) AS radius", "xxhash64(vec_id) AS draw"

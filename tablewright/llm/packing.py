@@ -33,7 +33,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     key = free_name(pieces, "_piece")
     keyed = materialize(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()))
     too_long = f"raise_error({literal(f'a piece is longer than {capacity} tokens')})"
-    sizes = keyed.filter("length > 0").selectExpr(f"{key} AS id", f"if(length > {capacity}, {too_long}, length) AS size")
+    sizes = keyed.filter("length > 0").select(*named(id=key, size=f"if(length > {capacity}, {too_long}, length)"))
     with scratch_tables(pieces.sparkSession) as store:
         places = materialize(_place(sizes, capacity, store).toDF(key, "sequence_id", "offset"))
     return keyed.join(places, key, "left").drop(key)
@@ -127,11 +127,13 @@ def _match(state: DataFrame, plan: list[tuple], store: Store) -> DataFrame:
 def _fill(gaps: DataFrame, pieces: DataFrame, capacity: int) -> DataFrame:
     """Give the matched pieces their ``offset``, and the gaps their new ``size``."""
     rows = pieces.union(gaps.selectExpr("is_gap", "id", "size", "id AS sequence"))
-    room = "sum(if(is_gap, size, -size)) OVER (PARTITION BY coalesce(sequence, -1 - id) ORDER BY is_gap DESC, size DESC, id"
+    # A piece without a sequence is a group of its own, or all of those would meet in one task.
+    in_order = "PARTITION BY coalesce(sequence, -1 - id) ORDER BY is_gap DESC, size DESC, id"
+    room = "sum(if(is_gap, size, -size))"
     measured = rows.selectExpr(
         "*",
-        f"{room} ROWS UNBOUNDED PRECEDING) AS room_after",
-        f"{room} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS room_left",
+        f"{room} OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS room_after",
+        f"{room} OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS room_left",
     )
     return measured.filter("NOT is_gap OR room_left > 0").selectExpr(
         "is_gap",

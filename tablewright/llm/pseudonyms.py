@@ -77,6 +77,5 @@ def _replacement(formats: Sequence[Format], key: str, inverse: bool) -> str:
     written = let(
         "_new", let("_radices", of_format(lambda each: each.radices), permuted), of_format(lambda each: each.written)
     )
-    return let(
-        "_format", f"CASE {' '.join(tests)} END", struct_of(kind=kind, written=f"if(_format IS NULL, _value, {written})")
-    )
+    replacement = struct_of(kind=kind, written=f"if(_format IS NULL, _value, {written})")
+    return let("_format", f"CASE {' '.join(tests)} END", replacement)

@@ -67,6 +67,7 @@ def test_no_documents_have_no_duplicates(no_docs):
 def test_components_equal_those_of_a_plain_search(table, shape):
     draw = random.Random(1)
     nodes = draw.sample(range(-500, 500), 150)
-    links = list(itertools.pairwise(nodes[:40])) if shape == "path" else [tuple(draw.choices(nodes, k=2)) for _ in range(90)]
+    at_random = [tuple(draw.choices(nodes, k=2)) for _ in range(90)]
+    links = list(itertools.pairwise(nodes[:40])) if shape == "path" else at_random
     found = connected_components(table("a bigint, b bigint", *links, *links[:5], (None, 3), (4, 4)))
     assert_same_rows(found, [pair for pair in smallest_reachable(nodes, links).items() if pair[0] != pair[1]])

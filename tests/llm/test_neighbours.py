@@ -36,7 +36,7 @@ def test_the_job_finds_nearly_all_true_neighbours(spark, medium_data):
 
 def test_many_cells_and_a_vector_that_fills_a_third_of_the_table(table):
     random = np.random.default_rng(1)
-    vectors = (random.normal(size=(30, 24))[random.integers(30, size=3000)] + random.normal(0, 0.3, (3000, 24)))
+    vectors = random.normal(size=(30, 24))[random.integers(30, size=3000)] + random.normal(0, 0.3, (3000, 24))
     vectors[::3] = vectors[0]
     vectors = vectors.astype(np.float32)
     embeddings = table(EMBEDDINGS, *enumerate(vectors.tolist()))
@@ -48,6 +48,14 @@ def test_many_cells_and_a_vector_that_fills_a_third_of_the_table(table):
     assert_same_rows(found.filter("query_id = 2940").select("vec_id", "score"), [(3 * n, 0.0) for n in range(10)])
 
 
+def test_an_index_measures_its_own_recall(table):
+    vectors = np.random.default_rng(2).normal(size=(500, 24)).astype(np.float32)
+    embeddings = table(EMBEDDINGS, *enumerate(vectors.tolist()))
+    hasty, queries = build_index(embeddings, IndexSettings(confidence=0.3)), embeddings.filter("vec_id < 30")
+    by_brute_force = recall(hasty.search(queries), np.arange(500), vectors, range(30))
+    assert by_brute_force < 0.9 and hasty.recall(queries) == pytest.approx(by_brute_force)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(table):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [1, 1, 1]]
     rows = [(0, [1, 1]), (2, [1, 4]), (1, [4, 1]), (1, [4, 1]), (3, [1, 1]), (None, [1, 2]), *enumerate(unusable, 10)]

@@ -1,5 +1,6 @@
 """Each stage acts on what the stage before it kept."""
 
+import random
 from collections import Counter
 
 import pandas as pd
@@ -37,10 +38,11 @@ def stage_results(spark, medium_data, tmp_path, monkeypatch):
 def test_every_stage_takes_effect_among_odd_rows(spark, medium_data, table, odd_docs, stage_results):
     given = read_pandas(medium_data, "documents").merge(read_pandas(medium_data, "labels"))
     good = given[(given.quality == 1) & given.n_chars.between(2000, 4000)].text.iloc[0]
-    # The junk and the copies are made up for the test.
+    # The copies, and junk of a kind that the labels mark as bad, are made up for the test.
+    draw = random.Random(0)
     planted = table(
         "doc_id bigint, text string",
-        (5001, " ".join(f"{word}$$$" for word in words(good))),
+        (5001, " ".join(word + 3 * draw.choice("$%&#*") for word in words(good))),
         (5002, f"{good}\n\n\n\n"),
         (5003, good),
         (5004, edited(good, 100)),
@@ -52,6 +54,7 @@ def test_every_stage_takes_effect_among_odd_rows(spark, medium_data, table, odd_
 
     assert {5002, 5003, 5004} == set(classified.doc_id) & {5001, 5002, 5003, 5004}
     assert given[(given.quality == 1) & (given.doc_id > 10)].doc_id.isin(classified.doc_id.dropna()).mean() > 0.97
+    assert given[given.quality == 0].doc_id.isin(classified.doc_id.dropna()).mean() < 0.3
     assert {5002, 5004} == set(distinct.doc_id) & {5002, 5003, 5004}
     assert distinct.text.is_unique and 5004 not in set(unlike.doc_id)
     assert len(raw) > len(classified) > len(distinct) > len(unlike) > mixed.doc_id.nunique()

@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from tablewright import cli
+from tablewright.llm.__main__ import COMMANDS
 from tablewright.llm.sharding import SIZE, ShardedCorpus, ShardSettings
 from tests.helpers import assert_same_rows, column
 
@@ -59,6 +61,13 @@ def test_odd_rows_are_stored_as_they_are(corpus, odd_docs):
     assert_same_rows(corpus.read().drop("shard", "slot"), odd_docs.drop("shard", "slot"))
 
 
+def test_documents_are_stored_and_resharded_from_the_command_line(small_data, tmp_path, outputs):
+    folder = ["--folder", str(tmp_path / "shards"), "--num-shards"]
+    cli.main(["store_in_shards", "--data-dir", small_data, *folder, "3"], COMMANDS)
+    cli.main(["reshard_documents", "--output-dir", outputs.folder, *folder, "2"], COMMANDS)
+    assert set(column(outputs.read("reshard_documents"), "shard")) == {0, 1}
+
+
 def test_no_documents_make_empty_shards(corpus, no_docs):
     corpus.create(no_docs, [1, 1])
     assert corpus.reshard([1] * 3).count() == corpus.read().count() == 0
