@@ -21,9 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from tablewright.functions.sql import named
-from tablewright.llm.batches import map_groups, map_texts, with_blocks
+from tablewright.llm.batches import map_groups, map_texts
 from tablewright.llm.columns import broadcast_if_small, id_and_text
 from tablewright.llm.components import connected_components
+from tablewright.llm.groups import with_blocks
 from tablewright.llm.kernels.minhash import band_keys, merge_similar, signatures
 from tablewright.llm.kernels.ragged import Ragged
 from tablewright.llm.kernels.shingles import shingle_sets

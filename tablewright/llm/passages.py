@@ -8,9 +8,10 @@ Cartesian tree of the document's hashes. A text of ``n`` words has only about ``
    however many documents share a passage.
 2. The matches that put a document in one alignment with one source are joined as intervals. Starts that
    enough hash functions cover are candidates, and are verified on the shingle sets of both passages.
-3. The first document with a token may hold the token without the passage. So a start whose windows are all
-   shared, but that was not found identical with a source, is looked up once more by a hash of the whole
-   passage. No exact repeat is thus missed; a changed one is found with high probability.
+3. The first document with a token may hold the token without the passage. So a start whose windows all
+   occur earlier, but that was not found identical with a source, is looked up once more, by a hash of the
+   whole passage, among all passages that have its least token. No exact repeat is thus missed; a changed
+   one is found with high probability.
 """
 
 from __future__ import annotations
@@ -24,22 +25,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.sql import as_columns, let, named
-from tablewright.llm.batches import map_texts, with_blocks
+from tablewright.functions.sql import as_columns, let, named, struct_of
+from tablewright.llm.batches import map_texts
 from tablewright.llm.columns import broadcast_if_small, free_name, id_and_text
+from tablewright.llm.groups import with_blocks, with_group_values
 from tablewright.llm.kernels import windows
 from tablewright.llm.kernels.ragged import Ragged, ranges
 from tablewright.llm.kernels.shingles import run_hashes, scramble, word_hashes
-from tablewright.operators.joins import join_summary
+from tablewright.operators.joins import join_skewed
 from tablewright.workspace import Store, materialize, scratch_tables
 
 # Rows that share an id but not a text are told apart by a hash of the text.
 _DOCUMENT = ("doc_id", "version")
 _ALIGNMENT = ("source_id", "source_version", "shift")
 _INTERVAL_SCHEMA = "doc_id bigint, version int, first int, last int"
+_IS_LATER = "doc_id > source_id"
 
 _TOKENS_PER_REQUEST = 2**20
 
+# Intervals that touch one stretch of so many starts are taken to overlap, which makes that test an equi-join.
+_STRETCH_STARTS = 32
+
 
 @dataclass(frozen=True)
 class PassageSettings:
@@ -76,7 +82,7 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
     """Cut from each ``text`` what repeats a document with a smaller id; add ``removed_words`` and ``spans``.
 
     A span has the ``start`` and the exclusive ``end`` in words of the original text, the ``source_id`` of a
-    document that it repeats, and the least ``similarity`` of its passages. Spans are trimmed to the words
+    document that it repeats, and the ``similarity`` of its closest passage. Spans are trimmed to the words
     that really repeat, and have at least ``min_words``. A to Z count as lower case, and white space does
     not count; outside the spans it stays as it was.
 
@@ -101,28 +107,36 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
 
 def _repeats(texts: DataFrame, settings: PassageSettings, store: Store) -> DataFrame:
     """Word ranges that repeat an earlier document. They may overlap."""
-    schema = f"{_INTERVAL_SCHEMA}, key bigint, centre int, is_first boolean"
+    schema = f"{_INTERVAL_SCHEMA}, key bigint, centre int, first_centre int, hash_number tinyint"
     with scratch_tables(texts.sparkSession) as store_briefly:
         all_windows = store_briefly(map_texts(texts, partial(_windows, settings=settings), schema))
-        places = {"source_version": "min_by(version, doc_id)", "source_centre": "min_by(centre, doc_id)"}
-        sources = store_briefly(_first_holders(all_windows.filter("is_first"), **places))
-        matched = join_summary(all_windows, sources, ["key"]).selectExpr("*", "source_centre - centre AS shift")
-        shared = store(matched.select(*_DOCUMENT, "first", "last", *_ALIGNMENT))
+        places = {"source_version": "min_by(version, doc_id)", "source_centre": "min_by(first_centre, doc_id)"}
+        matched = _with_source(all_windows, store_briefly, **places).selectExpr("*", "source_centre - centre AS shift")
+        shared = store(matched.select(*_DOCUMENT, "first", "last", *_ALIGNMENT, "key", "hash_number"))
 
-    later = shared.filter("doc_id > source_id")
-    candidates = _covered(later, [*_DOCUMENT, *_ALIGNMENT], settings.min_agreeing)
+    candidates = _covered(shared.filter(_IS_LATER), [*_DOCUMENT, *_ALIGNMENT], settings.min_agreeing)
     verified = store(_verify(texts, store(candidates), settings, store))
-
-    settled = verified.filter("is_identical").selectExpr(*_DOCUMENT, "first", "last", f"-{settings.num_hashes}")
-    votes = shared.selectExpr(*_DOCUMENT, "first", "last", "1 AS votes").union(settled)
-    exact = _exact_repeats(texts, _covered(votes, _DOCUMENT, settings.num_hashes, "votes"), settings, store)
+    exact = _exact_repeats(texts, _unsettled(shared, verified, settings, store), settings, store)
     return verified.select(*exact.columns).union(exact)
 
 
-def _first_holders(rows: DataFrame, **details: str) -> DataFrame:
-    """For each ``key`` that several documents have, the first of them."""
-    holders = rows.groupBy("key").agg(*named(source_id="min(doc_id)", last_id="max(doc_id)", **details))
-    return holders.filter("source_id < last_id").drop("last_id")
+def _with_source(rows: DataFrame, store: Store, **details: str) -> DataFrame:
+    """The rows whose ``key`` several documents have, with the first of these as ``source_id``."""
+    spanned = with_group_values(rows, "key", store, source_id="min(doc_id)", last_id="max(doc_id)", **details)
+    return spanned.filter("source_id < last_id")
+
+
+def _unsettled(shared: DataFrame, verified: DataFrame, settings: PassageSettings, store: Store) -> DataFrame:
+    """Intervals that hold every start that may yet be an exact repeat, and every start that it could repeat."""
+    settled = verified.filter("is_identical").selectExpr(*_DOCUMENT, "first", "last", f"-{settings.num_hashes}")
+    votes = shared.filter(_IS_LATER).selectExpr(*_DOCUMENT, "first", "last", "1 AS votes").union(settled)
+    stretches = f"explode(sequence(first DIV {_STRETCH_STARTS}, last DIV {_STRETCH_STARTS})) AS stretch"
+    in_doubt = _covered(votes, _DOCUMENT, settings.num_hashes, "votes").selectExpr(*_DOCUMENT, stretches)
+    # Equal passages have the same least token under every hash function, so one function finds them all.
+    under_one_hash = shared.filter("hash_number = 0")
+    stretched = under_one_hash.filter(_IS_LATER).selectExpr(*_DOCUMENT, "key", stretches)
+    keys_in_doubt = stretched.join(in_doubt, [*_DOCUMENT, "stretch"], "semi").select("key").distinct()
+    return _covered(join_skewed(under_one_hash, store(keys_in_doubt), ["key"]), _DOCUMENT, 1)
 
 
 def _covered(intervals: DataFrame, keys: Sequence[str], at_least: int, weight: str = "1") -> DataFrame:
@@ -154,13 +168,13 @@ def _verify(texts: DataFrame, candidates: DataFrame, settings: PassageSettings,
     ours = excerpts.filter("shift IS NOT NULL").withColumns(as_columns(dict(zip(keys[2:], in_source[2:]))))
     theirs = excerpts.filter("shift IS NULL").select(*_DOCUMENT, "first", "last", "tokens").toDF(*keys, "source_tokens")
     schema = f"{_INTERVAL_SCHEMA}, start int, end int, source_id bigint, similarity double, is_identical boolean"
-    return map_texts(join_summary(ours, theirs, keys), partial(_similar_runs, settings=settings), schema, "tokens")
+    return map_texts(join_skewed(ours, theirs, keys), partial(_similar_runs, settings=settings), schema, "tokens")
 
 
 def _exact_repeats(texts: DataFrame, suspects: DataFrame, settings: PassageSettings, store: Store) -> DataFrame:
     hashing = partial(_passage_hashes, settings=settings)
     passages = store(_from_texts(texts, suspects, hashing, f"{_INTERVAL_SCHEMA}, key bigint", store))
-    later = join_summary(passages, store(_first_holders(passages)), ["key"]).filter("doc_id > source_id")
+    later = _with_source(passages, store).filter(_IS_LATER)
     return _covered(later, [*_DOCUMENT, "source_id"], 1).selectExpr(
         *_DOCUMENT, "first AS start", f"last + {settings.min_words} AS end", "source_id", "1D AS similarity"
     )
@@ -181,10 +195,13 @@ def _merge_spans(repeats: DataFrame, min_words: int) -> DataFrame:
     numbered = repeats.selectExpr("*", f"if(start <= {reach}, 0, 1) AS opens").selectExpr(
         "*", f"sum(opens) OVER ({in_order}) AS span"
     )
-    source = "min_by(source_id, (start - end, source_id))"
-    spans = numbered.groupBy(*_DOCUMENT, "span").agg(
-        *named(merged=f"struct(min(start) AS start, max(end) AS end, {source} AS source_id, min(similarity) AS similarity)")
+    merged = struct_of(
+        start="min(start)",
+        end="max(end)",
+        source_id="min_by(source_id, (-similarity, source_id))",
+        similarity="max(similarity)",
     )
+    spans = numbered.groupBy(*_DOCUMENT, "span").agg(*named(merged=merged))
     long_enough = spans.filter(f"merged.end - merged.start >= {min_words}")
     return long_enough.groupBy(*_DOCUMENT).agg(*named(spans="array_sort(collect_list(merged))"))
 
@@ -193,8 +210,8 @@ def _without_spans(spans: str) -> str:
     """The ``text`` less the words in the spans, each of which takes the white space after it along."""
     words = r"regexp_extract_all(text, r'[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+', 0)"
     stretch = "array_join(slice(_words, _from + 1, _to - _from), '')"
-    kept = f"zip_with(array_prepend({spans}.end, 0), array_append({spans}.start, size(_words)), (_from, _to) -> {stretch})"
-    return let("_words", words, f"array_join({kept}, '')")
+    bounds = f"array_prepend({spans}.end, 0), array_append({spans}.start, size(_words))"
+    return let("_words", words, f"array_join(zip_with({bounds}, (_from, _to) -> {stretch}), '')")
 
 
 def _tokens(batch: pa.RecordBatch, settings: PassageSettings) -> Ragged:
@@ -208,14 +225,20 @@ def _intervals(owners: pa.RecordBatch, rows: np.ndarray, first: np.ndarray, last
 
 def _windows(batch: pa.RecordBatch, settings: PassageSettings) -> pa.RecordBatch:
     tokens, per_hash = _tokens(batch, settings), []
-    for salt in np.random.default_rng(settings.seed).integers(2**64, size=settings.num_hashes, dtype=np.uint64):
+    salts = np.random.default_rng(settings.seed).integers(2**64, size=settings.num_hashes, dtype=np.uint64)
+    for number, salt in enumerate(salts):
         hashes = Ragged(scramble(tokens.values ^ salt), tokens.offsets)
         centres, firsts, lasts = windows.compact_windows(hashes, settings.tokens)
         rows = np.searchsorted(tokens.offsets, centres, side="right") - 1
         keys, base = hashes.values[centres].view(np.int64), tokens.offsets[rows]
-        is_first = np.zeros(len(keys), bool)
-        is_first[np.unique(keys ^ rows, return_index=True)[1]] = True
-        more = {"key": keys, "centre": (centres - base).astype(np.int32), "is_first": is_first}
+        places = (centres - base).astype(np.int32)
+        _, first_of_key, own_key = np.unique(keys ^ rows, return_index=True, return_inverse=True)
+        more = {
+            "key": keys,
+            "centre": places,
+            "first_centre": places[first_of_key[own_key]],
+            "hash_number": np.full(len(keys), number, np.int8),
+        }
         per_hash.append(_intervals(batch, rows, firsts - base, lasts - base, **more))
     return pa.concat_batches(per_hash)
 
@@ -264,8 +287,8 @@ def _similar_runs(pairs: pa.RecordBatch, settings: PassageSettings) -> pa.Record
     similarity[~is_identical] = windows.jaccard(*both, places[~is_identical], length)
 
     opening, closing = _run_bounds(is_identical + 2 * (similarity >= settings.min_similarity), rows)
-    least = np.minimum.reduceat(similarity, opening)
-    opening, closing, least = (each[least >= settings.min_similarity] for each in (opening, closing, least))
+    best = np.maximum.reduceat(similarity, opening)
+    opening, closing, best = (each[best >= settings.min_similarity] for each in (opening, closing, best))
     starts = ranges(pairs["first"].to_numpy(), counts)
     own_head = windows.shared_tokens(*both, places[opening], length).argmax(axis=1)
     own_tail = windows.shared_tokens(*both, places[closing], length)[:, ::-1].argmax(axis=1)
@@ -273,7 +296,7 @@ def _similar_runs(pairs: pa.RecordBatch, settings: PassageSettings) -> pa.Record
         "start": (starts[opening] + own_head).astype(np.int32),
         "end": (starts[closing] + settings.min_words - own_tail).astype(np.int32),
         "source_id": pairs["source_id"].take(rows[opening]),
-        "similarity": least,
+        "similarity": best,
         "is_identical": is_identical[opening],
     }
     return _intervals(pairs, rows[opening], starts[opening], starts[closing], **more)
