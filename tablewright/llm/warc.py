@@ -24,12 +24,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.files import StoragePath
+from tablewright.functions.hashing import uniform
 from tablewright.functions.sql import named
 from tablewright.llm.batches import Batches, map_batches
 from tablewright.llm.dictionaries import compressor, draw_pieces, train_dictionary
 from tablewright.llm.kernels.warc_records import Record, base32_sha1, dictionary_frame, format_record, read_records
 from tablewright.operators.joins import join_summary
-from tablewright.workspace import Store, scratch_tables, spread
+from tablewright.workspace import Store, scratch_tables, task_count
 
 INDEX_SCHEMA = "page_id bigint, record_type string, archive string, offset bigint, length bigint"
 RECORD_SCHEMA = (
@@ -51,7 +52,7 @@ class WarcSettings:
         revisit_from_bytes: equal payloads of at least this size are stored once.
         archive_bytes: a task starts a new archive once the present one has reached this size.
         dictionary_bytes: the largest size of the dictionary.
-        sample_records: the dictionary is learned from this many records...
+        sample_records: the dictionary is learned from at most this many records...
         sample_bytes: ...each with a piece of its payload of at most this size.
         level: the Zstandard compression level.
     """
@@ -86,12 +87,10 @@ def write_warc(
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     with scratch_tables(spark) as store:
         planned = _with_originals(pages, settings.revisit_from_bytes, store)
-        sample = draw_pieces(planned, "payload", settings.sample_bytes, settings.sample_records).collect()
-        records = [_format(page.asDict(), date, uuid.uuid5(uuid.NAMESPACE_OID, str(n))) for n, page in enumerate(sample)]
         write = partial(
             _write_archives,
             folder=StoragePath(spark, f"{folder}/archives").uri(),
-            dictionary=train_dictionary(records, settings.dictionary_bytes, settings.level),
+            dictionary=_learn_dictionary(planned, pages.count(), date, settings),
             date=date,
             settings=settings,
         )
@@ -110,7 +109,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     A revisit has no ``payload``, but states its size and digest and the page that holds it. Reading fails
     if a payload does not match its digest or an archive has lost records.
     """
-    archives = spread(read_index(spark, folder).groupBy("archive").count(), ["archive"])
+    archives = read_index(spark, folder).groupBy("archive").count().repartition(task_count(spark))
     read = partial(
         _read_archives,
         folder=StoragePath(spark, f"{folder}/archives").uri(),
@@ -141,10 +140,18 @@ def _with_originals(pages: DataFrame, revisit_from_bytes: int, store: Store) ->
     )
 
 
-def _format(page: Mapping[str, Any], date: str, record_id: uuid.UUID) -> bytes:
+def _learn_dictionary(planned: DataFrame, num_pages: int, date: str, settings: WarcSettings) -> bytes:
+    """Pages are drawn by chance before their pieces are ranked, or every task would send a full sample."""
+    drawn = planned.filter(f"{uniform('page_id', 'url')} * {num_pages} < {settings.sample_records}")
+    sample = draw_pieces(drawn, "payload", settings.sample_bytes, settings.sample_records).collect()
+    records = [_format(page.asDict(), date) for page in sample]
+    return train_dictionary(records, settings.dictionary_bytes, settings.level)
+
+
+def _format(page: Mapping[str, Any], date: str) -> bytes:
     fields = {
         "WARC-Type": _record_type(page),
-        "WARC-Record-ID": f"<{record_id.urn}>",
+        "WARC-Record-ID": f"<{uuid.uuid4().urn}>",
         "WARC-Date": date,
         "WARC-Target-URI": _target(page["url"]),
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(page['sha1']).decode()}",
@@ -185,7 +192,7 @@ def _write_archives(batches: Batches, folder: str, dictionary: bytes, date: str,
             with files.open_output_stream(f"{path}/{name}.open", compression=None) as archive:
                 offset = archive.write(dictionary_frame(dictionary))
                 for page in itertools.chain([first_page], pages):
-                    length = archive.write(packer.compress(_format(page, date, uuid.uuid4())))
+                    length = archive.write(packer.compress(_format(page, date)))
                     yield page["page_id"], _record_type(page), name, offset, length
                     offset += length
                     if offset >= settings.archive_bytes:
