@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tablewright.llm.kernels.ragged import Ragged
+from tablewright.llm.kernels.ragged import Ragged, ranges
 
 # An odd factor shuffles 32-bit positions, and its inverse gives them back.
 _SHUFFLE = 0x9E3779B1
@@ -22,18 +22,20 @@ def compact_windows(hashes: Ragged, length: int) -> tuple[np.ndarray, np.ndarray
     the first and last start of the passages that share it. Each passage is in exactly one window.
 
     The windows are the nodes of each row's Cartesian tree that span at least ``length`` tokens. The trees
-    of all rows are built together, level by level. Equal hashes are ordered by their shuffled positions,
-    which keeps the tree of a repetitive text shallow.
+    of all rows are built together, level by level. Equal hashes are ordered by their shuffled positions
+    in their row, which keeps the tree of a repetitive text shallow.
     """
-    shuffled = np.arange(len(hashes.values) + 1, dtype=np.uint32) * np.uint32(_SHUFFLE)
-    keys = np.append(hashes.values & _HIGH_HALF, _HIGH_HALF) | shuffled
-    lefts, rights, levels = hashes.offsets[:-1], hashes.offsets[1:], [np.zeros((3, 0), np.int64)]
+    shuffled = ranges(0, hashes.lengths).astype(np.uint32) * np.uint32(_SHUFFLE)
+    keys = np.append(hashes.values & _HIGH_HALF | shuffled, _HIGH_HALF)
+    bases, lefts, rights = hashes.offsets[:-1], hashes.offsets[:-1], hashes.offsets[1:]
+    levels = [np.zeros((3, 0), np.int64)]
     while (is_wide := rights - lefts >= length).any():
-        lefts, rights = lefts[is_wide], rights[is_wide]
+        bases, lefts, rights = bases[is_wide], lefts[is_wide], rights[is_wide]
         least = np.minimum.reduceat(keys[: rights[-1] + 1], np.column_stack([lefts, rights]).ravel())[::2]
-        centres = (least.astype(np.uint32) * np.uint32(_UNSHUFFLE)).astype(np.int64)
+        centres = bases + least.astype(np.uint32) * np.uint32(_UNSHUFFLE)
         levels.append([centres, np.maximum(lefts, centres - length + 1), np.minimum(centres, rights - length)])
         lefts, rights = np.column_stack([lefts, centres + 1]).ravel(), np.column_stack([centres, rights]).ravel()
+        bases = np.repeat(bases, 2)
     windows = np.concatenate(levels, axis=1)
     return tuple(windows[:, windows[0].argsort()])
 
