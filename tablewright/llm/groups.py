@@ -7,26 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.sql import named
-from tablewright.operators.joins import HOT_KEY_SAMPLE, join_summary
+from tablewright.functions.sql import is_in, named, struct_of
+from tablewright.operators.joins import hot_keys_of, join_summary
 from tablewright.workspace import Store
 
-# A key is frequent if the sample shows it this often. So many narrow summaries are a few megabytes to broadcast.
-_MIN_SIGHTINGS, _MAX_FREQUENT_KEYS = 4, 200_000
 
-
-def with_group_values(rows: DataFrame, key: str, store: Store, **aggregates: str) -> DataFrame:
+def with_group_values(rows: DataFrame, key: str, spread_by: str, **aggregates: str) -> DataFrame:
     """Add fixed-size aggregates over each row's group, when most groups are tiny and some are huge.
 
-    An aggregate and a join would shuffle every row twice. Here the frequent keys are pre-aggregated and
-    their rows stay in place, and all others take one shuffle into a window. A sample only chooses the route.
+    An aggregate and a join would shuffle every row twice, where a window does so once. The few frequent
+    keys are aggregated beforehand and broadcast, and their rows pass through the window salted.
+
+    Args:
+        spread_by: expressions that tell the rows of one key apart.
     """
-    sample = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0)
-    sightings = sample.groupBy(key).count().filter(f"count >= {_MIN_SIGHTINGS}")
-    frequent = F.broadcast(sightings.orderBy(F.desc("count"), key).limit(_MAX_FREQUENT_KEYS))
-    summaries = F.broadcast(store(rows.join(frequent, key, "semi").groupBy(key).agg(*named(**aggregates))))
-    windowed = named(**{name: f"{aggregate} OVER (PARTITION BY {key})" for name, aggregate in aggregates.items()})
-    return rows.join(summaries, key, "anti").select("*", *windowed).unionByName(rows.join(summaries, key))
+    frequent = rows.filter(is_in(key, [value for (value,) in hot_keys_of(rows, [key])]))
+    summaries = frequent.groupBy(key).agg(*named(summary=struct_of(**aggregates)))
+    own_group = f"OVER (PARTITION BY {key}, if(summary IS NULL, 0, hash({spread_by})))"
+    values = {name: f"coalesce(summary.{name}, {aggregate} {own_group})" for name, aggregate in aggregates.items()}
+    return rows.join(F.broadcast(summaries), key, "left").select(*rows.columns, *named(**values))
 
 
 def with_blocks(rows: DataFrame, keys: Sequence[str], spread_by: str, load: str, store: Store) -> DataFrame:

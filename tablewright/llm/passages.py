@@ -32,8 +32,8 @@ from tablewright.llm.groups import with_blocks, with_group_values
 from tablewright.llm.kernels import windows
 from tablewright.llm.kernels.ragged import Ragged, ranges
 from tablewright.llm.kernels.shingles import run_hashes, scramble, word_hashes
-from tablewright.operators.joins import join_skewed
-from tablewright.workspace import Store, materialize, scratch_tables
+from tablewright.operators.joins import join_skewed, join_summary
+from tablewright.workspace import Store, materialize, scratch_tables, temporary_copy
 
 # Rows that share an id but not a text are told apart by a hash of the text.
 _DOCUMENT = ("doc_id", "version")
@@ -108,10 +108,9 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
 def _repeats(texts: DataFrame, settings: PassageSettings, store: Store) -> DataFrame:
     """Word ranges that repeat an earlier document. They may overlap."""
     schema = f"{_INTERVAL_SCHEMA}, key bigint, centre int, first_centre int, hash_number tinyint"
-    with scratch_tables(texts.sparkSession) as store_briefly:
-        all_windows = store_briefly(map_texts(texts, partial(_windows, settings=settings), schema))
+    with temporary_copy(map_texts(texts, partial(_windows, settings=settings), schema)) as all_windows:
         places = {"source_version": "min_by(version, doc_id)", "source_centre": "min_by(first_centre, doc_id)"}
-        matched = _with_source(all_windows, store_briefly, **places).selectExpr("*", "source_centre - centre AS shift")
+        matched = _with_source(all_windows, **places).selectExpr("*", "source_centre - centre AS shift")
         shared = store(matched.select(*_DOCUMENT, "first", "last", *_ALIGNMENT, "key", "hash_number"))
 
     candidates = _covered(shared.filter(_IS_LATER), [*_DOCUMENT, *_ALIGNMENT], settings.min_agreeing)
@@ -120,23 +119,31 @@ def _repeats(texts: DataFrame, settings: PassageSettings, store: Store) -> DataF
     return verified.select(*exact.columns).union(exact)
 
 
-def _with_source(rows: DataFrame, store: Store, **details: str) -> DataFrame:
+def _with_source(rows: DataFrame, **details: str) -> DataFrame:
     """The rows whose ``key`` several documents have, with the first of these as ``source_id``."""
-    spanned = with_group_values(rows, "key", store, source_id="min(doc_id)", last_id="max(doc_id)", **details)
+    spanned = with_group_values(rows, "key", "doc_id", source_id="min(doc_id)", last_id="max(doc_id)", **details)
     return spanned.filter("source_id < last_id")
 
 
 def _unsettled(shared: DataFrame, verified: DataFrame, settings: PassageSettings, store: Store) -> DataFrame:
-    """Intervals that hold every start that may yet be an exact repeat, and every start that it could repeat."""
+    """Intervals that hold every start that may yet be an exact repeat, and the first occurrence of its passage.
+
+    Each window votes for its starts. A start that is identical with an earlier one is neither, and is outvoted.
+    """
     settled = verified.filter("is_identical").selectExpr(*_DOCUMENT, "first", "last", f"-{settings.num_hashes}")
-    votes = shared.filter(_IS_LATER).selectExpr(*_DOCUMENT, "first", "last", "1 AS votes").union(settled)
+
+    def unsettled_among(some_windows: DataFrame, at_least: int) -> DataFrame:
+        votes = some_windows.selectExpr(*_DOCUMENT, "first", "last", "1 AS votes").union(settled)
+        return _covered(votes, _DOCUMENT, at_least, "votes")
+
     stretches = f"explode(sequence(first DIV {_STRETCH_STARTS}, last DIV {_STRETCH_STARTS})) AS stretch"
-    in_doubt = _covered(votes, _DOCUMENT, settings.num_hashes, "votes").selectExpr(*_DOCUMENT, stretches)
+    in_doubt = unsettled_among(shared.filter(_IS_LATER), settings.num_hashes).selectExpr(*_DOCUMENT, stretches)
     # Equal passages have the same least token under every hash function, so one function finds them all.
     under_one_hash = shared.filter("hash_number = 0")
     stretched = under_one_hash.filter(_IS_LATER).selectExpr(*_DOCUMENT, "key", stretches)
     keys_in_doubt = stretched.join(in_doubt, [*_DOCUMENT, "stretch"], "semi").select("key").distinct()
-    return _covered(join_skewed(under_one_hash, store(keys_in_doubt), ["key"]), _DOCUMENT, 1)
+    wanted = join_summary(under_one_hash, store(keys_in_doubt), ["key"])
+    return unsettled_among(shared.unionByName(wanted), settings.num_hashes + 1)
 
 
 def _covered(intervals: DataFrame, keys: Sequence[str], at_least: int, weight: str = "1") -> DataFrame:
@@ -167,14 +174,16 @@ def _verify(texts: DataFrame, candidates: DataFrame, settings: PassageSettings,
     keys = ["source_id", "source_version", "source_first", "source_last"]
     ours = excerpts.filter("shift IS NOT NULL").withColumns(as_columns(dict(zip(keys[2:], in_source[2:]))))
     theirs = excerpts.filter("shift IS NULL").select(*_DOCUMENT, "first", "last", "tokens").toDF(*keys, "source_tokens")
+    # A repeated row gives its excerpts again, and would multiply the pairs.
+    pairs = join_skewed(ours, theirs.dropDuplicates(keys), keys)
     schema = f"{_INTERVAL_SCHEMA}, start int, end int, source_id bigint, similarity double, is_identical boolean"
-    return map_texts(join_skewed(ours, theirs, keys), partial(_similar_runs, settings=settings), schema, "tokens")
+    return map_texts(pairs, partial(_similar_runs, settings=settings), schema, "tokens")
 
 
 def _exact_repeats(texts: DataFrame, suspects: DataFrame, settings: PassageSettings, store: Store) -> DataFrame:
     hashing = partial(_passage_hashes, settings=settings)
     passages = store(_from_texts(texts, suspects, hashing, f"{_INTERVAL_SCHEMA}, key bigint", store))
-    later = _with_source(passages, store).filter(_IS_LATER)
+    later = _with_source(passages).filter(_IS_LATER)
     return _covered(later, [*_DOCUMENT, "source_id"], 1).selectExpr(
         *_DOCUMENT, "first AS start", f"last + {settings.min_words} AS end", "source_id", "1D AS similarity"
     )
