@@ -148,3 +148,10 @@ def test_every_latin_character_is_encoded_alike_before_any_punctuation(encoders)
     ours, plain = encoders
     text = " ".join(f"a{chr(code)}{chr(ending)}" for code in range(33, 256) for ending in range(33, 66))
     assert list(ours.encode(pa.array([text])).values) == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_a_full_word_cache_changes_no_id(encoders, monkeypatch):
+    ours, plain = encoders
+    monkeypatch.setattr(tokens, "MAX_CACHE_BYTES", 2000)
+    for text in (prose(0, 300), prose(1, 300), prose(0, 400)):
+        assert list(ours.encode(pa.array([text])).values) == plain.encode(text, add_special_tokens=False).ids

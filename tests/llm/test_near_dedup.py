@@ -50,10 +50,10 @@ def test_a_crowded_bucket_of_documents_just_below_the_threshold_loses_no_link(ta
 
 
 def test_odd_rows(odd_docs, odd_rows):
-    verdicts = near_dedup.near_duplicates(odd_docs)
+    found = near_dedup.near_duplicates(odd_docs)
     expected = [(1, 116, 1, True)] * 2 + [(2**62, 116, 1, False), (None, 76, None, True), (None, 0, None, True)]
     expected += [(n, size, n, True) for n, size in [(2, 0), (3, 0), (4, 0), (5, 59_996), (6, 1), (-7, 1)]]
-    assert_same_rows(verdicts, expected)
+    assert_same_rows(found, expected)
     kept = near_dedup.drop_near_duplicates(odd_docs)
     assert kept.dtypes == odd_docs.dtypes
     assert_same_rows(kept.select("doc_id", "text", "source"), odd_rows[1:-1])

@@ -83,6 +83,12 @@ def test_odd_rows_come_back_out_of_the_assembled_sequences(odd_docs, odd_rows, t
     assert_same_rows(unpacked, [(piece[0], piece[-1]) for piece in expected])
 
 
+def test_the_built_sequences_hold_every_document(spark, small_data):
+    sequences = jobs.build_sequences(spark, small_data).collect()
+    assert {doc_id for row in sequences for doc_id in row.doc_ids} == set(read_pandas(small_data, "documents").doc_id)
+    assert all(len(row.ids) == 4 * sum(row.lengths) <= 4 * 4096 for row in sequences)
+
+
 def test_no_documents_make_no_sequences(no_docs):
     assert jobs.pack_and_summarise(no_docs).count() == 0
 
