@@ -16,7 +16,7 @@ from tablewright.workspace import scratch_tables
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the compression classifier rejects, after learning from the folder's ``labels``.
 
-    A null text is scored as an empty one, and repeated rows share their verdict.
+    A null text is scored as an empty one, and repeated rows stay or go together.
     """
     return jobs.fit_quality_model(spark, docs, sf_dir).keep_good(docs, jobs.QUALITY_THRESHOLD)
 
