@@ -92,10 +92,10 @@ def _assess_by_roll(roll: DataFrame) -> DataFrame:
     )
 
 
-def _with_share(parcels: DataFrame, verdict: str, likeness: list[list[str]], first_guess: str, name: str) -> DataFrame:
-    """Add the share of like parcels whose verdict is true, refining the first guess group by group."""
-    judged = parcels.filter(f"({verdict}) IS NOT NULL").groupBy(*likeness[-1])
-    tallies = pin(judged.agg(*named(counted="count(*)", singles=f"count_if({verdict})")))
+def _with_share(parcels: DataFrame, finding: str, likeness: list[list[str]], first_guess: str, name: str) -> DataFrame:
+    """Add the share of like parcels whose finding is true, refining the first guess group by group."""
+    judged = parcels.filter(f"({finding}) IS NOT NULL").groupBy(*likeness[-1])
+    tallies = pin(judged.agg(*named(counted="count(*)", singles=f"count_if({finding})")))
     parcels = parcels.selectExpr("*", f"{first_guess} AS {name}")
     refined = f"coalesce((singles + {PRIOR_PARCELS} * {name}) / (counted + {PRIOR_PARCELS}), {name})"
     for traits in likeness:

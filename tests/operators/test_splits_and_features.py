@@ -24,8 +24,8 @@ from tests.helpers import assert_same_rows, column, physical_plan, rows
 )
 def test_sets_have_exact_sizes(spark, num_rows, sizes):
     split = splits.train_validate_test_split(spark.range(num_rows), "id")
-    assigned = column(split, "split")
-    assert [assigned.count(name) for name in splits.SET_NAMES] == column(splits.set_sizes(split), "num_rows") == sizes
+    assert [part.count() for part in splits.separate_sets(split).values()] == sizes
+    assert column(splits.set_sizes(split), "num_rows") == sizes
 
 
 def test_sizes_are_free_of_floating_point_error():
