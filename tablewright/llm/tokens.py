@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from array import array
 from pathlib import Path
 
@@ -21,12 +22,15 @@ from tablewright.llm.kernels.ragged import Ragged, ranges
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 # The cache of one Python worker stays below some 200 MB.
-MAX_CACHED_WORDS, MAX_CACHED_WORD_LENGTH = 1_000_000, 32
+MAX_CACHED_WORDS, MAX_CACHED_WORD_LENGTH = 1_200_000, 32
 
 # Each distinct word of a slice is looked up once, which favours larger slices than usual.
 _SLICE_BYTES = 4 * 2**20
 
-_PROBE = " Two words,\tit's  3.14\r\n\né (x)\x0b\x0cend "
+# A word of Latin-1 letters, and ASCII punctuation after it that can start neither a contraction nor a special token.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_PLAIN_WORD = re.compile(f"({_LETTER}+)([!-&(-/:;=-@]{{0,4}})")
+_PROBE = " Two WORDS,\tit's  3.14\r\n\nÉtß (x)\x0b\x0ca!\"#$ b%&() c*+,- d./:; e=>?@ "
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
@@ -52,8 +56,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_i
 class Encoder:
     """A tokenizer that encodes each distinct word only once, where that gives the same ids.
 
-    It does for a tokenizer that splits at white space and drops it, which a probe finds out. Any other
-    tokenizer gets whole texts.
+    It does for a tokenizer that drops white space and splits between letters and punctuation, which a probe
+    finds out. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -62,33 +66,52 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
+        self._spelling = {code: self._spell(chr(code)) for code in range(256) if re.match(_LETTER, chr(code))}
+        self._encode_ending = functools.lru_cache(maxsize=10_000)(self._encode_text)
         self._cache: dict[str, bytes] = {}
-        self.goes_by_words = self._encode_each([_PROBE]) == [b"".join(self._encode_each(_PROBE.split()))]
+        self.goes_by_words = self._encode_text(_PROBE) == b"".join(map(self._learn, _PROBE.split()))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         if not self.goes_by_words:
-            return Ragged.from_binary(pa.array(self._encode_each(texts.to_pylist()), pa.binary()), np.uint32)
+            return _as_ids([self._encode_text(text) for text in texts.to_pylist()])
         words = pc.ascii_split_whitespace(texts)
         coded = words.values.dictionary_encode()
         ids = self._encode_words(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[words.offsets.to_numpy()])
 
     def _encode_words(self, words: np.ndarray) -> Ragged:
-        ids = list(map(self._cache.get, words))
-        unknown = [place for place, found in enumerate(ids) if found is None]
-        new_words = words[unknown].tolist()
-        for place, word, encoded in zip(unknown, new_words, self._encode_each(new_words)):
-            ids[place] = encoded
-            if len(word) <= MAX_CACHED_WORD_LENGTH:
-                self._cache[word] = encoded
         if len(self._cache) > MAX_CACHED_WORDS:
-            self._cache.clear()
-        return Ragged.from_binary(pa.array(ids, pa.binary()), np.uint32)
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+            # Frequent words were met early, so the later half goes.
+            for _ in range(len(self._cache) // 2):
+                self._cache.popitem()
+        return _as_ids([known or self._learn(word) for word, known in zip(words, map(self._cache.get, words))])
+
+    def _learn(self, word: str) -> bytes:
+        """A run of letters needs no splitting, so it goes straight to the tokenizer's model."""
+        if plain := _PLAIN_WORD.fullmatch(word):
+            merged = self._merge(plain[1].translate(self._spelling))
+            ids = array("I", [token.id for token in merged]).tobytes() + self._encode_ending(plain[2])
+        else:
+            ids = self._encode_text(word)
+        if len(word) <= MAX_CACHED_WORD_LENGTH:
+            self._cache[word] = ids
+        return ids
+
+    def _spell(self, letter: str) -> str:
+        """What the tokenizer's own normaliser and pre-tokenizer make of a letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
+    def _encode_text(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+
+def _as_ids(encoded: list[bytes]) -> Ragged:
+    return Ragged.from_binary(pa.array(encoded, pa.binary()), np.uint32)
 
 
 @functools.lru_cache(maxsize=1)
