@@ -20,8 +20,14 @@ Batches = Iterable[pa.RecordBatch]
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        # Workers outlive their tasks, and Arrow's allocator would keep the most that any task has needed.
+        pa.default_memory_pool().release_unused()
+
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(apply, schema)
 
 
 def map_texts(

@@ -6,6 +6,7 @@ import functools
 import os
 import re
 from array import array
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +22,8 @@ from tablewright.llm.kernels.ragged import Ragged, ranges
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-# The cache of one Python worker stays below some 200 MB.
-MAX_CACHED_WORDS, MAX_CACHED_WORD_LENGTH = 1_200_000, 32
+# The words and ids that one Python worker remembers.
+MAX_CACHE_BYTES = 32 * 2**20
 
 # Each distinct word of a slice is looked up once, which favours larger slices than usual.
 _SLICE_BYTES = 4 * 2**20
@@ -69,35 +70,41 @@ class Encoder:
         self._merge = self._tokenizer.model.tokenize
         self._spelling = {code: self._spell(chr(code)) for code in range(256) if re.match(_LETTER, chr(code))}
         self._encode_ending = functools.lru_cache(maxsize=10_000)(self._encode_text)
-        self._cache: dict[str, bytes] = {}
-        self.goes_by_words = self._encode_text(_PROBE) == b"".join(map(self._learn, _PROBE.split()))
+        self._known_words, self._known_ids = pa.array([], pa.string()), _as_binary([])
+        self.goes_by_words = self._encode_text(_PROBE) == b"".join(map(self._encode_word, _PROBE.split()))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         if not self.goes_by_words:
-            return _as_ids([self._encode_text(text) for text in texts.to_pylist()])
+            return Ragged.from_binary(_as_binary(map(self._encode_text, texts.to_pylist())), np.uint32)
         words = pc.ascii_split_whitespace(texts)
         coded = words.values.dictionary_encode()
-        ids = self._encode_words(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices.to_numpy())
+        distinct = Ragged.from_binary(self._look_up(coded.dictionary.cast(pa.string())), np.uint32)
+        ids = distinct.take(coded.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[words.offsets.to_numpy()])
 
-    def _encode_words(self, words: np.ndarray) -> Ragged:
-        if len(self._cache) > MAX_CACHED_WORDS:
-            # Frequent words were met early, so the later half goes.
-            for _ in range(len(self._cache) // 2):
-                self._cache.popitem()
-        return _as_ids([known or self._learn(word) for word, known in zip(words, map(self._cache.get, words))])
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The cache is two Arrow arrays, which take a fifth of the room of a dict."""
+        places, rows = pc.index_in(self._known_words, value_set=words), np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new_words = words.filter(rows < 0)
+        rows[rows < 0] = len(self._known_words) + np.arange(len(new_words))
+        new_ids = _as_binary(map(self._encode_word, new_words.to_numpy(zero_copy_only=False)))
+        self._known_words = pa.concat_arrays([self._known_words, new_words])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        ids = self._known_ids.take(rows)
+        while self._known_words.nbytes + self._known_ids.nbytes > MAX_CACHE_BYTES:
+            # Frequent words were met early, so the latest quarter goes.
+            kept = 3 * len(self._known_words) // 4
+            self._known_words, self._known_ids = self._known_words[:kept], self._known_ids[:kept]
+        return ids
 
-    def _learn(self, word: str) -> bytes:
+    def _encode_word(self, word: str) -> bytes:
         """A run of letters needs no splitting, so it goes straight to the tokenizer's model."""
-        if plain := _PLAIN_WORD.fullmatch(word):
-            merged = self._merge(plain[1].translate(self._spelling))
-            ids = array("I", [token.id for token in merged]).tobytes() + self._encode_ending(plain[2])
-        else:
-            ids = self._encode_text(word)
-        if len(word) <= MAX_CACHED_WORD_LENGTH:
-            self._cache[word] = ids
-        return ids
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._encode_text(word)
+        merged = self._merge(plain[1].translate(self._spelling))
+        return array("I", [token.id for token in merged]).tobytes() + self._encode_ending(plain[2])
 
     def _spell(self, letter: str) -> str:
         """What the tokenizer's own normaliser and pre-tokenizer make of a letter."""
@@ -110,8 +117,8 @@ class Encoder:
         return array("I", encoding.ids).tobytes()
 
 
-def _as_ids(encoded: list[bytes]) -> Ragged:
-    return Ragged.from_binary(pa.array(encoded, pa.binary()), np.uint32)
+def _as_binary(encoded: Iterable[bytes]) -> pa.Array:
+    return pa.array(list(encoded), pa.binary())
 
 
 @functools.lru_cache(maxsize=1)
