@@ -2,6 +2,9 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the stage before it kept. All
 but the last return the columns that they were given. ``sf_dir`` is the folder of source tables.
+
+Every stage reads texts whole however long they are, passes further columns on whatever their names, and
+turns an empty table into an empty one. Its docstring says what becomes of nulls, ties and repeated rows.
 """
 
 from __future__ import annotations
@@ -22,7 +25,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of those that are equal but for white space. Null and blank texts are one such group."""
+    """Of rows that are equal but for white space, keep one: the longest, and then that with the smallest id.
+
+    Null and blank texts are one such group, and repeated rows stay once.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
@@ -35,7 +41,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat rows until the sources weigh 5, 2, 1 in turn. Repeats keep their id; null is a source."""
+    """Drop and repeat rows until the sources weigh 5, 2, 1 in turn. Repeats keep their id.
+
+    Null is a source of its own, a null text has no words, and repeated rows are drawn together.
+    """
     return mixing.mix(docs, mixing.cyclic_weights(docs, jobs.SOURCE_WEIGHT_CYCLE))
 
 
