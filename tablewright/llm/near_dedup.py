@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.functions.sql import named
 from tablewright.llm.batches import map_groups, map_texts
@@ -28,7 +29,7 @@ from tablewright.llm.groups import with_blocks
 from tablewright.llm.kernels.minhash import band_keys, merge_similar, signatures
 from tablewright.llm.kernels.ragged import Ragged
 from tablewright.llm.kernels.shingles import shingle_sets
-from tablewright.operators.joins import join_summary
+from tablewright.operators.joins import is_small, join_skewed, join_summary
 from tablewright.workspace import Store, materialize, scratch_tables
 
 
@@ -81,8 +82,8 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, as they are. Of rows with the same id and text, one stays."""
-    verdicts = near_duplicates(docs, settings).groupBy("doc_id").agg(*named(kept="any(kept)", num_rows="count(*)"))
-    special = materialize(verdicts.filter("NOT kept OR num_rows > 1"))
+    per_id = near_duplicates(docs, settings).groupBy("doc_id").agg(*named(kept="any(kept)", num_rows="count(*)"))
+    special = materialize(per_id.filter("NOT kept OR num_rows > 1"))
 
     def matching(ids: DataFrame, how: str) -> DataFrame:
         return docs.join(broadcast_if_small(ids), docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
@@ -102,10 +103,12 @@ def _components(texts: DataFrame, prints: DataFrame, settings: NearDuplicateSett
 
     involved = store(stars.selectExpr("explode(array(pivot, doc_id)) AS doc_id").distinct())
     candidates = texts.join(broadcast_if_small(involved), "doc_id", "semi").distinct()
-    sets = store(map_texts(candidates, partial(_sets, settings=settings), "doc_id bigint, shingles binary, minima binary"))
+    schema = "doc_id bigint, shingles binary, minima binary"
+    sets = store(map_texts(candidates, partial(_sets, settings=settings), schema))
 
-    def links_in(tiles: DataFrame) -> DataFrame:
-        filled = join_summary(store(tiles), sets, ["doc_id"])
+    def links_in(planned: DataFrame) -> DataFrame:
+        tiles = store(planned)
+        filled = sets.join(F.broadcast(tiles), "doc_id") if is_small(tiles) else join_skewed(tiles, sets, ["doc_id"])
         return map_groups(filled, ["pivot", "tile"], partial(_link_tile, settings=settings), "a bigint, b bigint")
 
     members = with_blocks(stars, ["pivot"], "doc_id", "load", store)
@@ -136,9 +139,8 @@ def _open_stars(members: DataFrame) -> DataFrame:
     """The stars with several labels: the ``main`` label, and how many blocks the strays and all members fill."""
     labels = members.groupBy("pivot", "label").agg(*named(load=f"sum(load) / {_TILES_PER_BLOCK}"))
     stray_blocks = "ceil(sum(load) - max(load))"
-    stars = labels.groupBy("pivot").agg(
-        *named(main="max_by(label, (load, label))", stray_blocks=stray_blocks, blocks=f"{stray_blocks} + ceil(max(load))")
-    )
+    blocks = named(stray_blocks=stray_blocks, blocks=f"{stray_blocks} + ceil(max(load))")
+    stars = labels.groupBy("pivot").agg(*named(main="max_by(label, (load, label))"), *blocks)
     return stars.filter("stray_blocks > 0")
 
 
