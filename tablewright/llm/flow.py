@@ -57,6 +57,25 @@ def assign_blocks(sizes: np.ndarray, homes: np.ndarray, flow: np.ndarray) -> np.
             left_over.append(block)
     for block in sorted(left_over, key=lambda each: -sizes[each]):
         send(block, 2 * room >= sizes[block])
+    return _evened(sizes, targets, room, light_bytes / 2)
+
+
+def _evened(sizes: np.ndarray, targets: np.ndarray, room: np.ndarray, slack: float) -> np.ndarray:
+    """While shards are more than ``slack`` apart, the fullest gives the emptiest a block, for a smaller one or none."""
+    while (apart := np.ptp(room)) > slack:
+        fullest, emptiest = room.argmin(), room.argmax()
+        given, taken = np.flatnonzero(targets == fullest), np.flatnonzero(targets == emptiest)
+        taken = taken[sizes[taken].argsort(kind="stable")]
+        in_return = np.append(0, sizes[taken])
+        partners = np.searchsorted((in_return[1:] + in_return[:-1]) / 2, sizes[given] - apart / 2)
+        amounts = sizes[given] - in_return[partners]
+        if not (np.abs(2 * amounts - apart) < apart).any():
+            break
+        best = np.abs(2 * amounts - apart).argmin()
+        targets[given[best]] = emptiest
+        if partners[best]:
+            targets[taken[partners[best] - 1]] = fullest
+        room[[fullest, emptiest]] += amounts[best], -amounts[best]
     return targets
 
 

@@ -116,6 +116,16 @@ def test_the_flow_costs_what_the_best_of_all_assignments_costs(supplies, seed):
     assert (found * costs).sum() == best
 
 
+@UNHURRIED
+@given(st.lists(st.tuples(st.integers(1, 1000), st.integers(0, 2)), min_size=1), st.permutations([0, 1, 1, 2]))
+def test_rounded_shards_are_within_a_block_of_their_share_and_a_closed_one_stays_empty(blocks, shares):
+    sizes, homes = np.array(blocks).T
+    capacities = -(-np.array(shares) * sizes.sum() // 4)
+    planned = flow.min_cost_flow(np.bincount(homes, sizes, 3), capacities, 1 - np.eye(3, 4, dtype=int))
+    filled = np.bincount(flow.assign_blocks(sizes, homes, planned), sizes, 4)
+    assert (filled <= capacities + sizes.max()).all() and filled[shares.index(0)] == 0
+
+
 @pytest.mark.parametrize("samples", [[], [b""], [b"x"] * 600, [b"a"] * 7 + [bytes(range(200)) * 3]], ids=len)
 def test_degenerate_samples_give_a_usable_dictionary(samples):
     assert dictionaries.compressor(dictionaries.train_dictionary(samples, 1000, 3), 3).compress(b"text")
