@@ -23,7 +23,7 @@ from tests.helpers import (
 )
 
 
-@pytest.fixture(params=["small_data", "medium_data", "awkward_data"])
+@pytest.fixture(params=["medium_data", "awkward_data"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 

@@ -147,3 +147,9 @@ def test_sales_split_into_exact_sizes_without_losing_a_row(spark, data_dir):
     sales = rows(nan_to_null(read_table(spark, data_dir, SALES)))
     assert_same_rows(split.drop("split"), sales)
     assert column(split, "split").count("test") == math.ceil(len(sales) / 5)
+
+
+def test_a_resumed_upsert_does_not_merge_its_first_load_again(spark, small_data, outputs):
+    first = rows(records.upsert_latest_sales(spark, small_data, outputs.folder))
+    assert_same_rows(records.upsert_latest_sales(spark, small_data, outputs.folder), first)
+    assert outputs.table("last_sales").current().number == 3

@@ -103,3 +103,9 @@ def test_with_an_interval_a_stream_keeps_taking_in_files(spark, awkward_data, tm
         finally:
             query.stop()
     assert_matches_sql(running.result(), sales_sql.MONTHLY_ERROR, awkward_data)
+
+
+def test_the_state_of_each_parcel_lies_on_disk_whatever_the_session_says(spark, small_data, outputs):
+    sales.stream_acquire_properties(spark, small_data, outputs.folder)
+    assert "RocksDBStateStoreProvider" in Path(outputs.path("sold_parcels_progress/offsets/0")).read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
