@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from tablewright.functions.sql import let
+from tablewright.functions.sql import let, literal
 
 
 @dataclass(frozen=True)
@@ -16,7 +16,7 @@ class Format:
     """One way of writing one kind of personal data.
 
     Attributes:
-        kind: formats of one kind share a permutation, so a value keeps its pseudonym however it is written.
+        kind: formats of one kind share a key, so spellings with the same symbols share their pseudonym.
         shape: a Java pattern without capturing groups, and with bounded repeats so that matching is linear.
         is_valid: whether a text of that shape is a real value.
         symbols: the array of integers to permute.
@@ -38,6 +38,9 @@ class Format:
 
 _DIGIT, _LETTER_OR_DIGIT = "[0-9]", "[A-Za-z0-9]"
 
+# The English names of the months. Their first three letters are the short names.
+_MONTHS = "January February March April May June July August September October November December".split()
+
 
 def _characters(text: str, of_class: str) -> str:
     return f"regexp_extract_all({text}, '{of_class}', 0)"
@@ -159,15 +162,67 @@ def _ip_address() -> Format:
 
 
 def _date(shape: str, layout: str) -> Format:
-    """A day of the years 1900 to 2099. There are 17 times 4297 of them, which makes the two halves."""
-    day = f"datediff(try_to_date(_value, '{layout}'), DATE '1900-01-01')"
+    """A day of the years 1900 to 2099. There are 17 times 4297 of them, which makes the two halves.
+
+    The layout writes all days equally wide. An hour that the shape lets follow it stays.
+    """
+    day = f"datediff(try_to_date(left(_value, {len(layout)}), '{layout}'), DATE '1900-01-01')"
+    new_day = f"date_format(date_add(DATE '1900-01-01', _new[0] + 17 * _new[1]), '{layout}')"
     return Format(
         kind="date",
         shape=shape,
         is_valid=f"{day} >= 0 AND {day} < 17 * 4297",
         symbols=f"array({day} % 17, int({day} DIV 17))",
         radices="array(17, 4297)",
-        written=f"date_format(date_add(DATE '1900-01-01', _new[0] + 17 * _new[1]), '{layout}')",
+        written=f"concat({new_day}, substring(_value, {len(layout) + 1}))",
+    )
+
+
+def _loose_date() -> Format:
+    """A day of 1900 to 2099 with a named month, without leading zeros, or with day and month in either order.
+
+    Not every day fits such a spelling, so it is permuted among those that do: the month stays as wide, and
+    the day stays within 1 to 9, 10 to 12 or 13 to 31. A leap day moves to another of the 7 times 7 leap years.
+    May has three letters, and so counts among the short names.
+    """
+    short_names = [name[:3] for name in _MONTHS]
+    any_name = f"(?=[A-S])(?:{'|'.join(dict.fromkeys(_MONTHS + short_names))})"
+    first, second, third = (f"split(_value, '[ ,./-]+')[{place}]" for place in range(3))
+    is_day_first = r"_value RLIKE r'^(?:1[3-9]|[23]\d|\d+[ -][A-Z])'"
+    day_text, month_text = f"if({is_day_first}, {first}, {second})", f"if({is_day_first}, {second}, {first})"
+    month = f"coalesce(try_cast(_name AS int), int(array_position({literal(short_names)}, left(_name, 3))))"
+
+    def with_fields(body: str) -> str:
+        return let("_day", day_text, let("_name", month_text, let("_month", month, body)))
+
+    def spelled(number: str) -> str:
+        name = f"{literal(_MONTHS)}[{number} - 1]"
+        return f"if(_name < 'A', lpad({number}, length(_name), '0'), if(length(_name) = 3, left({name}, 3), {name}))"
+
+    # The days that fit are listed as 100 * month + day.
+    fits = f"if(_name < 'A', (_m > 9) = (_month > 9), length({spelled('_m')}) = length(_name))"
+    lowest = "CASE WHEN int(_day) > 12 THEN 13 WHEN int(_day) > 9 THEN 10 ELSE 1 END"
+    highest = f"CASE {lowest} WHEN 1 THEN 9 WHEN 10 THEN 12 ELSE day(last_day(make_date(1900, _m, 1))) END"
+    of_month = f"sequence(100 * _m + {lowest}, 100 * _m + {highest})"
+    days = f"flatten(transform(filter(sequence(1, 12), _m -> {fits}), _m -> {of_month}))"
+
+    is_leap_day, leap_year = "_month = 2 AND int(_day) = 29", f"((int({third}) - 1904) DIV 4)"
+    ordinary = f"array(int({third}) - 1900, array_position({days}, 100 * _month + int(_day)) - 1)"
+    new_day, new_month = "lpad(_chosen % 100, length(_day), '0')", spelled("int(_chosen DIV 100)")
+    new_year = f"string(if({is_leap_day}, 1904 + 4 * (_new[0] + 7 * _new[1]), 1900 + _new[0]))"
+    fields = f"if({is_day_first}, array({new_day}, {new_month}), array({new_month}, {new_day}))"
+    separated = f"zip_with({fields}, {_characters('_value', '[ ,./-]+')}, (_field, _gap) -> concat(_field, _gap))"
+    chosen = f"if({is_leap_day}, 229, {days}[_new[1]])"
+    in_digits = r"/\d{1,2}/|\.\d{1,2}\.|-\d{1,2}-"
+    return Format(
+        kind="date",
+        shape=rf"(?:\d{{1,2}}(?:{in_digits}|[ -]{any_name}[ -])|{any_name}\.? \d{{1,2}},? )(?:19|20)\d\d",
+        before=r"(?<!\d\.)",
+        after=r"(?!\.\d)",
+        is_valid=with_fields(f"try_to_date(concat_ws('-', {third}, _month, _day)) IS NOT NULL"),
+        symbols=with_fields(f"if({is_leap_day}, array({leap_year} % 7, {leap_year} DIV 7), {ordinary})"),
+        radices=with_fields(f"if({is_leap_day}, array(7, 7), array(200, size({days})))"),
+        written=with_fields(let("_chosen", chosen, f"concat(array_join({separated}, ''), {new_year})")),
     )
 
 
@@ -191,9 +246,10 @@ FORMATS = (
     _card(),
     _social_security_number(),
     _ip_address(),
-    _date(r"\d{4}-\d{2}-\d{2}", "yyyy-MM-dd"),
+    _date(r"\d{4}-\d{2}-\d{2}(?:T\d{2})?", "yyyy-MM-dd"),
     _date(r"\d{4}/\d{2}/\d{2}", "yyyy/MM/dd"),
-    _date(r"\d{2}/\d{2}/\d{4}", "MM/dd/yyyy"),
-    _date(r"\d{2}\.\d{2}\.\d{4}", "dd.MM.yyyy"),
+    _date(r"(?:0\d|1[0-2])/\d{2}/\d{4}", "MM/dd/yyyy"),
+    _date(r"\d{2}\.(?:0\d|1[0-2])\.\d{4}", "dd.MM.yyyy"),
+    _loose_date(),
     _phone(),
 )

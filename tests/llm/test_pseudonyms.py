@@ -41,6 +41,9 @@ EXAMPLES = {
     "2020-02-29": ("date", datetime.date.fromisoformat),
     "29.02.2020": ("date", lambda text: datetime.datetime.strptime(text, "%d.%m.%Y")),
     "02/29/2020": ("date", lambda text: datetime.datetime.strptime(text, "%m/%d/%Y")),
+    "2020-02-29T10:30:00": ("date", lambda text: datetime.datetime.fromisoformat(text).hour == 10),
+    "29/02/2020": ("date", lambda text: datetime.datetime.strptime(text, "%d/%m/%Y")),
+    "March 5, 1990": ("date", lambda text: datetime.datetime.strptime(text, "%B %d, %Y")),
     "Zoé.Doe42@mail.example.com": ("email", lambda text: text.endswith(".com")),
 }
 
@@ -62,11 +65,39 @@ def test_each_format_gets_a_valid_pseudonym_that_follows_the_value_and_the_secre
 def test_what_only_looks_personal_stays(table):
     text = (
         "4111111111111112 GB83WEST12345698765432 666-12-3456 256.1.1.1 10.01.2.3 1.2.3.4.5 2021-02-29 1850-01-01 "
-        "13/13/2020 x4111111111111111 0.4111111111111111 version 4.0 a@b +1 23"
+        "13/13/2020 x4111111111111111 0.4111111111111111 version 4.0 a@b +1 23 "
+        "31/4/2020 0/5/2020 29-02-2021 45/1/2020 3/5-2020 February 30, 2020 5 March 1850 Mayor 5, 2020 7.1.2.2020"
     )
     assert rows(pseudonymise(table("text string", text), SECRET)) == [(text, 0, [])]
 
 
+def test_every_day_in_every_loose_spelling_stays_a_day_of_that_shape_and_comes_back(table):
+    layouts = {
+        "{0:%d/%m/%Y}": "%d/%m/%Y",
+        "{0:%m-%d-%Y}": "%m-%d-%Y",
+        "{0.month}/{0.day}/{0.year}": "%m/%d/%Y",
+        "{0.day}.{0.month}.{0.year}": "%d.%m.%Y",
+        "{0.day} {0:%B %Y}": "%d %B %Y",
+        "{0:%d-%b-%Y}": "%d-%b-%Y",
+        "{0:%b}. {0.day}, {0.year}": "%b. %d, %Y",
+    }
+    days = [datetime.date(1996, 1, 1) + datetime.timedelta(number) for number in range(366)]
+    # With slashes and leading zeros, a first number up to 12 is read as the month. May is a short name.
+    cases = [
+        (spelling.format(day), layout.replace("%B", "%b") if day.month == 5 else layout)
+        for spelling, layout in layouts.items()
+        for day in days
+        if day.day > 12 or layout != "%d/%m/%Y"
+    ]
+    rewritten = pseudonymise(table("text string, layout string", *cases), SECRET)
+    pseudonyms = column(rewritten, "text")
+    for (value, layout), new in zip(cases, pseudonyms, strict=True):
+        assert shape(new) == shape(value) and datetime.datetime.strptime(new, layout)
+    assert len(set(pseudonyms)) == len(cases)
+    assert sum(new == value for (value, _), new in zip(cases, pseudonyms)) < 8
+    assert rows(restore(rewritten, SECRET).select("text", "layout")) == cases
+
+
 def test_the_network_is_a_permutation_that_its_inverse_undoes(spark):
     values = spark.range(7 * 10 * 26).selectExpr("array(int(id % 7), int(id DIV 7 % 10), int(id DIV 70)) AS plain")
     images = values.selectExpr("*", f"{permute('plain', 'array(7, 10, 26)', '1')} AS image")
