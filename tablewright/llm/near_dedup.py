@@ -6,8 +6,9 @@ that share a bucket thus share a star. Stars are compared in tiles of bounded si
 their signatures, confirms them on their full sets, and gives back at most one link per member.
 
 A large star is first cut into tiles that each hold the pivot, which connects a group of real copies in
-linear time. Members that are then still apart from the star's largest component meet every other member
-in a second set of tiles. No bucket is capped, and no candidate pair is left both untried and unconnected.
+linear time. Members that are then still apart from the star's largest component meet the others in a
+second set of tiles, which ``strays`` plans. No bucket is capped: every candidate pair is tried, connected
+already, or proven to lie below the threshold.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from tablewright.llm.groups import with_blocks
 from tablewright.llm.kernels.minhash import band_keys, merge_similar, signatures
 from tablewright.llm.kernels.ragged import Ragged
 from tablewright.llm.kernels.shingles import shingle_sets
+from tablewright.llm.strays import stray_tiles
 from tablewright.operators.joins import is_small, join_skewed, join_summary
 from tablewright.workspace import Store, materialize, scratch_tables
 
@@ -57,10 +59,6 @@ class NearDuplicateSettings:
     seed: int = 0
 
 
-# Blocks are copied to several of the second tiles, and the fewer times the larger they are.
-_TILES_PER_BLOCK = 8
-
-
 def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id``, the smallest id that links reach, and ``kept``.
 
@@ -117,10 +115,10 @@ def _components(texts: DataFrame, prints: DataFrame, settings: NearDuplicateSett
     components = connected_components(links.union(copies.select("doc_id", "pivot")), store)
 
     divided = _with_label(members.filter("num_blocks > 1").select("pivot", "doc_id", "load"), components)
-    open_stars = store(_open_stars(divided))
-    if open_stars.isEmpty():
+    second_tiles = stray_tiles(divided, sets, settings.min_percent, store)
+    if second_tiles is None:
         return components
-    more_links = store(links_in(_stray_tiles(join_summary(divided, open_stars, ["pivot"]))))
+    more_links = store(links_in(second_tiles))
     return components if more_links.isEmpty() else connected_components(components.union(more_links), store)
 
 
@@ -135,26 +133,6 @@ def _with_label(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.selectExpr(*rows.columns, "coalesce(component, doc_id) AS label")
 
 
-def _open_stars(members: DataFrame) -> DataFrame:
-    """The stars with several labels: the ``main`` label, and how many blocks the strays and all members fill."""
-    labels = members.groupBy("pivot", "label").agg(*named(load=f"sum(load) / {_TILES_PER_BLOCK}"))
-    stray_blocks = "ceil(sum(load) - max(load))"
-    blocks = named(stray_blocks=stray_blocks, blocks=f"{stray_blocks} + ceil(max(load))")
-    stars = labels.groupBy("pivot").agg(*named(main="max_by(label, (load, label))"), *blocks)
-    return stars.filter("stray_blocks > 0")
-
-
-def _stray_tiles(members: DataFrame) -> DataFrame:
-    """A tile for every two blocks of a star of which at least one holds strays. Those are numbered first."""
-    among_strays, among_main = "pmod(hash(doc_id), stray_blocks)", "pmod(hash(doc_id), blocks - stray_blocks)"
-    return (
-        members.selectExpr("*", f"if(label = main, stray_blocks + {among_main}, {among_strays}) AS block")
-        .selectExpr("*", "explode(sequence(0, if(label = main, stray_blocks, blocks) - 1)) AS other")
-        .filter("other != block")
-        .selectExpr("pivot", "least(block, other) * blocks + greatest(block, other) AS tile", "doc_id", "label")
-    )
-
-
 def _sketch(batch: pa.RecordBatch, settings: NearDuplicateSettings) -> tuple[Ragged, np.ndarray]:
     sets = shingle_sets(batch["text"], settings.shingle_words)
     return sets, signatures(sets, settings.bands * settings.rows_per_band, settings.seed)

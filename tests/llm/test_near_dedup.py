@@ -2,12 +2,16 @@
 
 import itertools
 import random
+from collections import defaultdict
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from tablewright.llm import jobs, jobs_sql, near_dedup
 from tablewright.llm.components import connected_components
+from tablewright.llm.strays import stray_tiles
+from tablewright.workspace import materialize
 from tests.helpers import assert_matches_sql, assert_same_rows
 from tests.llm.helpers import edited, prose, shingles, smallest_reachable, words
 
@@ -49,6 +53,40 @@ def test_a_crowded_bucket_of_documents_just_below_the_threshold_loses_no_link(ta
     assert_same_rows(near_dedup.near_duplicates(table(TEXTS, *texts.items()), one_crowd), expected)
 
 
+def planned_tiles(table, sets: list[tuple[int, set]], main_ids: range) -> list[set]:
+    """The ids in each second tile of one star, with about four members in a block."""
+    members = [(-1, doc_id, 2.0, -1 if doc_id in main_ids else doc_id) for doc_id in dict(sets)]
+    stored = [(doc_id, np.array(sorted(each), np.int64).tobytes()) for doc_id, each in sets]
+    star = table("pivot bigint, doc_id bigint, load double, label bigint", *members)
+    tiles = defaultdict(set)
+    for row in stray_tiles(star, table("doc_id bigint, shingles binary", *stored), 85, materialize).collect():
+        tiles[row.tile].add(row.doc_id)
+    return list(tiles.values())
+
+
+def filled_template(doc_id: int, common: int, own: int) -> tuple[int, set]:
+    return doc_id, set(range(common)) | {1000 * (doc_id + 1) + n for n in range(own)}
+
+
+def test_fillings_of_one_template_are_not_compared_with_each_other(table):
+    distant = [filled_template(n, 100, 12) for n in range(3, 200)]
+    hopeless = [filled_template(n, 100, 30) for n in range(200, 400)]
+    tiles = planned_tiles(table, [filled_template(n, 100, 0) for n in range(3)] + distant + hopeless, range(3))
+    assert sorted(doc_id for tile in tiles for doc_id in tile if doc_id >= 3) == list(range(3, 200))
+
+
+def test_every_linked_pair_with_a_stray_shares_a_tile(table):
+    draw = random.Random(2)
+    sets = [filled_template(n, draw.randint(160, 170), draw.randint(0, 34)) for n in range(120)]
+    at_the_threshold = [filled_template(n, 170, own) for n, own in enumerate([15, 15, 30, 0], start=120)]
+    sets += [*at_the_threshold, filled_template(123, 10, 500)]
+    tiles = planned_tiles(table, sets, range(10))
+    met = {pair for tile in tiles for pair in itertools.combinations(sorted(tile), 2)}
+    pairs = itertools.combinations(sets, 2)
+    linked = {(a, b) for (a, x), (b, y) in pairs if a < b and b >= 10 and 100 * len(x & y) >= 85 * len(x | y)}
+    assert {(120, 121), (122, 123)} < linked <= met
+
+
 def test_odd_rows(odd_docs, odd_rows):
     found = near_dedup.near_duplicates(odd_docs)
     expected = [(1, 116, 1, True)] * 2 + [(2**62, 116, 1, False), (None, 76, None, True), (None, 0, None, True)]
