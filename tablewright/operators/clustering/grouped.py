@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablewright.functions.distance import squared_distance
 from tablewright.functions.missing import as_double
@@ -38,7 +37,7 @@ def kmeans_per_group(
     scales = pin(rows.groupBy(quote(group)).agg(*named(_scale=parameters)))
     standardised = [f"({as_double(name)} - _scale[{i}][0]) / _scale[{i}][1]" for i, name in enumerate(features)]
     with distinct_points(rows, [group, *features], settings.seed) as distinct:
-        few = in_few_tasks(distinct, distinct.count() * k * settings.num_starts)
+        few = in_few_tasks(distinct, distinct.count() * k * max(settings.num_starts, settings.candidates_per_cluster))
         points = with_coordinates(join_summary(few, scales, [group]), standardised)
         starts = pin(starting_centres(points, group, [k], dimensions, settings), like=scales)
         models = pin(scales.join(_best_centres(points, starts, group, k, dimensions, settings), group), like=scales)
@@ -56,20 +55,19 @@ def _best_centres(
 ) -> DataFrame:
     """Lloyd's iterations for all starts of all groups at once, and each group's ``centres`` of least inertia.
 
-    A start that has settled or fallen hopelessly behind drops out of the join with the points.
+    A start that has settled or fallen hopelessly behind drops out of the join with the points. The others
+    carry their group's ``_least`` inertia so far along, and so need no second shuffle to meet those that stopped.
     """
     key = quote(group)
-    state = starts.selectExpr(
-        key, "_start", "centres", "double('inf') AS _inertia", "false AS _has_settled", "true AS _goes_on"
-    )
-    lead = f"_inertia - min(_inertia) OVER (PARTITION BY {key})"
-    goes_on = f"_inertia > 0 AND (_has_emptied OR (NOT _has_settled AND {lead} <= {settings.patience} * _gain))"
+    unmeasured = named(_inertia="double('inf')", _least="double('inf')", _has_settled="false", _has_emptied="false")
+    state = starts.select(key, "_start", "centres", *unmeasured, *named(_goes_on="true"))
+    may_catch_up = f"_inertia - _least <= {settings.patience} * _gain"
+    goes_on = f"_inertia > 0 AND (_has_emptied OR (NOT _has_settled AND {may_catch_up}))"
     for iteration in range(1, settings.max_iterations + 1):
         assigned = _with_nearest_own(join_summary(points, state.filter("_goes_on"), [group]), k, dimensions)
-        stopped = state.filter("NOT _goes_on").select(key, "_start", "centres", "_inertia")
         assessed = (
             _measure(assigned, key, dimensions)
-            .unionByName(stopped, allowMissingColumns=True)
+            .selectExpr("*", f"least(_least_before, min(_inertia) OVER (PARTITION BY {key})) AS _least")
             .selectExpr("*", f"coalesce({goes_on} AND {iteration} < {settings.max_iterations}, false) AS _goes_on")
         )
         advanced = assessed.selectExpr(
@@ -77,15 +75,15 @@ def _best_centres(
             "_start",
             "if(_goes_on, _means, centres) AS centres",
             "_inertia",
+            "_least",
             f"_step <= {double(settings.tolerance)} AND NOT _has_emptied AS _has_settled",
-            "_goes_on",
             "_has_emptied",
+            "_goes_on",
         )
-        state = pin(advanced, like=state)
-        going = state.filter("_goes_on").orderBy(F.desc("_has_emptied")).first()
-        if going is None:
+        state = pin(advanced.unionByName(state.filter("NOT _goes_on")), like=state)
+        if state.filter("_goes_on").isEmpty():
             break
-        if going["_has_emptied"]:
+        if not state.filter("_goes_on AND _has_emptied").isEmpty():
             state = pin(_reseeded(state, assigned, group, dimensions), like=state)
     # Rounding the inertia lets the first of equally good starts win on every run.
     return state.groupBy(key).agg(*named(centres="min_by(centres, (float(_inertia), _start))"))
@@ -103,16 +101,18 @@ def _measure(assigned: DataFrame, key: str, dimensions: int) -> DataFrame:
             _step=f"sqrt({squared_distance(own_centre, means)})",
             _squares="sum(_weight * squared_distance)",
             _before="max(_inertia)",
+            _least_before="max(_least)",
             _wanted="max(size(centres))",
         )
     )
-    return clusters.groupBy(*start).agg(
+    return clusters.repartition(key).groupBy(*start).agg(
         *named(
             centres="sort_array(collect_list(_centre))",
             _means="sort_array(collect_list(_mean))",
             _step="max(_step)",
             _inertia="sum(_squares)",
             _gain="max(_before) - sum(_squares)",
+            _least_before="max(_least_before)",
             _has_emptied="count(*) < max(_wanted)",
         )
     )

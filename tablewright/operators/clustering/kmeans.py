@@ -71,7 +71,7 @@ def fit_each_k(
             return {k: Clustering(blank, []) for k in ks}
         points = blank.as_points(distinct)
         # All points of one fit have the same owner, which thus makes them a single group.
-        to_seed = in_few_tasks(points, num_points * settings.oversampling * ks[-1])
+        to_seed = in_few_tasks(points, num_points * settings.candidates_per_cluster * ks[-1])
         seeded = sorted(starting_centres(to_seed, "_owner", ks, len(features), settings).collect())
         starts = [_Start(k, centres) for _, k, _, centres in seeded]
         tolerance = settings.tolerance * math.sqrt(variance / len(features))

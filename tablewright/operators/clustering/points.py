@@ -17,7 +17,8 @@ from tablewright.operators.filters import keep_present
 Centres = list[list[float]]
 
 # Cached partitions are merged until a task has about this many distances to compute in a pass.
-DISTANCES_PER_TASK = 300_000
+# Fewer take less time than the shuffle that a second task brings with it.
+DISTANCES_PER_TASK = 1_000_000
 
 _owners = itertools.count()
 

@@ -43,6 +43,11 @@ class KMeansSettings:
     patience: int = 10
     max_iterations: int = 300
 
+    @property
+    def candidates_per_cluster(self) -> int:
+        """How many candidates all rounds of k-means|| together draw for each cluster."""
+        return self.oversampling * (self.seeding_rounds + 1)
+
 
 def starting_centres(
     points: DataFrame, group: str, ks: Sequence[int], dimensions: int, settings: KMeansSettings
