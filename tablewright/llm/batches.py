@@ -14,6 +14,7 @@ from tablewright.workspace import spread
 
 # Array code makes several temporary arrays per word, which at this size stay near the processor.
 TEXT_BYTES_PER_SLICE = 2**20
+ROWS_PER_SLICE = 1_024
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -66,6 +67,26 @@ def map_groups(
     return map_batches(spread(df, keys).sortWithinPartitions(*keys), apply, schema)
 
 
+def map_group_slices(
+    df: DataFrame, key: str, order: Sequence[str], function: Callable[[pa.RecordBatch], Batches], schema: str
+) -> DataFrame:
+    """Like ``map_groups``, for a function that takes many whole groups at once, each sorted by ``order``."""
+
+    def apply(batches: Batches) -> Batches:
+        rest = []
+        for batch in batches:
+            rows = pa.concat_batches([*rest, batch])
+            keys, start = rows[key].to_numpy(), 0
+            for stop in np.unique(np.searchsorted(keys, keys[::ROWS_PER_SLICE]))[1:].tolist():
+                yield from function(rows[start:stop])
+                start = stop
+            rest = [rows[start:]]
+        for rows in filter(len, rest):
+            yield from function(rows)
+
+    return map_batches(spread(df, [key]).sortWithinPartitions(key, *order), apply, schema)
+
+
 def runs_of_equal_keys(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Cut sorted batches where the keys change. A group that spans batches comes in several runs."""
     for batch in batches:

@@ -10,13 +10,15 @@ Cartesian tree of the document's hashes. A text of ``n`` words has only about ``
    enough hash functions cover are candidates, and are verified on the shingle sets of both passages.
 3. The first document with a token may hold the token without the passage. So a start whose windows all
    occur earlier, but that was not found identical with a source, is looked up once more, by a hash of the
-   whole passage, among all passages that have its least token. No exact repeat is thus missed; a changed
-   one is found with high probability.
+   whole passage, among all passages that have its least token. No exact repeat is thus missed.
+4. A window that still has words to lose meets all earlier windows that have its least token, at every shift,
+   until those words are cut or no partner is left. Copies are represented by their first occurrence. Whether
+   a changed passage is found thus depends on the hash functions alone, and not on what other documents hold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,10 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.sql import as_columns, let, named, struct_of
-from tablewright.llm.batches import map_texts
+from tablewright.llm.batches import map_group_slices, map_texts
 from tablewright.llm.columns import broadcast_if_small, free_name, id_and_text
 from tablewright.llm.groups import with_blocks, with_group_values
-from tablewright.llm.kernels import windows
+from tablewright.llm.kernels import partners, windows
 from tablewright.llm.kernels.ragged import Ragged, ranges
 from tablewright.llm.kernels.shingles import run_hashes, scramble, word_hashes
 from tablewright.operators.joins import join_skewed, join_summary
@@ -42,6 +44,7 @@ _INTERVAL_SCHEMA = "doc_id bigint, version int, first int, last int"
 _IS_LATER = "doc_id > source_id"
 
 _TOKENS_PER_REQUEST = 2**20
+_WINDOWS_PER_BLOCK = 4_096
 
 # Intervals that touch one stretch of so many starts are taken to overlap, which makes that test an equi-join.
 _STRETCH_STARTS = 32
@@ -116,7 +119,9 @@ def _repeats(texts: DataFrame, settings: PassageSettings, store: Store) -> DataF
     candidates = _covered(shared.filter(_IS_LATER), [*_DOCUMENT, *_ALIGNMENT], settings.min_agreeing)
     verified = store(_verify(texts, store(candidates), settings, store))
     exact = _exact_repeats(texts, _unsettled(shared, verified, settings, store), settings, store)
-    return verified.select(*exact.columns).union(exact)
+    found = verified.select(*exact.columns).union(store(exact))
+    further = _further_repeats(texts, _open_groups(shared, found, settings, store), settings, store)
+    return found.select(*further.columns).union(further)
 
 
 def _with_source(rows: DataFrame, **details: str) -> DataFrame:
@@ -185,10 +190,49 @@ def _exact_repeats(texts: DataFrame, suspects: DataFrame, settings: PassageSetti
     passages = store(_from_texts(texts, suspects, hashing, f"{_INTERVAL_SCHEMA}, key bigint", store))
     later = _with_source(passages).filter(_IS_LATER)
     return _covered(later, [*_DOCUMENT, "source_id"], 1).selectExpr(
-        *_DOCUMENT, "first AS start", f"last + {settings.min_words} AS end", "source_id", "1D AS similarity"
+        "*", "first AS start", f"last + {settings.min_words} AS end", "1D AS similarity", "true AS is_identical"
     )
 
 
+def _open_groups(shared: DataFrame, found: DataFrame, settings: PassageSettings, store: Store) -> DataFrame:
+    """The windows that may yet lose words and all their partners, with the bounds of the ``cuts`` made in each."""
+    words = found.selectExpr(*_DOCUMENT, "false AS is_copy", "start AS first", "end - 1 AS last")
+    copied_starts = found.filter("is_identical").selectExpr(*_DOCUMENT, "true", "first", "last")
+    merged = _covered(words.union(copied_starts), [*_DOCUMENT, "is_copy"], 1)
+    lists = named(
+        cuts="collect_list(array(first, last)) FILTER (WHERE NOT is_copy)",
+        copies="collect_list(array(first, last)) FILTER (WHERE is_copy)",
+    )
+    # Passages that agree under ``min_agreeing`` functions do so under one of these.
+    searched = shared.filter(f"hash_number <= {settings.num_hashes - settings.min_agreeing}")
+    known = join_summary(searched, store(merged.groupBy(*_DOCUMENT).agg(*lists)), _DOCUMENT, "left")
+    originals = known.filter("exists(copies, _copy -> _copy[0] <= first AND _copy[1] >= last) IS NOT TRUE")
+    last_word = f"last + {settings.min_words - 1}"
+    states = named(
+        cuts=f"flatten(filter(cuts, _cut -> _cut[0] <= {last_word} AND _cut[1] >= first))",
+        is_open=f"{_IS_LATER} AND exists(cuts, _cut -> _cut[0] <= first AND _cut[1] >= {last_word}) IS NOT TRUE",
+    )
+    marked = store(originals.select(*_DOCUMENT, "first", "last", "key", *states))
+    grouped = with_group_values(marked, "key", "doc_id", last_open="max(if(is_open, doc_id, NULL))", size="count(*)")
+    return grouped.filter("is_open OR doc_id < last_open").selectExpr(
+        *_DOCUMENT, "first", "last", "key", "cuts", f"int(ceil(size / {_WINDOWS_PER_BLOCK})) AS key_blocks"
+    )
+
+
+def _further_repeats(texts: DataFrame, wanted: DataFrame, settings: PassageSettings, store: Store) -> DataFrame:
+    """Search the windows of each key together. Those of a frequent key form blocks, and every two blocks a tile."""
+    schema = f"{_INTERVAL_SCHEMA}, key bigint, cuts array<int>, key_blocks int, tokens binary"
+    excerpts = _from_texts(texts, wanted, partial(_excerpts, settings=settings), schema, store)
+    blocks = excerpts.selectExpr(
+        "*", "int(pmod(xxhash64(doc_id, first), key_blocks)) AS own", "explode(sequence(0, key_blocks - 1)) AS other"
+    )
+    tiles = blocks.filter("own != other OR key_blocks = 1").selectExpr(
+        *_DOCUMENT, "first", "cuts", "tokens", "xxhash64(key, least(own, other), greatest(own, other)) AS tile"
+    )
+    schema = "doc_id bigint, version int, start int, end int, source_id bigint, similarity double"
+    return map_group_slices(tiles, "tile", [*_DOCUMENT, "first"], partial(_search_tiles, settings=settings), schema)
+
+
 def _from_texts(texts: DataFrame, intervals: DataFrame, function: Callable, schema: str, store: Store) -> DataFrame:
     """Apply a function to texts together with bounded lists of their ``intervals``."""
     load = f"(last - first + 64) / {_TOKENS_PER_REQUEST}"
@@ -309,3 +353,24 @@ def _similar_runs(pairs: pa.RecordBatch, settings: PassageSettings) -> pa.Record
         "is_identical": is_identical[opening],
     }
     return _intervals(pairs, rows[opening], starts[opening], starts[closing], **more)
+
+
+def _cut_words(excerpts: pa.RecordBatch, lengths: np.ndarray) -> Ragged:
+    """For each word of each excerpt, whether it lies in one of the ``cuts``."""
+    is_cut = Ragged.from_lengths(np.zeros(lengths.sum(), bool), lengths)
+    rows = np.repeat(np.arange(len(excerpts)), excerpts["cuts"].value_lengths().fill_null(0).to_numpy() // 2)
+    bounds = excerpts["cuts"].flatten().to_numpy().reshape(-1, 2).T - excerpts["first"].to_numpy()[rows]
+    first, last = np.clip(bounds, 0, lengths[rows] - 1)
+    is_cut.values[ranges(is_cut.offsets[rows] + first, last - first + 1)] = True
+    return is_cut
+
+
+def _search_tiles(excerpts: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
+    tokens = Ragged.from_binary(excerpts["tokens"], np.uint32)
+    tiles, doc_ids, firsts = (excerpts[name].to_numpy() for name in ("tile", "doc_id", "first"))
+    is_cut = _cut_words(excerpts, tokens.lengths + settings.shingle_words - 1)
+    repeats = partners.further_repeats(tokens, tiles, doc_ids, is_cut, settings.tokens, settings.min_similarity)
+    for rows, sources, start, end, similarity in repeats:
+        documents = {name: excerpts[name].take(rows) for name in _DOCUMENT}
+        words = {"start": (firsts[rows] + start).astype(np.int32), "end": (firsts[rows] + end).astype(np.int32)}
+        yield pa.record_batch({**documents, **words, "source_id": doc_ids[sources], "similarity": similarity})

@@ -1,8 +1,11 @@
 """Removed passages against a search of all runs of fifty words."""
 
+from collections import Counter, defaultdict
+
 import numpy as np
+import pytest
 
-from tablewright.llm import jobs
+from tablewright.llm import jobs, passages
 from tablewright.llm.passages import remove_repeated_passages
 from tests.helpers import assert_same_rows, read_pandas
 from tests.llm.helpers import edited, folded_words, prose, words
@@ -22,6 +25,42 @@ def repeated_words(texts: dict, run: int) -> dict:
     return marks
 
 
+def nearly_repeated_words(texts: dict) -> set:
+    """The document and place of each word that goes when every passage is compared with all earlier ones."""
+    holders, removed = defaultdict(list), set()
+    for doc_id in sorted(texts):
+        parts = folded_words(texts[doc_id])
+        shingles = [tuple(parts[start : start + 5]) for start in range(len(parts) - 4)]
+        sets = [frozenset(shingles[start : start + 46]) for start in range(len(parts) - 49)]
+        marks = np.zeros(len(parts), int)
+        for start, own in enumerate(sets):
+            for other, common in Counter(other for shingle in own for other in holders[shingle]).items():
+                if common / (len(own) + len(other) - common) >= 0.8:
+                    shared = [place for place in range(start, start + 46) if shingles[place] in other]
+                    marks[shared[0] : shared[-1] + 5] = 1
+        for start, end in np.flatnonzero(np.diff(marks, prepend=0, append=0)).reshape(-1, 2):
+            removed.update((doc_id, place) for place in range(start, end) if end - start >= 50)
+        for own in sets:
+            if own not in holders[min(own)]:
+                for shingle in own:
+                    holders[shingle].append(own)
+    return removed
+
+
+def removed_words(rows) -> set:
+    return {(row.doc_id, place) for row in rows for span in row.spans for place in range(span.start, span.end)}
+
+
+def changed_passages_after_quotes(count: int) -> dict:
+    """Made up for the test: each passage is quoted in pieces, then stands whole, then with a changed word."""
+    middles = []
+    for number in range(count):
+        parts = words(passage := prose(number, 60))
+        quotes = [f"{' '.join(parts[start : start + 12])} quote{start}" for start in range(0, 56, 8)]
+        middles += [" ".join(quotes), edited(passage, *range(0, 60, 12)), passage, edited(passage, 20 + number % 20)]
+    return {n: f"{prose(10_000 + n, 20)} {middle} {prose(20_000 + n, 20)}" for n, middle in enumerate(middles)}
+
+
 def assert_complete_and_sound(result, texts: dict) -> dict:
     """Every exact repeat is gone, only repeated wording is gone, and the rest is untouched."""
     exact, familiar = repeated_words(texts, 50), repeated_words(texts, 5)
@@ -73,6 +112,15 @@ def test_a_passage_is_found_although_earlier_documents_hold_each_of_its_shingles
     assert [cleaned[n].removed_words for n in texts] == [0] * 49 + [55] * 299 + [0, 80, 80]
 
 
+@pytest.mark.parametrize("block_size", [4_096, 1])
+def test_a_changed_passage_is_found_although_earlier_documents_quote_it(table, monkeypatch, block_size):
+    monkeypatch.setattr(passages, "_WINDOWS_PER_BLOCK", block_size, raising=False)
+    texts = changed_passages_after_quotes(8)
+    cleaned = assert_complete_and_sound(remove_repeated_passages(table(TEXTS, *texts.items())), texts)
+    assert [bool(cleaned[n].spans) for n in texts] == [False, False, False, True] * 8
+    assert removed_words(cleaned.values()) == nearly_repeated_words(texts)
+
+
 def test_odd_rows(odd_docs, odd_rows):
     cleaned = remove_repeated_passages(odd_docs).select("doc_id", "text", "source", "removed_words", "version")
     assert_same_rows(cleaned, [(*row, 0, "own") for row in odd_rows[:-1]] + [(2**62, "", "c", 120, "own")])
