@@ -46,6 +46,9 @@ _IS_LATER = "doc_id > source_id"
 _TOKENS_PER_REQUEST = 2**20
 _WINDOWS_PER_BLOCK = 4_096
 
+# A single vote for an alignment is mostly a common phrase, which the search among all partners rules out faster.
+_ALIGNMENT_VOTES = 2
+
 # Intervals that touch one stretch of so many starts are taken to overlap, which makes that test an equi-join.
 _STRETCH_STARTS = 32
 
@@ -59,8 +62,8 @@ class PassageSettings:
         shingle_words: the words in a shingle.
         min_similarity: the least Jaccard similarity of two passages' shingle sets.
         num_hashes: the hash functions, each with windows of its own.
-        min_agreeing: under how many of them two passages must have the same least token to be verified.
-            With 2 of 4, that holds for 97% of the pairs of similarity 0.8.
+        min_agreeing: under how many of them two passages must have the same least token to be sure of a
+            comparison. With 1 of 4, that holds for all but 1 in 625 of the pairs of similarity 0.8.
         seed: fixes the hash functions.
     """
 
@@ -68,7 +71,7 @@ class PassageSettings:
     shingle_words: int = 5
     min_similarity: float = 0.8
     num_hashes: int = 4
-    min_agreeing: int = 2
+    min_agreeing: int = 1
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -116,7 +119,8 @@ def _repeats(texts: DataFrame, settings: PassageSettings, store: Store) -> DataF
         matched = _with_source(all_windows, **places).selectExpr("*", "source_centre - centre AS shift")
         shared = store(matched.select(*_DOCUMENT, "first", "last", *_ALIGNMENT, "key", "hash_number"))
 
-    candidates = _covered(shared.filter(_IS_LATER), [*_DOCUMENT, *_ALIGNMENT], settings.min_agreeing)
+    votes = max(settings.min_agreeing, _ALIGNMENT_VOTES)
+    candidates = _covered(shared.filter(_IS_LATER), [*_DOCUMENT, *_ALIGNMENT], votes)
     verified = store(_verify(texts, store(candidates), settings, store))
     exact = _exact_repeats(texts, _unsettled(shared, verified, settings, store), settings, store)
     found = verified.select(*exact.columns).union(store(exact))

@@ -121,6 +121,15 @@ def test_a_changed_passage_is_found_although_earlier_documents_quote_it(table, m
     assert removed_words(cleaned.values()) == nearly_repeated_words(texts)
 
 
+def test_barely_similar_passages_are_found_although_few_hash_functions_agree(table):
+    # Made up for the test: one replaced word in fifty leaves a similarity of 41 / 51.
+    texts = {n: edited(prose(n // 2, 50), *[25] * (n % 2)) for n in range(6_000)}
+    cleaned = remove_repeated_passages(table(TEXTS, *texts.items()))
+    cut = [row.doc_id for row in cleaned.filter("removed_words = 50").collect()]
+    # Of 3,000 such pairs, 4.4 are expected to agree under none of four functions, and 77 under fewer than two.
+    assert all(n % 2 for n in cut) and len(cut) >= 2_988
+
+
 def test_odd_rows(odd_docs, odd_rows):
     cleaned = remove_repeated_passages(odd_docs).select("doc_id", "text", "source", "removed_words", "version")
     assert_same_rows(cleaned, [(*row, 0, "own") for row in odd_rows[:-1]] + [(2**62, "", "c", 120, "own")])
