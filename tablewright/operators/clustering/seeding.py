@@ -36,11 +36,11 @@ class KMeansSettings:
     """
 
     seed: int = 123
-    oversampling: int = 8
+    oversampling: int = 16
     seeding_rounds: int = 2
-    num_starts: int = 12
+    num_starts: int = 20
     tolerance: float = 0.002
-    patience: int = 10
+    patience: int = 30
     max_iterations: int = 300
 
     @property

@@ -4,6 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tablewright.operators.clustering.kmeans import fit_each_k
+from tablewright.operators.clustering.seeding import KMeansSettings
 from tablewright.plans import flowers, points
 from tablewright.plans.customers import prepare as customers
 from tablewright.plans.customers import segments
@@ -23,7 +25,7 @@ from tests.helpers import (
 )
 
 
-@pytest.fixture(params=["medium_data", "awkward_data"])
+@pytest.fixture(params=["small_data", "medium_data", "awkward_data"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -73,6 +75,14 @@ def test_elbow_curve_customers(spark, data_dir):
     assert_good_curve(segments.elbow_curve_customers(spark, data_dir).toPandas(), scaled)
 
 
+def test_the_default_search_is_as_good_as_a_wide_and_patient_one(spark, small_data):
+    scaled = spark.createDataFrame(standardised(read_pandas(small_data, CUSTOMERS)[segments.FEATURES]).dropna())
+    wide = KMeansSettings(oversampling=16, num_starts=20, patience=30)
+    thorough = fit_each_k(scaled, segments.FEATURES, range(2, 12), settings=wide)
+    for k, fit in fit_each_k(scaled, segments.FEATURES, range(2, 12)).items():
+        assert fit.inertia <= thorough[k].inertia * (1 + 1e-9)
+
+
 def test_kmeans_sweep_customers(spark, data_dir):
     candidates = segments.kmeans_sweep_customers(spark, data_dir).toPandas().groupby("k")
     assert candidates.size().to_dict() == dict.fromkeys(range(2, 6), len(read_pandas(data_dir, CUSTOMERS)))
