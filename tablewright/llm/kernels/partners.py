@@ -45,15 +45,37 @@ class _Holders:
             chosen[chunk] = first + np.take_along_axis(order, ranks, axis=1)
         return chosen
 
-    def pairs(self, places: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's row with its holders among rows ``low`` to ``high`` of its group; from 0, with its first."""
-        rows, begins, size = self.rows[places].astype(np.int64), self.begins[places].astype(np.int64), len(self.leaders)
-        first, stop = begins, begins + 1
-        if low:
-            bounds = np.searchsorted(self.postings, begins * size + self.leaders[rows] + [[low], [high]])
-            first, stop = np.clip(bounds, stop, begins + self.counts[places])
+    def first_pairs(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's row with its first holder."""
+        return self._pairs(places, self.begins[places], self.begins[places] + 1)
+
+    def next_pairs(self, places: np.ndarray, reached: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row with the further holders of its tokens in the next step of its group that has any.
+
+        The places are sorted. ``reached``, which is kept up to date, has the first row that each has yet to meet.
+        Steps double in length up to ``_PARTNERS_PER_STEP`` rows.
+        """
+        rows, begins, size = self.rows[places], self.begins[places].astype(np.int64), len(self.leaders)
+        ends = begins + self.counts[places]
+        first = np.clip(np.searchsorted(self.postings, begins * size + reached[rows]), begins + 1, ends)
+        upcoming = np.where(first < ends, self.listed.take(first, mode="clip"), size)
+        opening = np.flatnonzero(_opens_run(rows))
+        leaders = self.leaders[rows[opening]]
+        ranks = np.minimum.reduceat(upcoming, opening) - leaders
+        steps = np.minimum(2 ** np.log2(ranks).astype(np.int64), _PARTNERS_PER_STEP)
+        reached[rows[opening]] = leaders + (ranks // steps + 1) * steps
+        stop = np.clip(np.searchsorted(self.postings, begins * size + reached[rows]), first, ends)
+        return self._pairs(places, first, stop)
+
+    def _pairs(self, places: np.ndarray, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows, size = self.rows[places].astype(np.int64), len(self.leaders)
         pairs = np.repeat(rows, stop - first) * size + self.listed[ranges(first, stop - first)]
-        return np.divmod(np.unique(pairs), size)
+        return np.divmod(_distinct(pairs), size)
+
+    def are_held(self, places: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Whether each row holds the token at its place."""
+        wanted = self.begins[places].astype(np.int64) * len(self.leaders) + rows
+        return self.postings.take(np.searchsorted(self.postings, wanted), mode="clip") == wanted
 
 
 def further_repeats(
@@ -75,7 +97,9 @@ def further_repeats(
     smallest, own_leaders = np.full(len(groups), length), leaders[holders.rows[starts]]
     np.minimum.at(smallest, own_leaders, sizes)
     needed = min_similarity * np.maximum(sizes, (sizes + smallest[own_leaders]) / (1 + min_similarity))
-    spare = holders.count_distinct(held, length)[starts] - np.maximum(np.ceil(needed - 1e-9), 1).astype(np.int64)
+    least_shared = np.full(len(tokens.values), length + 1)
+    least_shared[starts] = np.maximum(np.ceil(needed - 1e-9), 1)
+    spare = holders.count_distinct(held, length)[starts] - least_shared[starts]
     starts, spare = starts[spare >= 0], spare[spare >= 0]
 
     rows, overhang = holders.rows[starts], is_cut.lengths[0] - tokens.lengths[0]
@@ -83,38 +107,52 @@ def further_repeats(
     tails = held[np.searchsorted(held, starts + length) - 1] + (rows + 1) * overhang + 1
     is_open = _has_uncut(is_cut, heads, tails)
     rarest = holders.rarest(starts[is_open], spare[is_open] + 1, length)
-    heads, tails, ranks = heads[is_open], tails[is_open], (rows - leaders[rows])[is_open]
-    low, high = 0, 1
-    while len(rarest):
-        ours, theirs = holders.pairs(np.unique(rarest), low, high)
-        first, stop, similarity = compare(tokens, ours, theirs, length, min_similarity)
+    heads, tails, rows, reached = heads[is_open], tails[is_open], rows[is_open], leaders + 1
+    ours, theirs = holders.first_pairs(_distinct(rarest))
+    while len(ours):
+        has_partners = np.isin(rows, ours)
+        is_possible = _share_enough(tokens, holders, ours, theirs, least_shared, length)
+        ours, theirs = ours[is_possible], theirs[is_possible]
+        first, stop, similarity = compare(tokens, holders.previous, ours, theirs, length, min_similarity)
         bases, stop = is_cut.offsets[ours], stop + overhang
         adds = (similarity >= min_similarity) & _has_uncut(is_cut, bases + first, bases + stop)
         is_cut.values[ranges((bases + first)[adds], (stop - first)[adds])] = True
         if adds.any():
             yield ours[adds], theirs[adds], first[adds], stop[adds], similarity[adds]
-        low, high = high, high + min(high, _PARTNERS_PER_STEP)
-        is_open = _has_uncut(is_cut, heads, tails) & (ranks > low)
-        rarest, heads, tails, ranks = (each[is_open] for each in (rarest, heads, tails, ranks))
+        is_open = has_partners & _has_uncut(is_cut, heads, tails)
+        if not is_open.any():
+            return
+        rarest, heads, tails, rows = (each[is_open] for each in (rarest, heads, tails, rows))
+        ours, theirs = holders.next_pairs(_distinct(rarest), reached)
+
+
+def _share_enough(
+    tokens: Ragged, holders: _Holders, ours: np.ndarray, theirs: np.ndarray, least_shared: np.ndarray, length: int
+) -> np.ndarray:
+    """Whether their whole window has as many tokens of one of our passages as that passage needs."""
+    lengths = tokens.offsets[ours + 1] - tokens.offsets[ours]
+    places = ranges(tokens.offsets[ours], lengths)
+    shared = np.cumsum(np.pad(holders.are_held(places, np.repeat(theirs, lengths)), (1, length - 1)))
+    is_enough = shared[length:] - shared[:-length] >= least_shared[places]
+    return np.logical_or.reduceat(is_enough, np.cumsum(lengths) - lengths)
 
 
 def compare(
-    tokens: Ragged, ours: np.ndarray, theirs: np.ndarray, length: int, min_similarity: float
+    tokens: Ragged, previous: np.ndarray, ours: np.ndarray, theirs: np.ndarray, length: int, min_similarity: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Compare every passage of one window with every passage of another, for each pair of rows.
 
-    Returns the first and the stop of our tokens that similar passages share, and the greatest similarity.
+    ``previous`` has the place at which each token last occurred before. Returns the first and the stop of our
+    tokens that similar passages share, and the greatest similarity.
     """
     (first, stop), best = np.zeros((2, len(ours)), np.int64), np.zeros(len(ours))
     places, starts = np.arange(2 * length - 1), np.arange(length)[:, None]
-    is_inside, is_before = (starts <= places) & (places < starts + length), places < places[:, None]
+    is_inside = (starts <= places) & (places < starts + length)
 
     def passages(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The padded tokens, and for each passage a 1 at the first place of each of its distinct tokens."""
         values = tokens.values.take(tokens.offsets[rows, None] + places, mode="clip")
-        is_repeat = (values[:, :, None] == values[:, None, :]) & is_before
-        since, repeats = np.zeros(values.shape, np.int64), is_repeat.any(axis=2)
-        since[repeats] = len(places) - is_repeat[repeats][:, ::-1].argmax(axis=1)
+        since = previous.take(tokens.offsets[rows, None] + places, mode="clip") + 1 - tokens.offsets[rows, None]
         exists = starts + length <= (tokens.offsets[rows + 1] - tokens.offsets[rows])[:, None, None]
         return values, (is_inside & exists & (since[:, None, :] <= starts)).astype(np.float32)
 
@@ -132,10 +170,19 @@ def compare(
 
 
 def _has_uncut(is_cut: Ragged, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    uncut = np.concatenate([[0], np.cumsum(~is_cut.values)])
+    flags, lengths = is_cut.values, stops - starts
+    if lengths.sum() < len(flags):
+        flags, stops = flags[ranges(starts, lengths)], np.cumsum(lengths)
+        starts = stops - lengths
+    uncut = np.concatenate([[0], np.cumsum(~flags)])
     return uncut[stops] > uncut[starts]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values, axis=None)
+    return ordered[np.diff(ordered, prepend=-1) != 0]
+
+
 def _opens_run(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[True], values[1:] != values[:-1]])
 

@@ -14,6 +14,7 @@ Cartesian tree of the document's hashes. A text of ``n`` words has only about ``
 4. A window that still has words to lose meets all earlier windows that have its least token, at every shift,
    until those words are cut or no partner is left. Copies are represented by their first occurrence. Whether
    a changed passage is found thus depends on the hash functions alone, and not on what other documents hold.
+   The windows of a frequent token are first divided by their rarest tokens, which parts no similar pair.
 """
 
 from __future__ import annotations
@@ -31,11 +32,11 @@ from tablewright.functions.sql import as_columns, let, named, struct_of
 from tablewright.llm.batches import map_group_slices, map_texts
 from tablewright.llm.columns import broadcast_if_small, free_name, id_and_text
 from tablewright.llm.groups import with_blocks, with_group_values
-from tablewright.llm.kernels import partners, windows
+from tablewright.llm.kernels import partners, prefixes, windows
 from tablewright.llm.kernels.ragged import Ragged, ranges
 from tablewright.llm.kernels.shingles import run_hashes, scramble, word_hashes
 from tablewright.operators.joins import join_skewed, join_summary
-from tablewright.workspace import Store, materialize, scratch_tables, temporary_copy
+from tablewright.workspace import Store, materialize, scratch_tables, spread, temporary_copy
 
 # Rows that share an id but not a text are told apart by a hash of the text.
 _DOCUMENT = ("doc_id", "version")
@@ -46,6 +47,10 @@ _IS_LATER = "doc_id > source_id"
 _TOKENS_PER_REQUEST = 2**20
 _WINDOWS_PER_BLOCK = 4_096
 
+# Tokens are ordered by their sightings in one of so many windows. Any order finds the same words.
+_WINDOWS_PER_SIGHTING = 16
+_MAX_FREQUENT_TOKENS = 2**18
+
 # A single vote for an alignment is mostly a common phrase, which the search among all partners rules out faster.
 _ALIGNMENT_VOTES = 2
 
@@ -121,9 +126,11 @@ def _repeats(texts: DataFrame, settings: PassageSettings, store: Store) -> DataF
 
     votes = max(settings.min_agreeing, _ALIGNMENT_VOTES)
     candidates = _covered(shared.filter(_IS_LATER), [*_DOCUMENT, *_ALIGNMENT], votes)
-    verified = store(_verify(texts, store(candidates), settings, store))
-    exact = _exact_repeats(texts, _unsettled(shared, verified, settings, store), settings, store)
-    found = verified.select(*exact.columns).union(store(exact))
+    with scratch_tables(texts.sparkSession) as briefly:
+        verified = store(_verify(texts, briefly(candidates), settings, briefly))
+    with scratch_tables(texts.sparkSession) as briefly:
+        exact = store(_exact_repeats(texts, _unsettled(shared, verified, settings, briefly), settings, briefly))
+    found = verified.select(*exact.columns).union(exact)
     further = _further_repeats(texts, _open_groups(shared, found, settings, store), settings, store)
     return found.select(*further.columns).union(further)
 
@@ -158,9 +165,10 @@ def _unsettled(shared: DataFrame, verified: DataFrame, settings: PassageSettings
 def _covered(intervals: DataFrame, keys: Sequence[str], at_least: int, weight: str = "1") -> DataFrame:
     """The interval join: for each key, the longest ranges that intervals of that total weight cover.
 
-    Intervals become steps up and down, which cancel before the shuffle where they adjoin.
+    Intervals become steps up and down, which cancel where they adjoin. One shuffle serves both sums.
     """
-    steps = intervals.selectExpr(*keys, f"stack(2, first, {weight}, last + 1, -{weight}) AS (first, step)")
+    by_key = intervals.repartition(*keys)
+    steps = by_key.selectExpr(*keys, f"stack(2, first, {weight}, last + 1, -{weight}) AS (first, step)")
     net = steps.groupBy(*keys, "first").agg(*named(step="sum(step)")).filter("step != 0")
     along = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY first)"
     return (
@@ -219,24 +227,70 @@ def _open_groups(shared: DataFrame, found: DataFrame, settings: PassageSettings,
     marked = store(originals.select(*_DOCUMENT, "first", "last", "key", *states))
     grouped = with_group_values(marked, "key", "doc_id", last_open="max(if(is_open, doc_id, NULL))", size="count(*)")
     return grouped.filter("is_open OR doc_id < last_open").selectExpr(
-        *_DOCUMENT, "first", "last", "key", "cuts", f"int(ceil(size / {_WINDOWS_PER_BLOCK})) AS key_blocks"
+        *_DOCUMENT, "first", "last", "key", "cuts", f"size > {_WINDOWS_PER_BLOCK} AS is_crowded"
     )
 
 
 def _further_repeats(texts: DataFrame, wanted: DataFrame, settings: PassageSettings, store: Store) -> DataFrame:
-    """Search the windows of each key together. Those of a frequent key form blocks, and every two blocks a tile."""
-    schema = f"{_INTERVAL_SCHEMA}, key bigint, cuts array<int>, key_blocks int, tokens binary"
-    excerpts = _from_texts(texts, wanted, partial(_excerpts, settings=settings), schema, store)
-    blocks = excerpts.selectExpr(
-        "*", "int(pmod(xxhash64(doc_id, first), key_blocks)) AS own", "explode(sequence(0, key_blocks - 1)) AS other"
-    )
-    tiles = blocks.filter("own != other OR key_blocks = 1").selectExpr(
-        *_DOCUMENT, "first", "cuts", "tokens", "xxhash64(key, least(own, other), greatest(own, other)) AS tile"
-    )
+    """Search the windows of each key together, as one tile. Those of a crowded key make many tiles."""
+    # These windows lie in most documents, so they are listed in the same shuffle that brings them to the texts.
+    starts_per_request = max(_TOKENS_PER_REQUEST // (settings.num_hashes * settings.tokens), 1)
+    requests = spread(wanted, _DOCUMENT).groupBy(*_DOCUMENT, *named(block=f"first DIV {starts_per_request}"))
+    lists = requests.agg(*named(intervals=f"collect_list(struct({', '.join(wanted.columns)}))"))
+    schema = f"{_INTERVAL_SCHEMA}, key bigint, cuts array<int>, is_crowded boolean, tokens binary"
+    with_texts = texts.join(lists.hint("merge"), list(_DOCUMENT))
+    cut_out = map_texts(with_texts, partial(_excerpts, settings=settings), schema)
+    excerpts = store(cut_out.selectExpr("*", "monotonically_increasing_id() AS excerpt"))
+
+    whole = excerpts.filter("NOT is_crowded").selectExpr(*_DOCUMENT, "first", "cuts", "tokens", "key AS tile")
+    crowded = excerpts.filter("is_crowded")
+    tiles = whole if crowded.isEmpty() else whole.unionByName(_crowded_tiles(crowded, settings, store))
     schema = "doc_id bigint, version int, start int, end int, source_id bigint, similarity double"
     return map_group_slices(tiles, "tile", [*_DOCUMENT, "first"], partial(_search_tiles, settings=settings), schema)
 
 
+def _crowded_tiles(excerpts: DataFrame, settings: PassageSettings, store: Store) -> DataFrame:
+    """Bring each window together with only those earlier windows of its key that share one of its rarest tokens.
+
+    Where even these are many, every block of those that seek makes a tile with every block of those that serve.
+    A window that only serves in a tile counts as wholly cut there.
+    """
+    dividing = partial(_meeting_places, order=_token_order(excerpts), settings=settings)
+    schema = "excerpt bigint, doc_id bigint, part bigint, seeks boolean, serves boolean"
+    parts = with_group_values(
+        store(map_texts(excerpts, dividing, schema, "tokens")),
+        "part",
+        "excerpt",
+        first_serving="min(if(serves, doc_id, NULL))",
+        last_seeking="max(if(seeks, doc_id, NULL))",
+        num_seeking="sum(int(seeks))",
+        num_serving="sum(int(serves))",
+    )
+    roles = named(
+        seeks="(seeks AND doc_id > first_serving) IS TRUE",
+        serves="(serves AND doc_id < last_seeking) IS TRUE",
+        height=f"ceil(num_seeking / {_WINDOWS_PER_BLOCK})",
+        width=f"ceil(num_serving / {_WINDOWS_PER_BLOCK})",
+    )
+    meetings = parts.select("excerpt", "part", *roles).filter("seeks OR serves")
+    row, column = (f"pmod(xxhash64(doc_id, first), {blocks})" for blocks in ("height", "width"))
+    seeking = f"if(seeks, transform(sequence(0L, width - 1), _column -> xxhash64(part, {row}, _column)), array())"
+    serving = f"if(serves, transform(sequence(0L, height - 1), _row -> xxhash64(part, _row, {column})), array())"
+    placed = meetings.join(excerpts.hint("merge"), "excerpt").selectExpr(
+        "*", f"posexplode(array_union({seeking}, {serving})) AS (place, tile)"
+    )
+    cuts = f"if(seeks AND place < width, cuts, array(first, last + {settings.min_words - 1})) AS cuts"
+    return placed.selectExpr(*_DOCUMENT, "first", cuts, "tokens", "tile")
+
+
+def _token_order(excerpts: DataFrame) -> prefixes.TokenOrder:
+    sample = excerpts.filter(f"pmod(xxhash64(doc_id, key), {_WINDOWS_PER_SIGHTING}) = 0").select("doc_id", "tokens")
+    seen = map_texts(sample, _listed_tokens, "doc_id bigint, token bigint", "tokens")
+    counts = seen.groupBy("token").agg(*named(sightings="count(DISTINCT doc_id)")).filter("sightings > 1")
+    frequent = counts.orderBy(F.desc("sightings"), "token").limit(_MAX_FREQUENT_TOKENS).toArrow().sort_by("token")
+    return prefixes.TokenOrder(frequent["token"].to_numpy(), frequent["sightings"].to_numpy())
+
+
 def _from_texts(texts: DataFrame, intervals: DataFrame, function: Callable, schema: str, store: Store) -> DataFrame:
     """Apply a function to texts together with bounded lists of their ``intervals``."""
     load = f"(last - first + 64) / {_TOKENS_PER_REQUEST}"
@@ -369,6 +423,23 @@ def _cut_words(excerpts: pa.RecordBatch, lengths: np.ndarray) -> Ragged:
     return is_cut
 
 
+def _listed_tokens(excerpts: pa.RecordBatch) -> pa.RecordBatch:
+    tokens = Ragged.from_binary(excerpts["tokens"], np.uint32)
+    doc_ids = np.repeat(excerpts["doc_id"].to_numpy(), tokens.lengths)
+    return pa.record_batch({"doc_id": doc_ids, "token": tokens.values.astype(np.int64)})
+
+
+def _meeting_places(excerpts: pa.RecordBatch, order: prefixes.TokenOrder, settings: PassageSettings) -> pa.RecordBatch:
+    tokens = Ragged.from_binary(excerpts["tokens"], np.uint32)
+    is_cut = _cut_words(excerpts, tokens.lengths + settings.shingle_words - 1)
+    rows, parts, seeks, serves = prefixes.meeting_places(
+        tokens, is_cut, order, settings.tokens, settings.min_similarity
+    )
+    within_key = scramble(parts.view(np.uint64)).view(np.int64) ^ excerpts["key"].to_numpy()[rows]
+    owners = {name: excerpts[name].take(rows) for name in ("excerpt", "doc_id")}
+    return pa.record_batch({**owners, "part": within_key, "seeks": seeks, "serves": serves})
+
+
 def _search_tiles(excerpts: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
     tokens = Ragged.from_binary(excerpts["tokens"], np.uint32)
     tiles, doc_ids, firsts = (excerpts[name].to_numpy() for name in ("tile", "doc_id", "first"))

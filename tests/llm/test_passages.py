@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from tablewright.llm import jobs, passages
+from tablewright.llm.kernels import partners, prefixes
+from tablewright.llm.kernels.ragged import Ragged
 from tablewright.llm.passages import remove_repeated_passages
 from tests.helpers import assert_same_rows, read_pandas
 from tests.llm.helpers import edited, folded_words, prose, words
@@ -121,6 +123,42 @@ def test_a_changed_passage_is_found_although_earlier_documents_quote_it(table, m
     assert removed_words(cleaned.values()) == nearly_repeated_words(texts)
 
 
+def test_windows_that_only_share_a_common_line_are_not_searched_in_pairs_of_blocks(table, monkeypatch):
+    searched, search = [], passages.map_group_slices
+
+    def watched(tiles, *arguments):
+        searched.append(tiles.count())
+        return search(tiles, *arguments)
+
+    monkeypatch.setattr(passages, "_WINDOWS_PER_BLOCK", 16)
+    monkeypatch.setattr(passages, "map_group_slices", watched)
+    # Made up for the test: 400 pages with one notice that is just too short to make their passages similar.
+    texts = {1_000 + n: f"{prose(5_000, 43)} {prose(6_000 + n, 30)}" for n in range(400)}
+    texts |= (changed := changed_passages_after_quotes(2))
+    cleaned = remove_repeated_passages(table(TEXTS, *texts.items())).collect()
+    assert removed_words(cleaned) == nearly_repeated_words(changed)
+    assert sum(searched) < len(texts)
+
+
+@pytest.mark.parametrize("min_similarity", [0.5, 0.8, 1.0])
+def test_dividing_by_rare_tokens_parts_no_pair_that_would_cut_more(min_similarity):
+    random, count, length = np.random.default_rng(3), 200, 10
+    lengths = random.integers(length, 2 * length, count)
+    tokens = Ragged.from_lengths(random.integers(16, size=lengths.sum(), dtype=np.uint32), lengths)
+    is_cut = Ragged.from_lengths(random.random(lengths.sum() + count) < 0.85, lengths + 1)
+    order = prefixes.TokenOrder(np.arange(0, 16, 2), random.integers(2, 9, 8))
+    rows, parts, seeks, serves = prefixes.meeting_places(tokens, is_cut, order, length, min_similarity)
+    seeking, serving = np.zeros((2, count, parts.max() + 1))
+    seeking[rows, parts], serving[rows, parts] = seeks, serves
+
+    ours, theirs = np.divmod(np.arange(count**2), count)
+    previous = partners._Holders(tokens, np.zeros(count, np.int64), np.arange(count)).previous
+    first, stop, similarity = partners.compare(tokens, previous, ours, theirs, length, min_similarity)
+    is_open = [not is_cut.row(row)[start : end + 1].all() for row, start, end in zip(ours, first, stop)]
+    cuts_more = (similarity >= min_similarity) & is_open
+    assert cuts_more.any() and (seeking @ serving.T).ravel()[cuts_more].all()
+
+
 def test_barely_similar_passages_are_found_although_few_hash_functions_agree(table):
     # Made up for the test: one replaced word in fifty leaves a similarity of 41 / 51.
     texts = {n: edited(prose(n // 2, 50), *[25] * (n % 2)) for n in range(6_000)}
