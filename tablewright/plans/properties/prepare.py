@@ -96,7 +96,8 @@ def prepare_single_unit_properties(spark: SparkSession, data_dir: str, output_di
         spark, lambda: stored_acquisition(outputs, data_dir), lambda: infer_single_unit_parcels(spark, data_dir)
     )
     marks = ["known_single", "single_unit", "land_use_kept"]
-    joined = acquired.join(units.select(PARCEL_KEY, "known_single", "single_unit"), PARCEL_KEY)
+    # Both sides grow with the roll, but Spark takes the narrow decisions for a small table and would broadcast them.
+    joined = acquired.join(units.select(PARCEL_KEY, "known_single", "single_unit").hint("merge"), PARCEL_KEY)
     marked = materialize(joined.selectExpr("*", f"coalesce({HOME_CLEANING.keep_where}, false) AS land_use_kept"))
     cleaning = fit_cleaning(marked, replace(HOME_CLEANING, keep_where="single_unit"), ignore=marks)
     changes = named(gained="count_if(single_unit > land_use_kept)", lost="count_if(single_unit < land_use_kept)")

@@ -57,7 +57,8 @@ def infer_single_unit_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     columns say what the roll alone suggests, from which that share starts; see ``classify_units``.
     """
     visits = read_table(spark, data_dir, UNIT_COUNTS).filter("counted_units >= 0")
-    known = visits.selectExpr(PARCEL_KEY, "counted_units = 1 AS known_single")
+    # The visits take many times the size of their files in memory, so they are not left to be broadcast.
+    known = visits.selectExpr(PARCEL_KEY, "counted_units = 1 AS known_single").hint("merge")
     parcels = _assess_by_roll(read_table(spark, data_dir, ROLL)).join(known, PARCEL_KEY, "left")
     parcels = materialize(parcels.selectExpr("*", "least(coalesce(unitcnt, -1), 5) AS unit_band"))
     first_guess = "if(is_single_unit_home, 0.9D, 0.1D)"

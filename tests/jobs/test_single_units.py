@@ -7,9 +7,10 @@ import pytest
 
 from tablewright.plans.properties import acquire, prepare, prepare_sql
 from tablewright.plans.properties.rules import SINGLE_HOME_USES
+from tablewright.plans.roll import single_units
 from tablewright.plans.roll.single_units import classify_units, infer_single_unit_parcels
 from tablewright.sources.catalog import ROLL, UNIT_COUNTS, read_table, table_path
-from tests.helpers import assert_matches_sql, assert_same_rows, column, read_pandas, rows
+from tests.helpers import assert_matches_sql, assert_same_rows, column, physical_plan, read_pandas, rows
 
 SCHEMA = """parcelid bigint, propertylandusetypeid bigint, unitcnt int, bedroomcnt double, bathroomcnt double,
             calculatedfinishedsquarefeet double"""
@@ -81,3 +82,16 @@ def test_single_units_are_prepared_like_single_homes_and_all_parcels_are_account
     assert all(set(row[5:]) == {None} for row in parcels if row.outcome != "kept")
     changes = [row.single_unit - row.land_use_kept for row in parcels]
     assert rows(outputs.read("against_land_use")) == [(changes.count(1), changes.count(-1))]
+
+
+@pytest.mark.parametrize("module", [single_units, prepare])
+def test_no_table_of_parcels_is_broadcast_to_mark_single_units(spark, small_data, monkeypatch, module):
+    plans, materialize = [], module.materialize
+
+    def watched(parcels):
+        plans.append(physical_plan(parcels))
+        return materialize(parcels)
+
+    monkeypatch.setattr(module, "materialize", watched)
+    prepare.prepare_single_unit_properties(spark, small_data)
+    assert re.findall(r"(\w+Join)\nLeft keys \[1\]: \[parcelid#", "".join(plans)) == ["SortMergeJoin"]
