@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tablewright.concurrency import run_together
 from tablewright.functions.sql import add_all, array_of, named
+from tablewright.operators.clustering.cells import cell_blocks, members_in_cells
 from tablewright.operators.clustering.model import Clustering, KMeansModel, Members
 from tablewright.operators.clustering.points import (
     Centres,
@@ -75,7 +76,8 @@ def fit_each_k(
         seeded = sorted(starting_centres(to_seed, "_owner", ks, len(features), settings).collect())
         starts = [_Start(k, centres) for _, k, _, centres in seeded]
         tolerance = settings.tolerance * math.sqrt(variance / len(features))
-        _iterate(points, num_points, starts, replace(settings, tolerance=tolerance))
+        with cell_blocks(to_seed, num_points, len(features)) as blocks:
+            _iterate(to_seed, blocks, num_points, starts, replace(settings, tolerance=tolerance))
     winners = {k: _best([start for start in starts if start.k == k]) for k in ks}
     return {
         k: Clustering(replace(blank, centres=winner.centres), winner.members, winner.num_iterations)
@@ -117,17 +119,19 @@ def evaluate(df: DataFrame, model: KMeansModel) -> Clustering:
     return Clustering(model, _find_members(model.as_points(rows), {k: model.centres})[k])
 
 
-def _iterate(points: DataFrame, num_points: int, starts: Sequence[_Start], settings: KMeansSettings) -> None:
+def _iterate(
+    points: DataFrame, blocks: DataFrame, num_points: int, starts: Sequence[_Start], settings: KMeansSettings
+) -> None:
     """Advance all starts together, one pass per iteration, until each has settled or fallen hopelessly behind."""
     moving = dict(enumerate(starts))
     while moving:
-        few = in_few_tasks(points, num_points * sum(start.k for start in moving.values()))
-        for number, members in _find_members(few, {n: start.centres for n, start in moving.items()}).items():
+        few = in_few_tasks(blocks, num_points * sum(start.k for start in moving.values()))
+        for number, members in members_in_cells(few, {n: start.centres for n, start in moving.items()}).items():
             start, inertia = moving[number], sum(cluster.inertia for cluster in members)
             start.members, start.gain, start.inertia = members, start.inertia - inertia, inertia
             start.num_iterations += 1
         moving = {number: start for number, start in moving.items() if _goes_on(start, starts, settings)}
-        farthest = _farthest_points(few, {n: start.centres for n, start in moving.items() if _has_emptied(start)})
+        farthest = _farthest_points(points, {n: start.centres for n, start in moving.items() if _has_emptied(start)})
         for number, start in moving.items():
             moved = _moved(start.centres, start.members)
             if number in farthest:

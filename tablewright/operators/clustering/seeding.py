@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,11 +12,17 @@ from pyspark.sql import DataFrame
 from tablewright.functions.distance import squared_distance
 from tablewright.functions.hashing import uniform
 from tablewright.functions.sql import array_of, named, quote
+from tablewright.operators.clustering.cells import in_blocks
 from tablewright.operators.clustering.points import coordinate_names
 from tablewright.operators.clustering.starts import distinct_starts
 from tablewright.operators.joins import join_summary
 from tablewright.shipping import ship_package
-from tablewright.workspace import pin, spread
+from tablewright.workspace import constant_table, pin, spread
+
+# The candidates of up to this many groups are sent to every task; those of more are joined to their points.
+MAX_SENT_GROUPS = 1_000
+
+_DISTANCES_PER_CHUNK = 2**15
 
 
 @dataclass(frozen=True)
@@ -62,12 +68,11 @@ def starting_centres(
     count = settings.oversampling * max(ks)
     candidates = pin(_draw(points, key, "_weight", count, 0, coordinates))
     for number in range(1, settings.seeding_rounds + 1):
-        measured = _with_distances(points, candidates, group, coordinates)
-        drawn = _draw(measured, key, "_weight * double(array_min(_distances))", count, number, coordinates, candidates)
+        measured = _with_nearest_candidate(points, candidates, group, coordinates)
+        drawn = _draw(measured, key, "_weight * double(_distance)", count, number, coordinates, candidates)
         candidates = pin(drawn, like=candidates)
 
-    nearest = "_candidates[int(array_position(_distances, array_min(_distances))) - 1]"
-    cells = _with_distances(points, candidates, group, coordinates).select("*", *named(_candidate=nearest))
+    cells = _with_nearest_candidate(points, candidates, group, coordinates)
     means = {
         x: f"_candidate[{axis}] + sum(_weight * ({x} - _candidate[{axis}])) / sum(_weight)"
         for axis, x in enumerate(coordinates)
@@ -77,8 +82,47 @@ def starting_centres(
     return _recluster(per_k, group, coordinates, settings)
 
 
+def _with_nearest_candidate(
+    points: DataFrame, candidates: DataFrame, group: str, coordinates: Sequence[str]
+) -> DataFrame:
+    """Each point with the first nearest ``_candidate`` of its group, and the squared ``_distance`` to it.
+
+    Single precision lets a tie stay a tie, whatever the last digits of the scale are.
+    """
+    spark, listed = points.sparkSession, candidates.take(MAX_SENT_GROUPS + 1)
+    if len(listed) > MAX_SENT_GROUPS:
+        nearest = "_candidates[int(array_position(_distances, array_min(_distances))) - 1]"
+        measured = _with_distances(points, candidates, group, coordinates)
+        return measured.select("*", *named(_candidate=nearest, _distance="array_min(_distances)"))
+    sets = [np.array(row["_candidates"]) for row in listed]
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_blocks(batches):
+            axes, numbers = np.array([rows[name].to_numpy() for name in coordinates]), rows["_set"].to_numpy()
+            found, distances, order = np.empty(axes.T.shape), np.empty(len(rows), np.float32), numbers.argsort()
+            for own in np.split(order, np.flatnonzero(np.diff(numbers[order])) + 1):
+                found[own], distances[own] = _nearest_candidates(axes[:, own], sets[numbers[own[0]]])
+            lists = pa.ListArray.from_arrays(np.arange(0, found.size + 1, len(axes), np.int32), found.ravel())
+            yield rows.append_column("_candidate", lists).append_column("_distance", pa.array(distances))
+
+    ship_package(spark)
+    key = f"{quote(group)} {candidates.schema[group].dataType.simpleString()}"
+    numbered = constant_table(spark, [(row[group], number) for number, row in enumerate(listed)], f"{key}, _set int")
+    carried = {"_set": "int", "_weight": "bigint", "_fingerprint": "bigint", **dict.fromkeys(coordinates, "double")}
+    fields = [key, *map(" ".join, carried.items()), "_candidate array<double>", "_distance float"]
+    return join_summary(points, numbered, [group]).select(quote(group), *carried).mapInArrow(measure, ", ".join(fields))
+
+
+def _nearest_candidates(axes: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    nearest, step = np.empty(axes.shape[1], np.int64), max(_DISTANCES_PER_CHUNK // len(candidates), 1)
+    theirs = np.ascontiguousarray(candidates.T)
+    for first in range(0, len(nearest), step):
+        squares = sum(np.square(values[first : first + step, None] - at) for values, at in zip(axes, theirs))
+        nearest[first : first + step] = squares.astype(np.float32).argmin(axis=1)
+    return candidates[nearest], np.square(axes - theirs[:, nearest]).sum(axis=0)
+
+
 def _with_distances(points: DataFrame, candidates: DataFrame, group: str, coordinates: Sequence[str]) -> DataFrame:
-    """Single precision lets a tie stay a tie, whatever the last digits of the scale are."""
     distance = squared_distance(coordinates, [f"_each[{axis}]" for axis in range(len(coordinates))])
     # The generator keeps the optimizer from computing the distances again wherever they are used.
     distances = f"explode(array(transform(_candidates, _each -> float({distance})))) AS _distances"

@@ -9,7 +9,7 @@ import pytest
 from tablewright import workspace
 from tablewright.functions.sql import literal
 from tablewright.operators import joins
-from tablewright.operators.clustering import grouped, kmeans, reports
+from tablewright.operators.clustering import cells, grouped, kmeans, reports, seeding
 from tablewright.operators.clustering.grouped import kmeans_per_group
 from tablewright.operators.clustering.kmeans import fit_each_k, fit_from_centres, fit_kmeans
 from tablewright.operators.clustering.model import KMeansModel
@@ -146,3 +146,30 @@ def test_the_start_that_ends_best_wins_although_it_begins_worse(table, seeded_wi
     seeded_with([-1.3, -1.1, 0.6], [-2.1, 0, 2.1])
     np.testing.assert_allclose(fit_kmeans(points, XY, 3).model.centres, [[-1.2, 0], [0, 0], [1.2, 0]])
     assert [row.cluster for row in kmeans_per_group(points, "g", XY, 3).orderBy("x").collect()] == [0, 0, 1, 1, 2, 2]
+
+
+@pytest.mark.parametrize("dimensions, count", [(1, 17), (2, 1), (2, 20_001), (3, 5_000)])
+def test_cells_give_every_point_its_nearest_centre_and_ties_to_the_lower(dimensions, count):
+    random = np.random.default_rng(count)
+    points, weights = random.integers(60, size=(count, dimensions)), random.integers(1, 9, count)
+    centres = 2.0 * random.integers(30, size=(6, dimensions))[[0, 1, 2, 1, 3, 4, 5]]
+    squares = np.square(points[:, None] - centres).sum(axis=2)
+    expected = [np.bincount(squares.argmin(axis=1), weights * each, 7) for each in (1, squares.min(axis=1), *points.T)]
+    divided = cells._Cells(cells._divide(np.vstack([weights, points.T]).astype(float)))
+    np.testing.assert_allclose(divided.totals(centres), expected, rtol=1e-12)
+
+
+def test_only_points_near_a_border_are_measured_one_by_one(monkeypatch):
+    measured, nearest = [], cells._nearest
+    monkeypatch.setattr(cells, "_nearest", lambda axes, *rest: measured.append(axes[0].size) or nearest(axes, *rest))
+    points = np.vstack([np.ones(100_000), blobs((0, 0, 100_000)).to_numpy().T])
+    totals = cells._Cells(cells._divide(points)).totals(np.array([[-1.0, 0], [1, 0], [0, 1]]))
+    assert totals[0].sum() == 100_000 and sum(measured) < 15_000
+
+
+def test_sent_and_joined_candidates_give_the_same_fit(spark, monkeypatch):
+    points = spark.createDataFrame(blobs((0, 0, 500), (2, 1, 500)).round(1))
+    sent = fit_kmeans(points, XY, 3, settings=FEW_CANDIDATES)
+    monkeypatch.setattr(seeding, "MAX_SENT_GROUPS", 0)
+    joined = fit_kmeans(points, XY, 3, settings=FEW_CANDIDATES)
+    np.testing.assert_allclose(sent.model.centres, joined.model.centres, rtol=1e-9)
